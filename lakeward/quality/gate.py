@@ -1,0 +1,53 @@
+"""Letting the quality report decide what goes on."""
+
+from pyspark.sql import DataFrame
+
+from lakeward.functions.columns import named
+from lakeward.operators.frames import Tables, count_rows
+from lakeward.operators.versions import newest_rows
+from lakeward.parallel import for_each_table
+from lakeward.quality.checks import FAIL
+from lakeward.quality.reports import run_checks
+from lakeward.quality.rules import Rules
+from lakeward.sources.scratch import written
+from lakeward.sources.zones import Zone
+
+
+class ChecksFailed(RuntimeError):
+    """Some checks failed and the caller asked for that to stop the run."""
+
+
+def failing_tables(report: DataFrame) -> set[str]:
+    return {row.table_name for row in report.where(f"status = '{FAIL}'").collect()}
+
+
+def require_passing(report: DataFrame) -> None:
+    if failing := failing_tables(report):
+        raise ChecksFailed(f"Checks failed on {', '.join(sorted(failing))}")
+
+
+def publish_passing(tables: Tables, rules: Rules, report_folder: str, trusted: Zone) -> DataFrame:
+    """Check each table's newest rows and release to ``trusted`` only the tables that pass.
+
+    Nothing of a failing table is written there, so readers keep its last release that passed.
+    Returns one row per table: its rows, its failed metrics and what this run released.
+    """
+    spark = trusted.spark
+    current = for_each_table(spark, tables, lambda name: written(newest_rows(tables[name])))
+    report = run_checks(current, rules, report_folder)
+    passing = sorted(current.keys() - failing_tables(report))
+    released = for_each_table(spark, passing, lambda name: trusted.replace(name, current[name]))
+
+    failed = f"array_join(sort_array(collect_list(metric) FILTER (WHERE status = '{FAIL}')), ',')"
+    verdicts = report.groupBy("table_name").agg(*named(failed_metrics=failed))
+    return (
+        count_rows(current_rows=current, published_rows=released)
+        .join(verdicts, "table_name")
+        .selectExpr(
+            "table_name",
+            "current_rows",
+            "failed_metrics",
+            "failed_metrics = '' AS published",
+            "published_rows",
+        )
+    )
