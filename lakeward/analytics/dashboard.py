@@ -12,7 +12,8 @@ from lakeward.hospital.model import ADMISSIONS, APPOINTMENTS, CARE_TEAM, LOCATIO
 from lakeward.operators.frames import union_all
 from lakeward.operators.joins import lookup
 from lakeward.sources.tables import StoredTable
-from lakeward.warehouse.store import Warehouse
+from lakeward.warehouse.scd import Dimension
+from lakeward.warehouse.store import MONTH, Fact, Warehouse
 
 _STAY_MEASURES = {
     "admissions": "count(*)",
@@ -39,22 +40,17 @@ def dashboard_figures(warehouse: Warehouse) -> DataFrame:
     Stays are split by room type, visits by specialty and patients by gender. A null month or
     segment is the total over all of them, and month 0 holds the facts without a date.
     """
-    stays = _segmented(warehouse, ADMISSIONS.name, LOCATION.name, LOCATION.key, "room_type")
-    stays = stays.selectExpr(
-        "*",
-        _month_of("admission_date_key"),
-        f"datediff({_day_of('discharge_date_key')}, {_day_of('admission_date_key')}) AS nights",
-    )
-    visits = _segmented(warehouse, APPOINTMENTS.name, CARE_TEAM.name, CARE_TEAM.key, "specialty")
+    nights = f"datediff({_day_of('discharge_date_key')}, {_day_of('admission_date_key')}) AS nights"
+    stays = _segmented(warehouse, ADMISSIONS, LOCATION, "room_type").selectExpr("*", nights)
+    visits = _segmented(warehouse, APPOINTMENTS, CARE_TEAM, "specialty")
     visits = visits.withColumn("status", category("status"))
-    visits = visits.selectExpr("*", _month_of("appointment_date_key"))
-    patients = warehouse.read(PATIENT.name).withColumn("segment", category("gender"))
-    patients = patients.selectExpr("*", "0 AS month_key")
+    patients = warehouse.read(PATIENT).withColumn("segment", category("gender"))
+    patients = patients.selectExpr("*", f"0 AS {MONTH}")
     return union_all(
         [
             _panel("stays", stays, _STAY_MEASURES),
             _panel("visits", visits, _VISIT_MEASURES),
-            _panel("patients", patients, _PATIENT_MEASURES).where("month_key IS NULL"),
+            _panel("patients", patients, _PATIENT_MEASURES).where(f"{MONTH} IS NULL"),
         ]
     )
 
@@ -65,13 +61,9 @@ def refresh_dashboard(warehouse: Warehouse, figures: StoredTable, load_time: dat
     return figures.read()
 
 
-def _segmented(warehouse: Warehouse, fact: str, dimension: str, key: str, by: str) -> DataFrame:
-    segments = warehouse.read(dimension).select(key, category(by).alias("segment"))
-    return lookup(warehouse.read(fact), segments, [key])
-
-
-def _month_of(date_key: str) -> str:
-    return f"int(coalesce({date_key} DIV 100, 0)) AS month_key"
+def _segmented(warehouse: Warehouse, fact: Fact, dimension: Dimension, by: str) -> DataFrame:
+    segments = warehouse.read(dimension).select(dimension.key, category(by).alias("segment"))
+    return lookup(warehouse.read(fact), segments, [dimension.key])
 
 
 def _day_of(date_key: str) -> str:
@@ -81,11 +73,11 @@ def _day_of(date_key: str) -> str:
 def _panel(name: str, rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     values = ", ".join(f"'{measure}', double({measure})" for measure in measures)
     return (
-        rows.cube("month_key", "segment")
+        rows.cube(MONTH, "segment")
         .agg(*named(**measures))
         .selectExpr(
             f"'{name}' AS panel",
-            "month_key",
+            MONTH,
             "segment",
             f"stack({len(measures)}, {values}) AS (measure, value)",
         )

@@ -53,3 +53,18 @@ def key_type(types: Iterable[DataType]) -> str:
     Integers are equal exactly when their texts are, so they keep the cheaper numeric form.
     """
     return "bigint" if all(isinstance(each, IntegralType) for each in types) else "string"
+
+
+def null_cells_sql(table: DataFrame) -> str:
+    """SQL for the number of nulls in a row."""
+    terms = [f"int({quoted(name)} IS NULL)" for name in content_columns(table)] or ["0"]
+    # Added in pairs: a chain over hundreds of columns would overflow the analyzer's stack.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
+def null_columns_sql(table: DataFrame) -> str:
+    """SQL for the names of a row's null columns, in table order and joined by commas."""
+    names = (f"IF({quoted(c)} IS NULL, {sql_text(c)}, NULL)" for c in content_columns(table))
+    return f"concat_ws(',', {', '.join(names)})"

@@ -131,6 +131,7 @@ LOCATION = Dimension(
     key="location_key",
     business_key=("room_id", "bed_id"),
     attributes=("room_number", "room_type", "capacity", "room_floor", "bed_num"),
+    append_only=True,
 )
 
 ADMISSIONS = Fact(
@@ -143,6 +144,7 @@ ADMISSIONS = Fact(
         "discharge_date_key",
         "total_cost",
     ),
+    dated_by="admission_date_key",
 )
 
 APPOINTMENTS = Fact(
@@ -155,4 +157,5 @@ APPOINTMENTS = Fact(
         "status",
         "no_show",
     ),
+    dated_by="appointment_date_key",
 )

@@ -70,3 +70,8 @@ def label(text: str) -> str:
 def null_cells(names: Iterable[str]) -> str:
     """The number of nulls in a row."""
     return "(" + " + ".join(f"({name} IS NULL)::INT" for name in names) + ")"
+
+
+def null_columns(names: Iterable[str]) -> str:
+    """The names of a row's null columns."""
+    return "concat_ws(',', " + ", ".join(f"if({n} IS NULL, '{n}', NULL)" for n in names) + ")"

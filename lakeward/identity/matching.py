@@ -6,17 +6,26 @@ still connects the whole block. A logistic model weighs the comparisons. It need
 labels: identifiers already say of many pairs whether they are one person.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named
-from lakeward.functions.dates import FIRST_DAY, valid_date
+from lakeward.functions.dates import valid_date
 from lakeward.operators.joins import lookup
 from lakeward.operators.regression import fit_probability
 from lakeward.sources.scratch import written
 
 # What people type when they have nothing to enter, once it is reduced to letters and digits.
-FILLERS = ("", "0", "na", "null", "unknown")
+FILLERS = ("", "0", "19000101", "na", "null", "unknown")
+
+_DETAILS = {
+    "first": "first_name",
+    "last": "last_name",
+    "born": "date_of_birth",
+    "gender": "gender",
+    "address": "address",
+    "phone": "phone",
+}
 
 _MATCH_KEYS = (
     ("born", "last", "first"),
@@ -71,26 +80,20 @@ def match_patients(clustered: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def _plain(name: str) -> Column:
-    text = F.regexp_replace(F.lower(F.col(name).cast("string")), r"[^\p{L}\p{N}]", "")
-    return F.when(~text.isin(*FILLERS), text)
-
-
 def _normalised(patients: DataFrame) -> DataFrame:
-    digits = F.regexp_replace(F.col("date_of_birth").cast("string"), "[^0-9]", "")
-    born = valid_date(F.regexp_replace(digits, r"\A(....)(..)(..)\z", "$1-$2-$3"))
-    return patients.select(
-        "patient_id",
-        "master_id",
-        "national_id",
-        "insurance_number",
-        _plain("first_name").alias("first"),
-        _plain("last_name").alias("last"),
-        F.when(born > FIRST_DAY, born).alias("born"),
-        _plain("gender").alias("gender"),
-        _plain("address").alias("address"),
-        _plain("phone").alias("phone"),
-    ).replace({"f": "female", "m": "male", "o": "other"}, subset="gender")
+    """The details reduced to lower-case letters and digits, with null for fillers."""
+    plain = {
+        name: rf"regexp_replace(lower(string({source})), r'[^\p{{L}}\p{{N}}]+', '')"
+        for name, source in _DETAILS.items()
+    }
+    known = {name: F.when(~F.col(name).isin(*FILLERS), F.col(name)) for name in _DETAILS}
+    born = valid_date(F.expr("concat_ws('-', left(born, 4), substr(born, 5, 2), substr(born, 7))"))
+    return (
+        patients.select("patient_id", "master_id", "national_id", "insurance_number", *named(**plain))
+        .withColumns(known)
+        .withColumn("born", born)
+        .replace({"f": "female", "m": "male", "o": "other"}, subset="gender")
+    )
 
 
 def _candidates(people: DataFrame) -> DataFrame:

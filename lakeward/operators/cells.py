@@ -4,8 +4,10 @@ With one row per cell, a statistic over every column of every table is a single
 scan and one stage, with a plan that does not grow with the number of columns.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,10 @@ COLUMN_ID = "column_id"
 COLUMN_NAMES = ("table_name", "column_name")
 
 ColumnTest = Callable[[str, str], bool]
+"""Gets a table's and a column's name."""
 
-_CATALOG = (
-    f"{COLUMN_ID} int, table_name string, column_name string, column_no int, column_count int,"
-    " data_type string"
-)
+CellSql = Callable[[str, StructField], str | None]
+"""Gets a table's name and a field. Gives the SQL for a cell's fields, or None for no cell."""
 
 
 @dataclass(frozen=True)
@@ -61,24 +62,45 @@ class Cells:
         return self.describe(figures).fillna(0, counts)
 
 
-def melt(tables: Tables, schema: str, cell: Callable[[str, StructField], str | None]) -> Cells:
-    """Turn the tables' content columns into cells with the fields of ``schema``.
-
-    ``cell`` gets a table name and a field, and returns the SQL for the cell's fields, separated
-    by commas, or None to leave the column out.
-    """
-    spark = session_of(tables)
-    catalog, parts = [], [empty_frame(spark, f"{COLUMN_ID} int, {schema}")]
+def melt(tables: Tables, schema: str, cell: CellSql) -> Cells:
+    """Turn the tables' content columns into cells with the fields of ``schema``."""
+    entries = []
     for name, table in tables.items():
-        fields, stacked = content_fields(table), []
+        fields = content_fields(table)
         for number, field in enumerate(fields, start=1):
             if (sql := cell(name, field)) is not None:
-                column_id, data_type = len(catalog), field.dataType.simpleString()
-                catalog.append((column_id, name, field.name, number, len(fields), data_type))
-                stacked.append(f"{column_id}, {sql}")
-        if stacked:
-            parts.append(table.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)})"))
-    return Cells(literal_frame(spark, catalog, _CATALOG), union_all(parts))
+                data_type = field.dataType.simpleString()
+                entries.append((sql, (name, field.name, number, len(fields), data_type)))
+    described = "column_name string, column_no int, column_count int, data_type string"
+    return _stack(tables, entries, schema, described)
+
+
+def melt_pairs(tables: Tables, data_type: str, cell: CellSql) -> Cells:
+    """Like `melt`, with each pair of a table's columns in the place of a column.
+
+    There is a cell, with the values ``a`` and ``b``, for every row in which neither is null.
+    """
+    entries = []
+    for name, table in tables.items():
+        values = {f.name: sql for f in content_fields(table) if (sql := cell(name, f))}
+        entries += [(f"{values[a]}, {values[b]}", (name, a, b)) for a, b in combinations(values, 2)]
+    schema = f"a {data_type}, b {data_type}"
+    pairs = _stack(tables, entries, schema, "column_a string, column_b string")
+    return pairs.transform(lambda values: values.dropna())
+
+
+def _stack(tables: Tables, entries: list[tuple[str, tuple]], schema: str, described: str) -> Cells:
+    """Number the entries: each is a cell's SQL and its catalog row, which starts with the table."""
+    spark, stacked = session_of(tables), defaultdict(list)
+    for column_id, (sql, (name, *_)) in enumerate(entries):
+        stacked[name].append(f"{column_id}, {sql}")
+    values = [empty_frame(spark, f"{COLUMN_ID} int, {schema}")] + [
+        tables[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
+        for name, cells in stacked.items()
+    ]
+    catalog = [(column_id, *row) for column_id, (_, row) in enumerate(entries)]
+    catalog_schema = f"{COLUMN_ID} int, table_name string, {described}"
+    return Cells(literal_frame(spark, catalog, catalog_schema), union_all(values))
 
 
 def text_cells(tables: Tables) -> Cells:

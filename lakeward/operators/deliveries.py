@@ -1,10 +1,20 @@
 """The rows of many tables in one shape, so that whole rows are compared in a single shuffle."""
 
 from pyspark.sql import DataFrame
-
-from lakeward.functions.columns import ARRIVAL, content_fields, key_type, quoted, sql_text
+from pyspark.sql.types import AtomicType, StructField
+
+from lakeward.functions.columns import (
+    ARRIVAL,
+    content_fields,
+    key_type,
+    null_cells_sql,
+    quoted,
+    sql_text,
+)
 from lakeward.operators.frames import Tables, union_all
 
+CONTENT = ("content_high", "content_low")
+
 
 def id_type(tables: Tables) -> str:
     """A type that holds the first column of each table."""
@@ -17,21 +27,28 @@ def arrival_or_null(table: DataFrame) -> str:
 
 
 def deliveries(tables: Tables) -> DataFrame:
-    """Every row as ``table_name``, ``row_id``, ``content`` and its arrival time.
+    """Every row as ``table_name``, ``row_id``, the `CONTENT` columns, ``null_cells`` and arrival.
 
-    ``content`` is an array of the other values as text. Rows are equal exactly if their ids and
-    contents are, with null equal to null; no hash stands in for them.
+    `CONTENT` is a 128-bit fingerprint of all values but the arrival time, in which null equals
+    only null. It stands in for the row, so long texts are read whole but never shuffled.
     """
     row_id_type = id_type(tables)
 
     def reshaped(name: str, table: DataFrame) -> DataFrame:
-        row_id, *others = (quoted(field.name) for field in content_fields(table))
-        texts = ", ".join(f"CAST({column} AS string)" for column in others)
+        values = ", ".join(map(_hashable, content_fields(table)))
         return table.selectExpr(
             f"{sql_text(name)} AS table_name",
-            f"CAST({row_id} AS {row_id_type}) AS row_id",
-            f"array({texts}) AS content",
+            f"CAST({quoted(table.columns[0])} AS {row_id_type}) AS row_id",
+            *(f"xxhash64({seed}, {values}) AS {half}" for seed, half in enumerate(CONTENT)),
+            f"{null_cells_sql(table)} AS null_cells",
             arrival_or_null(table),
         )
 
     return union_all(reshaped(name, table) for name, table in tables.items())
+
+
+def _hashable(field: StructField) -> str:
+    # The hash passes over nulls, so it is told separately where they are.
+    column = quoted(field.name)
+    value = column if isinstance(field.dataType, AtomicType) else f"to_json({column})"
+    return f"{value}, {column} IS NULL"

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import quoted
+from lakeward.functions.columns import quoted, quoted_list
 
 # The list of hot keys is broadcast, so its length is fixed. A key that is not on it holds less
-# than this fraction of the rows and is joined unsalted, with the same result.
+# than a 10,000th of the rows and is joined unsalted, with the same result.
 MAX_HOT_KEYS = 10_000
-LOOKUP_ROWS_PER_SLICE = 10_000
+
+# Session setting: a key with more rows than this is hot in a lookup, and cut into such slices.
+ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.lakeward.rowsPerSlice", 10_000
 FAN_OUT_ROWS_PER_SLICE = 16
 
 _SALT = "_salt"
@@ -42,7 +44,7 @@ def lookup(
     keys_from = rows if keys_from is None else keys_from
     if fits_broadcast(members) or fits_broadcast(keys_from):
         return rows.join(members, list(on), how)
-    hot = _hot_keys(keys_from, on, LOOKUP_ROWS_PER_SLICE)
+    hot = _hot_keys(keys_from, on, _rows_per_slice(rows))
     return _sliced(rows, hot, on).join(_copied(members, hot, on), [*on, _SALT], how).drop(_SALT)
 
 
@@ -54,12 +56,17 @@ def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFram
     """
     width = _shuffle_width(rows)
     if fits_broadcast(partners):
-        return rows.repartition(width, quoted(rows.columns[0])).join(partners, list(on), "left")
-    hot = _hot_keys(rows, on, FAN_OUT_ROWS_PER_SLICE)
+        anywhere = F.expr(f"xxhash64({quoted_list(rows.columns)})")
+        return rows.repartition(width, anywhere).join(partners, list(on), "left")
+    hot = _hot_keys(rows, on, min(FAN_OUT_ROWS_PER_SLICE, _rows_per_slice(rows)))
     spread = _sliced(rows, hot, on).repartition(width, *map(quoted, on), _SALT)
     return spread.join(_copied(partners, hot, on), [*on, _SALT], "left").drop(_SALT)
 
 
+def _rows_per_slice(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 def _shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -88,7 +95,7 @@ def _with_salt(frame: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -
 def _sliced(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     # The partition id parts even identical rows. Unlike a random number, it is the same when a
     # lost task is computed again.
-    spread = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    spread = f"hash(spark_partition_id(), {quoted_list(rows.columns)})"
     return _with_salt(rows, hot, on, f"IF(_slices IS NULL, 0, pmod({spread}, _slices))")
 
 

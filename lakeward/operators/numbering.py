@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named, quoted
 from lakeward.sources.scratch import checkpointed
@@ -49,8 +48,3 @@ def _block_shifts(blocks: DataFrame) -> list[int]:
             shifts[block] = earlier_rows - first_place
             earlier_rows += size
     return shifts
-
-
-def highest(rows: DataFrame, name: str) -> int:
-    """The highest number in use, or 0 if there is none."""
-    return rows.agg(F.max(quoted(name))).first()[0] or 0

@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run all jobs to their end and return their results in order, or raise the first error."""
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

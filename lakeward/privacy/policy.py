@@ -1,6 +1,6 @@
 """Which columns are protected, and how."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,11 @@ class Policy:
         if twice := {name for name in names if names.count(name) > 1}:
             raise ValueError(f"Columns named more than once: {sorted(twice)}")
 
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> "Policy":
+        """A policy from parsed JSON that has this class's attribute names."""
+        return cls(**{treatment: tuple(names) for treatment, names in settings.items()})
+
     def treatment(self, column: str) -> str:
         lists = {MASK: self.masked, ENCRYPT: self.encrypted, HASH: self.hashed}
         return next((treatment for treatment in lists if column in lists[treatment]), CLEAR)
@@ -66,6 +71,16 @@ def decrypt_columns(table: DataFrame, columns: Collection[str], key: Key) -> Dat
     return _rewritten(table, columns, lambda text: F.coalesce(key.try_decrypt(spark, text), text))
 
 
+def reencrypt_columns(table: DataFrame, columns: Collection[str], old: Key, new: Key) -> DataFrame:
+    """Turn the old key's tokens into the new key's. Any other value stays as it is."""
+    spark = table.sparkSession
+
+    def renewed(token: Column) -> Column:
+        return F.coalesce(new.encrypt(spark, old.try_decrypt(spark, token)), token)
+
+    return _rewritten(table, columns, renewed)
+
+
 def decrypt_for_review(table: DataFrame, column: str, key: Key) -> DataFrame:
     """Decrypt a column of mixed origin and add each value's ``outcome``.
 

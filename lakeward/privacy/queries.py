@@ -15,11 +15,10 @@ from lakeward.hospital.tables import open_hospital
 from lakeward.operators.frames import literal_frame, union_all
 from lakeward.operators.versions import newest_rows
 from lakeward.parallel import concurrently
-from lakeward.privacy import policy
+from lakeward.privacy import policy, securing
 from lakeward.privacy.access import CELL_SCHEMA, AccessDenied, Vault
 from lakeward.privacy.audit import AuditTrail
 from lakeward.privacy.keys import Key
-from lakeward.privacy.securing import describe_secured, look_alike_groups, secure_tables
 from lakeward.sources.scratch import new_workspace
 from lakeward.sources.zones import Zone
 
@@ -33,14 +32,14 @@ def _new_vault(spark: SparkSession, key: Key | None) -> Vault:
 def secure_all_tables(spark: SparkSession, folder: str, key: Key | None = None) -> DataFrame:
     """Mask and encrypt every table, write the secured zone and report what each column holds."""
     vault, tables = _new_vault(spark, key), open_hospital(spark, folder)
-    secured = secure_tables(tables, POLICY, vault.key, vault.secured, vault.audit)
-    return describe_secured(secured.done, POLICY)
+    secured = securing.secure_tables(tables, POLICY, vault.key, vault.secured, vault.audit)
+    return securing.describe_secured(secured.done, POLICY)
 
 
 def reveal_for_role(spark: SparkSession, folder: str, key: Key | None = None) -> DataFrame:
     """Secure the tables and show what each known user, and a guest, gets on asking to read them."""
-    vault = _new_vault(spark, key)
-    secure_tables(open_hospital(spark, folder), POLICY, vault.key, vault.secured, vault.audit)
+    vault, tables = _new_vault(spark, key), open_hospital(spark, folder)
+    securing.secure_tables(tables, POLICY, vault.key, vault.secured, vault.audit)
 
     def answer(user: str) -> DataFrame:
         try:
@@ -53,6 +52,15 @@ def reveal_for_role(spark: SparkSession, folder: str, key: Key | None = None) ->
     return union_all(concurrently(spark, *(partial(answer, user) for user in users)))
 
 
+def rotate_encryption_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Secure patients and admissions, move them to a new key and count the tokens that it opens."""
+    vault, tables, new_key = _new_vault(spark, None), open_hospital(spark, folder), Key.generate()
+    chosen = {name: tables[name] for name in ("patients", "admissions")}
+    securing.secure_tables(chosen, POLICY, vault.key, vault.secured, vault.audit).require_all()
+    rotated = securing.rotate_key(vault.secured, POLICY, vault.key, new_key, vault.audit)
+    return securing.count_readable(rotated, POLICY, new_key)
+
+
 def mask_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The names, phones and salaries of all patients and doctors, masked."""
     tables, shared = open_hospital(spark, folder), ("first_name", "last_name", "phone")
@@ -90,5 +98,5 @@ def masked_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """How easily masked names, birth date and gender still single out a patient."""
     visible = ("first_name", "last_name", "date_of_birth", "gender")
     patients = newest_rows(open_hospital(spark, folder)["patients"], *visible)
-    groups = look_alike_groups(policy.mask_columns(patients, POLICY.masked), visible)
+    groups = securing.look_alike_groups(policy.mask_columns(patients, POLICY.masked), visible)
     return groups.withColumnRenamed("member_count", "patient_count")

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeward.functions.columns import content_columns, named
-from lakeward.operators.cells import COLUMN_NAMES, text_cells
+from lakeward.functions.columns import content_columns, named, quoted
+from lakeward.operators.cells import COLUMN_NAMES, melt, text_cells
 from lakeward.operators.frames import Tables, literal_frame, session_of
-from lakeward.parallel import Outcome, try_each_table
+from lakeward.parallel import Outcome, for_each_table, try_each_table
 from lakeward.privacy.audit import AuditTrail
 from lakeward.privacy.keys import Key
-from lakeward.privacy.policy import Policy, apply_policy
+from lakeward.privacy.policy import Policy, apply_policy, reencrypt_columns
 from lakeward.sources.zones import Zone
 
 
@@ -30,6 +31,32 @@ def secure_tables(
     return outcome
 
 
+def rotate_key(secured: Zone, policy: Policy, old: Key, new: Key, audit: AuditTrail) -> Tables:
+    """Rewrite the tables that have encrypted columns under a new key, and return those.
+
+    Clear text exists only inside the tasks. A rotation that stopped midway can be run again.
+    """
+    tables = secured.tables().load()
+
+    def rewrite(name: str) -> DataFrame:
+        return secured.replace(name, reencrypt_columns(tables[name], policy.encrypted, old, new))
+
+    affected = [name for name in tables if set(tables[name].columns) & set(policy.encrypted)]
+    rotated = for_each_table(secured.spark, affected, rewrite)
+    audit.record("system", f"rotate_key {old.id} to {new.id}")
+    return rotated
+
+
+def count_readable(secured: Tables, policy: Policy, key: Key) -> DataFrame:
+    """Per encrypted column, its tokens and how many of them the key opens."""
+    tokens = melt(
+        secured, "token string", lambda _, f: quoted(f.name) if f.name in policy.encrypted else None
+    )
+    readable = F.count(key.try_decrypt(session_of(secured), F.col("token"))).alias("readable_count")
+    counts = tokens.summarize(readable, token_count="count(token)")
+    return counts.select(*COLUMN_NAMES, "token_count", "readable_count")
+
+
 def describe_secured(secured: Tables, policy: Policy) -> DataFrame:
     """Per secured column: its treatment and its rows, nulls and different values as written.
 

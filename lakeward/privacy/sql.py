@@ -40,6 +40,13 @@ REVEAL_FOR_ROLE = union(
     ]
 )
 
+ROTATE_ENCRYPTION_KEY = union(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS token_count,
+        token_count AS readable_count FROM {table}"""
+    for table, column in columns()
+    if column in ENCRYPTED
+)
+
 MASK_COLUMNS = f"""
     SELECT table_name, person_id, {", ".join(f"{mask(name)} AS {name}" for name in MASKED[:4])},
         received_at

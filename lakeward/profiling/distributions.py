@@ -132,6 +132,24 @@ def _narrowed(ranges: DataFrame, cells: Cells, unsettled: set[tuple], value_type
     return narrowed.unionByName(ranges.where("low = high"))
 
 
+def count_outliers(tables: Tables, reach: float = 1.5) -> DataFrame:
+    """Per numeric column, the values more than ``reach`` interquartile ranges from a quartile."""
+    cells, margin = numeric_cells(tables), f"{reach}D * (p75 - p25)"
+    fences = (
+        exact_percentiles(tables, (25, 75))
+        .join(cells.catalog, list(COLUMN_NAMES))
+        .selectExpr(COLUMN_ID, f"p25 - {margin} AS low", f"p75 + {margin} AS high")
+    )
+    figures = {
+        "value_count": "count(*)",
+        "lower_fence": "min(low)",
+        "upper_fence": "min(high)",
+        "below_count": "count_if(value < low)",
+        "above_count": "count_if(value > high)",
+    }
+    return cells.with_figures(fences).summarize(**figures).selectExpr(*COLUMN_NAMES, *figures)
+
+
 def estimated_percentiles(tables: Tables, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """One row per numeric column and ``pct``, from a sketch built in a single pass.
 

@@ -8,6 +8,17 @@ from lakeward.profiling.numbers import describe_numbers
 from lakeward.profiling.values import count_values
 from lakeward.sources.tables import StoredTable
 
+# Each alert's condition on a column's profile, and the share of rows or values that it reports.
+_ALERTS = {
+    "constant": ("distinct_count = 1", "1 - null_rate"),
+    "unique": ("distinct_count > 1 AND distinct_count = present_count", "1 - null_rate"),
+    "often_missing": ("5 * null_count >= greatest(row_count, 1)", "null_rate"),
+    "catch_all_value": (
+        "100 * top_count >= present_count AND top_count >= 100 * (present_count / distinct_count)",
+        "top_count / present_count",
+    ),
+}
+
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Per column: missing and different values, the commonest one, and statistics of numbers."""
@@ -25,3 +36,14 @@ def save_profiles(tables: Tables, folder: str) -> DataFrame:
     profiles = StoredTable(session_of(tables), folder, partition_by=["table_name"])
     profiles.replace(profile_columns(tables))
     return profiles.read()
+
+
+def raise_alerts(profiles: DataFrame) -> DataFrame:
+    """What deserves a look in the column profiles, one row per column and ``alert``.
+
+    A column is often missing from a fifth of the rows on. A catch-all value holds at least 1% of
+    its column and a hundred times as much as the average value.
+    """
+    shares = (f"'{name}', IF({holds}, {share}, NULL)" for name, (holds, share) in _ALERTS.items())
+    alerts = f"stack({len(_ALERTS)}, {', '.join(shares)}) AS (alert, share)"
+    return profiles.selectExpr(*COLUMN_NAMES, alerts).where("share IS NOT NULL")

@@ -5,20 +5,17 @@ the point of the column's range nearest to zero, and only that distance becomes
 subtraction is exact and cannot overflow.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 
-from lakeward.functions.columns import content_fields
 from lakeward.operators.cells import (
     COLUMN_ID,
     COLUMN_NAMES,
-    Cells,
     as_number,
+    melt_pairs,
     number_type,
     numeric_cells,
 )
-from lakeward.operators.frames import Tables, empty_frame, literal_frame, session_of, union_all
+from lakeward.operators.frames import Tables
 
 _PLACES = 6
 
@@ -60,7 +57,8 @@ def correlate_numbers(tables: Tables) -> DataFrame:
 
     It is null if either column is constant in those rows.
     """
-    pairs = _number_pairs(tables)
+    target = number_type(tables)
+    pairs = melt_pairs(tables, target, lambda _, field: as_number(field, target))
     anchored = pairs.with_figures(pairs.per_column(anchor_a=_anchor("a"), anchor_b=_anchor("b")))
     x, y = "double(a - anchor_a)", "double(b - anchor_b)"
     pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
@@ -68,19 +66,3 @@ def correlate_numbers(tables: Tables) -> DataFrame:
         pair_count="count(*)",
         coefficient=f"IF(min(a) < max(a) AND min(b) < max(b), round({pearson}, {_PLACES}), NULL)",
     ).drop(COLUMN_ID)
-
-
-def _number_pairs(tables: Tables) -> Cells:
-    """Cells ``a`` and ``b`` in which each pair of columns takes the place of a column."""
-    spark, target = session_of(tables), number_type(tables)
-    catalog, parts = [], [empty_frame(spark, f"{COLUMN_ID} int, a {target}, b {target}")]
-    for name, table in tables.items():
-        numbers = {f.name: sql for f in content_fields(table) if (sql := as_number(f, target))}
-        stacked = []
-        for a, b in combinations(numbers, 2):
-            stacked.append(f"{len(catalog)}, {numbers[a]}, {numbers[b]}")
-            catalog.append((len(catalog), name, a, b))
-        if stacked:
-            parts.append(table.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)})"))
-    names = f"{COLUMN_ID} int, table_name string, column_a string, column_b string"
-    return Cells(literal_frame(spark, catalog, names), union_all(parts).dropna())

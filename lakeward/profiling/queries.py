@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.hospital.tables import DATE_TEXT, open_hospital
 from lakeward.profiling import distributions, numbers, rows, text, values
-from lakeward.profiling.jobs import save_profiles
+from lakeward.profiling.jobs import raise_alerts, save_profiles
 from lakeward.sources.scratch import new_workspace
 
 WATCHED_FOR_DRIFT = {
@@ -76,6 +76,26 @@ def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     return values.monthly_drift(open_hospital(spark, folder), WATCHED_FOR_DRIFT)
 
 
+def profile_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of each table are null together, and in how many rows."""
+    return rows.missing_patterns(open_hospital(spark, folder).load())
+
+
+def profile_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of a table's categorical columns go together."""
+    return values.associate_categories(open_hospital(spark, folder).load())
+
+
+def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each numeric column lie beyond the whiskers of its box plot."""
+    return distributions.count_outliers(open_hospital(spark, folder).load())
+
+
+def profile_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that are constant, unique, often missing or dominated by a catch-all value."""
+    return raise_alerts(values.count_values(open_hospital(spark, folder).load()))
+
+
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The number of different values in every column, for tables too large to count exactly."""
     return values.estimate_distinct(open_hospital(spark, folder).load())

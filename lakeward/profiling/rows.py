@@ -1,22 +1,23 @@
 """Profiles of whole rows. Rows are equal if they agree in everything but their arrival time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeward.functions.columns import ARRIVAL, named, quoted
+from lakeward.functions.columns import ARRIVAL, named, null_columns_sql, quoted, sql_text
 from lakeward.operators.cells import melt
-from lakeward.operators.deliveries import deliveries
-from lakeward.operators.frames import Tables
+from lakeward.operators.deliveries import CONTENT, deliveries
+from lakeward.operators.frames import Tables, union_all
 
 
 def _different_rows(tables: Tables) -> DataFrame:
     arrivals = {"first_received_at": f"min({ARRIVAL})", "last_received_at": f"max({ARRIVAL})"}
-    by_row = deliveries(tables).groupBy("table_name", "row_id", "content")
+    by_row = deliveries(tables).groupBy("table_name", "row_id", *CONTENT, "null_cells")
     return by_row.agg(*named(copies="count(*)", **arrivals))
 
 
 def find_duplicates(tables: Tables) -> DataFrame:
     """One row per set of equal rows: their id, how many came, and when first and last."""
-    return _different_rows(tables).where("copies > 1").drop("content")
+    return _different_rows(tables).where("copies > 1").drop(*CONTENT, "null_cells")
 
 
 def summarize_tables(tables: Tables) -> DataFrame:
@@ -27,7 +28,7 @@ def summarize_tables(tables: Tables) -> DataFrame:
         .agg(
             *named(
                 row_count="sum(copies)",
-                complete_rows="sum(IF(row_id IS NULL OR exists(content, v -> v IS NULL), 0, copies))",
+                complete_rows="sum(IF(null_cells = 0, copies, 0))",
                 surplus_rows="sum(copies - 1)",
             )
         )
@@ -51,3 +52,18 @@ def summarize_tables(tables: Tables) -> DataFrame:
             "surplus_rows",
         )
     )
+
+
+def missing_patterns(tables: Tables) -> DataFrame:
+    """Per table, each set of columns that are null together, with its rows and their share.
+
+    Columns that go missing together point at one broken form or feed rather than at chance.
+    """
+    patterns = union_all(
+        table.selectExpr(f"{sql_text(name)} table_name", f"{null_columns_sql(table)} null_columns")
+        for name, table in tables.items()
+    )
+    counts = patterns.groupBy("table_name", "null_columns").agg(*named(row_count="count(*)"))
+    totals = counts.groupBy("table_name").agg(*named(all_rows="sum(row_count)"))
+    with_totals = counts.join(F.broadcast(totals), "table_name")
+    return with_totals.selectExpr(*counts.columns, "row_count / all_rows AS share")

@@ -2,7 +2,15 @@
 
 from itertools import combinations
 
-from lakeward.hospital.sql import INTEGERS, columns, count_where, day, null_cells, union
+from lakeward.hospital.sql import (
+    INTEGERS,
+    columns,
+    count_where,
+    day,
+    null_cells,
+    null_columns,
+    union,
+)
 from lakeward.hospital.tables import COLUMN_TYPES, DATE_TEXT, IDS
 
 
@@ -166,3 +174,56 @@ PROFILE_DRIFT = union(
     GROUP BY upload_month, month_rows, all_rows"""
     for table, column in _WATCHED
 )
+
+PROFILE_MISSING_PATTERNS = union(
+    f"""SELECT '{table}' AS table_name, {null_columns(names)} AS null_columns,
+        count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
+    FROM {table} GROUP BY null_columns"""
+    for table, names in COLUMN_TYPES.items()
+)
+
+_CATEGORY_CELLS = union(
+    f"""SELECT '{table}' AS table_name, unnest({list(names)}) AS name,
+        unnest(range({len(names)})) AS place, row_no,
+        unnest([{", ".join(f"{name}::VARCHAR" for name in names)}]) AS v
+    FROM (SELECT *, row_number() OVER () AS row_no FROM {table})"""
+    for table, names in COLUMN_TYPES.items()
+)
+
+# Chi-squared from the observed cells; each empty cell adds just its expected count.
+PROFILE_ASSOCIATIONS = f"""
+    WITH cells AS MATERIALIZED (FROM ({_CATEGORY_CELLS})),
+    few AS (FROM cells SEMI JOIN (SELECT table_name, name FROM cells GROUP BY ALL
+        HAVING count(DISTINCT v) BETWEEN 2 AND 50) USING (table_name, name)),
+    observed AS (
+        SELECT [table_name, a.name, b.name] AS pair, a.v AS x, b.v AS y, count(a.v || b.v) AS n
+        FROM few a JOIN few b USING (table_name, row_no) WHERE a.place < b.place GROUP BY ALL),
+    expected AS (
+        SELECT *, sum(n) OVER (PARTITION BY pair, x) * sum(n) OVER (PARTITION BY pair, y)
+            / sum(n) OVER (PARTITION BY pair) AS e FROM observed)
+    SELECT pair[1] AS table_name, pair[2] AS column_a, pair[3] AS column_b,
+        sum(n)::BIGINT AS pair_count,
+        round(sqrt(greatest(sum((n - e) ** 2 / e + n - e) FILTER (n > 0), 0) / nullif(sum(n) * (
+            least(count(DISTINCT x) FILTER (n > 0), count(DISTINCT y) FILTER (n > 0)) - 1), 0)), 6)
+            AS cramers_v
+    FROM expected GROUP BY pair"""
+
+PROFILE_OUTLIERS = union(
+    f"""SELECT {_names(table, column)}, count(*) AS value_count, min(low) AS lower_fence,
+        min(high) AS upper_fence, {count_where("v < low")} AS below_count,
+        {count_where("v > high")} AS above_count
+    FROM (SELECT v, quantile_cont(v, 0.25) OVER () AS q1, quantile_cont(v, 0.75) OVER () AS q3,
+        q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM {_numbers(table, column)})"""
+    for table, column in columns(INTEGERS)
+)
+
+PROFILE_ALERTS = f"""
+    WITH profiles AS MATERIALIZED (FROM ({PROFILE_ALL_TABLES}))
+    SELECT table_name, column_name, if(distinct_count = 1, 'constant', 'unique') AS alert,
+        present_count / row_count AS share
+    FROM profiles WHERE distinct_count = 1 OR top_count = 1
+    UNION ALL SELECT table_name, column_name, 'often_missing', null_rate
+    FROM profiles WHERE null_rate >= 0.2
+    UNION ALL SELECT table_name, column_name, 'catch_all_value', top_count / present_count
+    FROM profiles
+    WHERE 100 * top_count >= present_count AND top_count * distinct_count >= 100 * present_count"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lakeward.functions.columns import ARRIVAL, named, quoted
-from lakeward.operators.cells import COLUMN_ID, COLUMN_NAMES, melt, text_cells
+from lakeward.operators.cells import COLUMN_ID, COLUMN_NAMES, melt, melt_pairs, text_cells
 from lakeward.operators.frames import Tables
+from lakeward.profiling.text import MAX_CATEGORIES
 
 # 2 ** 15 registers give a HyperLogLog sketch a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -71,6 +72,29 @@ def estimate_distinct(tables: Tables) -> DataFrame:
     return sketched.selectExpr(*COLUMN_NAMES, "present_count", estimate)
 
 
+def associate_categories(tables: Tables) -> DataFrame:
+    """Cramér's V, from 0 to 1, for each pair of a table's columns that have few different values.
+
+    Only rows in which both have a value count. The result is null if either is constant there.
+    """
+    few = estimate_distinct(tables).where(f"distinct_estimate BETWEEN 2 AND {MAX_CATEGORIES}")
+    chosen = {(row.table_name, row.column_name) for row in few.collect()}
+
+    def cell(table: str, field: StructField) -> str | None:
+        return f"string({quoted(field.name)})" if (table, field.name) in chosen else None
+
+    def with_margins(counts: DataFrame) -> DataFrame:
+        margins = (f"sum(count) OVER (PARTITION BY {COLUMN_ID}, {x}) AS {x}_rows" for x in "ab")
+        return counts.selectExpr("*", *margins)
+
+    phi_squared = "greatest(sum(count / a_rows * count / b_rows) - 1, 0)"
+    freedom = "least(count(DISTINCT a), count(DISTINCT b)) - 1"
+    crosstabs = melt_pairs(tables, "string", cell).counted().transform(with_margins)
+    return crosstabs.summarize(
+        pair_count="sum(count)", cramers_v=f"round(sqrt(try_divide({phi_squared}, {freedom})), 6)"
+    ).drop(COLUMN_ID)
+
+
 def monthly_drift(tables: Tables, watched: Mapping[str, Collection[str]]) -> DataFrame:
     """Per watched column and month of arrival: the null rate and how unusual the value mix is.
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import ARRIVAL, content_columns, named, quoted
+from lakeward.functions.columns import ARRIVAL, content_columns, named, null_cells_sql, quoted
 from lakeward.functions.dates import as_utc, moment_sql
 from lakeward.functions.ratios import error_rate
 from lakeward.operators.frames import Tables, literal_frame, session_of, union_all
@@ -50,15 +50,6 @@ def check_tables_as_of(tables: Tables, rules: Rules, times: Sequence[datetime])
     return _judge(tables, rules, runs).selectExpr(*REPORT_COLUMNS, run_ts)
 
 
-def null_cells_sql(table: DataFrame) -> str:
-    """SQL for the number of nulls in a row."""
-    terms = [f"int({quoted(name)} IS NULL)" for name in content_columns(table)] or ["0"]
-    # Added in pairs: a chain over hundreds of columns would overflow the analyzer's stack.
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
-    return terms[0]
-
-
 @dataclass(frozen=True)
 class _Runs:
     """Runs numbered from 0, and SQL for the first of them that sees a table's row, or null."""

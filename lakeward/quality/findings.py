@@ -5,13 +5,20 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import ARRIVAL, content_columns, named, quoted, sql_text
-from lakeward.operators.deliveries import arrival_or_null, deliveries, id_type
+from lakeward.functions.columns import (
+    ARRIVAL,
+    content_columns,
+    named,
+    null_cells_sql,
+    null_columns_sql,
+    quoted,
+    sql_text,
+)
+from lakeward.operators.deliveries import CONTENT, arrival_or_null, deliveries, id_type
 from lakeward.operators.frames import Tables, session_of, union_all
 from lakeward.operators.joins import lookup
 from lakeward.operators.versions import known_ids, newest_rows
 from lakeward.parallel import for_each_table
-from lakeward.quality.checks import null_cells_sql
 from lakeward.quality.references import ReferenceEnds, comparison_type
 from lakeward.quality.rules import Reference, Rules
 from lakeward.sources.scratch import written
@@ -19,12 +26,11 @@ from lakeward.sources.scratch import written
 
 def find_incomplete_rows(table: DataFrame) -> DataFrame:
     """The id and arrival of every row with a null, with how many columns it lacks and which."""
-    lacking = (f"IF({quoted(c)} IS NULL, {sql_text(c)}, NULL)" for c in content_columns(table))
     return table.selectExpr(
         quoted(table.columns[0]),
         arrival_or_null(table),
         f"{null_cells_sql(table)} AS null_count",
-        f"concat_ws(',', {', '.join(lacking)}) AS null_columns",
+        f"{null_columns_sql(table)} AS null_columns",
     ).where("null_count > 0")
 
 
@@ -44,21 +50,21 @@ def find_repeated_ids(tables: Tables) -> DataFrame:
     A ``version_count`` of 1 means plain copies. ``conflict_in_upload`` tells that a single upload
     brought different rows for the id, so that arrival time cannot decide between them.
     """
-    # Only repeated ids have their contents shuffled. They are found by hash, which also takes
-    # null ids through the join; an id that slips in by a collision fails the last filter.
-    rows = deliveries(tables).selectExpr("*", "xxhash64(table_name, row_id) AS id_hash")
+    # The costly distinct counts are made for repeated ids only. Those are found by hash, which
+    # also takes null ids through the join; an id that slips in by a collision fails the last filter.
+    rows = deliveries(tables).drop("null_cells")
+    rows = rows.selectExpr("*", "xxhash64(table_name, row_id) AS id_hash")
     repeated = rows.groupBy("id_hash").count().where("count > 1").select("id_hash")
-    suspects = lookup(rows, repeated, ["id_hash"], "left_semi")
-    variety = suspects.groupBy("table_name", "row_id").agg(
-        *named(
-            row_count="count(*)",
-            version_count="count(DISTINCT content)",
-            conflict_in_upload=f"count(DISTINCT {ARRIVAL}, content) > count(DISTINCT {ARRIVAL})",
-            first_received_at=f"min({ARRIVAL})",
-            last_received_at=f"max({ARRIVAL})",
-        )
+    content = ", ".join(CONTENT)
+    figures = named(
+        row_count="count(*)",
+        version_count=f"count(DISTINCT {content})",
+        conflict_in_upload=f"count(DISTINCT {ARRIVAL}, {content}) > count(DISTINCT {ARRIVAL})",
+        first_received_at=f"min({ARRIVAL})",
+        last_received_at=f"max({ARRIVAL})",
     )
-    return variety.where("row_count > 1")
+    suspects = lookup(rows, repeated, ["id_hash"], "left_semi")
+    return suspects.groupBy("table_name", "row_id").agg(*figures).where("row_count > 1")
 
 
 def find_cascade(tables: Tables, rules: Rules) -> DataFrame:

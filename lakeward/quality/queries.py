@@ -67,6 +67,17 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.scorecard(_quarterly_reports(spark, folder))
 
 
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many checks of the quarterly reports ended in each status, per table and in all."""
+    return summaries.count_statuses(_quarterly_reports(spark, folder))
+
+
+def records_vs_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check's errors beside its size, to tell large tables from bad ones."""
+    report = check_tables(open_hospital(spark, folder).load(), QUALITY_RULES)
+    return summaries.size_and_errors(report)
+
+
 def quality_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Which tables fail most often and hold the most errors."""
     return summaries.by_table(_quarterly_reports(spark, folder))

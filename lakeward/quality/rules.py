@@ -53,6 +53,15 @@ class Rules:
                 if len(self.key_of(parent)) != 1:
                     raise ValueError(f"{name}.{column} needs a one-column key on {parent}")
 
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> "Rules":
+        """Rules from parsed JSON that has this class's attribute names."""
+        tables = {
+            name: TableRules(tuple(rules.get("key", ())), rules.get("references", {}))
+            for name, rules in settings.get("tables", {}).items()
+        }
+        return cls(**{**settings, "tables": tables})
+
     def key_of(self, table: str) -> tuple[str, ...]:
         return self.tables.get(table, TableRules()).key
 

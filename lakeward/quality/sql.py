@@ -8,6 +8,7 @@ from lakeward.hospital.sql import (
     day,
     newest,
     null_cells,
+    null_columns,
     percent,
     rate,
     union,
@@ -98,6 +99,12 @@ QUALITY_SCORECARD = f"""{_HISTORY}
     FROM (SELECT run_ts::DATE::VARCHAR AS run_label, {_STATUSES} FROM history GROUP BY 1
         UNION ALL SELECT 'all', {_STATUSES} FROM history)"""
 
+STATUS_COUNTS = f"""{_HISTORY}
+    SELECT table_name, status, count(*) AS checks FROM history GROUP BY ALL
+    UNION ALL SELECT NULL, status, count(*) FROM history GROUP BY status"""
+
+RECORDS_VS_ERRORS = f"SELECT * EXCLUDE (error_rate) FROM ({QUALITY_REPORT})"
+
 QUALITY_BY_TABLE = f"""{_HISTORY}
     SELECT table_name, {_STATUSES}, avg(error_rate) AS mean_error_rate,
         sum(error_count)::BIGINT AS total_errors,
@@ -131,11 +138,9 @@ PUBLISH_PASSING_TABLES = f"""
                 AS failed_metrics
         FROM ({_hospital_report({table: newest(table) for table in IDS})}) GROUP BY 1)"""
 
-_LACKING = (f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in COLUMN_TYPES["patients"])
-
 INCOMPLETE_ROWS = f"""
     SELECT patient_id, received_at, {null_cells(COLUMN_TYPES["patients"])} AS null_count,
-        concat_ws(',', {", ".join(_LACKING)}) AS null_columns
+        {null_columns(COLUMN_TYPES["patients"])} AS null_columns
     FROM patients WHERE null_count > 0"""
 
 ORPHAN_ROWS = union(

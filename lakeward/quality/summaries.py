@@ -43,9 +43,15 @@ def scorecard(history: DataFrame) -> DataFrame:
     )
 
 
-def count_statuses(history: DataFrame, *by: str) -> DataFrame:
-    """The number of checks per status, within the given columns."""
-    return history.groupBy(*by, "status").agg(*named(checks="count(*)"))
+def count_statuses(history: DataFrame) -> DataFrame:
+    """The number of checks per table and status. A null table stands for all of them."""
+    groups = history.groupingSets([("table_name", "status"), ("status",)], "table_name", "status")
+    return groups.agg(*named(checks="count(*)"))
+
+
+def size_and_errors(history: DataFrame) -> DataFrame:
+    """Each check as a point for a scatter plot of errors against what was checked."""
+    return history.select("table_name", "metric", "total", "error_count", "status")
 
 
 def by_table(history: DataFrame) -> DataFrame:

@@ -68,6 +68,23 @@ def daily_health(events: DataFrame) -> DataFrame:
     )
 
 
+def monthly_durations(events: DataFrame) -> DataFrame:
+    """How long each layer's successful runs took per month, and against its month before."""
+    previous = "lag(mean_seconds) OVER (PARTITION BY layer ORDER BY run_month)"
+    return (
+        events.where(f"status = '{SUCCESS}' AND duration_seconds IS NOT NULL")
+        .groupBy("layer", *named(run_month="trunc(date(logged_at), 'month')"))
+        .agg(
+            *named(
+                timed_runs="count(*)",
+                mean_seconds="avg(duration_seconds)",
+                max_seconds="max(duration_seconds)",
+            )
+        )
+        .selectExpr("*", f"try_divide(mean_seconds, {previous}) AS slowdown")
+    )
+
+
 def outages(events: DataFrame) -> DataFrame:
     """Each layer's unbroken streaks of failures, and when the layer next succeeded.
 

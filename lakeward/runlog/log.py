@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.dates import utc_now
 from lakeward.operators.frames import literal_frame
-from lakeward.operators.numbering import highest, number_rows
-from lakeward.parallel import concurrently, describe_error
+from lakeward.operators.numbering import number_rows
+from lakeward.parallel import describe_error
 from lakeward.sources.tables import StoredTable
 
 SUCCESS, FAILED, RUNNING = "success", "failed", "running"
@@ -42,11 +42,13 @@ class RunLog:
     def append(self, events: DataFrame) -> None:
         """Add a batch of events in ``event_id`` order, or refuse all of it if one is incomplete."""
         events = events.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in EVENT_TYPES.items()))
-        incomplete = events.where("layer IS NULL OR status IS NULL OR logged_at IS NULL")
-        all_complete, last_id = concurrently(self.spark, incomplete.isEmpty, self._last_id)
-        if not all_complete:
-            raise ValueError("Every event needs a layer, a status and a time")
-        self._table.append(number_rows(events, ["event_id"], "log_id", after=last_id))
+
+        def require_complete() -> None:
+            if not events.where("layer IS NULL OR status IS NULL OR logged_at IS NULL").isEmpty():
+                raise ValueError("Every event needs a layer, a status and a time")
+
+        numbered = number_rows(events, ["event_id"], "log_id", after=self._table.highest("log_id"))
+        self._table.append(numbered, provided=[require_complete])
 
     def record(
         self, layer: str, status: str, message: str | None = None, seconds: float | None = None
@@ -54,7 +56,7 @@ class RunLog:
         """Add one event that happens now."""
         if not layer or not status:
             raise ValueError("Every event needs a layer and a status")
-        log_id = self._last_id() + 1
+        log_id = self._table.highest("log_id") + 1
         event = (log_id, log_id, layer, status, message, seconds, utc_now())
         self._table.append(literal_frame(self.spark, [event], _LOG_SCHEMA))
 
@@ -70,6 +72,3 @@ class RunLog:
             return self.run(layer, job, retries - 1)
         self.record(layer, SUCCESS, "Finished", time.monotonic() - started)
         return result
-
-    def _last_id(self) -> int:
-        return highest(self.read(), "log_id") if self._table.exists() else 0

@@ -62,3 +62,8 @@ def event_history(spark: SparkSession, folder: str) -> DataFrame:
 def layer_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each layer's streaks of failures and the time it took to recover."""
     return health.outages(open_events(spark, folder))
+
+
+def layer_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each layer's run time month by month, to see it slow down before it times out."""
+    return health.monthly_durations(open_events(spark, folder))

@@ -50,3 +50,10 @@ LAYER_OUTAGES = f"""
         max(next_at) FILTER (next_status = 'success') AS recovered_at,
         date_diff('microsecond', started_at, recovered_at) / 1e6 AS recovery_seconds
     FROM ordered WHERE status = 'failed' GROUP BY layer, successes"""
+
+LAYER_DURATIONS = """
+    SELECT *, mean_seconds / nullif(lag(mean_seconds) OVER (
+        PARTITION BY layer ORDER BY run_month), 0) AS slowdown
+    FROM (SELECT layer, date_trunc('month', logged_at)::DATE AS run_month, count(*) AS timed_runs,
+            avg(duration_seconds) AS mean_seconds, max(duration_seconds) AS max_seconds
+        FROM run_log WHERE status = 'success' AND duration_seconds IS NOT NULL GROUP BY ALL)"""

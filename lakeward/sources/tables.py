@@ -9,7 +9,7 @@ Each table expects one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,11 +19,14 @@ from pyspark.sql.types import StructType
 
 from lakeward.functions.columns import quoted, quoted_list
 from lakeward.operators.frames import empty_frame
+from lakeward.parallel import concurrently
 from lakeward.sources import files
 from lakeward.sources.formats import PARQUET, FileFormat, Schema
 
 REPLACE, APPEND = "replace", "append"
 
+Jobs = Sequence[Callable[[], object]]
+
 # Write folders are named like partitions, so Spark can offer their name as a column.
 _WRITE = "write_id"
 _MARKER = "_COMMITTED"
@@ -72,8 +75,9 @@ class StoredTable:
     def holds(self, label: str) -> bool:
         return label in self.labels()
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, APPEND, label)
+    def append(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
+        """Add the rows, provided that the given jobs, which run beside the write, succeed too."""
+        self._write(rows, APPEND, label, provided)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, REPLACE, label)
@@ -86,6 +90,13 @@ class StoredTable:
             raise FileNotFoundError(f"No finished write in {self.path}")
         return empty_frame(self.spark, if_missing)
 
+    def highest(self, column: str) -> int:
+        """The highest number that any current write has in the column, or 0 if there is none."""
+        if not (live := self._live_commits()):
+            return 0
+        numbers = self._scan(live, f"{quoted(column)} bigint")
+        return numbers.selectExpr(f"coalesce(max({quoted(column)}), 0)").first()[0]
+
     def write_folders(self) -> list[str]:
         """The folder of every write that was begun, finished or not."""
         return [entry.path for entry in files.matching(self.spark, self.path, f"{_WRITE}=*")]
@@ -109,11 +120,12 @@ class StoredTable:
         declared = "" if schema is None else schema.json()
         files.create_whole(self.spark, f"{folder}/{_MARKER}", declared.encode())
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str, provided: Jobs = ()) -> None:
         if label and self.holds(label):
             return
         with self.writing(mode, label, rows.schema) as folder:
-            self.file_format.writer(rows, self.partition_by).save(folder)
+            writer = self.file_format.writer(rows, self.partition_by)
+            concurrently(self.spark, lambda: writer.save(folder), *provided)
 
     def _commits(self) -> list[Commit]:
         markers = files.matching(self.spark, self.path, f"{_WRITE}=*/{_MARKER}")
@@ -153,9 +165,9 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.fold_after = fold_after
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
-        self.append(rows, label)
+        self.append(rows, label, provided)
         if len(self._live_commits()) > self.fold_after:
             self.replace(self.read())
 
@@ -165,6 +177,8 @@ class KeyedTable(StoredTable):
         if len(commits) == 1:
             return base
         changes = self._scan(commits[1:], schema, basePath=self.path)
+        untouched = base.join(changes, self.key, "left_anti")
+        if len(commits) == 2:
+            return changes.drop(_WRITE).unionByName(untouched)
         last = F.expr(f"max_by(struct({quoted_list(schema.names)}), {_WRITE}) AS _last")
-        changed = changes.groupBy(*self.key).agg(last).select("_last.*")
-        return changed.unionByName(base.join(changes, self.key, "left_anti"))
+        return changes.groupBy(*self.key).agg(last).select("_last.*").unionByName(untouched)

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeward.functions.columns import ARRIVAL, content_columns, named, quoted, sql_text
+from lakeward.functions.columns import (
+    ARRIVAL,
+    content_columns,
+    named,
+    null_cells_sql,
+    quoted,
+    sql_text,
+)
 from lakeward.functions.ratios import error_rate
 from lakeward.operators.frames import Tables, union_all
 from lakeward.operators.joins import lookup
-from lakeward.quality.checks import FAIL, PASS, null_cells_sql
+from lakeward.quality.checks import FAIL, PASS
 from lakeward.quality.rules import Rules
 from lakeward.runlog.health import daily_health
 from lakeward.sources.scratch import checkpointed

@@ -26,7 +26,7 @@ from lakeward.warehouse import scd, star, views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import resolve_keys
 from lakeward.warehouse.staging import Staging, offending_cells, renamed
-from lakeward.warehouse.store import CALENDAR, Fact, Warehouse
+from lakeward.warehouse.store import MONTH, Fact, Warehouse
 
 # The jobs that show history replay these loads. Each sees the rows received before its time.
 LOAD_TIMES = (datetime(2025, 1, 1), datetime(2025, 7, 1), datetime(2026, 1, 1))
@@ -57,7 +57,7 @@ def _with_members(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
     for members in dimensions:
         joined = lookup(joined, members, members.columns[:1], keys_from=facts)
         added += members.columns[1:]
-    return joined.select(*facts.columns, *added)
+    return joined.select(*facts.columns, *added).drop(MONTH)
 
 
 def stage_all_tables(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -100,15 +100,15 @@ def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = open_hospital(spark, folder), _new_warehouse(spark)
     days = star.fact_days(tables["admissions"], tables["appointments"])
     warehouse.extend_calendar(days, LAST_LOAD)
-    return warehouse.read(CALENDAR)
+    return warehouse.calendar.read()
 
 
 def load_patient_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge three loads: addresses keep history, phones are overwritten and identity is fixed."""
     tables, warehouse = _unstaged(spark, folder, "patients"), _new_warehouse(spark)
     for load_time in LOAD_TIMES:
-        warehouse.merge_dimension(PATIENT, views.patients(_seen_at(tables, load_time)), load_time)
-    return warehouse.read(PATIENT.name).select(PATIENT.key, *PATIENT.columns, *_VALIDITY)
+        warehouse.load_dimension(PATIENT, views.patients(_seen_at(tables, load_time)), load_time)
+    return warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.columns, *_VALIDITY)
 
 
 def load_care_team_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +116,8 @@ def load_care_team_dimension(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = _unstaged(spark, folder, *_CARE_TEAM_TABLES), _new_warehouse(spark)
     for load_time in LOAD_TIMES:
         teams = views.care_teams(_seen_at(tables, load_time))
-        warehouse.merge_dimension(CARE_TEAM, teams, load_time)
-    return warehouse.read(CARE_TEAM.name).select(CARE_TEAM.key, *teams.columns, *_VALIDITY)
+        warehouse.load_dimension(CARE_TEAM, teams, load_time)
+    return warehouse.read(CARE_TEAM).select(CARE_TEAM.key, *teams.columns, *_VALIDITY)
 
 
 def load_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +125,8 @@ def load_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = _unstaged(spark, folder, "rooms", "beds"), _new_warehouse(spark)
     for load_time in LOAD_TIMES:
         places = views.locations(_seen_at(tables, load_time))
-        warehouse.append_members(LOCATION, places, load_time)
-    return warehouse.read(LOCATION.name).select(LOCATION.key, *places.columns)
+        warehouse.load_dimension(LOCATION, places, load_time)
+    return warehouse.read(LOCATION).select(LOCATION.key, *places.columns)
 
 
 def _patients_and_placeholders(tables: Tables) -> DataFrame:
@@ -156,8 +156,8 @@ def scd_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     spec = replace(PATIENT, fixed=(), versioned=(), overwritten=())
     for load_time in LOAD_TIMES:
         source = _patients_and_placeholders(_seen_at(tables, load_time))
-        warehouse.merge_dimension(spec, source, load_time)
-    members = warehouse.read(spec.name)
+        warehouse.load_dimension(spec, source, load_time)
+    members = warehouse.read(spec)
     return members.select(spec.key, *spec.columns, "start_ts", "filled_ts", "is_inferred")
 
 
@@ -181,14 +181,14 @@ def load_admission_fact(spark: SparkSession, folder: str, strict: bool = False)
     concurrently(
         spark,
         lambda: warehouse.extend_calendar(days, LAST_LOAD),
-        lambda: warehouse.merge_dimension(PATIENT, views.patients(tables), LAST_LOAD),
-        lambda: warehouse.append_members(LOCATION, views.locations(tables), LAST_LOAD),
+        lambda: warehouse.load_dimension(PATIENT, views.patients(tables), LAST_LOAD),
+        lambda: warehouse.load_dimension(LOCATION, views.locations(tables), LAST_LOAD),
     )
     star.load_admissions(warehouse, views.admissions(tables), LAST_LOAD, strict)
     return _with_members(
-        warehouse.read(ADMISSIONS.name),
-        warehouse.read(PATIENT.name).select(PATIENT.key, *PATIENT.business_key),
-        warehouse.read(LOCATION.name).select(LOCATION.key, *LOCATION.business_key),
+        warehouse.read(ADMISSIONS),
+        warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.business_key),
+        warehouse.read(LOCATION).select(LOCATION.key, *LOCATION.business_key),
     )
 
 
@@ -200,14 +200,14 @@ def load_appointment_fact(spark: SparkSession, folder: str, strict: bool = False
     concurrently(
         spark,
         lambda: warehouse.extend_calendar(days, LAST_LOAD),
-        lambda: warehouse.merge_dimension(PATIENT, views.patients(tables), LAST_LOAD),
-        lambda: warehouse.merge_dimension(CARE_TEAM, views.care_teams(tables), LAST_LOAD),
+        lambda: warehouse.load_dimension(PATIENT, views.patients(tables), LAST_LOAD),
+        lambda: warehouse.load_dimension(CARE_TEAM, views.care_teams(tables), LAST_LOAD),
     )
     star.load_appointments(warehouse, views.appointments(tables), LAST_LOAD, strict)
     return _with_members(
-        warehouse.read(APPOINTMENTS.name),
-        warehouse.read(PATIENT.name).select(PATIENT.key, *PATIENT.business_key),
-        warehouse.read(CARE_TEAM.name).select(CARE_TEAM.key, *CARE_TEAM.business_key),
+        warehouse.read(APPOINTMENTS),
+        warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.business_key),
+        warehouse.read(CARE_TEAM).select(CARE_TEAM.key, *CARE_TEAM.business_key),
     )
 
 
@@ -218,7 +218,7 @@ def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, warehouse = _unstaged(spark, folder, "appointments", "patients"), _new_warehouse(spark)
     measures = ("appointment_date_key", "status", "no_show")
-    visits = Fact("fact_visits", ("appointment_id", PATIENT.key, *measures))
+    visits = Fact("fact_visits", ("appointment_id", PATIENT.key, *measures), "appointment_date_key")
 
     def resolve(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("appointment_date_key", date_key(valid_date("appointment_date")))
@@ -227,12 +227,12 @@ def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
 
     for load_time in LOAD_TIMES:
         seen = _seen_at(tables, load_time)
-        warehouse.merge_dimension(PATIENT, views.patients(seen), load_time)
-        warehouse.append_facts(visits, views.appointments(seen), resolve, load_time)
-    versions = warehouse.read(PATIENT.name).selectExpr(
+        warehouse.load_dimension(PATIENT, views.patients(seen), load_time)
+        warehouse.load_facts(visits, views.appointments(seen), resolve, load_time)
+    versions = warehouse.read(PATIENT).selectExpr(
         PATIENT.key, "patient_id", "start_ts AS version_start_ts"
     )
-    facts = _with_members(warehouse.read(visits.name), versions)
+    facts = _with_members(warehouse.read(visits), versions)
     return facts.select("appointment_id", *versions.columns, *measures, "load_date")
 
 
@@ -240,7 +240,7 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Run staging, load the whole star schema and report what each of its tables holds."""
     staging, warehouse = Staging(spark, new_workspace(spark, "staging")), _new_warehouse(spark)
     star.stage_and_load(open_hospital(spark, folder), staging, warehouse, LAST_LOAD)
-    cost = warehouse.read(ADMISSIONS.name).selectExpr(
+    cost = warehouse.read(ADMISSIONS).selectExpr(
         f"'{ADMISSIONS.name}' AS table_name",
         "CAST(sum(total_cost) AS decimal(28, 2)) AS total_cost",
     )

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import ARRIVAL, sql_text
 from lakeward.functions.dates import moment_sql
-from lakeward.operators.numbering import highest, number_rows
+from lakeward.operators.numbering import number_rows
 
 NEW, INFERRED, FIXED = "new", "inferred", "fixed"
 HISTORICAL, CHANGING, UNCHANGED = "historical", "changing", "unchanged"
 
+_OPENS_VERSION = f"change_class IN ('{NEW}', '{HISTORICAL}')"
+_NO_TIME = "CAST(NULL AS timestamp_ntz)"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -30,8 +33,9 @@ class Dimension:
         fixed: A change is refused, together with the rest of its row.
         versioned: A change closes the open version and opens a new one (type 2).
         overwritten: A change is made in the open version (type 1).
+        append_only: The dimension has no versions: members are added and never compared.
 
-    Attributes in none of the three are stored with each version and never compared.
+    Attributes in none of the three groups are stored with each version and never compared.
     """
 
     name: str
@@ -41,6 +45,7 @@ class Dimension:
     fixed: tuple[str, ...] = ()
     versioned: tuple[str, ...] = ()
     overwritten: tuple[str, ...] = ()
+    append_only: bool = False
 
     def __post_init__(self):
         compared = [*self.fixed, *self.versioned, *self.overwritten]
@@ -56,7 +61,7 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Merged:
-    """Dimension rows, and the source rows that were refused for changing a fixed attribute."""
+    """The versions to upsert, and the source rows refused for changing a fixed attribute."""
 
     versions: DataFrame
     rejects: DataFrame
@@ -118,74 +123,73 @@ def fixed_changes(classified: DataFrame, spec: Dimension) -> DataFrame:
     )
 
 
-def merge(
-    dimension: DataFrame | None, source: DataFrame, spec: Dimension, load_time: datetime
-) -> Merged:
-    """The whole dimension after a load. Members that the source lacks stay as they are.
+def find_changes(
+    dimension: DataFrame | None, source: DataFrame, spec: Dimension, last_key: int
+) -> DataFrame:
+    """The classified source rows that are not unchanged, computed once.
 
-    The source has at most one row per member. New versions get the next keys in business-key
-    order. Pass None for the dimension of a first load.
+    Those that open a version get the keys after ``last_key``, in business-key order. Members that
+    the source lacks stay as they are. Pass None for the dimension of a first load.
     """
-    now = moment_sql(load_time)
-    opened = [
-        *spec.columns,
-        f"{now} AS start_ts",
-        "CAST(NULL AS timestamp_ntz) AS end_ts",
-        "true AS is_current",
-        "CAST(NULL AS timestamp_ntz) AS filled_ts",
-    ]
-    last_key = 0 if dimension is None else highest(dimension, spec.key)
     if dimension is None:
-        dimension = source.limit(0).selectExpr(f"0L AS {spec.key}", *opened, "false AS is_inferred")
-
-    opens_version = F.expr(f"change_class IN ('{NEW}', '{HISTORICAL}')")
+        no_rows = source.limit(0).selectExpr("*", f"0L AS {spec.key}")
+        dimension = no_rows.selectExpr(*_opened(spec, _NO_TIME))
     changes = (
         classify(source, dimension.where("is_current"), spec)
         .where(f"change_class != '{UNCHANGED}'")
-        .selectExpr(*spec.columns, "is_inferred", "change_class", f"kept.{spec.key} AS kept_key")
-    )
-    changes = number_rows(changes, [~opens_version, *spec.business_key], spec.key, last_key)
-    added = changes.where(opens_version).selectExpr(spec.key, *opened, "is_inferred")
-    refused = changes.where(f"change_class = '{FIXED}'")
-    return Merged(
-        versions=_updated(dimension, changes, spec, now).unionByName(added),
-        rejects=refused.selectExpr(*spec.columns, f"{now} AS offered_at"),
+        .selectExpr(*spec.columns, "is_inferred", "change_class", "kept")
     )
+    order = [F.expr(f"NOT {_OPENS_VERSION}"), *spec.business_key]
+    return number_rows(changes, order, spec.key, last_key)
 
 
-def _updated(dimension: DataFrame, changes: DataFrame, spec: Dimension, now: str) -> DataFrame:
-    """The existing versions, closed, overwritten or filled as the changes demand."""
+def require_one_per_member(changes: DataFrame, spec: Dimension) -> None:
+    if not changes.groupBy(*spec.business_key).count().where("count > 1").isEmpty():
+        raise ValueError(f"The source of {spec.name} has several rows for one member")
+
+
+def apply_changes(changes: DataFrame, spec: Dimension, load_time: datetime) -> Merged:
+    """The versions that the changes open, close, overwrite or fill."""
+    now = moment_sql(load_time)
 
     def on(classes: Sequence[str], name: str, value: str) -> str:
-        applies = f"change.change_class IN ({', '.join(map(sql_text, classes))})"
-        return f"IF({applies}, {value}, {name}) AS {name}"
+        applies = f"change_class IN ({', '.join(map(sql_text, classes))})"
+        return f"IF({applies}, {value}, kept.{name}) AS {name}"
 
     def attribute(name: str) -> str:
-        classes = [INFERRED, CHANGING] if name in spec.overwritten else [INFERRED]
-        return on(classes, name, f"change.{name}")
+        return on([INFERRED, CHANGING] if name in spec.overwritten else [INFERRED], name, name)
 
-    updates = changes.where("kept_key IS NOT NULL").selectExpr(
-        f"kept_key AS {spec.key}", "struct(*) AS change"
-    )
-    return dimension.join(updates, spec.key, "left").selectExpr(
-        spec.key,
+    added = changes.where(_OPENS_VERSION).selectExpr(*_opened(spec, now), "is_inferred")
+    updated = changes.where(f"change_class NOT IN ('{NEW}', '{FIXED}')").selectExpr(
+        f"kept.{spec.key}",
         *spec.business_key,
         *map(attribute, spec.attributes),
-        "start_ts",
+        "kept.start_ts",
         on([HISTORICAL], "end_ts", now),
         on([HISTORICAL], "is_current", "false"),
         on([INFERRED], "filled_ts", now),
         on([INFERRED], "is_inferred", "false"),
     )
+    refused = changes.where(f"change_class = '{FIXED}'")
+    return Merged(
+        versions=added.unionByName(updated),
+        rejects=refused.selectExpr(*spec.columns, f"{now} AS offered_at"),
+    )
+
+
+def _opened(spec: Dimension, now: str) -> list[str]:
+    validity = [f"{now} AS start_ts", f"{_NO_TIME} AS end_ts", "true AS is_current"]
+    return [spec.key, *spec.columns, *validity, f"{_NO_TIME} AS filled_ts"]
 
 
-def new_members(dimension: DataFrame | None, source: DataFrame, spec: Dimension) -> DataFrame:
+def new_members(
+    dimension: DataFrame | None, source: DataFrame, spec: Dimension, last_key: int
+) -> DataFrame:
     """For a dimension without history: the source's unknown members, with the next keys."""
-    unknown, last_key = source.select(*spec.columns), 0
+    unknown = source.select(*spec.columns)
     if dimension is not None:
         kept = dimension.select(F.struct(*spec.business_key).alias("kept"))
         unknown = unknown.join(kept, _same_member(spec), "left_anti")
-        last_key = highest(dimension, spec.key)
     return number_rows(unknown, spec.business_key, spec.key, last_key)
 
 

@@ -16,20 +16,22 @@ from lakeward.hospital.model import (
 )
 from lakeward.operators.frames import Tables, count_rows, union_all
 from lakeward.operators.joins import lookup
-from lakeward.parallel import concurrently, for_each_table
+from lakeward.parallel import concurrently
+from lakeward.quality.checks import COMPLETENESS, check_tables
+from lakeward.quality.rules import Rules, TableRules
 from lakeward.sources.scratch import written
 from lakeward.warehouse import views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import first_members, resolve_keys
 from lakeward.warehouse.staging import Staging
-from lakeward.warehouse.store import CALENDAR, Warehouse
+from lakeward.warehouse.store import CALENDAR, MONTH, Warehouse
 
 ADMISSION_DATES = ("admission_date", "discharge_date")
 APPOINTMENT_DATES = ("appointment_date",)
 
 SOURCES = tuple(n for n in STAGING_SCHEMAS if n not in ("medical_history", "notifications"))
-FACTS = (ADMISSIONS.name, APPOINTMENTS.name)
-TABLES = (CALENDAR, PATIENT.name, LOCATION.name, CARE_TEAM.name, *FACTS)
+DIMENSIONS = (PATIENT, LOCATION, CARE_TEAM)
+FACTS = (ADMISSIONS, APPOINTMENTS)
 
 
 def fact_days(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def load_admissions(
     """Append new admissions. One whose bed is not in its room gets the room's first bed."""
 
     def resolve(rows: DataFrame) -> DataFrame:
-        locations = warehouse.read(LOCATION.name)
+        locations = warehouse.read(LOCATION)
         members = {
             PATIENT.key: [warehouse.current(PATIENT).select("patient_id", PATIENT.key)],
             LOCATION.key: [
@@ -50,9 +52,9 @@ def load_admissions(
                 first_members(locations, LOCATION.key, per="room_id", by="bed_id"),
             ],
         }
-        return resolve_keys(rows, members, warehouse.read(CALENDAR), ADMISSION_DATES)
+        return resolve_keys(rows, members, warehouse.calendar.read(), ADMISSION_DATES)
 
-    warehouse.append_facts(ADMISSIONS, admissions, resolve, load_time, strict)
+    warehouse.load_facts(ADMISSIONS, admissions, resolve, load_time, strict)
 
 
 def load_appointments(
@@ -66,9 +68,9 @@ def load_appointments(
             PATIENT.key: [warehouse.current(PATIENT).select("patient_id", PATIENT.key)],
             CARE_TEAM.key: [first_members(teams, CARE_TEAM.key, per="doctor_id", by="equip_id")],
         }
-        return resolve_keys(rows, members, warehouse.read(CALENDAR), APPOINTMENT_DATES)
+        return resolve_keys(rows, members, warehouse.calendar.read(), APPOINTMENT_DATES)
 
-    warehouse.append_facts(APPOINTMENTS, appointments, resolve, load_time, strict)
+    warehouse.load_facts(APPOINTMENTS, appointments, resolve, load_time, strict)
 
 
 def load_warehouse(
@@ -97,9 +99,9 @@ def load_warehouse(
     (admissions, appointments), *_ = concurrently(
         warehouse.spark,
         prepare_facts,
-        lambda: warehouse.merge_dimension(PATIENT, views.patients(staged), load_time),
-        lambda: warehouse.merge_dimension(CARE_TEAM, views.care_teams(staged), load_time),
-        lambda: warehouse.append_members(LOCATION, views.locations(staged), load_time),
+        lambda: warehouse.load_dimension(PATIENT, views.patients(staged), load_time),
+        lambda: warehouse.load_dimension(CARE_TEAM, views.care_teams(staged), load_time),
+        lambda: warehouse.load_dimension(LOCATION, views.locations(staged), load_time),
     )
     concurrently(
         warehouse.spark,
@@ -120,38 +122,48 @@ def stage_and_load(
     load_warehouse(staged, warehouse, load_time, strict=strict)
 
 
+def read_star(warehouse: Warehouse) -> Tables:
+    """All six tables by name."""
+    tables = {spec.name: warehouse.read(spec) for spec in (*DIMENSIONS, *FACTS)}
+    return {CALENDAR: warehouse.calendar.read(), **tables}
+
+
+def check_star(warehouse: Warehouse) -> DataFrame:
+    """A quality report on the star's keys: each is unique, and no fact names a missing member."""
+    dimensions = {spec.key: spec.name for spec in DIMENSIONS}
+    dimensions |= {f"{column}_key": CALENDAR for column in ADMISSION_DATES + APPOINTMENT_DATES}
+    tables = {CALENDAR: TableRules(("date_key",))}
+    tables |= {spec.name: TableRules((spec.key,)) for spec in DIMENSIONS}
+    for fact in FACTS:
+        references = {key: dimensions[key] for key in fact.columns if key in dimensions}
+        tables[fact.name] = TableRules(fact.columns[:1], references)
+    rules = Rules(tables, max_orphan_rate=0.0, null_is_orphan=False)
+    return check_tables(read_star(warehouse), rules).where(f"metric != '{COMPLETENESS}'")
+
+
 def count_loaded(warehouse: Warehouse) -> DataFrame:
     """Each table's stored ``row_count``, and as ``rejected_rows`` the facts that are waiting."""
-    return count_rows(
-        row_count=for_each_table(warehouse.spark, TABLES, warehouse.read),
-        rejected_rows={name: warehouse.rejects(name).read() for name in FACTS},
-    )
+    waiting = {fact.name: warehouse.rejects(fact).read() for fact in FACTS}
+    return count_rows(row_count=read_star(warehouse), rejected_rows=waiting)
 
 
 def count_facts_by_month(warehouse: Warehouse) -> DataFrame:
-    """Control totals of the stored facts per ``month_key``, which is yyyyMM or 0 without a date.
+    """Control totals of the stored facts per month.
 
     Rows and different ids are equal unless a fact was doubled. Patients are counted through the
     stored keys.
     """
     facts = union_all(
-        warehouse.read(fact.name).selectExpr(
-            f"'{fact.name}' AS fact_table",
-            f"int(coalesce({dates[0]}_key DIV 100, 0)) AS month_key",
-            f"{fact.columns[0]} AS id",
-            f"{cost} AS cost",
-            PATIENT.key,
+        warehouse.read(fact).selectExpr(
+            f"'{fact.name}' AS fact_table", MONTH, PATIENT.key, f"{fact.columns[0]} AS id", cost
         )
-        for fact, dates, cost in [
-            (ADMISSIONS, ADMISSION_DATES, "total_cost"),
-            (APPOINTMENTS, APPOINTMENT_DATES, "NULL"),
-        ]
+        for fact, cost in [(ADMISSIONS, "total_cost"), (APPOINTMENTS, "NULL")]
     )
-    patients = warehouse.read(PATIENT.name).select(PATIENT.key, "patient_id")
+    patients = warehouse.read(PATIENT).select(PATIENT.key, "patient_id")
     totals = named(
         fact_rows="count(*)",
         distinct_ids="count(DISTINCT id)",
         distinct_patients="count(DISTINCT patient_id)",
-        total_cost="CAST(sum(cost) AS decimal(28, 2))",
+        total_cost="CAST(sum(total_cost) AS decimal(28, 2))",
     )
-    return lookup(facts, patients, [PATIENT.key]).groupBy("fact_table", "month_key").agg(*totals)
+    return lookup(facts, patients, [PATIENT.key]).groupBy("fact_table", MONTH).agg(*totals)

@@ -1,7 +1,8 @@
 """The stored warehouse and its kinds of load.
 
 A load is known by its load time. Each table commits it once, so running a load again does only
-what was left undone. A later load of the same input changes nothing either.
+what was left undone. A later load of the same input changes nothing either. Every load writes
+only the rows that it adds or changes.
 """
 
 from collections.abc import Callable
@@ -11,24 +12,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.dates import moment, time_label
-from lakeward.parallel import concurrently
 from lakeward.sources.scratch import checkpointed
-from lakeward.sources.tables import StoredTable
-from lakeward.sources.zones import Zone
+from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.warehouse import scd
 from lakeward.warehouse.calendar import calendar_of, days_in
 from lakeward.warehouse.facts import UNRESOLVED
 from lakeward.warehouse.staging import RowsRejected
 
 CALENDAR = "dim_date"
+MONTH = "month_key"
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table's columns, the source's id first. ``load_date`` follows them."""
+    """A fact table's columns, the source's id first, and the date key that it is filed under.
+
+    Stored facts also have their ``load_date`` and are partitioned by `MONTH`: that date's yyyyMM,
+    or 0 without one.
+    """
 
     name: str
     columns: tuple[str, ...]
+    dated_by: str
 
 
 class Warehouse:
@@ -36,51 +41,59 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._tables = Zone(spark, path)
-        self._rejects = Zone(spark, f"{path}/rejects")
-
-    def table(self, name: str) -> StoredTable:
-        return self._tables.table(name)
-
-    def rejects(self, name: str) -> StoredTable:
+        self.path = path
+        self.calendar = StoredTable(spark, f"{path}/{CALENDAR}")
+
+    def table(self, spec: scd.Dimension | Fact) -> StoredTable:
+        path = f"{self.path}/{spec.name}"
+        if isinstance(spec, Fact):
+            return StoredTable(self.spark, path, partition_by=[MONTH])
+        if spec.append_only:
+            return StoredTable(self.spark, path)
+        return KeyedTable(self.spark, path, [spec.key])
+
+    def rejects(self, spec: scd.Dimension | Fact) -> StoredTable:
         """The changes that a dimension has refused, or the facts that are still waiting."""
-        return self._rejects.table(name)
+        return StoredTable(self.spark, f"{self.path}/rejects/{spec.name}")
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def read(self, spec: scd.Dimension | Fact) -> DataFrame:
+        return self.table(spec).read()
 
     def current(self, spec: scd.Dimension) -> DataFrame:
         """The open version of every member."""
-        return self.read(spec.name).where("is_current")
+        return self.read(spec) if spec.append_only else self.read(spec).where("is_current")
 
     def extend_calendar(self, days: DataFrame, load_time: datetime) -> None:
         """Make the date dimension cover the years of these days as well."""
-        if (stored := self._stored(CALENDAR)) is not None:
-            days = days.union(days_in(stored, "full_date"))
-        self.table(CALENDAR).replace(calendar_of(days), time_label(load_time))
-
-    def merge_dimension(self, spec: scd.Dimension, source: DataFrame, load_time: datetime) -> None:
-        """Merge a load into a versioned dimension, which stays readable if that fails."""
-        table, rejects = self.table(spec.name), self.rejects(spec.name)
-        label, loads = time_label(load_time), table.labels()
-        if label in loads and rejects.holds(label):
+        if self.calendar.exists():
+            days = days.union(days_in(self.calendar.read(), "full_date"))
+        self.calendar.replace(calendar_of(days), time_label(load_time))
+
+    def load_dimension(self, spec: scd.Dimension, source: DataFrame, load_time: datetime) -> None:
+        """Merge a source with one row per member. The dimension stays readable if that fails."""
+        table, label = self.table(spec), time_label(load_time)
+        loads = table.labels()
+        if label in loads:
             return
         if any(load > label for load in loads):
             raise ValueError(f"{spec.name} already holds a load later than {load_time}")
-        merged = scd.merge(self._stored(spec.name), source, spec, load_time)
-        concurrently(
-            self.spark,
-            lambda: table.replace(merged.versions, label),
-            lambda: rejects.append(merged.rejects, label),
+        stored, last_key = (table.read(), table.highest(spec.key)) if loads else (None, 0)
+        if spec.append_only:
+            added = scd.new_members(stored, source, spec, last_key)
+            table.append(added, label, [lambda: scd.require_one_per_member(added, spec)])
+            return
+        changes = scd.find_changes(stored, source, spec, last_key)
+        merged = scd.apply_changes(changes, spec, load_time)
+        table.upsert(
+            merged.versions,
+            label,
+            provided=[
+                lambda: scd.require_one_per_member(changes, spec),
+                lambda: self.rejects(spec).append(merged.rejects, label),
+            ],
         )
 
-    def append_members(self, spec: scd.Dimension, source: DataFrame, load_time: datetime) -> None:
-        """Add the unknown members to a dimension whose rows never change."""
-        table, label = self.table(spec.name), time_label(load_time)
-        if not table.holds(label):
-            table.append(scd.new_members(self._stored(spec.name), source, spec), label)
-
-    def append_facts(
+    def load_facts(
         self,
         fact: Fact,
         source: DataFrame,
@@ -93,21 +106,20 @@ class Warehouse:
         The others are quarantined and tried again by the next load. If ``strict``, a single one
         fails the load and no fact is added.
         """
-        table, rejects = self.table(fact.name), self.rejects(fact.name)
-        label = time_label(load_time)
-        if table.holds(label) and rejects.holds(label):
+        table, rejects, label = self.table(fact), self.rejects(fact), time_label(load_time)
+        if table.holds(label):
             return
-        if (stored := self._stored(fact.name)) is not None:
-            source = source.join(stored, fact.columns[0], "left_anti")
+        if table.exists():
+            source = source.join(table.read(), fact.columns[0], "left_anti")
         rows = checkpointed(resolve(source)).withColumn("load_date", moment(load_time))
-        waiting = rows.where(f"{UNRESOLVED} != ''")
-        if strict and not waiting.isEmpty():
-            rejects.replace(waiting)
-            raise RowsRejected(f"Lookups failed for {fact.name}; see {rejects.path}")
-        loaded = rows.where(f"{UNRESOLVED} = ''").select(*fact.columns, "load_date")
-        concurrently(
-            self.spark, lambda: table.append(loaded, label), lambda: rejects.replace(waiting, label)
-        )
 
-    def _stored(self, name: str) -> DataFrame | None:
-        return self.read(name) if self.table(name).exists() else None
+        def set_aside() -> None:
+            rejects.replace(rows.where(f"{UNRESOLVED} != ''"))
+            if strict and not rejects.read().isEmpty():
+                raise RowsRejected(f"Lookups failed for {fact.name}; see {rejects.path}")
+
+        loaded = rows.where(f"{UNRESOLVED} = ''").selectExpr(
+            *fact.columns, "load_date", f"int(coalesce({fact.dated_by} DIV 100, 0)) AS {MONTH}"
+        )
+        # Rebalancing gives each month files of a good size and splits a month that is too large.
+        table.append(loaded.hint("rebalance", MONTH), label, provided=[set_aside])
