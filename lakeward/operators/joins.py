@@ -74,7 +74,8 @@ def _shuffle_width(frame: DataFrame) -> int:
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The heaviest keys, as ``_hot_0``, ``_hot_1``, ..., and how many ``_slices`` each gets."""
     names = [f"_hot_{place}" for place in range(len(on))]
-    slices = f"CAST(least(ceil(count / {rows_per_slice}), {_shuffle_width(rows)}) AS int)"
+    # Slices are hashed to partitions, so it takes several per partition to fill them evenly.
+    slices = f"CAST(least(ceil(count / {rows_per_slice}), {8 * _shuffle_width(rows)}) AS int)"
     return (
         rows.groupBy(*map(quoted, on))
         .count()

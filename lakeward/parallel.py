@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Generic, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -70,5 +71,6 @@ def try_each_table(
 
 def describe_error(error: BaseException) -> str:
     """The error's type and first line, without the JVM stack trace that Spark appends."""
-    first_line = str(error).strip().partition("\n")[0]
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    first_line = message.strip().partition("\n")[0]
     return f"{type(error).__name__}: {first_line}"

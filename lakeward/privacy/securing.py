@@ -22,8 +22,10 @@ def secure_tables(
 
     A table that fails is reported and the others go on. Returns the tables as written.
     """
+    if not tables:
+        raise ValueError("There are no tables to secure")
     outcome = try_each_table(
-        session_of(tables),
+        secured.spark,
         tables,
         lambda name: secured.replace(name, apply_policy(tables[name], policy, key)),
     )

@@ -29,10 +29,11 @@ _SKETCH_SIZE = 4096
 def _bin_of_value(bins: int, value_type: str) -> str:
     """SQL for the equal-width bin, from 0, of ``value`` between ``low`` and ``high``.
 
-    Integers are binned exactly. The slow decimal form is taken only where bigint would overflow.
+    Integers are binned exactly. The second form is taken only where the first would overflow.
     """
     if value_type == "double":
-        place = f"floor({bins} * ((value / 2 - low / 2) / (high / 2 - low / 2)))"
+        place = f"""floor({bins} * IF(high - low < double('inf'),
+            (value - low) / (high - low), (value / 2 - low / 2) / (high / 2 - low / 2)))"""
     else:
         wide = "CAST(low AS decimal(20, 0))"
         place = f"""IF(double(high) - double(low) < {2**62 // bins},

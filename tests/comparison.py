@@ -1,10 +1,15 @@
 """Comparing Spark results with what DuckDB computes from the same files."""
 
+import io
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -16,6 +21,31 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_ahead(request: pytest.FixtureRequest, settings: Mapping) -> Iterator[dict]:
+    """Start every ``query`` and ``setting`` that the module's selected tests name.
+
+    Small queries spend most of their time waiting, so they are run a few at a time.
+    """
+
+    def run(query: Callable[..., DataFrame], setting: str) -> pa.Table:
+        return query(*settings[setting]).toArrow()
+
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["setting"])
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    pool.shutdown(cancel_futures=True)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order: nulls first, and floats deciding last."""
     table = frame if isinstance(frame, pa.Table) else frame.toArrow()
