@@ -118,7 +118,7 @@ class Commands:
 
     def publish(self) -> DataFrame:
         """release the newest rows of the tables that pass the checks"""
-        tables = {name: stamped(table, self._time) for name, table in self._input.load().items()}
+        tables = self._stamped(self._input)
         return publish_passing(tables, self._rules, self._lake.reports, self._lake.trusted)
 
     def secure(self) -> DataFrame:
@@ -129,7 +129,7 @@ class Commands:
 
     def stage(self) -> DataFrame:
         """refresh the staging tables from the secured zone"""
-        secured = {n: stamped(table, self._time) for n, table in self._lake.secured.tables().items()}
+        secured = self._stamped(self._lake.secured.tables())
         schemas, staging = under_policy(STAGING_SCHEMAS, self._policy), self._lake.staging
         return staging.balance(secured, staging.refresh(secured, schemas, self._options.strict))
 
@@ -194,6 +194,9 @@ class Commands:
     def _key(self) -> Key:
         return Key.read(self._spark, self._options.key)
 
+    def _stamped(self, folder: TableFolder) -> dict[str, DataFrame]:
+        return {name: stamped(table, self._time) for name, table in folder.load().items()}
+
     def _json(self, path: str) -> dict:
         return json.loads(files.read_bytes(self._spark, path))
 

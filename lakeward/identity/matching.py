@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named
 from lakeward.functions.dates import valid_date
+from lakeward.hospital.tables import IDENTIFIER_PATTERNS
 from lakeward.operators.joins import lookup
 from lakeward.operators.regression import fit_probability
 from lakeward.sources.scratch import written
@@ -56,6 +57,8 @@ _COMPARISONS = {
     "address_likeness": _likeness("address"),
     "phone_agrees": "a.phone = b.phone",
     "crowding": "ln(block_size)",
+    "first_commonness": "ln(greatest(a.first_holders, b.first_holders))",
+    "last_commonness": "ln(least(a.last_holders, b.last_holders))",
 }
 
 
@@ -66,7 +69,7 @@ def match_patients(clustered: DataFrame, threshold: float = 0.5) -> DataFrame:
     ``is_linked`` tells that a chain of identifiers connects the pair anyway.
     """
     people = written(_normalised(clustered))
-    pairs = written(_compared(written(_candidates(people)), people))
+    pairs = written(_compared(written(_candidates(people)), _with_name_counts(people)))
     probability = fit_probability(pairs, list(_COMPARISONS))
     return (
         pairs.where("NOT shares_identifier")
@@ -89,13 +92,22 @@ def _normalised(patients: DataFrame) -> DataFrame:
     known = {name: F.when(~F.col(name).isin(*FILLERS), F.col(name)) for name in _DETAILS}
     born = valid_date(F.expr("concat_ws('-', left(born, 4), substr(born, 5, 2), substr(born, 7))"))
     return (
-        patients.select("patient_id", "master_id", "national_id", "insurance_number", *named(**plain))
+        patients.select("patient_id", "master_id", *IDENTIFIER_PATTERNS, *named(**plain))
         .withColumns(known)
         .withColumn("born", born)
         .replace({"f": "female", "m": "male", "o": "other"}, subset="gender")
     )
 
 
+def _with_name_counts(people: DataFrame) -> DataFrame:
+    """Add how many people hold each name. Sharing a common one says little."""
+    counted = people
+    for name in ("first", "last"):
+        holders = people.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
+        counted = lookup(counted, holders, [name], keys_from=people)
+    return counted
+
+
 def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of ids, with the size of the smallest block in which they met."""
     keys = (
@@ -118,7 +130,11 @@ def _candidates(people: DataFrame) -> DataFrame:
 
 
 def _compared(candidates: DataFrame, people: DataFrame) -> DataFrame:
-    """Compare each pair. It is labelled 1 if linked, and 0 if not and both identifiers differ."""
+    """Compare each pair, and label it with whether it is linked if it has all four identifiers.
+
+    Other unlinked pairs may be one person. Other linked pairs are left out with them, or matches
+    would look more common than they are.
+    """
     own = people.selectExpr("patient_id", "struct(*) AS a")
     other = people.selectExpr("patient_id AS matched_patient_id", "struct(*) AS b")
     pairs = lookup(
@@ -126,13 +142,14 @@ def _compared(candidates: DataFrame, people: DataFrame) -> DataFrame:
     )
     is_linked = "a.master_id = b.master_id"
     shares = "(a.national_id = b.national_id OR a.insurance_number = b.insurance_number)"
+    identifiers = "concat(a.national_id, b.national_id, a.insurance_number, b.insurance_number)"
     return pairs.select(
         "patient_id",
         "matched_patient_id",
         *named(
             is_linked=is_linked,
             shares_identifier=f"{shares} IS TRUE",
-            label=f"CASE WHEN {is_linked} THEN 1D WHEN NOT {shares} THEN 0D END",
+            label=f"IF({identifiers} IS NULL, NULL, double({is_linked}))",
             **_COMPARISONS,
         ),
     )

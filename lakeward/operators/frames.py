@@ -58,5 +58,5 @@ def count_rows(**table_sets: Tables) -> DataFrame:
         "place int, kind string, table_name string",
     )
     counts = catalog.join(tagged.groupBy("place").count(), "place", "left")
-    totals = {kind: f"coalesce(sum(count) FILTER (WHERE kind = '{kind}'), 0)" for kind in table_sets}
+    totals = {kind: f"sum(IF(kind = '{kind}', coalesce(count, 0), 0))" for kind in table_sets}
     return counts.groupBy("table_name").agg(*named(**totals))

@@ -20,7 +20,7 @@ def overlapping_spans(spans: DataFrame) -> DataFrame:
     clashing = written(_count_overlaps(spans).where("overlap_count > 0"))
     # Two spans overlap exactly if both cover a day on which one of them starts.
     covering = clashing.selectExpr(
-        "span_id", "resource", "overlap_count", "explode(sequence(first_start, last_start)) AS start"
+        "* EXCEPT (first_start, last_start)", "explode(sequence(first_start, last_start)) AS start"
     )
     place = "row_number() OVER (PARTITION BY resource, start ORDER BY span_id)"
     lowest_two = covering.selectExpr(

@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import takewhile
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import ARRIVAL, quoted
@@ -70,7 +70,7 @@ class Vault:
         """
         self._admit(user)
         spark, tables = self.secured.spark, self.secured.tables().require_tables()
-        shown = try_each_table(spark, tables, lambda name: self._first(tables[name], rows).collect())
+        shown = try_each_table(spark, tables, lambda name: self._first(tables[name], rows))
         cells = [
             (name, row_no, column, value)
             for name, first_rows in shown.done.items()
@@ -85,7 +85,7 @@ class Vault:
         if not allowed:
             raise AccessDenied(f"{user} may not read decrypted data")
 
-    def _first(self, table: DataFrame, rows: int) -> DataFrame:
+    def _first(self, table: DataFrame, rows: int) -> list[Row]:
         table = table.drop(ARRIVAL)
         clear = list(takewhile(lambda name: name not in self.policy.encrypted, table.columns))
         if 0 < len(clear) < len(table.columns):
@@ -95,7 +95,8 @@ class Vault:
             same = (F.expr(f"{quoted(name)} <=> {alias}") for name, alias in zip(clear, aliases))
             table = table.join(F.broadcast(leading), reduce(and_, same), "left_semi")
         first = _lowest(decrypt_columns(table, self.policy.encrypted, self.key), rows)
-        return first.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, first.columns)))
+        as_text = (f"string({name}) AS {name}" for name in map(quoted, first.columns))
+        return first.selectExpr(*as_text).collect()
 
 
 def _lowest(table: DataFrame, rows: int) -> DataFrame:

@@ -89,7 +89,10 @@ def encrypt_columns(spark: SparkSession, folder: str, key: Key | None = None) ->
 def hash_identifiers(spark: SparkSession, folder: str, salt: str = "test-salt:") -> DataFrame:
     """Patient identifiers as hashes that still match. Pass a secret salt for real data."""
     identifiers = open_hospital(spark, folder)["patients"].selectExpr(
-        "patient_id", ARRIVAL, "national_id AS national_id_hash", "insurance_number AS insurance_hash"
+        "patient_id",
+        ARRIVAL,
+        "national_id AS national_id_hash",
+        "insurance_number AS insurance_hash",
     )
     return policy.hash_columns(identifiers, ("national_id_hash", "insurance_hash"), salt.encode())
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import content_columns, named, quoted
+from lakeward.functions.columns import named, quoted
 from lakeward.operators.cells import COLUMN_NAMES, melt, text_cells
 from lakeward.operators.frames import Tables, literal_frame, session_of
 from lakeward.parallel import Outcome, for_each_table, try_each_table
@@ -66,7 +66,7 @@ def describe_secured(secured: Tables, policy: Policy) -> DataFrame:
     """
     treatments = literal_frame(
         session_of(secured),
-        [(name, c, policy.treatment(c)) for name in secured for c in content_columns(secured[name])],
+        [(name, c, policy.treatment(c)) for name in secured for c in secured[name].columns],
         "table_name string, column_name string, treatment string",
     )
     figures = {

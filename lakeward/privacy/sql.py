@@ -53,7 +53,8 @@ MASK_COLUMNS = f"""
     FROM (SELECT 'patients' AS table_name, patient_id AS person_id, * FROM patients
         UNION ALL BY NAME SELECT 'doctors' AS table_name, doctor_id AS person_id, * FROM doctors)"""
 
-DECRYPTED_IDENTIFIERS = "SELECT patient_id, received_at, national_id, insurance_number FROM patients"
+DECRYPTED_IDENTIFIERS = """
+    SELECT patient_id, received_at, national_id, insurance_number FROM patients"""
 
 HASH_IDENTIFIERS = """
     SELECT patient_id, received_at, sha256('test-salt:' || national_id) AS national_id_hash,

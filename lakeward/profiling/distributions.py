@@ -37,7 +37,8 @@ def _bin_of_value(bins: int, value_type: str) -> str:
     else:
         wide = "CAST(low AS decimal(20, 0))"
         place = f"""IF(double(high) - double(low) < {2**62 // bins},
-            {bins} * (value - low) DIV (high - low), {bins} * (value - {wide}) DIV (high - {wide}))"""
+            {bins} * (value - low) DIV (high - low),
+            {bins} * (value - {wide}) DIV (high - {wide}))"""
     return f"CAST(IF(low = high, 0, least({place}, {bins - 1})) AS int)"
 
 
@@ -127,7 +128,12 @@ def _narrowed(ranges: DataFrame, cells: Cells, unsettled: set[tuple], value_type
         bins.join(F.broadcast(ranges), same_range)
         .where("rank - below BETWEEN 0 AND size - 1")
         .selectExpr(
-            COLUMN_ID, "value_count", "bin_low AS low", "bin_high AS high", "pct", "rank - below rank"
+            COLUMN_ID,
+            "value_count",
+            "bin_low AS low",
+            "bin_high AS high",
+            "pct",
+            "rank - below AS rank",
         )
     )
     return narrowed.unionByName(ranges.where("low = high"))

@@ -36,14 +36,16 @@ _DATES = [(table, column, column) for table, column in columns(["date"])] + [
 PROFILE_ALL_TABLES = union(
     f"""SELECT {_names(table, column)}, row_count, present_count,
         row_count - present_count AS null_count, null_count / nullif(row_count, 0) AS null_rate,
-        distinct_count, distinct_count / nullif(present_count, 0) AS distinct_share, top.*, numbers.*
+        distinct_count, distinct_count / nullif(present_count, 0) AS distinct_share,
+        top.*, numbers.*
     FROM (SELECT count(*) AS row_count, count({column}) AS present_count,
             count(DISTINCT {column}) AS distinct_count FROM {table})
     POSITIONAL JOIN (SELECT first(v ORDER BY n DESC, v) AS top_value, max(n) AS top_count
         FROM {_counts(table, column)}) top
     POSITIONAL JOIN (SELECT avg(v) AS mean_value, stddev_samp(d) AS stddev_value,
             min(v) AS min_value, max(v) AS max_value
-        FROM {_numbers(table, column if (table, column) in columns(INTEGERS) else "NULL")}) numbers"""
+        FROM {_numbers(table, column if (table, column) in columns(INTEGERS) else "NULL")}
+    ) numbers"""
     for table, column in columns()
 )
 
@@ -138,7 +140,8 @@ PROFILE_DATES = union(
 )
 
 PROFILE_CORRELATIONS = union(
-    f"""SELECT '{table}' AS table_name, '{a}' AS column_a, '{b}' AS column_b, count(*) AS pair_count,
+    f"""SELECT '{table}' AS table_name, '{a}' AS column_a, '{b}' AS column_b,
+        count(*) AS pair_count,
         CASE WHEN max(x) > 0 AND max(y) > 0 THEN round(corr(x, y), 6) END AS coefficient
     FROM (SELECT {a}::HUGEINT - min({a}) OVER () AS x, {b}::HUGEINT - min({b}) OVER () AS y
         FROM {table} WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""

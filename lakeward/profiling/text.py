@@ -82,7 +82,7 @@ def describe_text(tables: Tables) -> DataFrame:
 def describe_dates(
     tables: Tables, date_text: Mapping[str, Collection[str]] | None = None
 ) -> DataFrame:
-    """The range of each temporal column and ``date_text`` column, and its values that are no date."""
+    """The range of each temporal or ``date_text`` column, and its values that are no date."""
 
     def cell(table: str, field: StructField) -> str | None:
         column = quoted(field.name)

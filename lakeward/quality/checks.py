@@ -1,23 +1,16 @@
-"""The quality report: completeness, uniqueness and referential integrity of a set of tables.
+"""The quality report: completeness, uniqueness and referential integrity of a set of tables."""
 
-The report joins no table to another. A key and the columns that refer to it form a family, whose
-values are stacked and counted per key in one aggregate. That one shuffle answers the uniqueness
-check and every reference check, and a hot key leaves each task as a single row.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import ARRIVAL, content_columns, named, null_cells_sql, quoted
+from lakeward.functions.columns import content_columns
 from lakeward.functions.dates import as_utc, moment_sql
 from lakeward.functions.ratios import error_rate
-from lakeward.operators.frames import Tables, literal_frame, session_of, union_all
-from lakeward.quality.references import comparison_type
+from lakeward.operators.frames import Tables, literal_frame
+from lakeward.quality.ledger import NULL_CELLS, OWN_KEY, Ledger
 from lakeward.quality.rules import Rules
 
 PASS, FAIL, SKIPPED = "PASS", "FAIL", "SKIPPED"
@@ -25,6 +18,11 @@ COMPLETENESS, UNIQUENESS = "completeness", "uniqueness"
 
 REPORT_COLUMNS = ("table_name", "metric", "error_count", "total", "error_rate", "status")
 
+# A check, the ledger's tally that answers it, and what each of the tally's rows adds to the total.
+_CHECK_SCHEMA = (
+    "table_name string, metric string, threshold double, family int, tally int, size int"
+)
+
 
 def check_tables(tables: Tables, rules: Rules) -> DataFrame:
     """One row per table and metric, with the columns `REPORT_COLUMNS`.
@@ -35,7 +33,9 @@ def check_tables(tables: Tables, rules: Rules) -> DataFrame:
 
     A check whose column did not come with the upload is SKIPPED.
     """
-    return _judge(tables, rules, _Runs(1, lambda table: "0")).select(*REPORT_COLUMNS)
+    ledger = Ledger(tables, rules)
+    report = _verdicts(_checks(ledger, tables, rules), ledger.totals(), runs=1)
+    return report.selectExpr(*REPORT_COLUMNS)
 
 
 def check_tables_as_of(tables: Tables, rules: Rules, times: Sequence[datetime]) -> DataFrame:
@@ -43,168 +43,38 @@ def check_tables_as_of(tables: Tables, rules: Rules, times: Sequence[datetime])
 
     All reports come from one pass over the tables.
     """
-    moments = [moment_sql(time) for time in sorted(set(map(as_utc, times)))]
-    cases = " ".join(f"WHEN {ARRIVAL} < {each} THEN {run}" for run, each in enumerate(moments))
-    runs = _Runs(len(moments), lambda t: f"CASE {cases} END" if ARRIVAL in t.columns else "0")
-    run_ts = f"array({', '.join(moments)})[run] AS run_ts"
-    return _judge(tables, rules, runs).selectExpr(*REPORT_COLUMNS, run_ts)
-
-
-@dataclass(frozen=True)
-class _Runs:
-    """Runs numbered from 0, and SQL for the first of them that sees a table's row, or null."""
-
-    count: int
-    first_to_see: Callable[[DataFrame], str]
-
-
-@dataclass(frozen=True)
-class _Family:
-    """A table's key, then the columns that refer to it, as (table, columns).
-
-    Member n is judged by check number ``first_check + n``.
-    """
-
-    first_check: int
-    key_types: tuple[str, ...]
-    members: Sequence[tuple[str, tuple[str, ...]]]
-
-
-class _Plan:
-    """The numbered checks that the rules call for on these tables."""
-
-    def __init__(self, tables: Tables, rules: Rules):
-        self.checks: list[tuple[int, str, str, float | None]] = []
-        self.completeness = {
-            name: self._add(name, COMPLETENESS, rules.null_rate_limit) for name in tables
-        }
-        self.families: list[_Family] = []
-        for name in filter(rules.key_of, tables):
-            self._add_family(name, tables, rules)
-
-    def _add(self, table: str, metric: str, threshold: float | None) -> int:
-        """Number a check. One without a threshold is skipped."""
-        self.checks.append((len(self.checks), table, metric, threshold))
-        return len(self.checks) - 1
-
-    def _add_family(self, name: str, tables: Tables, rules: Rules) -> None:
-        key, schema = rules.key_of(name), tables[name].schema
-        has_key = set(key) <= set(schema.names)
-        incoming = [each for each in rules.references_among(tables) if each.parent == name]
-        checkable = [each for each in incoming if each.is_checkable(tables)]
-        first_check = self._add(name, UNIQUENESS, rules.max_repeat_rate if has_key else None)
-        for each in sorted(incoming, key=lambda reference: reference not in checkable):
-            threshold = rules.max_orphan_rate if each in checkable else None
-            self._add(each.table, f"fk_{each.column}", threshold)
-        if has_key:
-            own_types = tuple(schema[column].dataType.simpleString() for column in key)
-            types = (comparison_type(tables, checkable, rules),) if checkable else own_types
-            members = [(name, key), *((each.table, (each.column,)) for each in checkable)]
-            self.families.append(_Family(first_check, types, members))
-
-    def families_by_shape(self) -> list[list[_Family]]:
-        """Families that can share an aggregate. Lone keys stay apart to keep their rows narrow."""
-        groups = defaultdict(list)
-        for family in self.families:
-            groups[family.key_types, len(family.members) == 1].append(family)
-        return list(groups.values())
-
-
-def _judge(tables: Tables, rules: Rules, runs: _Runs) -> DataFrame:
-    plan = _Plan(tables, rules)
-    checks = literal_frame(
-        session_of(tables),
-        plan.checks,
-        "check_no int, table_name string, metric string, threshold double",
-    ).selectExpr("*", f"explode(sequence(0, {runs.count - 1})) AS run")
-    key_counts = [_count_key_errors(tables, each, rules, runs) for each in plan.families_by_shape()]
-    counts = union_all([_count_null_cells(tables, plan, runs), *key_counts])
-    if runs.count > 1:
-        counts = (
-            counts.withColumn("run", F.expr("explode(sequence(run, last_run))"))
-            .groupBy("check_no", "run")
-            .agg(*named(error_count="sum(error_count)", total="sum(total)"))
-        )
+    ledger, times = Ledger(tables, rules), sorted(set(map(as_utc, times)))
+    reports = _verdicts(_checks(ledger, tables, rules), ledger.totals_as_of(times), len(times))
+    run_ts = f"array({', '.join(map(moment_sql, times))})[run] AS run_ts"
+    return reports.selectExpr(*REPORT_COLUMNS, run_ts)
+
+
+def _checks(ledger: Ledger, tables: Tables, rules: Rules) -> Iterator[tuple]:
+    """What the rules call for, as rows of `_CHECK_SCHEMA`. A skipped check has no tally."""
+    tallies = {}
+    for number, family in enumerate(ledger.families):
+        name, width = family.table, len(content_columns(tables[family.table]))
+        yield name, COMPLETENESS, rules.null_rate_limit, number, NULL_CELLS, width
+        if rules.key_of(name):
+            tally = OWN_KEY if family.key else None
+            yield name, UNIQUENESS, rules.max_repeat_rate, number, tally, 1
+        tallies |= {each: (number, tally) for tally, each in enumerate(family.references, start=1)}
+    for each in rules.references_among(tables):
+        number, tally = tallies.get(each, (None, None))
+        yield each.table, f"fk_{each.column}", rules.max_orphan_rate, number, tally, 1
+
+
+def _verdicts(checks: Iterator[tuple], totals: DataFrame, runs: int) -> DataFrame:
     status = f"""CASE
-        WHEN threshold IS NULL THEN '{SKIPPED}'
+        WHEN tally IS NULL THEN '{SKIPPED}'
         WHEN error_count = 0 THEN '{PASS}'
         WHEN error_count / total > threshold THEN '{FAIL}'
         WHEN error_count / total = threshold AND metric = '{COMPLETENESS}' THEN '{FAIL}'
         ELSE '{PASS}' END"""
     return (
-        checks.join(counts, ["check_no", "run"], "left")
-        .fillna(0, ["error_count", "total"])
+        literal_frame(totals.sparkSession, checks, _CHECK_SCHEMA)
+        .selectExpr("*", f"explode(sequence(0, {runs - 1})) AS run")
+        .join(totals, ["family", "tally", "run"], "left")
+        .selectExpr("*", "coalesce(errors, 0) AS error_count", "coalesce(rows, 0) * size AS total")
         .withColumns({"error_rate": error_rate(), "status": F.expr(status)})
     )
-
-
-def _count_null_cells(tables: Tables, plan: _Plan, runs: _Runs) -> DataFrame:
-    """Counts per check that hold from ``run`` through ``last_run``."""
-    rows = union_all(
-        table.selectExpr(
-            f"{runs.first_to_see(table)} AS run",
-            f"{plan.completeness[name]} AS check_no",
-            f"{null_cells_sql(table)} AS nulls",
-            f"{len(content_columns(table))} AS cells",
-        )
-        for name, table in tables.items()
-    )
-    return (
-        rows.where("run IS NOT NULL")
-        .groupBy("run", "check_no")
-        .agg(*named(error_count="sum(nulls)", total="sum(cells)"))
-        .selectExpr("run", f"{runs.count - 1} AS last_run", "check_no", "error_count", "total")
-    )
-
-
-def _count_key_errors(
-    tables: Tables, families: Sequence[_Family], rules: Rules, runs: _Runs
-) -> DataFrame:
-    """Repeated keys and orphans, in the shape of `_count_null_cells`."""
-    members = range(max(len(family.members) for family in families))
-    key = ["family", *(f"key_{place}" for place in range(len(families[0].key_types)))]
-    per_key = (
-        union_all(_key_values(tables, family, rules, runs) for family in families)
-        .where("run IS NOT NULL")
-        .groupBy(*key, "run")
-        .agg(*named(**{f"rows_{n}": f"count_if(member = {n})" for n in members}))
-    )
-    last_run = str(runs.count - 1)
-    seen = [f"rows_{n}" for n in members]
-    if runs.count > 1:
-        # A key has at most one row per run here. Each becomes the key's state until the next.
-        by_run = f"PARTITION BY {', '.join(key)} ORDER BY run"
-        last_run = f"lead(run, 1, {runs.count}) OVER ({by_run}) - 1"
-        seen = [f"sum({n}) OVER ({by_run} ROWS UNBOUNDED PRECEDING) AS {n}" for n in seen]
-    orphaned = "rows_0 = 0 OR key_0 IS NULL"
-    errors = ["count_if(rows_0 > 1)", *(f"sum(IF({orphaned}, rows_{n}, 0))" for n in members[1:])]
-    figures = ", ".join(
-        f"named_struct('check_no', family + {n}, 'errors', {errors[n]}, 'total', sum(rows_{n}))"
-        for n in members
-    )
-    return (
-        per_key.selectExpr(*key, "run", f"{last_run} AS last_run", *seen)
-        .groupBy("family", "run", "last_run")
-        .agg(*named(figures=f"array({figures})"))
-        .selectExpr("run", "last_run", "inline(figures)")
-        .where("total > 0")
-    )
-
-
-def _key_values(tables: Tables, family: _Family, rules: Rules, runs: _Runs) -> DataFrame:
-    def values(member: int, name: str, columns: Sequence[str]) -> DataFrame:
-        table = tables[name]
-        if member > 0 and not rules.null_is_orphan:
-            table = table.where(f"{quoted(columns[0])} IS NOT NULL")
-        keys = (
-            f"TRY_CAST({quoted(column)} AS {data_type}) AS key_{place}"
-            for place, (column, data_type) in enumerate(zip(columns, family.key_types))
-        )
-        return table.selectExpr(
-            f"{family.first_check} AS family",
-            *keys,
-            f"{runs.first_to_see(table)} AS run",
-            f"{member} AS member",
-        )
-
-    return union_all(values(member, *each) for member, each in enumerate(family.members))

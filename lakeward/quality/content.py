@@ -77,7 +77,8 @@ class WithParent:
 
     def verdicts(self, current: Tables) -> DataFrame:
         parent, column = current[self.parent], quoted(self.column)
-        claimed = current[self.table].selectExpr(f"{quoted(self.reference)} AS id", f"{column} AS a")
+        reference = quoted(self.reference)
+        claimed = current[self.table].selectExpr(f"{reference} AS id", f"{column} AS a")
         recorded = parent.selectExpr(f"{quoted(parent.columns[0])} AS id", f"{column} AS b")
         return lookup(claimed, recorded, ["id"], "inner").selectExpr("a != b AS is_error")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import (
     ARRIVAL,
-    content_columns,
     named,
     null_cells_sql,
     null_columns_sql,
@@ -51,7 +50,7 @@ def find_repeated_ids(tables: Tables) -> DataFrame:
     brought different rows for the id, so that arrival time cannot decide between them.
     """
     # The costly distinct counts are made for repeated ids only. Those are found by hash, which
-    # also takes null ids through the join; an id that slips in by a collision fails the last filter.
+    # also takes null ids through the join; one that slips in by collision fails the last filter.
     rows = deliveries(tables).drop("null_cells")
     rows = rows.selectExpr("*", "xxhash64(table_name, row_id) AS id_hash")
     repeated = rows.groupBy("id_hash").count().where("count > 1").select("id_hash")
@@ -112,7 +111,9 @@ def _fates(
     causes = ["NULL"]
     for n, each in enumerate(references):
         parent = settled[each.parent].selectExpr(
-            f"TRY_CAST(row_id AS {types[n]}) AS to_{n}", f"true AS known_{n}", f"round_no AS gone_{n}"
+            f"TRY_CAST(row_id AS {types[n]}) AS to_{n}",
+            f"true AS known_{n}",
+            f"round_no AS gone_{n}",
         )
         joined = lookup(joined, parent, [f"to_{n}"], keys_from=rows)
         causes.append(f"CASE WHEN known_{n} THEN gone_{n} + 1 WHEN to_{n} IS NOT NULL THEN 1 END")

@@ -95,7 +95,7 @@ _STATUSES = f"""count(*) AS checks, {count_where("status = 'PASS'")} AS passed,
 
 QUALITY_SCORECARD = f"""{_HISTORY}
     SELECT *, {percent("passed", "checks")} AS pass_rate, (pass_rate - 90)::DECIMAL(4, 1) AS gap,
-        CASE WHEN pass_rate < 60 THEN 'low' WHEN pass_rate < 85 THEN 'middle' ELSE 'high' END AS band
+        if(pass_rate < 60, 'low', if(pass_rate < 85, 'middle', 'high')) AS band
     FROM (SELECT run_ts::DATE::VARCHAR AS run_label, {_STATUSES} FROM history GROUP BY 1
         UNION ALL SELECT 'all', {_STATUSES} FROM history)"""
 
@@ -156,7 +156,8 @@ REPEATED_KEYS = union(
         min(received_at) AS first_received_at, max(received_at) AS last_received_at
     FROM (SELECT {key} AS row_id, received_at,
         dense_rank() OVER (PARTITION BY {key} ORDER BY {", ".join(COLUMN_TYPES[table])}) AS version,
-        dense_rank() OVER (PARTITION BY {key}, received_at ORDER BY {", ".join(COLUMN_TYPES[table])})
+        dense_rank() OVER (
+            PARTITION BY {key}, received_at ORDER BY {", ".join(COLUMN_TYPES[table])})
             AS version_in_upload
         FROM {table})
     GROUP BY row_id HAVING count(*) > 1"""
@@ -221,7 +222,8 @@ _COMPARED = {
     ),
     "history_of_other_patient": (
         f"""c.patient_id AS a, p.patient_id AS b
-        FROM {newest("medical_history")} c JOIN {newest("appointments")} p USING (appointment_id)""",
+        FROM {newest("medical_history")} c
+        JOIN {newest("appointments")} p USING (appointment_id)""",
         "a <> b",
     ),
 }
@@ -245,9 +247,11 @@ CHECK_TIMELINESS = union(
 
 OVERLAPPING_BED_STAYS = f"""
     WITH stays AS (
-        SELECT admission_id, bed_id, {day("admission_date")} AS came, {day("discharge_date")} AS went
+        SELECT admission_id, bed_id, {day("admission_date")} AS came,
+            {day("discharge_date")} AS went
         FROM {newest("admissions")} WHERE came < went)
-    SELECT a.admission_id, a.bed_id, count(*) AS overlap_count, min(b.admission_id) AS first_other_id
+    SELECT a.admission_id, a.bed_id, count(*) AS overlap_count,
+        min(b.admission_id) AS first_other_id
     FROM stays a JOIN stays b ON a.bed_id = b.bed_id AND a.admission_id <> b.admission_id
         AND a.came < b.went AND b.came < a.went
     GROUP BY ALL"""

@@ -24,7 +24,8 @@ def summarize(events: DataFrame, today: date) -> DataFrame:
         f"count_if(date(logged_at) = DATE '{today}') AS runs_today",
         f"{_count_of(SUCCESS)} AS successes",
     )
-    return counts.withColumn("success_rate", percentage("successes", "total_runs")).drop("successes")
+    success_rate = percentage("successes", "total_runs")
+    return counts.withColumn("success_rate", success_rate).drop("successes")
 
 
 def calendar(events: DataFrame, today: date, month: date | None = None) -> DataFrame:

@@ -16,14 +16,13 @@ class Entry:
         return self.path.rpartition("/")[2]
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
-def _entries(statuses) -> list[Entry]:
-    entries = (Entry(each.getPath().toString(), each.isDirectory()) for each in statuses or ())
-    return sorted(entries, key=lambda entry: entry.path)
+def _locate(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -37,10 +36,13 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """What matches the glob pattern inside the folder; nothing if the folder is missing."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern inside the folder, which may be missing."""
     system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
-    return _entries(system.globStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # Fetched as one "{uri,uri}" string, since each call into the JVM costs a network round trip.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(re.split(r",(?=[\w+.-]+:/)", listing)) if listing else []
 
 
 def require(spark: SparkSession, path: str) -> None:
@@ -53,7 +55,7 @@ def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's entries without hidden and marker files, or the file itself."""
     require(spark, path)
     system, location = _locate(spark, path)
-    entries = _entries(system.listStatus(location))
+    entries = (Entry(s.getPath().toString(), s.isDirectory()) for s in system.listStatus(location))
     return [entry for entry in entries if not entry.name.startswith(("_", "."))]
 
 

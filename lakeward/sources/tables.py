@@ -91,15 +91,16 @@ class StoredTable:
         return empty_frame(self.spark, if_missing)
 
     def highest(self, column: str) -> int:
-        """The highest number that any current write has in the column, or 0 if there is none."""
-        if not (live := self._live_commits()):
-            return 0
-        numbers = self._scan(live, f"{quoted(column)} bigint")
-        return numbers.selectExpr(f"coalesce(max({quoted(column)}), 0)").first()[0]
+        """The last number of a column that counts up as rows are added, or 0 without rows.
+
+        Only the last write that has any rows is read.
+        """
+        found = (self._highest_in([each], column) for each in reversed(self._live_commits()))
+        return next(filter(None, found), 0)
 
     def write_folders(self) -> list[str]:
         """The folder of every write that was begun, finished or not."""
-        return [entry.path for entry in files.matching(self.spark, self.path, f"{_WRITE}=*")]
+        return files.matching(self.spark, self.path, f"{_WRITE}=*")
 
     def superseded(self) -> list[str]:
         """Folders of replaced and abandoned writes. A write in progress is never among them."""
@@ -129,7 +130,7 @@ class StoredTable:
 
     def _commits(self) -> list[Commit]:
         markers = files.matching(self.spark, self.path, f"{_WRITE}=*/{_MARKER}")
-        return [Commit.at(marker.path.rpartition("/")[0]) for marker in markers]
+        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
 
     def _live_commits(self) -> list[Commit]:
         """The last replacement and all appends since, oldest first."""
@@ -148,6 +149,10 @@ class StoredTable:
         folders = [commit.path for commit in commits]
         return self.file_format.read(self.spark, *folders, schema=schema, **options)
 
+    def _highest_in(self, commits: Sequence[Commit], column: str) -> int:
+        numbers = self._scan(commits, f"{quoted(column)} bigint")
+        return numbers.selectExpr(f"coalesce(max({quoted(column)}), 0)").collect()[0][0]
+
     def _schema(self, commit: Commit) -> StructType | None:
         declared = files.read_bytes(self.spark, f"{commit.path}/{_MARKER}")
         return StructType.fromJson(json.loads(declared)) if declared else None
@@ -167,9 +172,14 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
-        self.append(rows, label, provided)
-        if len(self._live_commits()) > self.fold_after:
+        # Folding first keeps the latest label among the current writes, where a replay finds it.
+        if len(self._live_commits()) >= self.fold_after and not (label and self.holds(label)):
             self.replace(self.read())
+        self.append(rows, label, provided)
+
+    def highest(self, column: str) -> int:
+        """Upserts also rewrite old rows, so all current writes are read."""
+        return self._highest_in(live, column) if (live := self._live_commits()) else 0
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         schema = self._schema(commits[-1])

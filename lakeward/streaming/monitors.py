@@ -5,6 +5,8 @@ expire, live in stored tables: those are scanned by any number of tasks, and a h
 to one row per task before it meets them.
 """
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from lakeward.functions.columns import (
 )
 from lakeward.functions.ratios import error_rate
 from lakeward.operators.frames import Tables, union_all
-from lakeward.operators.joins import lookup
+from lakeward.operators.joins import fits_broadcast, lookup
 from lakeward.quality.checks import FAIL, PASS
 from lakeward.quality.rules import Rules
 from lakeward.runlog.health import daily_health
@@ -29,6 +31,8 @@ from lakeward.streaming.job import BatchwiseJob
 
 _UPLOAD_DAY = f"date({ARRIVAL}) AS upload_day"
 
+_changing_setting = threading.Lock()
+
 
 class _DailyFigures(BatchwiseJob):
     """Store a streaming aggregate that has a few rows per day, whole after every batch.
@@ -46,12 +50,13 @@ class _DailyFigures(BatchwiseJob):
     def start(self, every: str | None = None) -> StreamingQuery:
         # A query keeps the shuffle width it starts with, and commits one state file for each.
         setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_partitions)
-        try:
-            return super().start(every)
-        finally:
-            self.spark.conf.set(setting, usual)
+        with _changing_setting:
+            usual = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, self.state_partitions)
+            try:
+                return super().start(every)
+            finally:
+                self.spark.conf.set(setting, usual)
 
     def result(self) -> DataFrame:
         return self.report.read(if_missing=self.stream.schema)
@@ -111,8 +116,11 @@ class UniquenessMonitor(BatchwiseJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         fresh = batch.groupBy("id").agg(*named(upload_day="min(upload_day)"))
         if self._seen.exists():
-            earlier = self._seen.read().selectExpr("id AS seen_id")
-            fresh = fresh.join(earlier, F.expr("id <=> seen_id"), "left_anti")
+            earlier, same_id = self._seen.read().selectExpr("id AS seen"), F.expr("id <=> seen")
+            if fits_broadcast(batch):
+                # A small batch then only scans the history instead of shuffling it.
+                earlier = earlier.join(batch, same_id, "left_semi")
+            fresh = fresh.join(earlier, same_id, "left_anti")
         self._seen.append(fresh.withColumn("batch", F.lit(label)), label)
 
         first_seen_now = self._seen.read().where(f"batch = {sql_text(label)}")

@@ -100,7 +100,8 @@ def _value(chance: random.Random, table: str, column: str) -> object:
         return chance.choice([date(1850, 1, 1), date(1990, 5, 5), date(2024, 2, 29)])
     is_odd = chance.random() < 0.15
     if column in DATE_TEXT.get(table, ()):
-        day = chance.choice(EDGE_TIMES[-9:]).date() + timedelta(chance.choice([-1, 0, 1, 7, 30, 31]))
+        shift = timedelta(chance.choice([-1, 0, 1, 7, 30, 31]))
+        day = chance.choice(EDGE_TIMES[-9:]).date() + shift
         return chance.choice(ODD_DATES) if is_odd else day.isoformat()
     return chance.choice(ODD_TEXT if is_odd else USUAL_TEXT.get(column, ODD_TEXT))
 

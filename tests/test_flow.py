@@ -55,7 +55,8 @@ def test_nothing_is_loaded_if_staging_fails(spark, hostile_tables, folder):
 
 def test_dashboard_totals_equal_the_star_and_the_sum_of_their_parts(spark, sample_tables):
     figures = dashboard_refresh(spark, sample_tables)
-    totals = dict(rows_of(figures.where("month_key IS NULL AND segment IS NULL"), "measure", "value"))
+    overall = figures.where("month_key IS NULL AND segment IS NULL")
+    totals = dict(rows_of(overall, "measure", "value"))
     parts = dict(rows_of(figures.dropna().groupBy("measure").sum("value")))
     star = {row[0]: row for row in rows_of(run_sql(STAR_SCHEMA_COUNTS, sample_tables))}
     assert totals["admissions"] == parts["admissions"] == star["fact_admissions"][1]
@@ -76,7 +77,7 @@ def key_file(tmp_path):
     return tmp_path / "key"
 
 
-def test_commands_take_csv_uploads_to_the_dashboard(lakeward, key_file, spark, sample_tables, folder):
+def test_commands_take_uploads_to_the_dashboard(lakeward, key_file, spark, sample_tables, folder):
     tables = open_hospital(spark, sample_tables)
     for name, table in tables.items():
         CSV.writer(table.drop("received_at")).save(f"{folder}/{name}.csv")

@@ -59,12 +59,13 @@ def database(spark):
 
 def test_chosen_database_tables_are_landed_and_failures_reported(database, frame, folder):
     rows = [(None, "\U00020bb7" * 40_000), (1, "a"), (50, None), (99, "b")]
-    for name in ("Medical History", "beds", "../hidden"):
+    names = ("Medical History", "beds", "../hidden")
+    for name in names:
         database.append(DatabaseTable("APP", name), frame(rows, "id bigint, text string"))
     catalog = Zone(database.spark, f"{folder}/catalog")
 
     ingested = ingest_database(database, f"{folder}/landing", catalog, name_filter="I")
-    assert [table.name for table in database.user_tables()] == ["../hidden", "Medical History", "beds"]
+    assert {each.name for each in database.user_tables()} == {*names}
     assert list(ingested.failed) == ["../hidden"]
     assert {name: rows_of(table) for name, table in ingested.tables.items()} == {
         "medical_history": rows
@@ -75,7 +76,8 @@ def test_chosen_database_tables_are_landed_and_failures_reported(database, frame
 
 def test_a_refresh_converts_rows_and_repairs_a_doubled_load(database, frame, monkeypatch):
     source, target = DatabaseTable("APP", "source"), DatabaseTable("APP", "target")
-    database.append(source, frame([(None, 7, "x"), (1, 8, "y")], "id bigint, cost int, more string"))
+    rows = frame([(None, 7, "x"), (1, 8, "y")], "id bigint, cost int, more string")
+    database.append(source, rows)
     database.append(target, frame([(9, Decimal(9))], "id bigint, cost decimal(18,2)"))
     reload, surplus = database.reload, [frame([(1, Decimal(8))], database.schema(target))]
 

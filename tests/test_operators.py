@@ -47,7 +47,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark_at_scale, how):
 
 @pytest.mark.parametrize("hot_key", ["7L", "CAST(NULL AS bigint)"])
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark_at_scale, hot_key):
-    rows = spark_at_scale.range(0, 3200, numPartitions=32).selectExpr(f"IF(id < 0, id, {hot_key}) k")
+    ids = spark_at_scale.range(0, 3200, numPartitions=32)
+    rows = ids.selectExpr(f"IF(id < 0, id, {hot_key}) AS k")
     members = spark_at_scale.range(10).selectExpr("id AS k", "id AS value")
     assert largest_partition(rows.join(members, "k", "left")) == 3200
     assert largest_partition(lookup(rows, members, ["k"])) <= 1600
@@ -86,10 +87,10 @@ def test_long_chains_and_hubs_become_single_components(spark_at_scale):
 
 @pytest.fixture
 def spans():
-    chance = random.Random(2)
+    chance, lengths = random.Random(2), [1, 1, 2, 30]
     firsts = [date(2024, 1, 1) + timedelta(chance.randrange(200)) for _ in range(150)]
     return [
-        (number, chance.choice([1, 1, 2, 3]), first, first + timedelta(chance.choice([1, 1, 2, 30])))
+        (number, chance.choice([1, 1, 2, 3]), first, first + timedelta(chance.choice(lengths)))
         for number, first in enumerate(firsts)
     ]
 
@@ -100,7 +101,8 @@ SPAN_SCHEMA = "span_id bigint, resource bigint, first_day date, end_day date"
 def test_overlaps_equal_a_comparison_of_all_pairs(spark_at_scale, spans):
     expected = []
     for span_id, resource, first, end in spans:
-        others = [o for o, r, f, e in spans if o != span_id and r == resource and f < end and first < e]
+        sharing = {other for other, r, f, e in spans if r == resource and f < end and first < e}
+        others = sharing - {span_id}
         if others:
             expected.append((span_id, resource, len(others), min(others)))
     assert rows_of(overlapping_spans(literal_frame(spark_at_scale, spans, SPAN_SCHEMA))) == expected
@@ -111,7 +113,8 @@ def test_the_daily_load_equals_a_count_of_all_days(frame, spans):
     taken = Counter(day for day, resource in set(held) if resource != 3)
     rows = frame(spans, SPAN_SCHEMA).replace(3, None, "resource")
     load = daily_load(rows.selectExpr("*", "'all' AS pool", "false AS flagged"))
-    expected = sorted((day, count, taken[day]) for day, count in Counter(d for d, _ in held).items())
+    covered = Counter(day for day, _ in held)
+    expected = sorted((day, count, taken[day]) for day, count in covered.items())
     assert rows_of(load, "day", "span_count", "resource_count") == expected
 
 

@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+from lakeward.hospital.rules import QUALITY_RULES
+from lakeward.hospital.tables import open_hospital
 from lakeward.quality import queries, sql, summaries
 from lakeward.quality.checks import check_tables
 from lakeward.quality.estimates import estimate_frequent_keys, estimate_orphan_rates
@@ -73,10 +75,20 @@ def test_rules_are_read_from_json_and_validated():
         Rules.from_dict({"tables": {"child": tables["child"]}})
 
 
-def test_the_report_joins_only_its_own_rows(spark):
-    report = check_tables({"parent": spark.range(9), "child": spark.range(9).toDF("ref")}, RULES)
-    joins = [line for line in plan_of(report).splitlines() if "Join" in line]
-    assert len(joins) == 1 and "check_no" in joins[0]
+def test_the_report_scans_each_table_once_and_joins_only_its_own_rows(spark, sample_tables):
+    plan = plan_of(check_tables(open_hospital(spark, sample_tables), QUALITY_RULES))
+    (join,) = [line for line in plan.splitlines() if "Join" in line]
+    assert "tally" in join and plan.count("FileScan") == 11
+
+
+def test_keys_of_different_shapes_and_self_references_share_one_report(frame):
+    tables = {
+        "staff": frame([(1, None), (2, 1), (3, 9)], "id int, boss int"),
+        "shifts": frame([("a", 1), ("a", None), ("a", None), ("1", 1)], "ward string, day int"),
+    }
+    staff, shifts = TableRules(("id",), {"boss": "staff"}), TableRules(("ward", "day"))
+    found = verdicts(tables, Rules({"staff": staff, "shifts": shifts}))
+    assert (found["staff", "fk_boss"][:2], found["shifts", "uniqueness"][:2]) == ((2, 3), (1, 4))
 
 
 def test_reports_are_kept_side_by_side_and_never_doubled(spark, tmp_path):
@@ -101,7 +113,8 @@ def test_reports_are_kept_side_by_side_and_never_doubled(spark, tmp_path):
 
 def test_skipped_checks_lower_the_pass_rate_but_hide_no_change(frame):
     runs = [(JANUARY, 0, "PASS"), (FEBRUARY, 0, "SKIPPED"), (MARCH.replace(hour=7), 4, "FAIL")]
-    history = frame([("t", "m", n, 8, n / 8, status, "", at) for at, n, status in runs], SAVED_SCHEMA)
+    rows = [("t", "m", errors, 8, errors / 8, status, "", at) for at, errors, status in runs]
+    history = frame(rows, SAVED_SCHEMA)
     scorecard = {row[0]: row[1:] for row in rows_of(summaries.scorecard(history))}
     assert list(scorecard) == ["2025-01-01", "2025-02-01", "2025-03-01 07:00:00", "all"]
     assert scorecard["all"] == (3, 1, 1, 1, Decimal("33.3"), Decimal("-56.7"), "low")

@@ -68,12 +68,13 @@ def test_upserts_keep_the_last_row_of_each_key_across_a_fold(frame, spark, folde
         table.upsert(frame(change.items(), "id bigint, text string"))
         expected |= change
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.superseded()) == 4
+    assert table.superseded() == table.write_folders()[:3]
 
 
 def test_csv_keeps_everything_but_empty_text(frame, spark, folder):
     time = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = [(number, text, time) for number, text in enumerate([*ODD_TEXT, "\r", "#", "z" * 50_000])]
+    texts = [*ODD_TEXT, "\r", "#", "z" * 50_000]
+    rows = [(number, text, time) for number, text in enumerate(texts)]
     exported = frame(rows, "id int, text string, time timestamp_ntz")
     read_back = Zone(spark, folder, CSV).replace("notes", exported)
     assert rows_of(read_back) == [(number, text or None, time) for number, text, _ in rows]
@@ -104,7 +105,8 @@ def test_a_table_name_cannot_lead_out_of_its_zone(spark, folder, name):
 
 
 def test_workspaces_lie_in_the_configured_folder(spark, folder):
-    session = SimpleNamespace(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": folder})
+    conf = {"spark.checkpoint.dir": folder}
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf=conf)
     shared_folder(spark)
     first, second = new_workspace(session, "test"), new_workspace(session, "test")
     assert first != second and Path(first).parent == Path(folder)

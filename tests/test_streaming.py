@@ -83,7 +83,8 @@ def test_only_newer_rows_replace_stored_ones(inbox, folder):
         [(1, "kept", DAY[5]), (2, "replaced", DAY[5]), (3, "untouched", DAY[5])],
         [(1, "late", DAY[1]), (2, None, DAY[6]), (None, "no id", DAY[6])],
     )
-    assert rows_of(job.result()) == [(1, "kept", DAY[5]), (2, None, DAY[6]), (3, "untouched", DAY[5])]
+    newest = [(1, "kept", DAY[5]), (2, None, DAY[6]), (3, "untouched", DAY[5])]
+    assert rows_of(job.result()) == newest
     assert rows_of(job.quarantine.read()) == [(None, "no id", DAY[6])]
 
 
@@ -127,7 +128,7 @@ def test_late_events_update_their_day(inbox, folder):
     job = feed(
         events,
         lambda: RunHealth(events.stream, folder),
-        [(1, "quality", "success", None, 4.0, DAY[0]), (2, "quality", "running", "", None, DAY[19])],
+        [(1, "quality", "success", "", 4.0, DAY[0]), (2, "quality", "running", "", None, DAY[19])],
         [(3, "quality", "failed", None, 2.0, DAY[0] - timedelta(hours=1))],
     )
     assert rows_of(job.result()) == [

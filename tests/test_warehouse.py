@@ -36,7 +36,8 @@ def warehouse(spark, folder):
 
 
 def test_staging_converts_what_fits_and_quarantines_the_rest(frame, spark, folder):
-    fields = [Field("cost", "decimal(18,2)"), Field("day", DAY), Field("c", width=2, renames="code")]
+    code = Field("short_code", width=2, renames="code")
+    fields = [Field("cost", "decimal(18,2)"), Field("day", DAY), code]
     schema = "cost string, day string, code string, received_at timestamp_ntz"
     good, bad = ("7", "2024-02-29", "\U00020bb7é", FIRST), ("seven", "2023-02-29", "abc", FIRST)
     staging, tables = Staging(spark, folder), {"t": frame([good, good, bad], schema)}
@@ -113,7 +114,8 @@ def test_a_column_has_one_role():
 
 
 def test_the_first_member_is_the_lowest_with_nulls_last(frame):
-    members = frame([(1, 5, None), (4, 5, 9), (7, 5, 8), (2, 6, None)], "key int, room int, bed int")
+    rows = [(1, 5, None), (4, 5, 9), (7, 5, 8), (2, 6, None)]
+    members = frame(rows, "key int, room int, bed int")
     assert rows_of(first_members(members, "key", per="room", by="bed")) == [(5, 7), (6, 2)]
 
 
