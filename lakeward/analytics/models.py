@@ -62,7 +62,9 @@ def no_show_probabilities(tables: Tables, score_from: date) -> DataFrame:
     known = lookup(known, doctor_specialties(tables), ["doctor_id"], keys_from=visits)
     is_scored = f"visit_day >= DATE '{score_from}'"
     labelled = written(known.selectExpr("*", f"IF({is_scored}, NULL, double(no_show)) AS label"))
-    rows = written(with_group_effects(labelled, "label", patient_id=6, specialty=200))
+    rows = written(
+        with_group_effects(labelled, "appointment_id", "label", patient_id=6, specialty=200)
+    )
     probability = fit_probability(rows, _NO_SHOW_FEATURES)
     return rows.where(is_scored).selectExpr(
         "appointment_id", f"round({probability}, 6) AS probability", "no_show"
@@ -82,9 +84,8 @@ def expected_costs(tables: Tables, score_from: date) -> DataFrame:
     is_scored = f"admitted >= DATE '{score_from}'"
     label = f"IF(NOT {is_scored} AND total_cost > 0, ln(total_cost), NULL) AS label"
     cost_per_night = "label - ln(nights + 0.5D)"
-    rows = with_group_effects(
-        written(housed.selectExpr("*", label)), cost_per_night, room_type=5, diagnosis=2
-    )
+    labelled = written(housed.selectExpr("*", label))
+    rows = with_group_effects(labelled, "admission_id", cost_per_night, room_type=5, diagnosis=2)
     return rows.where(is_scored).selectExpr(
         "admission_id",
         f"greatest(round(exp({fit_value(rows, _COST_FEATURES)}), 2), 0.01D) AS expected_cost",

@@ -1,7 +1,8 @@
 """The reports stated plainly in DuckDB SQL, for tests to compare the Spark jobs with."""
 
-from lakeward.hospital.sql import count_where, day, label, newest
+from lakeward.hospital.sql import count_where, day, label, newest, union
 from lakeward.hospital.tables import COLUMN_TYPES
+from lakeward.warehouse.sql import fits_staging, loadable, staged_newest
 
 _STAYS = f"""(SELECT *, {day("admission_date")} AS came, {day("discharge_date")} AS went
     FROM {newest("admissions")})"""
@@ -88,3 +89,60 @@ PATIENT_ACTIVITY_MART = f"""
 SCORED_VISITS = f"SELECT appointment_id, no_show FROM {_VISITS} WHERE visit_day >= '2025-07-01'"
 SCORED_STAYS = f"""
     SELECT admission_id, total_cost FROM {_STAYS} WHERE came >= '2025-07-01' AND went >= came"""
+
+
+def _panel(name: str, rows: str, by: str, **measures: str) -> str:
+    values = ", ".join(f"({measure})::DOUBLE" for measure in measures.values())
+    return f"""SELECT '{name}' AS panel, month_key, segment, unnest({list(measures)}) AS measure,
+        unnest([{values}]) AS value, TIMESTAMP '2026-01-01' AS as_of
+    FROM ({rows}) GROUP BY {by} HAVING count(*) > 0"""
+
+
+def _month_key(text: str) -> str:
+    return f"coalesce(strftime({day(text)}, '%Y%m')::INT, 0) AS month_key"
+
+
+# Staging makes room numbers text, and as such they break ties between a room's rows.
+_STAGED_ROOMS = newest(
+    "rooms",
+    fits_staging("rooms"),
+    "(SELECT * REPLACE (room_number::VARCHAR AS room_number) FROM rooms)",
+)
+
+DASHBOARD_REFRESH = union(
+    [
+        _panel(
+            "stays",
+            f"""SELECT {_month_key("admission_date")}, {label("room_type")} AS segment, total_cost,
+                discharge_date, {day("discharge_date")} - {day("admission_date")} AS nights
+            FROM {loadable("admissions", staged_newest)} JOIN {_STAGED_ROOMS} USING (room_id)
+            WHERE is_loaded""",
+            "CUBE (month_key, segment)",
+            admissions="count(*)",
+            open_stays=count_where("discharge_date IS NULL"),
+            total_cost="sum(total_cost)",
+            mean_cost="avg(total_cost)",
+            mean_nights="avg(nights) FILTER (nights >= 0)",
+        ),
+        _panel(
+            "visits",
+            f"""SELECT {_month_key("appointment_date")}, {label("specialization")} AS segment,
+                status, no_show
+            FROM {loadable("appointments", staged_newest)}
+            JOIN {staged_newest("doctors")} USING (doctor_id) WHERE is_loaded""",
+            "CUBE (month_key, segment)",
+            appointments="count(*)",
+            cancellations=count_where(f"{label('status')} = 'cancelled'"),
+            no_shows=count_where("no_show"),
+            no_show_rate="avg(no_show::INT)",
+        ),
+        _panel(
+            "patients",
+            f"""SELECT NULL::INT AS month_key, {label("gender")} AS segment
+            FROM {staged_newest("patients")}""",
+            "month_key, ROLLUP (segment)",
+            patients="count(*)",
+            address_changes="0",
+        ),
+    ]
+)

@@ -13,6 +13,7 @@ TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 # Valid days lie in two centuries, so anything with one row per day has at most 73,049 rows.
 FIRST_DAY, LAST_DAY = "1900-01-01", "2099-12-31"
 _DAY_PATTERN = r"\A(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+_LABEL_FORMAT = "%Y%m%dT%H%M%S_%f"
 
 
 def valid_date(text: Column | str) -> Column:
@@ -54,4 +55,9 @@ def moment(time: datetime) -> Column:
 
 def time_label(time: datetime) -> str:
     """A time as text that sorts in time order and can be part of a file name."""
-    return as_utc(time).strftime("%Y%m%dT%H%M%S_%f")
+    return as_utc(time).strftime(_LABEL_FORMAT)
+
+
+def labelled_time(label: str) -> datetime:
+    """The time that a `time_label` stands for."""
+    return datetime.strptime(label, _LABEL_FORMAT)

@@ -79,5 +79,13 @@ IDENTIFIER_PATTERNS = {"national_id": "ZN[0-9]{10}", "insurance_number": "PL-[0-
 
 
 def open_hospital(spark: SparkSession, folder: str) -> TableFolder:
-    """The hospital tables in a folder that may hold other tables too."""
+    """The hospital tables, as declared here, in a folder that may hold other tables too."""
     return TableFolder(spark, folder, only=SCHEMAS, parquet_schemas=SCHEMAS).require_tables()
+
+
+def open_as_uploaded(spark: SparkSession, folder: str) -> TableFolder:
+    """The same tables with whatever columns and types their files have.
+
+    For the jobs that must notice a missing column, and must not overlook a new one.
+    """
+    return TableFolder(spark, folder, only=SCHEMAS).require_tables()

@@ -16,25 +16,30 @@ from lakeward.operators.joins import lookup
 
 # Just enough ridge penalty to keep separable or collinear features from blowing up.
 _PENALTY = 1e-4
+_FOLDS = 5
 
 
-def with_group_effects(rows: DataFrame, value: str, **prior_rows: int) -> DataFrame:
+def with_group_effects(rows: DataFrame, row_id: str, value: str, **prior_rows: int) -> DataFrame:
     """For each named column add ``<column>_effect``: how far its group lies above the mean value.
 
     ``value`` is SQL that is null outside the training rows. A group's mean is drawn to the overall
-    one as if it had that many more rows there. A row's own value is left out of its effect, so
-    that a model cannot read the label off it.
+    one as if it had that many more rows there. Training rows are dealt into folds and get their
+    effect from the other folds, so that a model cannot read their label off it.
     """
-    overall = rows.selectExpr(f"coalesce(avg({value}), 0)").first()[0]
-    own = f"({value} - {overall!r}D)"
-    result = rows
+    overall = rows.selectExpr(f"coalesce(avg({value}), 0)").collect()[0][0]
+    result = folded = rows.selectExpr(
+        "*",
+        f"{value} - {overall!r}D AS _excess",
+        f"IF({value} IS NULL, {_FOLDS}, pmod(hash({row_id}), {_FOLDS})) AS _fold",
+    )
     for column, prior in prior_rows.items():
-        groups = rows.groupBy(column).agg(*named(_sum=f"sum({own})", _size=f"count({own})"))
-        effect = f"(_sum - coalesce({own}, 0)) / (_size - int({own} IS NOT NULL) + {prior})"
+        others = (f"IF(_fold = {fold}, NULL, _excess)" for fold in range(_FOLDS + 1))
+        effects = ", ".join(f"sum({each}) / (count({each}) + {prior})" for each in others)
+        groups = folded.groupBy(column).agg(*named(_effects=f"array({effects})"))
         result = lookup(result, groups, [column], keys_from=rows).selectExpr(
-            "* EXCEPT (_sum, _size)", f"{effect} AS {column}_effect"
+            "* EXCEPT (_effects)", f"_effects[_fold] AS {column}_effect"
         )
-    return result
+    return result.drop("_excess", "_fold")
 
 
 def fit_probability(rows: DataFrame, features: Sequence[str]) -> str:

@@ -15,6 +15,11 @@ def received_before(rows: DataFrame, time: datetime) -> DataFrame:
     return rows.where(f"{ARRIVAL} < {moment_sql(time)}")
 
 
+def received_since(rows: DataFrame, time: datetime | None) -> DataFrame:
+    """The rows received at the time or later; all of them without a time."""
+    return rows.where(f"{ARRIVAL} >= {moment_sql(time)}") if time else rows
+
+
 def _ranked_struct(rows: DataFrame, key: Sequence[str], wanted: Sequence[str]) -> str:
     """SQL for a struct that is greatest for the newest row and holds the wanted columns.
 

@@ -11,7 +11,7 @@ from lakeward.functions.dates import time_label
 from lakeward.hospital.model import STAGING_SCHEMAS
 from lakeward.hospital.privacy import WAREHOUSE_POLICY
 from lakeward.hospital.rules import QUALITY_RULES
-from lakeward.hospital.tables import open_hospital
+from lakeward.hospital.tables import open_as_uploaded
 from lakeward.ingestion.jobs import stamped
 from lakeward.operators.frames import Tables, count_rows, union_all
 from lakeward.plans.lake import Lake
@@ -48,24 +48,20 @@ def curate(
     Returns ``ok_count`` and ``bad_count`` per stage and table: present and null cells, passed and
     failed checks, secured rows, staged and rejected rows, and loaded and waiting rows.
     """
-    schemas = under_policy(STAGING_SCHEMAS, policy)
-    uploads, lake = open_hospital(spark, input_folder), Lake(spark, output_folder)
+    schemas, run_id = under_policy(STAGING_SCHEMAS, policy), f"run-{time_label(run_time)}"
+    uploads, lake = open_as_uploaded(spark, input_folder), Lake(spark, output_folder)
 
     def stage(name: str, job: Callable[[], T]) -> T:
         return lake.run_log.run(name, job, retries=1)
 
-    def check() -> DataFrame:
-        report = run_checks(uploads, rules, lake.reports, run_time, f"run-{time_label(run_time)}")
-        if stop_on_failed_checks:
-            require_passing(report)
-        return report
-
     def protect() -> Tables:
         tables = {name: stamped(table, run_time) for name, table in uploads.items()}
         return secure_tables(tables, policy, key, lake.secured, lake.audit).require_all()
 
     profiles = stage("profiling", lambda: save_profiles(uploads.load(), lake.profiles))
-    report = stage("quality", check)
+    report = stage("quality", lambda: run_checks(uploads, rules, lake.reports, run_time, run_id))
+    if stop_on_failed_checks:
+        lake.run_log.run("gate", lambda: require_passing(report))
     secured = stage("security", protect)
     staged = stage("staging", lambda: lake.staging.refresh(secured, schemas))
     stage("warehouse", lambda: load_warehouse(staged, lake.warehouse, run_time, policy.encrypted))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import ARRIVAL
 from lakeward.hospital.privacy import ACCESS, POLICY
-from lakeward.hospital.tables import open_hospital
+from lakeward.hospital.tables import open_as_uploaded, open_hospital
 from lakeward.operators.frames import literal_frame, union_all
 from lakeward.operators.versions import newest_rows
 from lakeward.parallel import concurrently
@@ -31,7 +31,7 @@ def _new_vault(spark: SparkSession, key: Key | None) -> Vault:
 
 def secure_all_tables(spark: SparkSession, folder: str, key: Key | None = None) -> DataFrame:
     """Mask and encrypt every table, write the secured zone and report what each column holds."""
-    vault, tables = _new_vault(spark, key), open_hospital(spark, folder)
+    vault, tables = _new_vault(spark, key), open_as_uploaded(spark, folder)
     secured = securing.secure_tables(tables, POLICY, vault.key, vault.secured, vault.audit)
     return securing.describe_secured(secured.done, POLICY)
 

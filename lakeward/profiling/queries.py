@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.hospital.tables import DATE_TEXT, open_hospital
+from lakeward.hospital.tables import DATE_TEXT, open_as_uploaded, open_hospital
 from lakeward.profiling import distributions, numbers, rows, text, values
 from lakeward.profiling.jobs import raise_alerts, save_profiles
 from lakeward.sources.scratch import new_workspace
@@ -16,7 +16,7 @@ WATCHED_FOR_DRIFT = {
 
 def profile_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Save and return every column's missing, different and commonest values and statistics."""
-    return save_profiles(open_hospital(spark, folder).load(), new_workspace(spark, "profiles"))
+    return save_profiles(open_as_uploaded(spark, folder).load(), new_workspace(spark, "profiles"))
 
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:

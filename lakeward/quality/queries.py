@@ -12,7 +12,7 @@ from lakeward.hospital.rules import (
     EVENT_DAYS,
     QUALITY_RULES,
 )
-from lakeward.hospital.tables import open_hospital
+from lakeward.hospital.tables import open_as_uploaded, open_hospital
 from lakeward.operators.intervals import overlapping_spans
 from lakeward.operators.versions import newest_rows
 from lakeward.quality import content, estimates, findings, summaries
@@ -42,7 +42,7 @@ SALES_RULES = Rules(
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Check every table for completeness, unique ids and valid references, and save the report."""
-    tables = open_hospital(spark, folder).load()
+    tables = open_as_uploaded(spark, folder).load()
     return run_checks(tables, QUALITY_RULES, new_workspace(spark, "reports"))
 
 

@@ -70,10 +70,10 @@ class StoredTable:
         return bool(self._commits())
 
     def labels(self) -> set[str]:
-        return {commit.label for commit in self._commits()}
+        return {commit.label for commit in self._commits() if commit.label}
 
     def holds(self, label: str) -> bool:
-        return label in self.labels()
+        return bool(label) and label in self.labels()
 
     def append(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Add the rows, provided that the given jobs, which run beside the write, succeed too."""
@@ -122,7 +122,7 @@ class StoredTable:
         files.create_whole(self.spark, f"{folder}/{_MARKER}", declared.encode())
 
     def _write(self, rows: DataFrame, mode: str, label: str, provided: Jobs = ()) -> None:
-        if label and self.holds(label):
+        if self.holds(label):
             return
         with self.writing(mode, label, rows.schema) as folder:
             writer = self.file_format.writer(rows, self.partition_by)
@@ -173,7 +173,7 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
         # Folding first keeps the latest label among the current writes, where a replay finds it.
-        if len(self._live_commits()) >= self.fold_after and not (label and self.holds(label)):
+        if len(self._live_commits()) >= self.fold_after and not self.holds(label):
             self.replace(self.read())
         self.append(rows, label, provided)
 

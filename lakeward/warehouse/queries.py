@@ -19,7 +19,7 @@ from lakeward.hospital.tables import open_hospital
 from lakeward.operators.frames import Tables
 from lakeward.operators.joins import lookup
 from lakeward.operators.numbering import number_rows
-from lakeward.operators.versions import received_before
+from lakeward.operators.versions import received_before, received_since
 from lakeward.parallel import concurrently
 from lakeward.sources.scratch import new_workspace
 from lakeward.warehouse import scd, star, views
@@ -47,6 +47,12 @@ def _seen_at(tables: Tables, load_time: datetime) -> Tables:
     return {name: received_before(table, load_time) for name, table in tables.items()}
 
 
+def _news_for(warehouse: Warehouse, tables: Tables, load_time: datetime) -> Tables:
+    """The rows that the patient dimension has not seen yet. Older ones would change nothing."""
+    seen, last_load = _seen_at(tables, load_time), warehouse.last_load(PATIENT)
+    return {name: received_since(table, last_load) for name, table in seen.items()}
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, "warehouse"))
 
@@ -107,7 +113,8 @@ def load_patient_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Merge three loads: addresses keep history, phones are overwritten and identity is fixed."""
     tables, warehouse = _unstaged(spark, folder, "patients"), _new_warehouse(spark)
     for load_time in LOAD_TIMES:
-        warehouse.load_dimension(PATIENT, views.patients(_seen_at(tables, load_time)), load_time)
+        news = _news_for(warehouse, tables, load_time)
+        warehouse.load_dimension(PATIENT, views.patients(news), load_time)
     return warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.columns, *_VALIDITY)
 
 
@@ -155,7 +162,7 @@ def scd_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = _unstaged(spark, folder, *_PATIENT_TABLES), _new_warehouse(spark)
     spec = replace(PATIENT, fixed=(), versioned=(), overwritten=())
     for load_time in LOAD_TIMES:
-        source = _patients_and_placeholders(_seen_at(tables, load_time))
+        source = _patients_and_placeholders(_news_for(warehouse, tables, load_time))
         warehouse.load_dimension(spec, source, load_time)
     members = warehouse.read(spec)
     return members.select(spec.key, *spec.columns, "start_ts", "filled_ts", "is_inferred")
@@ -226,8 +233,8 @@ def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
         return resolve_keys(dated, {PATIENT.key: [patients]})
 
     for load_time in LOAD_TIMES:
-        seen = _seen_at(tables, load_time)
-        warehouse.load_dimension(PATIENT, views.patients(seen), load_time)
+        seen, news = _seen_at(tables, load_time), _news_for(warehouse, tables, load_time)
+        warehouse.load_dimension(PATIENT, views.patients(news), load_time)
         warehouse.load_facts(visits, views.appointments(seen), resolve, load_time)
     versions = warehouse.read(PATIENT).selectExpr(
         PATIENT.key, "patient_id", "start_ts AS version_start_ts"

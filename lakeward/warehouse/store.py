@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.functions.dates import moment, time_label
+from lakeward.functions.dates import as_utc, labelled_time, moment, time_label
 from lakeward.sources.scratch import checkpointed
 from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.warehouse import scd
@@ -63,6 +63,10 @@ class Warehouse:
         """The open version of every member."""
         return self.read(spec) if spec.append_only else self.read(spec).where("is_current")
 
+    def last_load(self, spec: scd.Dimension | Fact) -> datetime | None:
+        """The time of the latest load that the table holds."""
+        return max(map(labelled_time, self.table(spec).labels()), default=None)
+
     def extend_calendar(self, days: DataFrame, load_time: datetime) -> None:
         """Make the date dimension cover the years of these days as well."""
         if self.calendar.exists():
@@ -72,12 +76,12 @@ class Warehouse:
     def load_dimension(self, spec: scd.Dimension, source: DataFrame, load_time: datetime) -> None:
         """Merge a source with one row per member. The dimension stays readable if that fails."""
         table, label = self.table(spec), time_label(load_time)
-        loads = table.labels()
-        if label in loads:
+        if table.holds(label):
             return
-        if any(load > label for load in loads):
+        last_load = self.last_load(spec)
+        if last_load and last_load > as_utc(load_time):
             raise ValueError(f"{spec.name} already holds a load later than {load_time}")
-        stored, last_key = (table.read(), table.highest(spec.key)) if loads else (None, 0)
+        stored, last_key = (table.read(), table.highest(spec.key)) if table.exists() else (None, 0)
         if spec.append_only:
             added = scd.new_members(stored, source, spec, last_key)
             table.append(added, label, [lambda: scd.require_one_per_member(added, spec)])

@@ -19,6 +19,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The tables are tiny, so large memory pages and the optimizing compiler only cost time.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

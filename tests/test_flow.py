@@ -4,8 +4,8 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from lakeward.analytics.queries import dashboard_refresh
 from lakeward.cli import main
 from lakeward.hospital.model import PATIENT
 from lakeward.hospital.tables import open_hospital
@@ -14,10 +14,9 @@ from lakeward.plans.lake import Lake
 from lakeward.privacy.keys import Key
 from lakeward.quality.gate import ChecksFailed
 from lakeward.sources.formats import CSV
-from lakeward.warehouse.sql import STAR_SCHEMA_COUNTS
 from lakeward.warehouse.staging import RowsRejected
 from lakeward.warehouse.star import check_star, count_loaded, stage_and_load
-from tests.comparison import rows_of, run_sql
+from tests.comparison import rows_of
 
 RUN_TIME = datetime(2026, 1, 1)
 STAGES = ["profiling", "quality", "security", "staging", "warehouse"]
@@ -43,7 +42,18 @@ def test_a_curated_lake_is_logged_protected_whole_and_stable(spark, sample_table
 def test_failed_checks_can_stop_the_later_stages(spark, sample_tables, folder):
     with pytest.raises(ChecksFailed):
         curate(spark, sample_tables, folder, Key.generate(), RUN_TIME, stop_on_failed_checks=True)
-    assert logged(Lake(spark, folder)) == [("profiling", "success"), *[("quality", "failed")] * 2]
+    assert logged(Lake(spark, folder)) == [
+        ("profiling", "success"),
+        ("quality", "success"),
+        ("gate", "failed"),
+    ]
+
+
+def test_a_failing_stage_is_tried_twice_and_stops_the_later_ones(spark, sample_tables, tmp_path):
+    (tmp_path / "profiles").write_text("A file stands where the stage needs a folder.")
+    with pytest.raises(Py4JJavaError):
+        curate(spark, sample_tables, str(tmp_path), Key.generate(), RUN_TIME)
+    assert logged(Lake(spark, str(tmp_path))) == [("profiling", "failed")] * 2
 
 
 def test_nothing_is_loaded_if_staging_fails(spark, hostile_tables, folder):
@@ -53,18 +63,6 @@ def test_nothing_is_loaded_if_staging_fails(spark, hostile_tables, folder):
     assert not lake.warehouse.calendar.exists()
 
 
-def test_dashboard_totals_equal_the_star_and_the_sum_of_their_parts(spark, sample_tables):
-    figures = dashboard_refresh(spark, sample_tables)
-    overall = figures.where("month_key IS NULL AND segment IS NULL")
-    totals = dict(rows_of(overall, "measure", "value"))
-    parts = dict(rows_of(figures.dropna().groupBy("measure").sum("value")))
-    star = {row[0]: row for row in rows_of(run_sql(STAR_SCHEMA_COUNTS, sample_tables))}
-    assert totals["admissions"] == parts["admissions"] == star["fact_admissions"][1]
-    assert totals["total_cost"] == parts["total_cost"] == star["fact_admissions"][3]
-    assert totals["appointments"] == parts["appointments"] == star["fact_appointments"][1]
-    assert totals["patients"] == star["dim_patient"][1]
-
-
 @pytest.fixture
 def lakeward(spark, tmp_path):
     """Run a command on a new lake and return its exit code."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeward.analytics import models
 from lakeward.analytics.queries import SCORE_FROM
-from lakeward.hospital.tables import SCHEMAS, open_hospital
+from lakeward.hospital.tables import COLUMN_TYPES, SCHEMAS, open_hospital
 from lakeward.identity.queries import match_duplicate_patients
 from lakeward.operators.versions import newest_rows
 from tests.comparison import rows_of
@@ -54,6 +54,68 @@ def test_costs_are_estimated_closely_without_seeing_bills(tables):
     assert dict(rows_of(again, *costs)) == pytest.approx(dict(rows_of(scored, *costs)), abs=0.011)
 
 
+@pytest.fixture
+def made_tables(frame):
+    """Hospital tables from rows given as dicts. All other cells and tables are null or empty."""
+
+    def make(**given):
+        def complete(name, row):
+            return (*map(row.get, COLUMN_TYPES[name]), datetime(2024, 1, 1))
+
+        return {
+            name: frame([complete(name, row) for row in given.get(name, ())], schema)
+            for name, schema in SCHEMAS.items()
+        }
+
+    return make
+
+
+def test_a_patients_habit_is_learned_and_odd_visits_are_still_scored(made_tables):
+    visits = [
+        {
+            "appointment_id": number,
+            "patient_id": number % 20,
+            "appointment_date": str(SCORE_FROM + timedelta(number - 400)),
+            "no_show": number % 20 < 5,
+        }
+        for number in range(420)
+    ]
+    odd = [
+        {"appointment_id": 900, "appointment_date": "2099-12-31", "scheduled_day": "1900-01-01"},
+        {"appointment_id": 901, "appointment_date": "2025-07-01", "patient_id": 77},
+        {"appointment_id": 902, "appointment_date": "2025-02-30"},
+        {"appointment_date": "2025-08-01"},
+    ]
+    scored = models.no_show_probabilities(made_tables(appointments=visits + odd * 2), SCORE_FROM)
+    scores = rows_of(scored)
+    assert [row[0] for row in scores] == [*range(400, 420), 900, 901]
+    assert all(0 <= probability <= 1 for _, probability, _ in scores)
+    assert all((probability > 0.5) == missed for _, probability, missed in scores[:20])
+
+
+def test_a_price_list_is_learned_and_odd_stays_are_still_estimated(made_tables):
+    def stay(number):
+        admitted, nights = SCORE_FROM + timedelta(number - 400), 1 + number % 7
+        return {
+            "admission_id": number,
+            "admission_date": str(admitted),
+            "discharge_date": str(admitted + timedelta(nights)),
+            "diagnosis": ["mild", "Severe "][number % 2],
+            "total_cost": nights * [500, 1500][number % 2],
+        }
+
+    odd = [
+        stay(-1) | {"total_cost": -5},
+        stay(-2) | {"total_cost": 0},
+        stay(900) | {"diagnosis": None, "total_cost": None, "discharge_date": "2099-12-31"},
+        stay(901) | {"discharge_date": "2024-01-01"},
+    ]
+    tables = made_tables(admissions=[*map(stay, range(420)), *odd])
+    *usual, (number, expected, _) = rows_of(models.expected_costs(tables, SCORE_FROM))
+    assert [row[1] for row in usual] == pytest.approx([row[2] for row in usual], rel=0.05)
+    assert (len(usual), number) == (20, 900) and 0 < expected < float("inf")
+
+
 def test_duplicates_without_identifiers_are_found_but_relatives_are_not(frame, spark, folder):
     # A made-up population. Of every ten people, one comes again with the same identifiers, one
     # comes again without any, one has a twin and one has a namesake.

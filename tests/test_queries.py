@@ -25,6 +25,7 @@ from tests.comparison import assert_same_rows, run_ahead, run_sql
 EXPECTED = {
     analytics.admission_cost_rollup: analytics_sql.ADMISSION_COST_ROLLUP,
     analytics.daily_bed_occupancy: analytics_sql.DAILY_BED_OCCUPANCY,
+    analytics.dashboard_refresh: analytics_sql.DASHBOARD_REFRESH,
     analytics.estimate_admission_cost: analytics_sql.SCORED_STAYS,
     analytics.no_show_by_reminders: analytics_sql.NO_SHOW_BY_REMINDERS,
     analytics.no_show_by_specialty: analytics_sql.NO_SHOW_BY_SPECIALTY,
