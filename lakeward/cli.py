@@ -3,9 +3,10 @@
 import argparse
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cached_property
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from lakeward.hospital.model import STAGING_SCHEMAS
 from lakeward.hospital.privacy import ACCESS, WAREHOUSE_POLICY
 from lakeward.hospital.rules import QUALITY_RULES
 from lakeward.ingestion.jobs import Ingested, ingest_database, ingest_uploads, stamped, store_typed
+from lakeward.operators.frames import count_rows
 from lakeward.parallel import Outcome, TablesFailed
 from lakeward.plans.curate import curate
 from lakeward.plans.lake import Lake
@@ -32,19 +34,34 @@ from lakeward.session import start_session
 from lakeward.sources import files
 from lakeward.sources.database import Database
 from lakeward.sources.zones import TableFolder
+from lakeward.streaming.hospital import HospitalStreams
 from lakeward.warehouse.staging import RowsRejected, under_policy
 from lakeward.warehouse.star import check_star, count_loaded, load_warehouse
 
-SHOWN_ROWS = 1_000
+SHOWN_ROWS = 200
+
+_STREAM_JOBS = [name for name in vars(HospitalStreams) if not name.startswith("_")]
+
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"lakeward.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"no such query: {name}") from None
+
 
 _OPTIONS = {
     "uploads": {"nargs": "+", "help": "headed CSV files, or folders of them, named after tables"},
+    "query": {"type": _ready_made_query, "help": "package and name, such as quality.orphan_rows"},
+    "job": {"choices": _STREAM_JOBS},
+    "--inboxes": {"required": True, "help": "folder with one subfolder of arrivals per table"},
     "--connection": {"required": True, "help": "JSON file with a JDBC 'url' and its properties"},
     "--filter": {"default": "", "help": "take only tables whose name contains this"},
     "--input": {"help": "folder of CSV or Parquet tables (default: what was ingested)"},
     "--rules": {"help": "JSON file of quality rules (default: the hospital's)"},
     "--policy": {"help": "JSON file of protected columns (default: the hospital's)"},
-    "--key": {"required": True, "help": "file holding the key as 64 hexadecimal digits"},
+    "--key": {"default": "lake.key", "help": "file of 64 hexadecimal digits (default: lake.key)"},
     "--user": {"required": True, "help": "who is asking"},
     "--strict": {"action": "store_true", "help": "fail instead of going on after a finding"},
 }
@@ -60,6 +77,8 @@ _COMMANDS = {
     "load": ["--policy", "--strict"],
     "dashboard": [],
     "curate": ["--input", "--rules", "--policy", "--key", "--strict"],
+    "stream": ["job", "--inboxes", "--key"],
+    "query": ["query", "--input"],
     "reveal": ["--user", "--policy", "--key"],
     "verify": [],
     "scorecard": [],
@@ -77,6 +96,8 @@ _LAYERS = {
     "stage": "staging",
     "load": "warehouse",
     "dashboard": "dashboard",
+    "stream": "streaming",
+    "query": "query",
 }
 
 
@@ -157,6 +178,19 @@ class Commands:
             stop_on_failed_checks=self._options.strict,
         )
 
+    def stream(self) -> DataFrame:
+        """let a streaming job take in what has arrived since it last ran"""
+        jobs = HospitalStreams(self._spark, self._options.inboxes, self._lake.streams)
+        name = self._options.job
+        job = jobs.secure_landing(self._key) if name == "secure_landing" else getattr(jobs, name)()
+        job.catch_up()
+        return count_rows(row_count={name: job.result()})
+
+    def query(self) -> DataFrame:
+        """run a ready-made query and store its result in the lake"""
+        query = self._options.query
+        return self._lake.results.replace(query.__name__, query(self._spark, self._input.path))
+
     def reveal(self) -> DataFrame:
         """show the first decrypted rows of each secured table to a user who may see them"""
         vault = Vault(self._lake.secured, self._policy, self._key, ACCESS, self._lake.audit)
@@ -169,7 +203,7 @@ class Commands:
     def scorecard(self) -> DataFrame:
         """show the pass rate of every saved quality report"""
         history = read_reports(self._spark, self._lake.reports)
-        return scorecard(history).orderBy("run_label", ascending=False)
+        return scorecard(history)
 
     def log(self) -> DataFrame:
         """show the newest events of the run log"""
@@ -198,6 +232,7 @@ class Commands:
         return {name: stamped(table, self._time) for name, table in folder.load().items()}
 
     def _json(self, path: str) -> dict:
+        files.require(self._spark, path)
         return json.loads(files.read_bytes(self._spark, path))
 
     def _keep(self, ingested: Ingested) -> DataFrame:
@@ -226,5 +261,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except (AccessDenied, ChecksFailed, FileNotFoundError, RowsRejected, TablesFailed) as refusal:
         print(f"lakeward: {refusal}", file=sys.stderr)
         return 1
-    result.show(SHOWN_ROWS, truncate=60)
+    result.orderBy(*result.columns[:3]).show(SHOWN_ROWS, truncate=60)
     return 0

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +20,7 @@ from lakeward.sources.zones import Zone
 
 _COPY = "table_name string, upload_path string, landed_path string"
 _CHUNK_BYTES = 8 << 20
+_OBJECT_STORES = ("abfs", "gcs", "s3")
 
 
 def table_name_of(upload: str) -> str:
@@ -53,7 +55,7 @@ def land_uploads(spark: SparkSession, uploads: Iterable[str], landing: str) -> l
 
 
 def _copy_files(copies: DataFrame) -> DataFrame:
-    """Copy the files on the executors. A task that runs again writes the same bytes again."""
+    """Copy the files on the executors. A copy appears whole, however often its task is tried."""
 
     # Nested, so that they are shipped by value and executors need no copy of this package.
     def locate(path: str) -> tuple[FileSystem, str]:
@@ -61,16 +63,21 @@ def _copy_files(copies: DataFrame) -> DataFrame:
 
     def copy(upload_path: str, landed_path: str) -> dict:
         (origin, source), (destination, target) = locate(upload_path), locate(landed_path)
-        destination.create_dir(target.rpartition("/")[0])
+        folder = target.rpartition("/")[0]
+        destination.create_dir(folder)
+        # Object stores show a file only once it is complete. Elsewhere a rename does that.
+        draft = target if destination.type_name in _OBJECT_STORES else f"{folder}/_{uuid4().hex}"
         digest, size = hashlib.sha256(), 0
         with (
             origin.open_input_stream(source, compression=None) as reader,
-            destination.open_output_stream(target, compression=None) as writer,
+            destination.open_output_stream(draft, compression=None) as writer,
         ):
             while chunk := reader.read(_CHUNK_BYTES):
                 writer.write(chunk)
                 digest.update(chunk)
                 size += len(chunk)
+        if draft != target:
+            destination.move(draft, target)
         return {"size_bytes": size, "sha256": digest.hexdigest()}
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,8 @@ from lakeward.warehouse.store import Warehouse
 class Lake:
     """The zones of one lake, in the order that data passes through them.
 
-    Landing, loaded, catalog, profiles and trusted hold values in clear and need the same access
-    controls as the source.
+    Secured, staging, warehouse and dashboard hold protected values only. The zones before them,
+    streams and results can hold values in clear and need the same access controls as the source.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -30,5 +30,7 @@ class Lake:
         self.staging = Staging(spark, f"{root}/staging")
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.dashboard = StoredTable(spark, f"{root}/dashboard")
+        self.streams = f"{root}/streams"
+        self.results = Zone(spark, f"{root}/results")
         self.run_log = RunLog(spark, f"{root}/run_log")
         self.audit = AuditTrail(spark, f"{root}/audit")

@@ -30,7 +30,7 @@ class AuditTrail:
         """
         time = "string(acted_at)"
         fields = [
-            f"concat({time}, substr('.000000', length({time}) - 18))",
+            f"concat_ws('', {time}, substr('.000000', length({time}) - 18))",
             r"translate(coalesce(user_name, ''), '\r\n|', '  /')",
             r"translate(coalesce(action_name, ''), '\r\n', '  ')",
         ]

@@ -30,6 +30,7 @@ class Key:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Key":
         """Read a key from a file of 64 hexadecimal digits."""
+        files.require(spark, path)
         return cls(bytes.fromhex(files.read_bytes(spark, path).decode("ascii", "replace")))
 
     @property

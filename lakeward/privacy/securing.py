@@ -37,6 +37,7 @@ def rotate_key(secured: Zone, policy: Policy, old: Key, new: Key, audit: AuditTr
     """Rewrite the tables that have encrypted columns under a new key, and return those.
 
     Clear text exists only inside the tasks. A rotation that stopped midway can be run again.
+    Hashes cannot be redone, so they match only those that were made under the same key.
     """
     tables = secured.tables().load()
 

@@ -11,12 +11,13 @@ from lakeward.functions.columns import (
     null_cells_sql,
     null_columns_sql,
     quoted,
+    quoted_list,
     sql_text,
 )
 from lakeward.operators.deliveries import CONTENT, arrival_or_null, deliveries, id_type
 from lakeward.operators.frames import Tables, session_of, union_all
 from lakeward.operators.joins import lookup
-from lakeward.operators.versions import known_ids, newest_rows
+from lakeward.operators.versions import newest_rows
 from lakeward.parallel import for_each_table
 from lakeward.quality.references import ReferenceEnds, comparison_type
 from lakeward.quality.rules import Reference, Rules
@@ -87,7 +88,7 @@ def find_cascade(tables: Tables, rules: Rules) -> DataFrame:
     while ready := order.get_ready():
         settled.update(for_each_table(session_of(tables), ready, settle))
         order.done(*ready)
-    row_id = f"CAST(row_id AS {id_type(tables)}) AS row_id"
+    row_id = f"CAST(row_id AS {id_type(settled)}) AS row_id"
     return union_all(
         fates.selectExpr(f"{sql_text(name)} AS table_name", row_id, "round_no")
         for name, fates in settled.items()
@@ -97,16 +98,17 @@ def find_cascade(tables: Tables, rules: Rules) -> DataFrame:
 def _fates(
     tables: Tables, name: str, references: list[Reference], rules: Rules, settled: Tables
 ) -> DataFrame:
-    """``row_id`` and ``round_no`` for each id of the table; the number is null if the row stays."""
-    row_id = f"{quoted(tables[name].columns[0])} AS row_id"
+    """``row_id`` and ``round_no`` for each of the table's keys. The number is null if it stays."""
+    key = rules.key_of(name) or tables[name].columns[:1]
+    row_id = f"({quoted_list(key)}) AS row_id"
+    current = newest_rows(tables[name], *key, *(each.column for each in references), key=key)
     if not references:
-        return known_ids(tables[name]).selectExpr(row_id, "CAST(NULL AS int) AS round_no")
+        return current.selectExpr(row_id, "CAST(NULL AS int) AS round_no")
     types = [comparison_type(tables, [each], rules) for each in references]
     pointers = [
         f"TRY_CAST({quoted(each.column)} AS {types[n]}) AS to_{n}"
         for n, each in enumerate(references)
     ]
-    current = newest_rows(tables[name], *(each.column for each in references))
     rows = joined = current.selectExpr(row_id, *pointers)
     causes = ["NULL"]
     for n, each in enumerate(references):

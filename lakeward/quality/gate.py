@@ -27,13 +27,20 @@ def require_passing(report: DataFrame) -> None:
 
 
 def publish_passing(tables: Tables, rules: Rules, report_folder: str, trusted: Zone) -> DataFrame:
-    """Check each table's newest rows and release to ``trusted`` only the tables that pass.
+    """Check the newest row of each key and release to ``trusted`` only the tables that pass.
+
+    A table without a declared key keeps all its rows. Nothing of a failing table is written, so
+    readers keep its last release that passed.
 
-    Nothing of a failing table is written there, so readers keep its last release that passed.
     Returns one row per table: its rows, its failed metrics and what this run released.
     """
+
+    def current_rows(name: str) -> DataFrame:
+        key = rules.key_of(name)
+        return written(newest_rows(tables[name], key=key)) if key else tables[name]
+
     spark = trusted.spark
-    current = for_each_table(spark, tables, lambda name: written(newest_rows(tables[name])))
+    current = for_each_table(spark, tables, current_rows)
     report = run_checks(current, rules, report_folder)
     passing = sorted(current.keys() - failing_tables(report))
     released = for_each_table(spark, passing, lambda name: trusted.replace(name, current[name]))

@@ -34,7 +34,7 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """A write, as the name of its folder describes it."""
 
     number: int
     mode: str
@@ -73,6 +73,7 @@ class StoredTable:
         return {commit.label for commit in self._commits() if commit.label}
 
     def holds(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return bool(label) and label in self.labels()
 
     def append(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
@@ -80,6 +81,7 @@ class StoredTable:
         self._write(rows, APPEND, label, provided)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make these the table's only rows."""
         self._write(rows, REPLACE, label)
 
     def read(self, if_missing: Schema | None = None) -> DataFrame:

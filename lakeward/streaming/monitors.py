@@ -1,8 +1,8 @@
 """Streaming jobs that watch the quality of uploads and the health of runs.
 
 Figures per day live in Spark's state store. Sets of ids, which grow with the data and must never
-expire, live in stored tables: those are scanned by any number of tasks, and a hot id is reduced
-to one row per task before it meets them.
+expire, live in append-only tables: a batch adds only its own ids and scans the earlier ones in
+parallel, so no task has to hold them and a hot id never gathers its rows in one place.
 """
 
 import threading

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.functions.columns import ARRIVAL, named
 from lakeward.functions.dates import date_key, moment_sql, valid_date
@@ -247,8 +248,6 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Run staging, load the whole star schema and report what each of its tables holds."""
     staging, warehouse = Staging(spark, new_workspace(spark, "staging")), _new_warehouse(spark)
     star.stage_and_load(open_hospital(spark, folder), staging, warehouse, LAST_LOAD)
-    cost = warehouse.read(ADMISSIONS).selectExpr(
-        f"'{ADMISSIONS.name}' AS table_name",
-        "CAST(sum(total_cost) AS decimal(28, 2)) AS total_cost",
-    )
-    return star.count_loaded(warehouse).join(cost, "table_name", "left")
+    cost = warehouse.read(ADMISSIONS).selectExpr("CAST(sum(total_cost) AS decimal(28, 2))").scalar()
+    is_admissions = F.col("table_name") == ADMISSIONS.name
+    return star.count_loaded(warehouse).withColumn("total_cost", F.when(is_admissions, cost))

@@ -144,6 +144,7 @@ def find_changes(
 
 
 def require_one_per_member(changes: DataFrame, spec: Dimension) -> None:
+    """Refuse changes that would leave a member with two open versions."""
     if not changes.groupBy(*spec.business_key).count().where("count > 1").isEmpty():
         raise ValueError(f"The source of {spec.name} has several rows for one member")
 
@@ -200,16 +201,19 @@ def replay(open_versions: DataFrame, offers: DataFrame, spec: Dimension) -> Merg
     loads is needed: fixed attributes never change, so an offer is refused exactly if it differs
     from the member's first row, and among the others a version is a run of equal versioned
     attributes. A member has at most one offer per arrival time, which bounds its window.
+
+    An offer that is no newer than the open version would corrupt the history and is refused too.
     """
     in_order = f"PARTITION BY {', '.join(spec.business_key)} ORDER BY is_offer, offered_at"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    row = f"struct(offered_at, {', '.join(spec.attributes)})"
+    row = f"struct(is_offer, offered_at, {', '.join(spec.attributes)})"
     steps = (
         open_versions.selectExpr(*spec.columns, "start_ts AS offered_at", "false AS is_offer")
         .union(offers.selectExpr(*spec.columns, ARRIVAL, "true"))
         .selectExpr("*", f"first({row}) {so_far} AS original")
     )
-    is_refused = _differs(spec.fixed, "original")
+    is_late = "is_offer AND NOT original.is_offer AND offered_at <= original.offered_at"
+    is_refused = f"({_differs(spec.fixed, 'original')} OR {is_late})"
     opens = f"previous IS NULL OR {_differs(spec.versioned, 'previous')}"
     versions = (
         steps.where(f"NOT {is_refused}")

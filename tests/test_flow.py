@@ -106,3 +106,17 @@ def test_commands_take_other_tables_rules_and_policies(lakeward, key_file, tmp_p
     assert "card-0001" not in capsys.readouterr().out
     assert lakeward("reveal", "--user", "doctor", *protection) == 0
     assert "card-0001" in capsys.readouterr().out
+
+
+def test_commands_run_streams_and_queries(lakeward, key_file, spark, sample_tables, folder):
+    patients = open_hospital(spark, sample_tables)["patients"]
+    patients.write.parquet(f"{folder}/inboxes/patients")
+    for job in ("secure_landing", "secure_landing", "patient_dimension"):
+        assert lakeward("stream", job, "--inboxes", f"{folder}/inboxes", "--key", key_file) == 0
+    assert lakeward("query", "runlog.recent_events", "--input", sample_tables) == 0
+    with pytest.raises(SystemExit):
+        lakeward("query", "runlog.unknown")
+
+    lake = Lake(spark, f"{folder}/lake")
+    assert spark.read.parquet(f"{lake.streams}/secure_landing/secured").count() == patients.count()
+    assert lake.results.tables()["recent_events"].count() == 50

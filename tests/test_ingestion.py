@@ -74,6 +74,11 @@ def test_chosen_database_tables_are_landed_and_failures_reported(database, frame
         ingest_database(database, f"{folder}/landing", catalog, name_filter="nothing")
 
 
+def test_a_vendor_without_a_list_of_databases_says_so(database):
+    with pytest.raises(NotImplementedError, match="derby"):
+        database.user_databases()
+
+
 def test_a_refresh_converts_rows_and_repairs_a_doubled_load(database, frame, monkeypatch):
     source, target = DatabaseTable("APP", "source"), DatabaseTable("APP", "target")
     rows = frame([(None, 7, "x"), (1, 8, "y")], "id bigint, cost int, more string")

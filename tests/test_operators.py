@@ -76,6 +76,16 @@ def test_numbers_follow_the_order_however_the_input_is_split(spark_at_scale):
     assert rows_of(number_rows(rows.limit(0), ["a", "b"], "n")) == []
 
 
+def test_salts_and_numbers_stay_the_same_when_shuffle_output_is_lost(spark_at_scale):
+    rows = spark_at_scale.range(400).selectExpr("id", "IF(id < 300, 0, id) AS key")
+    numbered = number_rows(rows, [F.desc("id")], "number")
+    result = lookup(numbered, spark_at_scale.range(350).toDF("key"), ["key"], "inner")
+    before = rows_of(result)
+    outputs = spark_at_scale.sparkContext._jsc.sc().env().mapOutputTracker()
+    outputs.removeOutputsOnExecutor(spark_at_scale.conf.get("spark.executor.id"))
+    assert rows_of(result) == before and len(before) == 350
+
+
 def test_long_chains_and_hubs_become_single_components(spark_at_scale):
     ids = random.Random(1).sample(range(2**62, 2**62 + 10_000), 1500)
     chain, hub, loop = ids[:1200], ids[1200:-1], ids[-1]

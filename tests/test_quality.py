@@ -9,7 +9,7 @@ from lakeward.hospital.tables import open_hospital
 from lakeward.quality import queries, sql, summaries
 from lakeward.quality.checks import check_tables
 from lakeward.quality.estimates import estimate_frequent_keys, estimate_orphan_rates
-from lakeward.quality.findings import find_orphans
+from lakeward.quality.findings import find_cascade, find_orphans
 from lakeward.quality.gate import ChecksFailed, publish_passing, require_passing
 from lakeward.quality.reports import SAVED_SCHEMA, backfill_checks, read_reports, run_checks
 from lakeward.quality.rules import Rules, TableRules
@@ -134,6 +134,19 @@ def test_a_failing_table_never_reaches_the_trusted_zone(frame, spark, folder):
     assert read_reports(spark, f"{folder}/reports").count() == 4
 
 
+def test_declared_keys_decide_which_rows_are_versions_of_each_other(frame, spark, folder):
+    stamp = "received_at timestamp_ntz"
+    tables = {
+        "orders": frame([("x", 1, MARCH), ("x", 2, MARCH)], f"shop string, id int, {stamp}"),
+        "lines": frame([(1, 1, MARCH), (1, 2, MARCH), (3, 1, MARCH)], f"id int, no int, {stamp}"),
+    }
+    lines = TableRules(("id", "no"), {"id": "orders"})
+    rules = Rules({"orders": TableRules(("id",)), "lines": lines})
+    published = publish_passing(tables, rules, f"{folder}/reports", Zone(spark, f"{folder}/good"))
+    assert rows_of(published, "table_name", "current_rows") == [("lines", 3), ("orders", 2)]
+    assert rows_of(find_cascade(tables, rules)) == [("lines", "{3, 1}", 1)]
+
+
 def test_estimates_hold_when_sketch_and_sample_are_far_smaller_than_the_table(spark):
     reference = """CASE WHEN id % 3 = 0 THEN 0 WHEN id % 300 IN (1, 2, 4) THEN -1
         WHEN id % 300 = 5 THEN -2 WHEN id % 300 = 7 THEN NULL ELSE id END AS ref"""

@@ -99,6 +99,7 @@ def test_every_upload_in_a_batch_is_a_load_of_its_own(inbox, folder):
         [
             *[(1, "Ash", 3, None, DAY[2]), (1, "Fir", 4, "Bay Row", DAY[3])],
             *[(1, "Ash", 5, None, DAY[4]), (1, "Ash", 6, "Elm Row", DAY[5])],
+            (1, "Ash", 7, "Late Row", DAY[0]),
         ],
     )
     assert rows_of(job.result()) == [
@@ -106,7 +107,8 @@ def test_every_upload_in_a_batch_is_a_load_of_its_own(inbox, folder):
         (1, "Ash", 5, None, DAY[2], DAY[5], False),
         (1, "Ash", 6, "Elm Row", DAY[5], None, True),
     ]
-    assert rows_of(job.rejects.read()) == [(1, "Fir", 4, "Bay Row", DAY[3])]
+    refused = [(1, "Ash", 7, "Late Row", DAY[0]), (1, "Fir", 4, "Bay Row", DAY[3])]
+    assert rows_of(job.rejects.read()) == refused
 
 
 def test_a_day_is_judged_across_batches(inbox, folder):
