@@ -33,6 +33,7 @@ def with_reminders(visits: DataFrame, tables: Tables) -> DataFrame:
 
 
 def doctor_specialties(tables: Tables) -> DataFrame:
+    """Each doctor's ``specialty`` as a label to group by."""
     doctors = newest_rows(tables["doctors"], "specialization")
     return doctors.select("doctor_id", category("specialization").alias("specialty"))
 

@@ -25,7 +25,7 @@ from lakeward.privacy.keys import Key
 from lakeward.privacy.policy import Policy
 from lakeward.privacy.securing import describe_secured, secure_tables
 from lakeward.profiling.jobs import save_profiles
-from lakeward.quality.gate import ChecksFailed, publish_passing, require_passing
+from lakeward.quality.publishing import ChecksFailed, publish_passing, require_passing
 from lakeward.quality.reports import read_reports, run_checks
 from lakeward.quality.rules import Rules
 from lakeward.quality.summaries import scorecard
@@ -111,6 +111,7 @@ class Commands:
         self._time = as_utc(options.at or utc_now())
 
     def run(self, command: str) -> DataFrame:
+        """Run a command, and log it if it changes the lake."""
         job = getattr(self, command.replace("-", "_"))
         return self._lake.run_log.run(_LAYERS[command], job) if command in _LAYERS else job()
 

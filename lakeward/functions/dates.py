@@ -45,6 +45,7 @@ def utc_now() -> datetime:
 
 
 def moment_sql(time: datetime) -> str:
+    """`moment` as SQL text."""
     return f"TIMESTAMP_NTZ '{as_utc(time).isoformat(' ')}'"
 
 

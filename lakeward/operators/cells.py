@@ -45,6 +45,7 @@ class Cells:
         return Cells(self.catalog, change(self.values))
 
     def present(self) -> "Cells":
+        """The cells whose ``value`` is not null."""
         return Cells(self.catalog, self.values.where("value IS NOT NULL"))
 
     def counted(self) -> "Cells":

@@ -16,7 +16,7 @@ from lakeward.functions.columns import quoted, quoted_list
 MAX_HOT_KEYS = 10_000
 
 # Session setting: a key with more rows than this is hot in a lookup, and cut into such slices.
-ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.lakeward.rowsPerSlice", 10_000
+ROWS_PER_SLICE_SETTING = "spark.lakeward.rowsPerSlice"
 FAN_OUT_ROWS_PER_SLICE = 16
 
 _SALT = "_salt"
@@ -37,6 +37,8 @@ def lookup(
 ) -> DataFrame:
     """Join rows, of which any key may have very many, to members with few rows per key.
 
+    The rows of a hot key are dealt into slices, and its members are copied to each slice.
+
     ``how`` is left, inner, left_semi or left_anti. If either side is small this is a plain join,
     which Spark plans itself. In a chain of lookups, pass the rows from before the first one as
     ``keys_from``, so that finding hot keys does not repeat the earlier joins.
@@ -64,7 +66,9 @@ def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _rows_per_slice(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    # A wider shuffle means a larger table, in which many more keys would pass a fixed mark.
+    default = max(10_000, 100 * _shuffle_width(frame))
+    return int(frame.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(default)))
 
 
 def _shuffle_width(frame: DataFrame) -> int:

@@ -46,6 +46,7 @@ class Outcome(Generic[T]):
     failed: dict[str, str]
 
     def require_all(self) -> dict[str, T]:
+        """The results, or `TablesFailed` if any table has none."""
         if self.failed:
             raise TablesFailed("; ".join(f"{name}: {why}" for name, why in self.failed.items()))
         return self.done

@@ -20,7 +20,7 @@ from lakeward.privacy.policy import Policy
 from lakeward.privacy.securing import secure_tables
 from lakeward.profiling.jobs import save_profiles
 from lakeward.quality.checks import FAIL, PASS
-from lakeward.quality.gate import require_passing
+from lakeward.quality.publishing import require_passing
 from lakeward.quality.reports import run_checks
 from lakeward.quality.rules import Rules
 from lakeward.warehouse.staging import under_policy
@@ -61,7 +61,7 @@ def curate(
     profiles = stage("profiling", lambda: save_profiles(uploads.load(), lake.profiles))
     report = stage("quality", lambda: run_checks(uploads, rules, lake.reports, run_time, run_id))
     if stop_on_failed_checks:
-        lake.run_log.run("gate", lambda: require_passing(report))
+        lake.run_log.run("release", lambda: require_passing(report))
     secured = stage("security", protect)
     staged = stage("staging", lambda: lake.staging.refresh(secured, schemas))
     stage("warehouse", lambda: load_warehouse(staged, lake.warehouse, run_time, policy.encrypted))

@@ -20,6 +20,7 @@ class AuditTrail:
         self._lines = StoredTable(spark, path, TEXT)
 
     def record(self, user: str, action: str, at: datetime | None = None) -> None:
+        """Add one entry, by default for the present moment."""
         entry = (as_utc(at or utc_now()), user, action)
         self.append(literal_frame(self._lines.spark, [entry], ENTRY_SCHEMA))
 

@@ -40,12 +40,15 @@ class Key:
 
     @property
     def hash_salt(self) -> bytes:
+        """A secret salt, so that hashes of guessable values cannot be looked up."""
         return self._derive(b"hash salt")
 
     def encrypt(self, spark: SparkSession, text: Column) -> Column:
+        """A randomised token for the text."""
         return protection.encrypted(text, hidden(spark, self.material), self.id)
 
     def try_decrypt(self, spark: SparkSession, token: Column) -> Column:
+        """The text behind one of this key's tokens, and null for anything else."""
         return protection.try_decrypted(token, hidden(spark, self.material), self.id)
 
     def _derive(self, purpose: bytes) -> bytes:

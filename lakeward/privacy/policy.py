@@ -34,10 +34,12 @@ class Policy:
         return cls(**{treatment: tuple(names) for treatment, names in settings.items()})
 
     def treatment(self, column: str) -> str:
+        """One of 'mask', 'encrypt', 'hash' and 'clear'."""
         lists = {MASK: self.masked, ENCRYPT: self.encrypted, HASH: self.hashed}
         return next((treatment for treatment in lists if column in lists[treatment]), CLEAR)
 
     def leaving_clear(self, *columns: str) -> "Policy":
+        """The same policy without these columns."""
         lists = (self.masked, self.encrypted, self.hashed)
         return Policy(*(tuple(name for name in names if name not in columns) for names in lists))
 
@@ -50,6 +52,7 @@ def apply_policy(table: DataFrame, policy: Policy, key: Key) -> DataFrame:
 
 
 def mask_columns(table: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Replace values by at most their first two characters and a mask. This cannot be undone."""
     return _rewritten(table, columns, protection.masked)
 
 

@@ -57,6 +57,7 @@ class WithinRow:
         return (self.table,)
 
     def verdicts(self, current: Tables) -> DataFrame:
+        """``is_error`` for each row, or null where the rule does not apply."""
         first, second = map(as_column, self.columns)
         verdict = F.when(first.isNotNull() & second.isNotNull(), self.contradict(first, second))
         return current[self.table].select(verdict.alias("is_error"))
@@ -76,6 +77,7 @@ class WithParent:
         return (self.table, self.parent)
 
     def verdicts(self, current: Tables) -> DataFrame:
+        """``is_error`` for each row, or null where the rule does not apply."""
         parent, column = current[self.parent], quoted(self.column)
         reference = quoted(self.reference)
         claimed = current[self.table].selectExpr(f"{reference} AS id", f"{column} AS a")

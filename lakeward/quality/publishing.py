@@ -18,10 +18,12 @@ class ChecksFailed(RuntimeError):
 
 
 def failing_tables(report: DataFrame) -> set[str]:
+    """The tables with a failed check in one run's report."""
     return {row.table_name for row in report.where(f"status = '{FAIL}'").collect()}
 
 
 def require_passing(report: DataFrame) -> None:
+    """Raise `ChecksFailed` if any check failed."""
     if failing := failing_tables(report):
         raise ChecksFailed(f"Checks failed on {', '.join(sorted(failing))}")
 

@@ -17,7 +17,7 @@ from lakeward.operators.intervals import overlapping_spans
 from lakeward.operators.versions import newest_rows
 from lakeward.quality import content, estimates, findings, summaries
 from lakeward.quality.checks import REPORT_COLUMNS, check_tables, check_tables_as_of
-from lakeward.quality.gate import publish_passing
+from lakeward.quality.publishing import publish_passing
 from lakeward.quality.reports import backfill_checks, read_reports, run_checks
 from lakeward.quality.rules import Rules, TableRules
 from lakeward.sources.scratch import new_workspace

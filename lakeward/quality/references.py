@@ -33,6 +33,7 @@ class ReferenceEnds:
         self._type = comparison_type(tables, self._references, rules)
 
     def catalog(self) -> DataFrame:
+        """One row per reference, with the names behind its ``reference_no``."""
         return literal_frame(
             session_of(self._tables),
             [(no, r.table, r.column, r.parent) for no, r in enumerate(self._references)],

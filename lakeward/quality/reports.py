@@ -50,6 +50,7 @@ def backfill_checks(tables: Tables, rules: Rules, folder: str, times: Sequence[d
 
 
 def stamp_run(report: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
+    """Give all rows of a report the same run id and time."""
     return report.withColumns({"run_id": F.lit(run_id), "run_ts": moment(run_ts)})
 
 

@@ -16,6 +16,8 @@ class TableRules:
 
 @dataclass(frozen=True)
 class Reference:
+    """A child table's column and the parent's key that it points at."""
+
     table: str
     column: str
     parent: str

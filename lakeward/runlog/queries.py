@@ -13,6 +13,7 @@ REPORT_DAY = date(2025, 12, 15)
 
 
 def open_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``run_log`` table."""
     schemas = {"run_log": EVENT_SCHEMA}
     return TableFolder(spark, folder, only=schemas, parquet_schemas=schemas)["run_log"]
 

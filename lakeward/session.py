@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs over many tables generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, and generated code compiles faster without that layer.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site costs several JVM calls for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

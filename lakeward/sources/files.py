@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Entry:
+    """A file or folder in a listing."""
+
     path: str
     is_folder: bool
+    size: int
 
     @property
     def name(self) -> str:
@@ -46,6 +49,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def require(spark: SparkSession, path: str) -> None:
+    """Raise `FileNotFoundError` unless the path exists."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"No such file or folder: {path}")
@@ -55,7 +59,10 @@ def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's entries without hidden and marker files, or the file itself."""
     require(spark, path)
     system, location = _locate(spark, path)
-    entries = (Entry(s.getPath().toString(), s.isDirectory()) for s in system.listStatus(location))
+    entries = (
+        Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+        for status in system.listStatus(location)
+    )
     return [entry for entry in entries if not entry.name.startswith(("_", "."))]
 
 

@@ -13,6 +13,8 @@ Schema = StructType | str
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source and the options that it is read and written with."""
+
     name: str
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -48,8 +50,8 @@ CSV = FileFormat(
 )
 """Headed UTF-8 CSV. Only an empty field reads as null.
 
-Fields may hold line breaks, so one task reads a whole file: large tables should come as folders
-of part files. Pass ``multiLine="false"`` to `FileFormat.read` to split files without such fields.
+Fields may hold line breaks, so one task reads a whole file. Landing cuts large uploads into pieces
+for that reason.
 """
 
 TABLE_FORMATS = {each.name: each for each in (PARQUET, CSV)}

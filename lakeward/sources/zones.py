@@ -73,6 +73,7 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(self._plain) + len(self._stored)
 
     def require_tables(self) -> "TableFolder":
+        """The folder itself, or `FileNotFoundError` if it holds no table."""
         if not self:
             raise FileNotFoundError(f"No tables in {self.path}")
         return self
@@ -104,4 +105,5 @@ class Zone:
         return table.read()
 
     def tables(self) -> TableFolder:
+        """The tables that the zone holds now."""
         return TableFolder(self.spark, self.path)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakeward.functions.columns import named
+from lakeward.functions.dates import as_utc
 from lakeward.hospital.model import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -24,7 +25,7 @@ from lakeward.warehouse import views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import first_members, resolve_keys
 from lakeward.warehouse.staging import Staging
-from lakeward.warehouse.store import CALENDAR, MONTH, Warehouse
+from lakeward.warehouse.store import CALENDAR, MONTH, Fact, Warehouse
 
 ADMISSION_DATES = ("admission_date", "discharge_date")
 APPOINTMENT_DATES = ("appointment_date",)
@@ -35,6 +36,7 @@ FACTS = (ADMISSIONS, APPOINTMENTS)
 
 
 def fact_days(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Every ``day`` that the two facts need the calendar to have."""
     return days_in(admissions, *ADMISSION_DATES).union(days_in(appointments, *APPOINTMENT_DATES))
 
 
@@ -87,11 +89,15 @@ def load_warehouse(
     if encrypted:
         staged = {name: staged[name].drop(*encrypted) for name in SOURCES}
 
+    def prepared(fact: Fact, source: DataFrame) -> DataFrame:
+        # Both the calendar and the fact read it, unless an earlier attempt has finished them.
+        return source if warehouse.last_load(fact) == as_utc(load_time) else written(source)
+
     def prepare_facts() -> list[DataFrame]:
         sources = concurrently(
             warehouse.spark,
-            lambda: written(views.admissions(staged)),
-            lambda: written(views.appointments(staged)),
+            lambda: prepared(ADMISSIONS, views.admissions(staged)),
+            lambda: prepared(APPOINTMENTS, views.appointments(staged)),
         )
         warehouse.extend_calendar(fact_days(*sources), load_time)
         return sources

@@ -45,6 +45,7 @@ class Warehouse:
         self.calendar = StoredTable(spark, f"{path}/{CALENDAR}")
 
     def table(self, spec: scd.Dimension | Fact) -> StoredTable:
+        """Where a dimension or fact is stored."""
         path = f"{self.path}/{spec.name}"
         if isinstance(spec, Fact):
             return StoredTable(self.spark, path, partition_by=[MONTH])

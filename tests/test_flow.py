@@ -12,7 +12,7 @@ from lakeward.hospital.tables import open_hospital
 from lakeward.plans.curate import curate
 from lakeward.plans.lake import Lake
 from lakeward.privacy.keys import Key
-from lakeward.quality.gate import ChecksFailed
+from lakeward.quality.publishing import ChecksFailed
 from lakeward.sources.formats import CSV
 from lakeward.warehouse.staging import RowsRejected
 from lakeward.warehouse.star import check_star, count_loaded, stage_and_load
@@ -45,7 +45,7 @@ def test_failed_checks_can_stop_the_later_stages(spark, sample_tables, folder):
     assert logged(Lake(spark, folder)) == [
         ("profiling", "success"),
         ("quality", "success"),
-        ("gate", "failed"),
+        ("release", "failed"),
     ]
 
 

@@ -1,4 +1,6 @@
+import csv
 import hashlib
+import io
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,7 @@ from lakeward.ingestion.landing import land_uploads, landing_manifest
 from lakeward.sources.database import Database, DatabaseTable
 from lakeward.sources.zones import TableFolder, Zone
 from tests.comparison import rows_of
+from tests.hostile import ODD_TEXT
 
 UPLOAD = 'id,note\r\n1,"a, b"\r\n2,"two\nlines"\r\n6,"say ""hi"""\r\n,NA\r\n,\r\n, \r\n'.encode()
 
@@ -36,6 +39,40 @@ def test_an_upload_is_landed_unchanged_typed_and_cataloged(spark, tmp_path):
     assert entry.sha256 == hashlib.sha256(UPLOAD).hexdigest()
 
 
+def awkward_csv(line_end: str) -> bytes:
+    text = io.StringIO()
+    rows = [(number, *pair) for number, pair in enumerate(zip(ODD_TEXT, reversed(ODD_TEXT)))]
+    many_lines = (99, 'a field,\n1,"like",records\n' * 30, "")
+    csv.writer(text, lineterminator=line_end).writerows([("id", "a\nb", "c"), *rows, many_lines])
+    return text.getvalue().encode()
+
+
+def test_large_uploads_are_landed_in_pieces_that_read_like_the_whole(spark, tmp_path):
+    # The last two are deliberately irregular and must stay whole.
+    uploads = {
+        "unix": awkward_csv("\n"),
+        "windows": awkward_csv("\r\n").removesuffix(b"\r\n"),
+        "stray_quote": awkward_csv("\n").replace(b",NA,", b',5" nail,'),
+        "blank_start": b"\n" + awkward_csv("\n"),
+    }
+    for name, content in uploads.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    landing = str(tmp_path / "landing")
+    land_uploads(spark, [f"{tmp_path}/{name}.csv" for name in uploads], landing, piece_bytes=97)
+
+    originals, landed = TableFolder(spark, str(tmp_path)), TableFolder(spark, landing)
+    manifest = landing_manifest(spark, landing).read().orderBy("first_byte").collect()
+    for name, content in uploads.items():
+        pieces = [
+            Path(entry.landed_path.removeprefix("file:")).read_bytes()[entry.header_bytes :]
+            for entry in manifest
+            if entry.table_name == name
+        ]
+        assert b"".join(pieces) == content
+        assert len(pieces) > 5 if name in ("unix", "windows") else len(pieces) == 1
+        assert rows_of(landed[name]) == rows_of(originals[name])
+
+
 def test_an_upload_replaces_only_its_own_table_and_only_if_all_goes_well(spark, tmp_path):
     landing, a, b = str(tmp_path / "landing"), tmp_path / "a.csv", tmp_path / "b.csv"
     a.write_text("id\n1\n")

@@ -10,7 +10,7 @@ from lakeward.quality import queries, sql, summaries
 from lakeward.quality.checks import check_tables
 from lakeward.quality.estimates import estimate_frequent_keys, estimate_orphan_rates
 from lakeward.quality.findings import find_cascade, find_orphans
-from lakeward.quality.gate import ChecksFailed, publish_passing, require_passing
+from lakeward.quality.publishing import ChecksFailed, publish_passing, require_passing
 from lakeward.quality.reports import SAVED_SCHEMA, backfill_checks, read_reports, run_checks
 from lakeward.quality.rules import Rules, TableRules
 from lakeward.sources.zones import Zone
@@ -99,13 +99,13 @@ def test_reports_are_kept_side_by_side_and_never_doubled(spark, tmp_path):
         read_reports(spark, f"{folder}/missing")
     (tmp_path / "kept_by_hand.csv").write_text(
         "Table,Metric,Error_Count,Total,Error_Rate,Status,run_id,timestamp\n"
-        "parent,uniqueness,1,2,0.5,FAIL,old,2025-01-01 01:03:19.283776\n"
+        "parent,uniqueness,1,2,0.5,FAIL,old,2025-01-01 08:30:00.123456\n"
     )
     for _ in range(2):
         require_passing(run_checks(tables, RULES, folder, MARCH, "new"))
         backfill_checks(tables, RULES, folder, [FEBRUARY])
     runs = read_reports(spark, folder).groupBy("run_ts").count()
-    assert rows_of(runs) == [(datetime(2025, 1, 1, 1, 3, 19, 283776), 1), (FEBRUARY, 2), (MARCH, 2)]
+    assert rows_of(runs) == [(datetime(2025, 1, 1, 8, 30, 0, 123456), 1), (FEBRUARY, 2), (MARCH, 2)]
     assert rows_of(read_reports(spark, folder, latest_only=True), "run_id") == [("new",)] * 2
     with pytest.raises(ChecksFailed, match="parent"):
         require_passing(read_reports(spark, folder))
