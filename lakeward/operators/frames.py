@@ -26,6 +26,11 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def settled(summary: DataFrame) -> DataFrame:
+    """Compute a frame with a few rows per column or rule once, for later plans to reuse."""
+    return literal_frame(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return literal_frame(spark, [], schema).limit(0)

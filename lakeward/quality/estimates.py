@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named
-from lakeward.operators.frames import Tables
+from lakeward.operators.frames import Tables, settled
 from lakeward.quality.checks import FAIL, PASS
 from lakeward.quality.references import ReferenceEnds
 from lakeward.quality.rules import Rules
@@ -46,7 +46,7 @@ def estimate_orphan_rates(
     sample_rows = math.ceil(math.log(2e6) / (2 * tolerance**2))
     ends = ReferenceEnds(tables, rules)
     children = ends.children()
-    sizes = written(
+    sizes = settled(
         children.groupBy("reference_no").agg(*named(total="count(*)", nulls="count_if(is_null)"))
     )
     sample = written(

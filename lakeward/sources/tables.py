@@ -3,7 +3,7 @@
 Every write goes to a new subfolder and counts only once a marker file is put there. A failed
 write therefore leaves the table as it was, and a job may read a table while replacing it.
 Nothing is deleted here: `StoredTable.superseded` tells a retention job what it may remove.
-Each table expects one writer at a time.
+Plain appends may run side by side; anything else expects one writer per table at a time.
 """
 
 import json
@@ -105,7 +105,7 @@ class StoredTable:
         return files.matching(self.spark, self.path, f"{_WRITE}=*")
 
     def superseded(self) -> list[str]:
-        """Folders of replaced and abandoned writes. A write in progress is never among them."""
+        """Folders of replaced and abandoned writes. Ask while no job is writing the table."""
         live = self._live_commits()
         begun = map(Commit.at, self.write_folders()) if live else ()
         return [each.path for each in begun if each not in live and each.number <= live[-1].number]

@@ -35,7 +35,7 @@ def run_ahead(request: pytest.FixtureRequest, settings: Mapping) -> Iterator[dic
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
