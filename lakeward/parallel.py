@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side, so small tables do not idle the cluster."""
 
-import logging
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
-logger = logging.getLogger(__name__)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
@@ -38,6 +37,15 @@ class TablesFailed(RuntimeError):
     """Some tables of a job failed and the caller needs all of them."""
 
 
+class TableSkipped(UserWarning):
+    """A job went on without a table. This also reaches callers who get only a DataFrame back."""
+
+    def __init__(self, table: str, error: str):
+        super().__init__(f"Table {table} failed: {error}")
+        self.table = table
+        self.error = error
+
+
 @dataclass(frozen=True)
 class Outcome(Generic[T]):
     """What a job gave for each table that worked, and the error of each that did not."""
@@ -48,14 +56,25 @@ class Outcome(Generic[T]):
     def require_all(self) -> dict[str, T]:
         """The results, or `TablesFailed` if any table has none."""
         if self.failed:
-            raise TablesFailed("; ".join(f"{name}: {why}" for name, why in self.failed.items()))
+            raise TablesFailed(self._errors())
         return self.done
 
+    def require_any(self) -> dict[str, T]:
+        """The results, or `TablesFailed` if every table failed."""
+        return self.done or self.require_all()
+
+    def summary(self) -> str:
+        """A line for the run log."""
+        return f"Finished without {self._errors()}" if self.failed else "Finished"
+
+    def _errors(self) -> str:
+        return "; ".join(f"{name}: {why}" for name, why in sorted(self.failed.items()))
+
 
 def try_each_table(
     spark: SparkSession, names: Iterable[str], job: Callable[[str], T]
 ) -> Outcome[T]:
-    """Like `for_each_table`, but a table that fails is reported and the others go on."""
+    """Like `for_each_table`, but a table that fails is returned, warned of, and stops no other."""
     failed: dict[str, str] = {}
 
     def attempt(name: str) -> T | None:
@@ -63,10 +82,11 @@ def try_each_table(
             return job(name)
         except Exception as error:
             failed[name] = describe_error(error)
-            logger.error("Table %s failed: %s", name, failed[name])
             return None
 
     results = for_each_table(spark, names, attempt)
+    for name, error in sorted(failed.items()):
+        warnings.warn(TableSkipped(name, error), stacklevel=2)
     return Outcome({name: results[name] for name in results if name not in failed}, failed)
 
 

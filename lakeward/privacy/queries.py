@@ -1,7 +1,7 @@
 """Ready-made privacy jobs over a folder of tables.
 
 Those that encrypt take the caller's key. Without one they make a key that is never kept, so what
-they write cannot be decrypted later.
+they write cannot be decrypted later. A table that fails is left out with a `TableSkipped` warning.
 """
 
 from functools import partial

@@ -1,13 +1,14 @@
 """Writing the secured zone, and measuring how well it protects."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import named, quoted
+from lakeward.functions.columns import named, quoted, sql_text
 from lakeward.operators.cells import COLUMN_NAMES, melt, text_cells
-from lakeward.operators.frames import Tables, literal_frame, session_of
+from lakeward.operators.frames import Tables, literal_frame, session_of, union_all
 from lakeward.parallel import Outcome, for_each_table, try_each_table
 from lakeward.privacy.audit import AuditTrail
 from lakeward.privacy.keys import Key
@@ -15,12 +16,21 @@ from lakeward.privacy.policy import Policy, apply_policy, reencrypt_columns
 from lakeward.sources.zones import Zone
 
 
+class OldCopiesRemain(UserWarning):
+    """Copies under an earlier policy or key can still be read, until these folders are deleted."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"Delete the replaced copies of earlier runs: {', '.join(folders)}")
+        self.folders = folders
+
+
 def secure_tables(
     tables: Tables, policy: Policy, key: Key, secured: Zone, audit: AuditTrail
 ) -> Outcome[DataFrame]:
     """Write every table under the policy, in place of its last copy, and audit the run.
 
-    A table that fails is reported and the others go on. Returns the tables as written.
+    A table that fails is returned as failed and noted in the zone, and the others go on. Copies
+    that an earlier run wrote cannot be deleted here, so they raise an `OldCopiesRemain` warning.
     """
     if not tables:
         raise ValueError("There are no tables to secure")
@@ -30,6 +40,8 @@ def secure_tables(
         lambda name: secured.replace(name, apply_policy(tables[name], policy, key)),
     )
     audit.record("system", "run_security")
+    secured.note_failures(outcome.failed)
+    _warn_of_old_copies(secured)
     return outcome
 
 
@@ -37,7 +49,8 @@ def rotate_key(secured: Zone, policy: Policy, old: Key, new: Key, audit: AuditTr
     """Rewrite the tables that have encrypted columns under a new key, and return those.
 
     Clear text exists only inside the tasks. A rotation that stopped midway can be run again.
-    Hashes cannot be redone, so they match only those that were made under the same key.
+    Hashes cannot be redone, so they match only those that were made under the same key. Old
+    copies are deleted or warned of as in `secure_tables`.
     """
     tables = secured.tables().load()
 
@@ -47,9 +60,15 @@ def rotate_key(secured: Zone, policy: Policy, old: Key, new: Key, audit: AuditTr
     affected = [name for name in tables if set(tables[name].columns) & set(policy.encrypted)]
     rotated = for_each_table(secured.spark, affected, rewrite)
     audit.record("system", f"rotate_key {old.id} to {new.id}")
+    _warn_of_old_copies(secured)
     return rotated
 
 
+def _warn_of_old_copies(secured: Zone) -> None:
+    if folders := secured.leftovers():
+        warnings.warn(OldCopiesRemain(folders), stacklevel=3)
+
+
 def count_readable(secured: Tables, policy: Policy, key: Key) -> DataFrame:
     """Per encrypted column, its tokens and how many of them the key opens."""
     tokens = melt(
@@ -60,6 +79,23 @@ def count_readable(secured: Tables, policy: Policy, key: Key) -> DataFrame:
     return counts.select(*COLUMN_NAMES, "token_count", "readable_count")
 
 
+def count_protected(secured: Tables, policy: Policy) -> DataFrame:
+    """Per secured table, the non-null ``masked_cells`` and ``encrypted_cells`` that it holds."""
+
+    def present(table: DataFrame, columns: Sequence[str]) -> str:
+        return " + ".join(["0L", *(f"count({quoted(c)})" for c in table.columns if c in columns)])
+
+    return union_all(
+        table.selectExpr(
+            f"{sql_text(name)} AS table_name",
+            f"{present(table, policy.masked)} AS masked_cells",
+            f"{present(table, policy.encrypted)} AS encrypted_cells",
+            "count(*) AS row_count",
+        )
+        for name, table in secured.items()
+    ).drop("row_count")
+
+
 def describe_secured(secured: Tables, policy: Policy) -> DataFrame:
     """Per secured column: its treatment and its rows, nulls and different values as written.
 

@@ -1,10 +1,20 @@
-"""Listings and small control files, on whichever file system Spark can reach."""
+"""Listings and small control files, on whichever file system Spark can reach.
+
+The library deletes only what the same run has made. It recognises that by a random part of the
+name, which this process drew itself, so no argument, setting or value can aim a deletion elsewhere.
+"""
 
 import re
+import secrets
+import threading
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_own_names: set[str] = set()
+_claiming = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -86,3 +96,49 @@ def create_whole(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"Could not create {path}")
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the first to do so."""
+    system, location = _locate(spark, path)
+    # A local file system looks and creates in two steps, which threads must not interleave.
+    with _claiming:
+        try:
+            system.create(location, False).close()
+        except Py4JJavaError:
+            if system.exists(location):
+                return False
+            raise
+    return True
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below the folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def own_name() -> str:
+    """A new random word. A file or folder that has it in its name was made by this run."""
+    name = secrets.token_hex(10)
+    _own_names.add(name)
+    return name
+
+
+def is_own(path: str) -> bool:
+    """Whether the last part of the path holds an `own_name`."""
+    return not _own_names.isdisjoint(re.findall(r"\w+", path.rpartition("/")[2]))
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run made. Anything else is left alone."""
+    if is_own(path):
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
+def remove_own_at_exit(spark: SparkSession, path: str) -> None:
+    """Like `remove_if_own`, but when the application ends."""
+    if is_own(path):
+        system, location = _locate(spark, path)
+        system.deleteOnExit(location)

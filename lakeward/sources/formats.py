@@ -1,15 +1,18 @@
 """The file formats of the lake. Every job parses and writes a format the same way."""
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeward.sources.files import literal_pattern
+from lakeward.sources import files
 
 Schema = StructType | str
 
+_CSV_NAME = re.compile(r"(?i)\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$")
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -23,21 +26,47 @@ class FileFormat:
         self, spark: SparkSession, *paths: str, schema: Schema | None = None, **options: str
     ) -> DataFrame:
         """Read files or folders of part files. Without a schema, the types are inferred."""
-        patterns = [literal_pattern(path) for path in paths]
+        patterns = [files.literal_pattern(path) for path in paths]
         return spark.read.load(patterns, self.name, schema, **{**self.read_options, **options})
 
+    def reading(self, **options: str) -> "FileFormat":
+        """The same format with some read options changed."""
+        return replace(self, read_options={**self.read_options, **options})
+
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         writer = rows.write.format(self.name).options(**self.write_options)
         return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+class _HeadedFormat(FileFormat):
+    def read(
+        self, spark: SparkSession, *paths: str, schema: Schema | None = None, **options: str
+    ) -> DataFrame:
+        """Without a schema, only CSV parts are read, and differing headers fail the scan."""
+        if schema is None:
+            paths = [part.path for path in paths for part in csv_parts(spark, path)]
+            # Parts are bound by position. A lone file is not compared, as Spark fills blank names.
+            options = {"enforceSchema": str(len(paths) == 1), **options}
+        return super().read(spark, *paths, schema=schema, **options)
+
+
+def csv_parts(spark: SparkSession, path: str) -> list[files.Entry]:
+    """The file itself, or those files of a folder that are named as plain or compressed CSV."""
+    entries = [entry for entry in files.visible_entries(spark, path) if not entry.is_folder]
+    itself = files.qualified(spark, path)
+    parts = [each for each in entries if each.path == itself or _CSV_NAME.search(each.name)]
+    if not parts:
+        raise FileNotFoundError(f"No CSV files in {path}")
+    return parts
+
+
 PARQUET = FileFormat("parquet")
 
 TEXT = FileFormat("text", read_options={"lineSep": "\n"}, write_options={"lineSep": "\n"})
 
 _HEADED_WITH_DOUBLED_QUOTES = {"header": "true", "quote": '"', "escape": '"'}
 
-CSV = FileFormat(
+CSV = _HeadedFormat(
     "csv",
     read_options={**_HEADED_WITH_DOUBLED_QUOTES, "multiLine": "true", "inferSchema": "true"},
     write_options={
@@ -50,8 +79,8 @@ CSV = FileFormat(
 )
 """Headed UTF-8 CSV. Only an empty field reads as null.
 
-Fields may hold line breaks, so one task reads a whole file. Landing cuts large uploads into pieces
-for that reason.
+Fields may hold line breaks, so one task reads a whole file. ``CSV.reading(multiLine="false")``
+lets many tasks share a file that has none.
 """
 
 TABLE_FORMATS = {each.name: each for each in (PARQUET, CSV)}

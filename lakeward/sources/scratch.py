@@ -3,12 +3,17 @@
 import re
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.sources import files
 from lakeward.sources.formats import PARQUET
 
+# A local property, so that the threads which a job starts inherit it.
+_STEP_FOLDER = "lakeward.stepFolder"
+
 _choosing_folder = threading.Lock()
 
 
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lakeward-{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/lakeward-{purpose}-{files.own_name()}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,7 +44,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: later plans prune its columns and know its size."""
-    path = new_workspace(rows.sparkSession, "step")
+    """Like `checkpointed`, but as Parquet: later plans prune its columns and know its size.
+
+    The copy is deleted at the end of the enclosing `temporary_steps`, or else of the application.
+    """
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER)
+    path = f"{folder}/{files.own_name()}" if folder else new_workspace(spark, "step")
     PARQUET.writer(rows).save(path)
-    return PARQUET.read(rows.sparkSession, path, schema=rows.schema)
+    if not folder:
+        files.remove_own_at_exit(spark, path)
+    return PARQUET.read(spark, path, schema=rows.schema)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete what is `written` inside the block when it ends, also after an error."""
+    context, folder = spark.sparkContext, new_workspace(spark, "steps")
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    context.setLocalProperty(_STEP_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
+        files.remove_if_own(spark, folder)

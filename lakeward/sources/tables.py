@@ -2,14 +2,14 @@
 
 Every write goes to a new subfolder and counts only once a marker file is put there. A failed
 write therefore leaves the table as it was, and a job may read a table while replacing it.
-Nothing is deleted here: `StoredTable.superseded` tells a retention job what it may remove.
-Plain appends may run side by side; anything else expects one writer per table at a time.
+A run removes only those of its own writes that are no longer needed; `StoredTable.superseded`
+tells a retention job what earlier runs have left. Plain appends may run side by side; anything
+else expects one writer per table at a time.
 """
 
 import json
 import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,7 +29,10 @@ Jobs = Sequence[Callable[[], object]]
 
 # Write folders are named like partitions, so Spark can offer their name as a column.
 _WRITE = "write_id"
+_RANGE = "key_range"
 _MARKER = "_COMMITTED"
+# The mode of a write that stands for all writes from a number on, which follows it.
+_FOLD = "fold-"
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,37 @@ class Commit:
         number, mode, label, _ = path.rpartition("=")[2].split(".")
         return cls(int(number), mode, label, path)
 
+    def hides(self, earlier: "Commit") -> bool:
+        if self.mode.startswith(_FOLD):
+            return earlier.number >= int(self.mode.removeprefix(_FOLD))
+        return self.mode == REPLACE
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Partitions by ranges of an integer key, so that ids given out together lie together.
+
+    After ``count`` ranges the partitions are used again. Null and other keys go into the first.
+    """
+
+    column: str
+    width: int = 1 << 20
+    count: int = 4096
+
+    @property
+    def sql(self) -> str:
+        key = f"coalesce(TRY_CAST(string({quoted(self.column)}) AS bigint), 0)"
+        return f"int(pmod({key} DIV {self.width}, {self.count})) AS {_RANGE}"
+
 
 class StoredTable:
     """A table that is appended to or replaced whole.
 
     A write may carry a label, such as a load time or a stream's batch number. A second write
     with the same label does nothing, which is what makes restarts and replays harmless.
+
+    Once there are ``fold_after`` writes, the latest are rewritten as one. An older write joins
+    them only if it is at most twice their size, so small appends never rewrite a large table.
     """
 
     def __init__(
@@ -60,34 +88,53 @@ class StoredTable:
         path: str,
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
+        *,
+        ranges: KeyRanges | None = None,
+        fold_after: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self.partition_by = tuple(partition_by)
+        self.partition_by = (_RANGE,) if ranges else tuple(partition_by)
+        self.ranges = ranges
+        self.fold_after = fold_after
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self.commits())
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        markers = files.matching(self.spark, self.path, f"{_WRITE}=*/{_MARKER}")
+        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
 
-    def labels(self) -> set[str]:
-        return {commit.label for commit in self._commits() if commit.label}
+    def last_label(self) -> str:
+        """The label of the latest finished write, which may be empty."""
+        return commits[-1].label if (commits := self.commits()) else ""
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and label in self.labels()
+        return bool(label) and any(commit.label == label for commit in self.commits())
 
     def append(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Add the rows, provided that the given jobs, which run beside the write, succeed too."""
-        self._write(rows, APPEND, label, provided)
+        if not self.holds(label):
+            # Folding first keeps the latest label among the current writes, for a replay to find.
+            self._fold()
+            self._write(rows, APPEND, label, provided)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make these the table's only rows."""
-        self._write(rows, REPLACE, label)
+    def replace(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
+        """Make these the only rows. The last copy stays for its readers until the next one."""
+        if not self.holds(label):
+            self.remove_superseded()
+            self._write(rows, REPLACE, label, provided)
 
-    def read(self, if_missing: Schema | None = None) -> DataFrame:
-        """The table's rows. Give a schema to read a table that was never written as empty."""
-        if live := self._live_commits():
-            return self._combine(live)
+    def read(self, if_missing: Schema | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Give a schema to read a table that was never written as empty.
+
+        Given rows ``near``, a table with `KeyRanges` opens only the ranges of their keys.
+        """
+        if live := _live(self.commits()):
+            return self._combine(live, None if near is None else self._range_folders(near))
         if if_missing is None:
             raise FileNotFoundError(f"No finished write in {self.path}")
         return empty_frame(self.spark, if_missing)
@@ -97,7 +144,7 @@ class StoredTable:
 
         Only the last write that has any rows is read.
         """
-        found = (self._highest_in([each], column) for each in reversed(self._live_commits()))
+        found = (self._highest_in([each], column) for each in reversed(_live(self.commits())))
         return next(filter(None, found), 0)
 
     def write_folders(self) -> list[str]:
@@ -106,10 +153,15 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders of replaced and abandoned writes. Ask while no job is writing the table."""
-        live = self._live_commits()
+        live = _live(self.commits())
         begun = map(Commit.at, self.write_folders()) if live else ()
         return [each.path for each in begun if each not in live and each.number <= live[-1].number]
 
+    def remove_superseded(self) -> None:
+        """Delete those of the `superseded` writes that this run made itself."""
+        for folder in self.superseded():
+            files.remove_if_own(self.spark, folder)
+
     @contextmanager
     def writing(
         self, mode: str, label: str = "", schema: StructType | None = None
@@ -117,42 +169,57 @@ class StoredTable:
         """Yield a new folder to fill. It joins the table if the block ends without an error."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        folder = f"{self.path}/{_WRITE}={number:010d}.{mode}.{label}.{uuid.uuid4().hex[:12]}"
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        folder = f"{self.path}/{_WRITE}={number:010d}.{mode}.{label}.{files.own_name()}"
         yield folder
         declared = "" if schema is None else schema.json()
         files.create_whole(self.spark, f"{folder}/{_MARKER}", declared.encode())
 
     def _write(self, rows: DataFrame, mode: str, label: str, provided: Jobs = ()) -> None:
-        if self.holds(label):
-            return
         with self.writing(mode, label, rows.schema) as folder:
+            if self.ranges:
+                # Rebalancing gives each range files of a good size and splits a large range.
+                rows = rows.selectExpr("*", self.ranges.sql).hint("rebalance", _RANGE)
             writer = self.file_format.writer(rows, self.partition_by)
             concurrently(self.spark, lambda: writer.save(folder), *provided)
 
-    def _commits(self) -> list[Commit]:
-        markers = files.matching(self.spark, self.path, f"{_WRITE}=*/{_MARKER}")
-        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
-
-    def _live_commits(self) -> list[Commit]:
-        """The last replacement and all appends since, oldest first."""
-        commits = self._commits()
-        start = max((i for i, each in enumerate(commits) if each.mode == REPLACE), default=0)
-        return commits[start:]
-
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+    def _fold(self) -> None:
+        if not self.fold_after or len(live := _live(self.commits())) < max(self.fold_after, 2):
+            return
+        self.remove_superseded()
+        sizes = [files.total_size(self.spark, commit.path) for commit in live]
+        first = len(live) // 2 - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._write(self._combine(live[first:]), f"{_FOLD}{live[first].number}", live[-1].label)
+
+    def _range_folders(self, rows: DataFrame) -> list[str]:
+        touched = rows.selectExpr(self.ranges.sql).distinct().collect()
+        numbers = ",".join(str(number) for (number,) in touched)
+        return files.matching(self.spark, self.path, f"{_WRITE}=*/{_RANGE}={{{numbers}}}")
+
+    def _combine(self, commits: Sequence[Commit], only: Collection[str] | None = None) -> DataFrame:
         schema = self._schema(commits[-1])
-        if not self.partition_by:
-            return self._scan(commits, schema)
-        rows = self._scan(commits, schema, basePath=self.path)
-        return rows.selectExpr(*map(quoted, schema.names))
-
-    def _scan(self, commits: Sequence[Commit], schema: Schema | None, **options: str) -> DataFrame:
+        if self.partition_by:
+            return self._scan(commits, schema, only).drop(_WRITE)
+        return self.file_format.read(self.spark, *(each.path for each in commits), schema=schema)
+
+    def _scan(
+        self, commits: Sequence[Commit], schema: StructType, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of the writes, or of some of their subfolders, with the name of their write."""
         folders = [commit.path for commit in commits]
-        return self.file_format.read(self.spark, *folders, schema=schema, **options)
+        if only is not None:
+            folders = [folder for folder in only if folder.rpartition("/")[0] in folders]
+        if folders:
+            rows = self.file_format.read(self.spark, *folders, schema=schema, basePath=self.path)
+        else:
+            rows = empty_frame(self.spark, schema)
+        write = _WRITE if _WRITE in rows.columns else f"'' AS {_WRITE}"
+        return rows.selectExpr(*map(quoted, schema.names), write)
 
     def _highest_in(self, commits: Sequence[Commit], column: str) -> int:
-        numbers = self._scan(commits, f"{quoted(column)} bigint")
+        numbers = self._scan(commits, StructType().add(column, "long"))
         return numbers.selectExpr(f"coalesce(max({quoted(column)}), 0)").collect()[0][0]
 
     def _schema(self, commit: Commit) -> StructType | None:
@@ -163,34 +230,55 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, for small, frequent changes to many rows.
 
-    An upsert writes only the changed rows and a read lays them over the older ones. After
-    ``fold_after`` upserts the table is rewritten in one piece, which keeps reads cheap.
+    An upsert writes only the changed rows and a read lays them over the older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_after: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        *,
+        ranges: KeyRanges | None = None,
+        fold_after: int = 16,
+    ):
+        super().__init__(spark, path, ranges=ranges, fold_after=fold_after)
         self.key = list(key)
-        self.fold_after = fold_after
 
     def upsert(self, rows: DataFrame, label: str = "", provided: Jobs = ()) -> None:
         """Insert or replace rows, of which there must be at most one per key."""
-        # Folding first keeps the latest label among the current writes, where a replay finds it.
-        if len(self._live_commits()) >= self.fold_after and not self.holds(label):
-            self.replace(self.read())
         self.append(rows, label, provided)
 
     def highest(self, column: str) -> int:
         """Upserts also rewrite old rows, so all current writes are read."""
-        return self._highest_in(live, column) if (live := self._live_commits()) else 0
+        return self._highest_in(_live(self.commits()), column)
 
-    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+    def _combine(self, commits: Sequence[Commit], only: Collection[str] | None = None) -> DataFrame:
         schema = self._schema(commits[-1])
-        base = self._scan(commits[:1], schema)
+        base = self._scan(commits[:1], schema, only).drop(_WRITE)
         if len(commits) == 1:
             return base
-        changes = self._scan(commits[1:], schema, basePath=self.path)
+        changes = self._scan(commits[1:], schema, only)
         untouched = base.join(changes, self.key, "left_anti")
         if len(commits) == 2:
             return changes.drop(_WRITE).unionByName(untouched)
         last = F.expr(f"max_by(struct({quoted_list(schema.names)}), {_WRITE}) AS _last")
         return changes.groupBy(*self.key).agg(last).select("_last.*").unionByName(untouched)
+
+
+def superseded_under(spark: SparkSession, root: str, depth: int = 3) -> list[str]:
+    """The `StoredTable.superseded` folders of all tables up to ``depth`` folders below a root."""
+    patterns = ("*/" * level + f"{_WRITE}=*" for level in range(depth + 1))
+    writes = (path for pattern in patterns for path in files.matching(spark, root, pattern))
+    tables = sorted({path.rpartition("/")[0] for path in writes})
+    return [folder for path in tables for folder in StoredTable(spark, path).superseded()]
+
+
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The writes that no later one hides, oldest first."""
+    live: list[Commit] = []
+    for commit in commits:
+        while live and commit.hides(live[-1]):
+            live.pop()
+        live.append(commit)
+    return live

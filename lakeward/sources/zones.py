@@ -5,10 +5,14 @@ from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.functions.dates import utc_now
+from lakeward.operators.frames import literal_frame
 from lakeward.parallel import for_each_table
 from lakeward.sources import files
 from lakeward.sources.formats import PARQUET, TABLE_FORMATS, FileFormat, Schema
-from lakeward.sources.tables import StoredTable
+from lakeward.sources.tables import StoredTable, superseded_under
+
+_FAILURE_SCHEMA = "table_name string, error_message string, failed_at timestamp_ntz"
 
 
 class TableFolder(Mapping[str, DataFrame]):
@@ -90,6 +94,7 @@ class Zone:
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._failures = StoredTable(spark, f"{path}/failures")
 
     def table(self, name: str) -> StoredTable:
         # Names come from uploads and database catalogs, and must not lead out of the zone.
@@ -99,11 +104,28 @@ class Zone:
         return StoredTable(self.spark, path, self.file_format)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in place of its last copy and return it as read back."""
+        """Write a table in place of its last copy and return it as read back.
+
+        Copies that this run wrote are deleted at once. `leftovers` lists those of earlier runs.
+        """
         table = self.table(name)
         table.replace(rows)
+        table.remove_superseded()
         return table.read()
 
+    def leftovers(self) -> list[str]:
+        """The folders of replaced copies that are still on disk."""
+        return superseded_under(self.spark, self.path, depth=1)
+
+    def failures(self) -> DataFrame:
+        """The tables that jobs could not write here, with the error and time of each attempt."""
+        return self._failures.read(if_missing=_FAILURE_SCHEMA)
+
+    def note_failures(self, failed: Mapping[str, str]) -> None:
+        if failed:
+            rows = [(name, error, utc_now()) for name, error in failed.items()]
+            self._failures.append(literal_frame(self.spark, rows, _FAILURE_SCHEMA))
+
     def tables(self) -> TableFolder:
         """The tables that the zone holds now."""
         return TableFolder(self.spark, self.path)

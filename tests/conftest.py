@@ -1,12 +1,15 @@
 import os
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from lakeward.hospital.tables import COLUMN_TYPES, SCHEMAS
 from lakeward.operators.frames import literal_frame
 from lakeward.operators.joins import ROWS_PER_SLICE_SETTING
 from lakeward.session import start_session
+from lakeward.sources import files
 from tests.hostile import write_hostile_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -55,13 +58,42 @@ def folder(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def larger_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_tables(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_tables(data_folder):
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture
+def next_run(monkeypatch):
+    """Call it to go on as a later run would, which has made none of the files so far."""
+    return lambda: monkeypatch.setattr(files, "_own_names", set())
+
+
+@pytest.fixture
+def made_tables(frame):
+    """Hospital tables from rows given as dicts. All other cells and tables are null or empty."""
+
+    def make(**given):
+        def complete(name, row):
+            return (*map(row.get, COLUMN_TYPES[name]), row.get("received_at", datetime(2024, 1, 1)))
+
+        return {
+            name: frame([complete(name, row) for row in given.get(name, ())], schema)
+            for name, schema in SCHEMAS.items()
+        }
+
+    return make
 
 
 @pytest.fixture(scope="session")

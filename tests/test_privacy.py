@@ -4,11 +4,12 @@ from datetime import datetime
 import pytest
 
 from lakeward.hospital.privacy import ACCESS, POLICY
+from lakeward.parallel import TableSkipped
 from lakeward.privacy import policy
 from lakeward.privacy.access import AccessDenied, Vault
 from lakeward.privacy.audit import AuditTrail
 from lakeward.privacy.keys import Key
-from lakeward.privacy.securing import describe_secured, rotate_key, secure_tables
+from lakeward.privacy.securing import OldCopiesRemain, describe_secured, rotate_key, secure_tables
 from lakeward.sources.zones import TableFolder, Zone
 from tests.comparison import plan_of, rows_of
 from tests.hostile import ODD_TEXT
@@ -76,7 +77,9 @@ def vault(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("id,first_name,name,national_id\n1,Maple,Ash,ZN1\n")
     (tmp_path / "broken.parquet").write_text("not Parquet")
     zone, audit = Zone(spark, f"{tmp_path}/secured"), AuditTrail(spark, f"{tmp_path}/audit")
-    outcome = secure_tables(TableFolder(spark, str(tmp_path)), POLICY, KEY, zone, audit)
+    with pytest.warns(TableSkipped, match="broken"):
+        outcome = secure_tables(TableFolder(spark, str(tmp_path)), POLICY, KEY, zone, audit)
+    assert rows_of(zone.failures(), "table_name", "error_message") == list(outcome.failed.items())
     assert (list(outcome.done), list(outcome.failed)) == (["patients"], ["broken"])
     return Vault(zone, POLICY, KEY, ACCESS, audit)
 
@@ -95,7 +98,8 @@ def test_only_doctors_read_and_every_request_is_audited(vault, tmp_path):
     for user in ("admin", "stranger"):
         with pytest.raises(AccessDenied):
             vault.preview(user)
-    preview = vault.preview("doctor")
+    with pytest.warns(TableSkipped, match="damaged"):
+        preview = vault.preview("doctor")
     assert ("patients", 1, "national_id", "ZN1") in rows_of(preview.cells)
     assert list(preview.failed) == ["damaged"]
     assert rows_of(vault.read("doctor", "patients")) == [(1, "Ma****", "Ash", "ZN1")]
@@ -107,11 +111,40 @@ def test_only_doctors_read_and_every_request_is_audited(vault, tmp_path):
     ]
 
 
+def on_disk(vault):
+    """Whatever any reader of the files would find."""
+    return vault.secured.spark.read.parquet(vault.secured.table("patients").path)
+
+
 def test_after_a_rotation_only_the_new_key_opens_the_zone(vault):
     for _ in range(2):
-        patients = rotate_key(vault.secured, POLICY, KEY, OTHER_KEY, vault.audit)["patients"]
-    opened = [policy.decrypt_columns(patients, POLICY.encrypted, key) for key in (KEY, OTHER_KEY)]
-    assert [rows.first().national_id == "ZN1" for rows in opened] == [False, True]
+        rotate_key(vault.secured, POLICY, KEY, OTHER_KEY, vault.audit)
+    for key, readable in ((KEY, 0), (OTHER_KEY, 1)):
+        opened = policy.decrypt_columns(on_disk(vault), POLICY.encrypted, key)
+        assert opened.where("national_id = 'ZN1'").count() == readable
+
+
+def test_a_stricter_policy_leaves_no_clear_value_or_says_where_one_is(vault, frame, next_run):
+    tables, stricter = {"patients": frame([("Ash",)], "name string")}, policy.Policy(("name",))
+    secure_tables(tables, stricter, KEY, vault.secured, vault.audit)
+    assert rows_of(on_disk(vault), "name") == [("As****",)]
+    earlier = vault.secured.table("patients").write_folders()
+    next_run()
+    with pytest.warns(OldCopiesRemain) as caught:
+        secure_tables(tables, stricter, KEY, vault.secured, vault.audit)
+    assert caught.pop(OldCopiesRemain).message.folders == earlier
+
+
+def test_a_review_tells_what_became_of_each_value(frame):
+    secret = frame([("secret",)], "t string")
+    ours, foreign = (policy.encrypt_columns(secret, ["t"], k).first().t for k in (KEY, OTHER_KEY))
+    mixed = frame(enumerate([ours, foreign, "clear", None]), "id int, t string")
+    assert [row[1:] for row in rows_of(policy.decrypt_for_review(mixed, "t", KEY))] == [
+        ("secret", "decrypted"),
+        (None, "unchanged"),
+        ("clear", "unchanged"),
+        (None, "missing"),
+    ]
 
 
 def test_an_audit_entry_is_one_line_that_cannot_forge_another(spark, tmp_path):

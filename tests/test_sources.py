@@ -1,13 +1,17 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lakeward.parallel import concurrently
+from lakeward.sources import files
+from lakeward.sources.exports import export_csv
 from lakeward.sources.formats import CSV
-from lakeward.sources.scratch import new_workspace, shared_folder
-from lakeward.sources.tables import APPEND, KeyedTable, StoredTable
+from lakeward.sources.scratch import new_workspace, shared_folder, temporary_steps, written
+from lakeward.sources.tables import APPEND, KeyedTable, KeyRanges, StoredTable
 from lakeward.sources.zones import TableFolder, Zone
 from tests.comparison import plan_of, rows_of
 from tests.hostile import ODD_TEXT
@@ -71,6 +75,60 @@ def test_upserts_keep_the_last_row_of_each_key_across_a_fold(frame, spark, folde
     assert table.superseded() == table.write_folders()[:3]
 
 
+def test_small_upserts_stay_few_and_never_touch_a_large_table(frame, spark, folder):
+    table = KeyedTable(spark, folder, ["id"], ranges=KeyRanges("id", width=10_000), fold_after=8)
+    table.upsert(spark.range(200_000).selectExpr("id", "xxhash64(id) AS value"))
+    (large,) = table.write_folders()
+    for batch in range(50):
+        rows = frame([(batch % 20, batch)], "id bigint, value bigint")
+        table.upsert(rows, f"batch-{batch}")
+        assert len(table.write_folders()) <= 16 and table.holds(f"batch-{batch}")
+    assert table.write_folders()[0] == large and large not in table.superseded()
+    nearby = table.read(near=rows)
+    assert {Path(path).parent.name for path in nearby.inputFiles()} == {"key_range=0"}
+    assert rows_of(nearby.where("id < 20")) == sorted((n % 20, n) for n in range(30, 50))
+    assert (nearby.count(), table.read().count()) == (10_000, 200_000)
+    assert table.read(near=rows.limit(0)).isEmpty()
+
+
+def test_a_run_deletes_its_own_replaced_copies_and_lists_those_of_others(spark, folder, next_run):
+    zone = Zone(spark, folder)
+    zone.replace("t", spark.range(5))
+    zone.replace("t", spark.range(2))
+    assert spark.read.parquet(zone.table("t").path).count() == 2 and zone.leftovers() == []
+    earlier = zone.table("t").write_folders()
+    next_run()
+    assert zone.replace("t", spark.range(1)).count() == 1
+    assert zone.leftovers() == earlier
+
+
+def test_nothing_that_a_run_did_not_make_can_be_deleted(spark, tmp_path):
+    inside_own_folder = tmp_path / files.own_name() / "kept"
+    inside_own_folder.mkdir(parents=True)
+    for path in (tmp_path, inside_own_folder, f"{inside_own_folder.parent}/.."):
+        files.remove_if_own(spark, str(path))
+    assert inside_own_folder.exists()
+
+
+def test_an_export_is_plain_csv_with_each_row_once(spark, folder, next_run):
+    for size in (5, 3):
+        export_csv(spark.range(size), folder)
+    assert rows_of(spark.read.csv(folder, header=True)) == [("0",), ("1",), ("2",)]
+    next_run()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), folder)
+
+
+def test_temporary_steps_go_with_their_block_even_if_a_thread_wrote_them(spark):
+    lasting = written(spark.range(1))
+    with pytest.raises(InterruptedError), temporary_steps(spark):
+        steps = concurrently(spark, lambda: written(lasting), lambda: written(lasting))
+        paths = [Path(urlparse(path).path) for step in steps for path in step.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+        raise InterruptedError
+    assert not any(path.exists() for path in paths) and written(lasting).count() == 1
+
+
 def test_csv_keeps_everything_but_empty_text(frame, spark, folder):
     time = datetime(2024, 3, 10, 2, 30, 0, 123456)
     texts = [*ODD_TEXT, "\r", "#", "z" * 50_000]
