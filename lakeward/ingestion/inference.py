@@ -1,0 +1,75 @@
+"""Giving types to tables that were read as text, without damaging a value.
+
+Spark's own inference reads the phone number ``01012345678`` as a number and parses the file a
+second time to do so. Here a column gets a type only if all its values are written as that type
+writes them, which one aggregate over the parsed text decides for all tables.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql.types import StructField, StructType
+
+from lakeward.functions.columns import quoted, sql_text
+from lakeward.operators.cells import melt
+from lakeward.operators.frames import Tables
+from lakeward.sources.formats import Schema
+
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
+
+# The types that can be inferred, narrowest first, and how their values are written.
+_FORMS = {
+    "boolean": "(?i)true|false",
+    "int": "0|-?[1-9][0-9]*",
+    "bigint": "0|-?[1-9][0-9]*",
+    "double": r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+([eE][-+]?[0-9]{1,2})?)?",
+    "date": _DAY,
+    "timestamp_ntz": f"{_DAY}({_TIME})?",
+    "timestamp": f"{_DAY}{_TIME}(Z|[-+][0-9]{{2}}:[0-9]{{2}})",
+}
+
+
+def with_types(texts: Tables, declared: Mapping[str, Schema] | None = None) -> Tables:
+    """Convert tables of text columns. A column without any value stays text.
+
+    ``declared`` gives the types of some or all columns of some tables, by name. A declared column
+    that is missing, or a value that does not fit its declared type, is a `ValueError`.
+    """
+    wanted = {
+        (name, field.name): field.dataType.simpleString()
+        for name, schema in (declared or {}).items()
+        for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        if name in texts
+    }
+    if missing := [f"{table}.{c}" for table, c in wanted if c not in texts[table].columns]:
+        raise ValueError(f"Declared but not uploaded: {', '.join(missing)}")
+
+    def cell(table: str, field: StructField) -> str:
+        value, target = quoted(field.name), wanted.get((table, field.name))
+        if target:
+            return f"string(NULL), {value} IS NOT NULL AND TRY_CAST({value} AS {target}) IS NULL"
+        return f"{value}, false"
+
+    fitting = {f"all_{name}": f"bool_and({_fits(name, form)})" for name, form in _FORMS.items()}
+    cells = melt(texts, "value string, is_misfit boolean", cell)
+    types = {}
+    for row in cells.summarize(misfit_count="count_if(is_misfit)", **fitting).collect():
+        column = row.table_name, row.column_name
+        if row.misfit_count:
+            raise ValueError(f"{row.misfit_count} of {'.'.join(column)} are no {wanted[column]}")
+        types[column] = next((name for name in _FORMS if row[f"all_{name}"]), "string")
+    types |= wanted
+
+    def converted(table: str, column: str) -> str:
+        return f"CAST({quoted(column)} AS {types.get((table, column), 'string')})"
+
+    return {
+        name: table.selectExpr(*(converted(name, c) for c in table.columns)).toDF(*table.columns)
+        for name, table in texts.items()
+    }
+
+
+def _fits(data_type: str, form: str) -> str:
+    """SQL for whether ``value`` is of the type. It is null for a null."""
+    has_form = "value RLIKE " + sql_text(rf"\A(?:{form})\z")
+    return f"IF(value IS NULL, NULL, {has_form} AND TRY_CAST(value AS {data_type}) IS NOT NULL)"

@@ -1,98 +1,47 @@
-"""Landing uploads byte for byte, so that every later table can be traced to what was sent.
-
-CSV fields may hold line breaks, so Spark reads each file in a single task. A large file is
-therefore landed as pieces that end where records end, each but the first led by a copy of the
-header line. Finding those places and copying the pieces are both spread over the cluster.
-"""
+"""Landing uploads byte for byte, so that every later table can be traced to what was sent."""
 
 import re
 from collections.abc import Iterable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lakeward.functions.dates import moment, utc_now
-from lakeward.ingestion.transfer import copy_ranges, inspect_ranges
+from lakeward.ingestion.transfer import copy_files
 from lakeward.operators.frames import literal_frame
 from lakeward.sources import files
-from lakeward.sources.formats import CSV
+from lakeward.sources.formats import CSV, csv_parts
 from lakeward.sources.tables import REPLACE, StoredTable
 from lakeward.sources.zones import Zone
 
-PIECE_BYTES = 64 << 20
-
 _FILES = "table_name string, upload_path string, landed_path string, size bigint"
 
 
 def table_name_of(upload: str) -> str:
-    """An upload's file or folder name without ``.csv``."""
-    return re.sub(r"(?i)\.csv$", "", upload.rstrip("/").rpartition("/")[2])
+    """An upload's file or folder name without ``.csv`` and any compression suffix after it."""
+    return re.sub(r"(?i)\.csv(\.\w+)?$", "", upload.rstrip("/").rpartition("/")[2])
 
 
 def landing_manifest(spark: SparkSession, landing: str) -> StoredTable:
-    """One row per file ever landed: where it is, which bytes of which upload, and their SHA-256."""
+    """One row per file ever landed: where it came from, where it is, its size and its SHA-256."""
     return StoredTable(spark, f"{landing}/manifest")
 
 
-def land_uploads(
-    spark: SparkSession, uploads: Iterable[str], landing: str, piece_bytes: int = PIECE_BYTES
-) -> list[str]:
+def land_uploads(spark: SparkSession, uploads: Iterable[str], landing: str) -> list[str]:
     """Copy uploads into the landing folder unchanged and return the names of their tables.
 
-    An upload is a headed CSV file or a folder of them. It replaces the earlier upload of its name
-    once all files are copied, and leaves other tables alone.
+    An upload is a headed CSV file, or a folder whose CSV files are the parts of one table. It
+    replaces the earlier upload of its name once all files are copied, and leaves other tables
+    alone. Tasks do the copying, in the same way for files of every size.
     """
     zone = Zone(spark, files.qualified(spark, landing), CSV)
     latest = {table_name_of(upload): upload for upload in uploads}
     with ExitStack() as writes:
-        whole, large = [], []
+        copies = []
         for name, upload in latest.items():
-            parts = [part for part in files.visible_entries(spark, upload) if not part.is_folder]
-            if not parts:
-                raise FileNotFoundError(f"No files in the upload {upload}")
+            parts = csv_parts(spark, upload)
             target = writes.enter_context(zone.table(name).writing(REPLACE))
-            for part in parts:
-                is_large = part.size > piece_bytes and part.name.lower().endswith(".csv")
-                copy = (name, part.path, f"{target}/{part.name}", part.size)
-                (large if is_large else whole).append(copy)
-        ranges = literal_frame(spark, whole, _FILES).selectExpr(
-            "* EXCEPT (size)", "0L AS first_byte", "size AS end_byte", "0L AS header_bytes"
-        )
-        if large:
-            tasks = sum(size // piece_bytes + 1 for *_, size in large)
-            ranges = ranges.union(_pieces(literal_frame(spark, large, _FILES), piece_bytes, tasks))
-        landed = copy_ranges(ranges).withColumn("landed_at", moment(utc_now()))
-        landing_manifest(spark, landing).append(landed)
+            copies += [(name, part.path, f"{target}/{part.name}", part.size) for part in parts]
+        landed = copy_files(literal_frame(spark, copies, _FILES))
+        landing_manifest(spark, landing).append(landed.withColumn("landed_at", moment(utc_now())))
     return list(latest)
-
-
-def _pieces(large: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Cut each file at the first record end in every range of ``piece_bytes``.
-
-    A range starts inside a quoted field exactly if an odd number of quotes precedes it. That holds
-    only for regular CSV, so a file with a stray quote anywhere is kept in one piece.
-    """
-    ranges = large.selectExpr("*", f"explode(sequence(0L, size - 1, {piece_bytes})) AS first_byte")
-    ranges = ranges.selectExpr("*", f"least(first_byte + {piece_bytes}, size) AS end_byte")
-    in_file = "PARTITION BY landed_path"
-    in_order = f"{in_file} ORDER BY first_byte"
-    return (
-        inspect_ranges(ranges.repartition(tasks))
-        .selectExpr("*", f"int((sum(quotes) OVER ({in_order}) - quotes) % 2) AS inside")
-        .selectExpr(
-            "*",
-            "IF(first_byte = 0, 0, record_end[inside]) AS cut",
-            f"min(record_end[inside]) OVER ({in_file}) AS header_end",
-            f"bool_and(is_regular[inside]) OVER ({in_file}) AS may_cut",
-        )
-        .where("cut = 0 OR may_cut AND cut < size")
-        .selectExpr(
-            "table_name",
-            "upload_path",
-            "format_string('%s.%015d.csv', landed_path, cut) AS piece_path",
-            "cut",
-            f"coalesce(lead(cut) OVER ({in_order}), size) AS next_cut",
-            "IF(cut = 0, 0, header_end) AS header_bytes",
-        )
-        .repartition(tasks)
-    )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.hospital.tables import open_hospital
 from lakeward.ingestion import catalog
-from lakeward.sources.formats import CSV
+from lakeward.sources.exports import export_csv
 from lakeward.sources.scratch import new_workspace
-from lakeward.sources.zones import Zone
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,9 +14,9 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     Every value survives, except that CSV cannot tell empty text from null.
     """
     history = open_hospital(spark, folder)["medical_history"]
-    exports = Zone(spark, new_workspace(spark, "exports"), CSV)
-    exports.table("medical_history").replace(history)
-    return exports.replace("medical_history", history)
+    export = f"{new_workspace(spark, 'exports')}/medical_history.csv"
+    export_csv(history, export)
+    return export_csv(history, export)
 
 
 def inspect_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""What a task does with one byte range of an uploaded file."""
+"""Copying uploaded files inside tasks, a chunk at a time."""
 
 import hashlib
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Shipped with the tasks, so that executors need no copy of this package.
@@ -22,77 +20,38 @@ _CHUNK_BYTES = 8 << 20
 _OBJECT_STORES = ("abfs", "gcs", "s3")
 
 
-def inspect_ranges(ranges: DataFrame) -> DataFrame:
-    """Add what each range from ``first_byte`` to ``end_byte`` of ``upload_path`` looks like.
+def copy_files(copies: DataFrame) -> DataFrame:
+    """Copy each ``upload_path`` to its ``landed_path`` and add its ``sha256``.
 
-    ``quotes`` counts its quote marks. Whether it starts inside a quoted field is not known yet, so
-    there are two answers, for outside and inside, to where its first record ends (``record_end``)
-    and to whether all its quotes stand where CSV allows them (``is_regular``).
+    A copy appears whole, however often its task is tried.
     """
-    added = "quotes bigint, record_end array<bigint>, is_regular array<boolean>"
-    return _extended(ranges, _inspect, added)
 
-
-def copy_ranges(ranges: DataFrame) -> DataFrame:
-    """Copy each range, after the file's first ``header_bytes``, to ``landed_path``.
-
-    Adds the range's ``sha256``. A copy appears whole, however often its task is tried.
-    """
-    return _extended(ranges, _copy, "sha256 string")
-
-
-def _extended(ranges: DataFrame, work: Callable[[dict], dict], added: str) -> DataFrame:
-    schema = StructType([*ranges.schema, *StructType.fromDDL(added)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row | work(row) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            digests = [_copy(row["upload_path"], row["landed_path"]) for row in batch.to_pylist()]
+            yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
-    return ranges.mapInArrow(run, schema)
+    return copies.mapInArrow(copy, StructType([*copies.schema]).add("sha256", "string"))
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
-def _chunks(path: str, first: int, end: int) -> Iterator[bytes]:
-    system, location = _locate(path)
-    with system.open_input_file(location) as reader:
-        for offset in range(first, end, _CHUNK_BYTES):
-            yield reader.read_at(min(_CHUNK_BYTES, end - offset), offset)
-
-
-def _inspect(row: dict) -> dict:
-    first = row["first_byte"]
-    # With the byte before the range in front; a file starts as if after a line break.
-    chunks = _chunks(row["upload_path"], max(first - 1, 0), row["end_byte"])
-    data = np.frombuffer(b"".join([b"" if first else b"\n", *chunks]), np.uint8)
-    quotes, breaks = (np.flatnonzero(data[1:] == ord(mark)) for mark in '"\n')
-    parity = np.searchsorted(quotes, breaks) % 2
-    record_ends = [breaks[parity == inside] + first + 1 for inside in (0, 1)]
-    may_open_field = np.isin(data[quotes], list(b',\n"'))
-    starts_well = first > 0 or data[1] > ord(" ")
-    return {
-        "quotes": len(quotes),
-        "record_end": [int(ends[0]) if len(ends) else None for ends in record_ends],
-        "is_regular": [bool(starts_well and may_open_field[inside::2].all()) for inside in (0, 1)],
-    }
-
-
-def _copy(row: dict) -> dict:
-    system, target = _locate(row["landed_path"])
+def _copy(upload_path: str, landed_path: str) -> str:
+    (origin, source), (system, target) = _locate(upload_path), _locate(landed_path)
     folder = target.rpartition("/")[0]
     system.create_dir(folder)
     # Object stores show a file only once it is complete. Elsewhere a rename does that.
     draft = target if system.type_name in _OBJECT_STORES else f"{folder}/_{uuid4().hex}"
     digest = hashlib.sha256()
-    with system.open_output_stream(draft, compression=None) as writer:
-        writer.write(b"".join(_chunks(row["upload_path"], 0, row["header_bytes"])))
-        for chunk in _chunks(row["upload_path"], row["first_byte"], row["end_byte"]):
+    with (
+        origin.open_input_stream(source, compression=None) as reader,
+        system.open_output_stream(draft, compression=None) as writer,
+    ):
+        while chunk := reader.read(_CHUNK_BYTES):
             writer.write(chunk)
             digest.update(chunk)
     if draft != target:
         system.move(draft, target)
-    return {"sha256": digest.hexdigest()}
+    return digest.hexdigest()

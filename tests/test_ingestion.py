@@ -1,4 +1,5 @@
 import csv
+import gzip
 import hashlib
 import io
 import json
@@ -7,10 +8,13 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lakeward.ingestion.jobs import ingest_database, ingest_uploads, refresh_database_table
 from lakeward.ingestion.landing import land_uploads, landing_manifest
+from lakeward.parallel import TableSkipped
 from lakeward.sources.database import Database, DatabaseTable
+from lakeward.sources.formats import CSV
 from lakeward.sources.zones import TableFolder, Zone
 from tests.comparison import rows_of
 from tests.hostile import ODD_TEXT
@@ -47,30 +51,83 @@ def awkward_csv(line_end: str) -> bytes:
     return text.getvalue().encode()
 
 
-def test_large_uploads_are_landed_in_pieces_that_read_like_the_whole(spark, tmp_path):
-    # The last two are deliberately irregular and must stay whole.
+@pytest.fixture
+def ingest(spark, tmp_path):
+    """Write files, given by their relative paths, and ingest them or their folders."""
+
+    def run(contents, **options):
+        for name, content in contents.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_bytes(content)
+        uploads = {str(tmp_path / name.partition("/")[0]) for name in contents}
+        catalog = Zone(spark, f"{tmp_path}/catalog")
+        return ingest_uploads(spark, uploads, f"{tmp_path}/landing", catalog, **options).tables
+
+    return run
+
+
+def test_uploads_of_any_size_and_form_are_landed_byte_for_byte(spark, ingest, tmp_path):
+    # Two of them are deliberately irregular.
     uploads = {
-        "unix": awkward_csv("\n"),
-        "windows": awkward_csv("\r\n").removesuffix(b"\r\n"),
-        "stray_quote": awkward_csv("\n").replace(b",NA,", b',5" nail,'),
-        "blank_start": b"\n" + awkward_csv("\n"),
+        "unix.csv": awkward_csv("\n"),
+        "windows.csv": awkward_csv("\r\n").removesuffix(b"\r\n"),
+        "stray_quote.csv": awkward_csv("\n").replace(b",NA,", b',5" nail,'),
+        "blank_start.csv": b"\n" + awkward_csv("\n"),
+        "packed.csv.gz": gzip.compress(awkward_csv("\n")),
+    }
+    tables = ingest(uploads)
+    for name in uploads:
+        original = CSV.read(spark, str(tmp_path / name))
+        assert rows_of(tables[name.partition(".")[0]]) == rows_of(original)
+
+    uploads["large.csv"] = awkward_csv("\n") * 40_000
+    (tmp_path / "large.csv").write_bytes(uploads["large.csv"])
+    land_uploads(spark, [f"{tmp_path}/large.csv"], f"{tmp_path}/landing")
+    manifest = landing_manifest(spark, f"{tmp_path}/landing").read().collect()
+    landed = [Path(entry.landed_path.removeprefix("file:")) for entry in manifest]
+    assert len(landed) == len(uploads) and max(entry.size for entry in manifest) > 64 << 20
+    assert all(path.read_bytes() == uploads[path.name] for path in landed)
+
+
+def test_a_folder_upload_is_its_csv_parts_which_must_share_a_header(ingest):
+    parts = {"t/a.csv": b"id,name\n1,x\n", "t/b.CSV": b"id,name\n2,y\n"}
+    tables = ingest({**parts, "t/a readme.txt": b"Not a table, and longer than the parts.\n"})
+    assert tables["t"].columns == ["id", "name"] and rows_of(tables["t"]) == [(1, "x"), (2, "y")]
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        ingest({"t/c.csv": b"name,id\nz,3\n"})
+
+
+def test_types_are_inferred_only_where_no_value_suffers(ingest):
+    columns = {
+        "string": ["01012345678", "7"],
+        "int": ["-5", ""],
+        "bigint": ["1", "9007199254740993"],
+        "double": ["1", "2.5e3"],
+        "boolean": ["TRUE", "false"],
+        "date": ["2024-02-29", ""],
+        "timestamp_ntz": ["2024-03-10 02:30:00.5", "2024-03-11"],
     }
-    for name, content in uploads.items():
-        (tmp_path / f"{name}.csv").write_bytes(content)
-    landing = str(tmp_path / "landing")
-    land_uploads(spark, [f"{tmp_path}/{name}.csv" for name in uploads], landing, piece_bytes=97)
-
-    originals, landed = TableFolder(spark, str(tmp_path)), TableFolder(spark, landing)
-    manifest = landing_manifest(spark, landing).read().orderBy("first_byte").collect()
-    for name, content in uploads.items():
-        pieces = [
-            Path(entry.landed_path.removeprefix("file:")).read_bytes()[entry.header_bytes :]
-            for entry in manifest
-            if entry.table_name == name
-        ]
-        assert b"".join(pieces) == content
-        assert len(pieces) > 5 if name in ("unix", "windows") else len(pieces) == 1
-        assert rows_of(landed[name]) == rows_of(originals[name])
+    as_text = [["+49", "1"], ["2024-02-30", ""], ["", ""], ["0.5", "9007199254740993"], [" 1", "2"]]
+    rows = zip(*([f"c{n}", *values] for n, values in enumerate([*columns.values(), *as_text])))
+    table = ingest({"t.csv": "\n".join(map(",".join, rows)).encode()})["t"]
+    assert [data_type for _, data_type in table.dtypes] == [*columns, *["string"] * len(as_text)]
+
+
+def test_declared_types_are_kept_and_enforced(ingest):
+    upload = {"t.csv": b"id,code,zip,price\n1,007,12345,1.5\n"}
+    table = ingest(upload, schemas={"t": "price decimal(5,2), zip string, code string"})["t"]
+    assert rows_of(table) == [(1, "007", "12345", Decimal("1.50"))]
+    with pytest.raises(ValueError, match="t.price are no int"):
+        ingest(upload, schemas={"t": "price int"})
+    with pytest.raises(ValueError, match="t.absent"):
+        ingest(upload, schemas={"t": "absent int"})
+
+
+def test_many_tasks_share_a_large_file_without_line_breaks_in_fields(ingest):
+    upload = {"t.csv": b"id,text\n" + b"".join(b"%d,%0200d\n" % (n, n) for n in range(60_000))}
+    whole, shared = (ingest(upload, multi_line=each)["t"] for each in (True, False))
+    assert len(whole.inputFiles()) == 1 < len(shared.inputFiles())
+    assert shared.count() == 60_000 and shared.exceptAll(whole).isEmpty()
 
 
 def test_an_upload_replaces_only_its_own_table_and_only_if_all_goes_well(spark, tmp_path):
@@ -101,7 +158,10 @@ def test_chosen_database_tables_are_landed_and_failures_reported(database, frame
         database.append(DatabaseTable("APP", name), frame(rows, "id bigint, text string"))
     catalog = Zone(database.spark, f"{folder}/catalog")
 
-    ingested = ingest_database(database, f"{folder}/landing", catalog, name_filter="I")
+    with pytest.warns(TableSkipped, match="hidden"):
+        ingested = ingest_database(database, f"{folder}/landing", catalog, name_filter="I")
+    failures = Zone(database.spark, f"{folder}/landing").failures()
+    assert rows_of(failures, "table_name") == [("../hidden",)]
     assert {each.name for each in database.user_tables()} == {*names}
     assert list(ingested.failed) == ["../hidden"]
     assert {name: rows_of(table) for name, table in ingested.tables.items()} == {
@@ -111,6 +171,15 @@ def test_chosen_database_tables_are_landed_and_failures_reported(database, frame
         ingest_database(database, f"{folder}/landing", catalog, name_filter="nothing")
 
 
+@pytest.mark.parametrize("value", ["id / 2", "date_from_unix_date(id)", "timestamp(id * 86400)"])
+def test_a_table_is_shared_out_by_its_first_column_that_varies(database, spark, value):
+    rows = spark.range(30).selectExpr("1 AS site", f"IF(id = 0, NULL, {value}) AS value")
+    database.append(DatabaseTable("APP", "t"), rows)
+    read = database.read(DatabaseTable("APP", "t"))
+    assert rows_of(read) == rows_of(rows)
+    assert read.selectExpr("spark_partition_id()").distinct().count() == 3
+
+
 def test_a_vendor_without_a_list_of_databases_says_so(database):
     with pytest.raises(NotImplementedError, match="derby"):
         database.user_databases()
