@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeward.sources.formats import PARQUET, FileFormat, Schema
+from lakeward.sources.scratch import temporary_steps
+from lakeward.sources.tables import KeyedTable, KeyRanges, StoredTable
 
 
 def read_arrivals(
@@ -54,14 +56,33 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A job that updates stored tables batch by batch, labelling its writes with the batch."""
+    """A job that updates stored tables batch by batch, labelling its writes with the batch.
+
+    Tables that a batch must look into are laid out by id range, and it opens only its own ranges.
+    """
 
     output_mode = "append"
+    ids_per_range = KeyRanges.width
+    fold_after = 16
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take one batch in. It must be safe to call again with the same label."""
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+        def take_in(batch: DataFrame, number: int) -> None:
+            with temporary_steps(self.spark):
+                self.apply(batch, f"batch-{number}")
+
+        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(take_in)
+
+    def _growing_table(self, name: str, ranged_by: str | None = None) -> StoredTable:
+        """A table that every batch appends to. Its writes are folded, so they stay few."""
+        ranges = KeyRanges(ranged_by, self.ids_per_range) if ranged_by else None
+        path = f"{self.home}/{name}"
+        return StoredTable(self.spark, path, ranges=ranges, fold_after=self.fold_after)
+
+    def _keyed_table(self, name: str, *key: str) -> KeyedTable:
+        """A table for upserts, laid out by ranges of the first key column."""
+        ranges, path = KeyRanges(key[0], self.ids_per_range), f"{self.home}/{name}"
+        return KeyedTable(self.spark, path, key, ranges=ranges, fold_after=self.fold_after)

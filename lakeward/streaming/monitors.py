@@ -1,11 +1,12 @@
 """Streaming jobs that watch the quality of uploads and the health of runs.
 
 Figures per day live in Spark's state store. Sets of ids, which grow with the data and must never
-expire, live in append-only tables: a batch adds only its own ids and scans the earlier ones in
-parallel, so no task has to hold them and a hot id never gathers its rows in one place.
+expire, live in tables that hold each id once, by range. A batch opens only the ranges that it
+touches and adds only its new ids, and a hot id never gathers its rows in one place.
 """
 
 import threading
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from lakeward.operators.joins import fits_broadcast, lookup
 from lakeward.quality.checks import FAIL, PASS
 from lakeward.quality.rules import Rules
 from lakeward.runlog.health import daily_health
-from lakeward.sources.scratch import checkpointed
+from lakeward.sources.scratch import written
 from lakeward.sources.tables import StoredTable
 from lakeward.streaming.job import BatchwiseJob
 
@@ -105,7 +106,7 @@ class UniquenessMonitor(BatchwiseJob):
     def __init__(self, uploads: DataFrame, home: str):
         ids = uploads.selectExpr(f"{quoted(uploads.columns[0])} AS id", _UPLOAD_DAY)
         super().__init__(ids, home)
-        self._seen = StoredTable(self.spark, f"{home}/seen")
+        self._seen = self._growing_table("seen", ranged_by="id")
         self.report = StoredTable(self.spark, f"{home}/report")
 
     def result(self) -> DataFrame:
@@ -114,27 +115,29 @@ class UniquenessMonitor(BatchwiseJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        fresh = batch.groupBy("id").agg(*named(upload_day="min(upload_day)"))
-        if self._seen.exists():
-            earlier, same_id = self._seen.read().selectExpr("id AS seen"), F.expr("id <=> seen")
-            if fits_broadcast(batch):
-                # A small batch then only scans the history instead of shuffling it.
-                earlier = earlier.join(batch, same_id, "left_semi")
-            fresh = fresh.join(earlier, same_id, "left_anti")
-        self._seen.append(fresh.withColumn("batch", F.lit(label)), label)
-
-        first_seen_now = self._seen.read().where(f"batch = {sql_text(label)}")
+        if self._seen.holds(label):
+            return
+        ids = batch.groupBy("id").agg(*named(upload_day="min(upload_day)"))
+        earlier = self._seen.read(if_missing=ids.select("id").schema, near=batch).toDF("seen")
+        same_id = F.expr("id <=> seen")
+        if fits_broadcast(batch):
+            # A small batch then only scans its ranges instead of shuffling them.
+            earlier = earlier.join(batch, same_id, "left_semi")
+        fresh = written(ids.join(earlier, same_id, "left_anti"))
         tallies = [
             self.result().drop("repeat_rows"),
             batch.selectExpr("upload_day", "1L", "0L"),
-            first_seen_now.selectExpr("upload_day", "0L", "1L"),
+            fresh.selectExpr("upload_day", "0L", "1L"),
         ]
         counts = (
             union_all(tallies)
             .groupBy("upload_day")
             .agg(*named(row_count="sum(row_count)", new_ids="sum(new_ids)"))
+            .selectExpr("*", "row_count - new_ids AS repeat_rows")
         )
-        self.report.replace(counts.selectExpr("*", "row_count - new_ids AS repeat_rows"), label)
+        # The ids count last, so a replay still finds them to be new.
+        report = partial(self.report.replace, counts, label)
+        self._seen.append(fresh.select("id"), label, provided=[report])
 
 
 class OrphanMonitor(BatchwiseJob):
@@ -153,9 +156,9 @@ class OrphanMonitor(BatchwiseJob):
         )
         super().__init__(due.unionByName(arrived, allowMissingColumns=True), home)
         self._column, self._schema = column, due.schema
-        self._parents = StoredTable(self.spark, f"{home}/parents")
+        self._parents = self._growing_table("parents", ranged_by=column)
         self._waiting = StoredTable(self.spark, f"{home}/waiting")
-        self._flagged = StoredTable(self.spark, f"{home}/flagged")
+        self._flagged = self._growing_table("flagged")
 
     def result(self) -> DataFrame:
         return self._flagged.read(if_missing=self._schema)
@@ -175,17 +178,22 @@ class OrphanMonitor(BatchwiseJob):
             return
         on, columns = [self._column], self._schema.names
         parents = batch.where("parent_at IS NOT NULL").select(*on, "parent_at")
-        self._parents.append(parents, label)
-
-        pending = self.waiting().union(batch.where("parent_at IS NULL").select(*columns))
-        first_arrivals = (
-            lookup(self._parents.read(), pending.select(*on).distinct(), on, "left_semi")
+        ids = batch.select(*on).dropna().distinct()
+        # Rows that are still waiting have no stored parent, so only the batch's ids are looked up.
+        stored = self._parents.read(if_missing=parents.schema, near=ids).join(ids, on, "left_semi")
+        first_arrivals = written(
+            parents.dropna()
+            .selectExpr("*", "true AS is_new")
+            .union(stored.selectExpr("*", "false"))
             .groupBy(*on)
-            .agg(*named(parent_at="min(parent_at)"))
+            .agg(*named(parent_at="min(parent_at)", _is_new="bool_and(is_new)"))
         )
+        self._parents.append(first_arrivals.where("_is_new").drop("_is_new"), label)
+
+        pending = self.waiting().union(batch.where("parent_at IS NULL").select(*columns))
         has_passed = F.col("deadline") < parents.selectExpr("max(parent_at)").scalar()
         is_hopeless = F.expr(f"{quoted(self._column)} IS NULL OR parent_at IS NOT NULL")
-        unmatched = checkpointed(
+        unmatched = written(
             lookup(pending, first_arrivals, on)
             .where("parent_at IS NULL OR parent_at > deadline")
             .select(*columns, (is_hopeless | has_passed).alias("_is_due"))

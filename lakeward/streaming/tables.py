@@ -1,5 +1,7 @@
 """Streaming jobs that keep a secured table, a current table or a dimension up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,7 +11,6 @@ from lakeward.parallel import concurrently
 from lakeward.privacy.keys import Key
 from lakeward.privacy.policy import Policy, apply_policy
 from lakeward.sources.formats import PARQUET
-from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.streaming.job import BatchwiseJob, StreamJob
 from lakeward.warehouse import scd
 
@@ -34,14 +35,15 @@ class NewestRows(BatchwiseJob):
     def __init__(self, uploads: DataFrame, home: str):
         super().__init__(uploads, home)
         self._id = uploads.columns[0]
-        self.table = KeyedTable(self.spark, f"{home}/current", [self._id])
-        self.quarantine = StoredTable(self.spark, f"{home}/quarantine")
+        self.table = self._keyed_table("current", self._id)
+        self.quarantine = self._growing_table("quarantine")
 
     def result(self) -> DataFrame:
         return self.table.read(if_missing=self.stream.schema)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        rivals = self.result().join(known_ids(batch), self._id, "left_semi")
+        nearby = self.table.read(if_missing=self.stream.schema, near=batch.dropna(subset=self._id))
+        rivals = nearby.join(known_ids(batch), self._id, "left_semi")
         concurrently(
             self.spark,
             lambda: self.table.upsert(newest_rows(rivals.unionByName(batch)), label),
@@ -59,22 +61,21 @@ class DimensionFeed(BatchwiseJob):
     def __init__(self, uploads: DataFrame, home: str, spec: scd.Dimension):
         super().__init__(uploads, home)
         self._spec = spec
-        self.table = KeyedTable(self.spark, f"{home}/versions", [*spec.business_key, "start_ts"])
-        self.rejects = StoredTable(self.spark, f"{home}/rejects")
+        self.table = self._keyed_table("versions", *spec.business_key, "start_ts")
+        self.rejects = self._growing_table("rejects")
+        validity = (f"{ARRIVAL} AS start_ts", f"{ARRIVAL} AS end_ts", "true AS is_current")
+        self._schema = uploads.selectExpr(*spec.columns, *validity).schema
 
     def result(self) -> DataFrame:
-        validity = (f"{ARRIVAL} AS start_ts", f"{ARRIVAL} AS end_ts", "true AS is_current")
-        shape = self.stream.selectExpr(*self._spec.columns, *validity)
-        return self.table.read(if_missing=shape.schema)
+        return self.table.read(if_missing=self._schema)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         member = list(self._spec.business_key)
         offers = newest_rows(batch, *self._spec.attributes, key=[*member, ARRIVAL])
-        named = batch.select(*member).distinct()
-        open_versions = self.result().where("is_current").join(named, member, "left_semi")
+        named = batch.select(*member).dropna().distinct()
+        nearby = self.table.read(if_missing=self._schema, near=named)
+        open_versions = nearby.where("is_current").join(named, member, "left_semi")
         merged = scd.replay(open_versions, offers, self._spec)
-        concurrently(
-            self.spark,
-            lambda: self.table.upsert(merged.versions, label),
-            lambda: self.rejects.append(merged.rejects, label),
-        )
+        # The versions count last, or a replay would hold the offers against their own result.
+        set_aside = partial(self.rejects.append, merged.rejects, label)
+        self.table.upsert(merged.versions, label, provided=[set_aside])

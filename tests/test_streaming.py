@@ -3,7 +3,10 @@
 All people and addresses in these tests are made up.
 """
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +15,8 @@ from lakeward.privacy.keys import Key
 from lakeward.privacy.policy import Policy, decrypt_columns
 from lakeward.quality.rules import Rules
 from lakeward.runlog.log import EVENT_SCHEMA
-from lakeward.streaming.job import read_arrivals
+from lakeward.sources.tables import StoredTable
+from lakeward.streaming.job import BatchwiseJob, read_arrivals
 from lakeward.streaming.monitors import (
     CompletenessMonitor,
     OrphanMonitor,
@@ -24,6 +28,10 @@ from lakeward.warehouse.scd import Dimension
 from tests.comparison import rows_of
 
 UPLOADS = "id bigint, text string, received_at timestamp_ntz"
+PEOPLE = "id bigint, name string, phone int, address string, received_at timestamp_ntz"
+PERSON = Dimension(
+    "people", "key", ("id",), ("name", "phone", "address"), ("name",), ("address",), ("phone",)
+)
 DAY = [datetime(2024, 3, 8, 2, 30) + timedelta(days) for days in range(20)]
 
 
@@ -89,12 +97,10 @@ def test_only_newer_rows_replace_stored_ones(inbox, folder):
 
 
 def test_every_upload_in_a_batch_is_a_load_of_its_own(inbox, folder):
-    attributes = ("name", "phone", "address")
-    spec = Dimension("people", "key", ("id",), attributes, ("name",), ("address",), ("phone",))
-    uploads = inbox("id bigint, name string, phone int, address string, received_at timestamp_ntz")
+    uploads = inbox(PEOPLE)
     job = feed(
         uploads,
-        lambda: DimensionFeed(uploads.stream, folder, spec),
+        lambda: DimensionFeed(uploads.stream, folder, PERSON),
         [(1, "Ash", 1, "Elm Row", DAY[0]), (1, "Ash", 2, "Elm Row", DAY[1])],
         [
             *[(1, "Ash", 3, None, DAY[2]), (1, "Fir", 4, "Bay Row", DAY[3])],
@@ -173,3 +179,80 @@ def test_children_wait_for_their_parents_until_the_deadline(inbox, folder):
     for _ in range(2):
         job.close()
     assert rows_of(job.result(), "id") == [(late,), (never,), (null,), (recent,)]
+
+
+def orphan_monitor(uploads, home):
+    children = uploads.selectExpr("id", "bigint(phone) AS ref", "received_at")
+    return OrphanMonitor(children, uploads, home, "ref")
+
+
+def dimension_feed(uploads, home):
+    return DimensionFeed(uploads, home, PERSON)
+
+
+JOBS_WITH_SEVERAL_WRITES = [NewestRows, dimension_feed, UniquenessMonitor, orphan_monitor]
+
+
+def stored_tables(job):
+    tables = (each for each in vars(job).values() if isinstance(each, StoredTable))
+    return {Path(table.path).name: table for table in tables}
+
+
+@pytest.mark.parametrize("make_job", JOBS_WITH_SEVERAL_WRITES)
+def test_a_stop_at_any_write_ends_like_an_undisturbed_run(inbox, folder, monkeypatch, make_job):
+    runs, writing = count(), StoredTable.writing
+
+    def outcome(failing=None):
+        def writing_or_stopping(table, *arguments, **options):
+            if Path(table.path).name == failing:
+                return stopping_before_the_commit(writing(table, *arguments, **options))
+            return writing(table, *arguments, **options)
+
+        run = next(runs)
+        uploads = inbox(PEOPLE, f"inbox{run}")
+        job = make_job(uploads.stream, f"{folder}/home{run}")
+        uploads.deliver((1, "Ash", 2, "Elm Row", DAY[0]), (None, "Oak", 9, None, DAY[0]))
+        job.catch_up()
+        uploads.deliver(
+            *[(1, "Ash", 1, "Bay Row", DAY[2]), (1, "Fir", None, "Bay Row", DAY[3])],
+            *[(2, "Yew", 8, None, DAY[4]), (None, "Oak", 7, None, DAY[10])],
+            (3, "Elm", 3, None, DAY[12]),
+        )
+        if failing:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(StoredTable, "writing", writing_or_stopping)
+                job.catch_up()
+        job.catch_up()
+        return {name: rows_of(table.read()) for name, table in stored_tables(job).items()}
+
+    undisturbed = outcome()
+    assert len(undisturbed) > 1 and all(undisturbed.values())
+    for name in undisturbed:
+        assert outcome(failing=name) == undisturbed
+
+
+@contextmanager
+def stopping_before_the_commit(write):
+    with write as folder:
+        yield folder
+        raise InterruptedError("stopped for the test")
+
+
+@pytest.mark.parametrize("make_job", JOBS_WITH_SEVERAL_WRITES)
+def test_a_small_batch_opens_only_its_own_range_of_ids(inbox, folder, monkeypatch, make_job):
+    monkeypatch.setattr(BatchwiseJob, "ids_per_range", 100)
+    uploads, opened, read = inbox(PEOPLE), [], StoredTable.read
+    job = make_job(uploads.stream, f"{folder}/home")
+    uploads.deliver(*((n, "Ash", n, "Elm Row", DAY[0]) for n in range(1000)))
+    job.catch_up()
+
+    def recording_read(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        opened.extend(rows.inputFiles() if table.ranges else [])
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", recording_read)
+    uploads.deliver((512, "Ash", 534, "Bay Row", DAY[1]))
+    job.catch_up()
+    assert len({path.name for path in Path(folder).glob("home/*/*/key_range=*")}) == 10
+    assert {Path(path).parent.name for path in opened} == {"key_range=5"}
