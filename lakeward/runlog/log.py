@@ -2,6 +2,8 @@
 
 import time
 from collections.abc import Callable
+from contextlib import suppress
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,9 @@ from lakeward.functions.dates import utc_now
 from lakeward.operators.frames import literal_frame
 from lakeward.operators.numbering import number_rows
 from lakeward.parallel import describe_error
-from lakeward.sources.tables import StoredTable
+from lakeward.sources import files
+from lakeward.sources.formats import PARQUET
+from lakeward.sources.tables import APPEND, StoredTable
 
 SUCCESS, FAILED, RUNNING = "success", "failed", "running"
 
@@ -29,8 +33,17 @@ _LOG_SCHEMA = f"log_id bigint, {EVENT_SCHEMA}"
 T = TypeVar("T")
 
 
+class _TurnTaken(Exception):
+    """Another job has appended since these entries were numbered."""
+
+
 class RunLog:
-    """Events with a ``log_id`` that counts from 1 without gaps. Earlier entries never change."""
+    """Events with a ``log_id`` that counts from 1 without gaps, also if several jobs log at once.
+
+    Earlier entries never change.
+    """
+
+    patience_seconds = 60
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,13 +55,9 @@ class RunLog:
     def append(self, events: DataFrame) -> None:
         """Add a batch of events in ``event_id`` order, or refuse all of it if one is incomplete."""
         events = events.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in EVENT_TYPES.items()))
-
-        def require_complete() -> None:
-            if not events.where("layer IS NULL OR status IS NULL OR logged_at IS NULL").isEmpty():
-                raise ValueError("Every event needs a layer, a status and a time")
-
-        numbered = number_rows(events, ["event_id"], "log_id", after=self._table.highest("log_id"))
-        self._table.append(numbered, provided=[require_complete])
+        if not events.where("layer IS NULL OR status IS NULL OR logged_at IS NULL").isEmpty():
+            raise ValueError("Every event needs a layer, a status and a time")
+        self._add(partial(number_rows, events, ["event_id"], "log_id"))
 
     def record(
         self, layer: str, status: str, message: str | None = None, seconds: float | None = None
@@ -56,11 +65,16 @@ class RunLog:
         """Add one event that happens now."""
         if not layer or not status:
             raise ValueError("Every event needs a layer and a status")
-        log_id = self._table.highest("log_id") + 1
-        event = (log_id, log_id, layer, status, message, seconds, utc_now())
-        self._table.append(literal_frame(self.spark, [event], _LOG_SCHEMA))
-
-    def run(self, layer: str, job: Callable[[], T], retries: int = 0) -> T:
+        event = (layer, status, message, seconds, utc_now())
+        self._add(lambda last: literal_frame(self.spark, [(last + 1,) * 2 + event], _LOG_SCHEMA))
+
+    def run(
+        self,
+        layer: str,
+        job: Callable[[], T],
+        retries: int = 0,
+        describe: Callable[[T], str] = lambda _: "Finished",
+    ) -> T:
         """Run a job and log the status, message and duration of each attempt."""
         started = time.monotonic()
         try:
@@ -69,6 +83,31 @@ class RunLog:
             self.record(layer, FAILED, describe_error(error), time.monotonic() - started)
             if not retries:
                 raise
-            return self.run(layer, job, retries - 1)
-        self.record(layer, SUCCESS, "Finished", time.monotonic() - started)
+            return self.run(layer, job, retries - 1, describe)
+        self.record(layer, SUCCESS, describe(result), time.monotonic() - started)
         return result
+
+    def _add(self, numbered_after: Callable[[int], DataFrame]) -> None:
+        """Append entries, and number them anew whenever another job has got in first."""
+        while True:
+            turn = self._next_turn()
+            entries = numbered_after(self._table.highest("log_id"))
+            with suppress(_TurnTaken), self._table.writing(APPEND, schema=entries.schema) as folder:
+                PARQUET.writer(entries).save(folder)
+                if files.claim(self.spark, turn):
+                    return
+                files.remove_if_own(self.spark, folder)
+                raise _TurnTaken
+
+    def _next_turn(self) -> str:
+        """The file whose creator may follow the present writes.
+
+        If it exists, its creator is about to commit. One that never does is passed over.
+        """
+        give_up = time.monotonic() + self.patience_seconds
+        while True:
+            turn = f"_turn-{len(self._table.commits())}"
+            claims = files.matching(self.spark, self._table.path, f"{turn}-*")
+            if not claims or time.monotonic() > give_up:
+                return f"{self._table.path}/{turn}-{len(claims)}"
+            time.sleep(0.05)

@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from lakeward.operators.frames import literal_frame
+from lakeward.parallel import concurrently
 from lakeward.runlog import health
 from lakeward.runlog.log import EVENT_SCHEMA, RunLog
 from tests.comparison import rows_of
@@ -24,6 +25,24 @@ def test_a_reopened_log_goes_on_counting_and_refuses_incomplete_batches(frame, s
     assert rows_of(RunLog(spark, folder).read(), "log_id", "event_id") == [(1, 4), (2, 9), (3, 1)]
 
 
+def test_overlapping_jobs_get_different_ids_without_gaps(frame, spark, folder):
+    batch = frame([event(1, "success"), event(2, "success")], EVENT_SCHEMA)
+    concurrently(
+        spark,
+        *[lambda: RunLog(spark, folder).append(batch)] * 2,
+        *[lambda: RunLog(spark, folder).record("quality", "success")] * 3,
+    )
+    assert rows_of(RunLog(spark, folder).read(), "log_id") == [(n,) for n in range(1, 8)]
+
+
+def test_a_job_that_died_on_its_turn_does_not_block_the_log(spark, tmp_path):
+    (tmp_path / "_turn-0-0").touch()
+    log = RunLog(spark, str(tmp_path))
+    log.patience_seconds = 0.1
+    log.record("quality", "success")
+    assert rows_of(log.read(), "log_id") == [(1,)]
+
+
 def test_every_attempt_of_a_job_is_logged(spark, folder):
     log, divisors = RunLog(spark, folder), [0, 2, 0, 0, 1]
     assert log.run("flaky", lambda: 8 // divisors.pop(0), retries=1) == 4
