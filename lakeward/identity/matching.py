@@ -1,9 +1,12 @@
 """Matching patient records of the same person when no identifier ties them together.
 
-Records that agree on one of several match keys form a block, and each is compared with the
-block's lowest id. That makes one comparison per record and key, however large a block is, and
-still connects the whole block. A logistic model weighs the comparisons. It needs no hand-made
-labels: identifiers already say of many pairs whether they are one person.
+Records that agree on one of several match keys form a block, and any two of a block are compared.
+Every key joins details that few people share, such as a birthday and a name, and no block is cut
+short: a large one is spread over many tasks. Records that agree in every detail are first reduced
+to the lowest id among them, to which the others are compared, so mere copies make no large block.
+
+A logistic model weighs the comparisons. It needs no hand-made labels: identifiers already say of
+many pairs whether they are one person.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.columns import named
 from lakeward.functions.dates import valid_date
 from lakeward.hospital.tables import IDENTIFIER_PATTERNS
-from lakeward.operators.joins import lookup
+from lakeward.operators.joins import fan_out, lookup
 from lakeward.operators.regression import fit_probability
 from lakeward.sources.scratch import written
 
@@ -35,9 +38,11 @@ _MATCH_KEYS = (
     ("born", "first"),
     ("born", "soundex(first)"),
     ("born", "address"),
-    ("first", "last"),
-    ("first", "address"),
-    ("first", "phone"),
+    ("born", "phone"),
+    ("first", "last", "year(born)"),
+    ("first", "last", "month(born)", "day(born)"),
+    ("soundex(first)", "address"),
+    ("soundex(first)", "phone"),
 )
 
 
@@ -115,15 +120,23 @@ def _candidates(people: DataFrame) -> DataFrame:
         f" xxhash64({number}, {', '.join(parts)}))"
         for number, parts in enumerate(_MATCH_KEYS)
     )
-    keyed = people.selectExpr("patient_id", f"explode(array({', '.join(keys)})) AS block").dropna()
-    blocks = (
-        keyed.groupBy("block")
-        .agg(*named(matched_patient_id="min(patient_id)", size="count(*)"))
-        .where("size > 1")
+    described = people.selectExpr("*", f"struct({', '.join(_DETAILS)}) AS details")
+    alike = described.groupBy("details").agg(*named(lowest="min(patient_id)", copies="count(*)"))
+    distinct = written(
+        alike.select("*", "details.*")
+        .selectExpr(*alike.columns, f"array_compact(array({', '.join(keys)})) AS blocks")
+        .where("size(blocks) > 0")
     )
+    keyed = distinct.selectExpr("lowest AS patient_id", "copies", "explode(blocks) AS block")
+    sizes = keyed.groupBy("block").agg(*named(size="sum(copies)", members="count(*)"))
+    shared = written(lookup(keyed, sizes.where("members > 1"), ["block"], "inner"))
+    partners = shared.selectExpr("block", "patient_id AS matched_patient_id")
+    copies = lookup(described, distinct.where("copies > 1"), ["details"], "inner")
     return (
-        lookup(keyed, blocks, ["block"], "inner")
-        .where("patient_id != matched_patient_id")
+        fan_out(shared, partners, ["block"])
+        .select("patient_id", "matched_patient_id", "size")
+        .union(copies.select("patient_id", "lowest", "copies"))
+        .where("patient_id > matched_patient_id")
         .groupBy("patient_id", "matched_patient_id")
         .agg(*named(block_size="min(size)"))
     )

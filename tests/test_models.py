@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lakeward.analytics import models
 from lakeward.analytics.queries import SCORE_FROM
-from lakeward.hospital.tables import COLUMN_TYPES, SCHEMAS, open_hospital
+from lakeward.hospital.tables import SCHEMAS, open_hospital
+from lakeward.identity.matching import match_patients
 from lakeward.identity.queries import match_duplicate_patients
 from lakeward.operators.versions import newest_rows
 from tests.comparison import rows_of
@@ -54,22 +55,6 @@ def test_costs_are_estimated_closely_without_seeing_bills(tables):
     assert dict(rows_of(again, *costs)) == pytest.approx(dict(rows_of(scored, *costs)), abs=0.011)
 
 
-@pytest.fixture
-def made_tables(frame):
-    """Hospital tables from rows given as dicts. All other cells and tables are null or empty."""
-
-    def make(**given):
-        def complete(name, row):
-            return (*map(row.get, COLUMN_TYPES[name]), datetime(2024, 1, 1))
-
-        return {
-            name: frame([complete(name, row) for row in given.get(name, ())], schema)
-            for name, schema in SCHEMAS.items()
-        }
-
-    return make
-
-
 def test_a_patients_habit_is_learned_and_odd_visits_are_still_scored(made_tables):
     visits = [
         {
@@ -116,7 +101,10 @@ def test_a_price_list_is_learned_and_odd_stays_are_still_estimated(made_tables):
     assert (len(usual), number) == (20, 900) and 0 < expected < float("inf")
 
 
-def test_duplicates_without_identifiers_are_found_but_relatives_are_not(frame, spark, folder):
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_duplicates_without_identifiers_are_found_but_relatives_are_not(
+    frame, folder, session, request
+):
     # A made-up population. Of every ten people, one comes again with the same identifiers, one
     # comes again without any, one has a twin and one has a namesake.
     chance, rows, hidden = random.Random(3), [], set()
@@ -146,10 +134,23 @@ def test_duplicates_without_identifiers_are_found_but_relatives_are_not(frame, s
         elif person % 10 == 3:
             register(first, last, birthday(), 1000 + person)
 
+    # A twin whose name has the same sound code has the lowest id in every block that these share.
+    register("Mwyhoeurrwyeddhoum", "Olrebat", "1961-05-04", 2000)
+    original = register("Martina", "Olrebat", "1961-05-04", 2001)
+    hidden.add((register("Martinah", "Olrebat", "1961-05-04", None), original))
+
     frame(rows, SCHEMAS["patients"]).write.parquet(f"{folder}/patients.parquet")
-    matches = match_duplicate_patients(spark, folder)
+    matches = match_duplicate_patients(request.getfixturevalue(session), folder)
     assert set(rows_of(matches, "patient_id", "matched_patient_id")) == hidden
 
 
+def test_records_that_agree_in_every_detail_are_compared_once_each(made_tables):
+    # A made-up person.
+    details = {"first_name": "Ash", "last_name": "Elm", "date_of_birth": "1990-01-02"}
+    patients = made_tables(patients=[{"patient_id": i, **details} for i in range(300)])["patients"]
+    pairs = match_patients(patients.selectExpr("*", "patient_id AS master_id"), threshold=0)
+    assert rows_of(pairs, "patient_id", "matched_patient_id") == [(i, 0) for i in range(1, 300)]
+
+
 def test_no_patients_give_no_matches(spark, empty_tables):
     assert match_duplicate_patients(spark, empty_tables).isEmpty()
