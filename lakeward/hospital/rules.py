@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 
+from lakeward.cleansing.repairs import Repairs
 from lakeward.functions.dates import valid_date
 from lakeward.functions.text import fits
-from lakeward.hospital.tables import IDENTIFIER_PATTERNS, IDS, REFERENCES
+from lakeward.hospital.tables import DATE_TEXT, IDENTIFIER_PATTERNS, IDS, LISTED_VALUES, REFERENCES
 from lakeward.quality.content import WithinRow, WithParent
 from lakeward.quality.rules import Rules, TableRules
 
@@ -12,6 +13,8 @@ QUALITY_RULES = Rules(
     {table: TableRules((key,), REFERENCES.get(table, {})) for table, key in IDS.items()}
 )
 
+REPAIRS = Repairs(dates=DATE_TEXT, spellings=LISTED_VALUES)
+
 
 def _is_day(text: Column) -> Column:
     return valid_date(text).isNotNull()
@@ -24,7 +27,7 @@ def _is_earlier_day(first: Column, second: Column) -> Column:
 ACCEPTED_VALUES = {
     "patients": {
         "date_of_birth": _is_day,
-        "gender": lambda value: value.isin("Female", "Male", "Other"),
+        "gender": lambda value: value.isin(*LISTED_VALUES["patients"]["gender"]),
         "national_id": lambda value: fits(value, IDENTIFIER_PATTERNS["national_id"]),
     },
     "admissions": {
@@ -34,13 +37,13 @@ ACCEPTED_VALUES = {
     },
     "appointments": {
         "appointment_date": _is_day,
-        "status": lambda value: value.isin("Scheduled", "Completed", "Cancelled", "Missed"),
+        "status": lambda value: value.isin(*LISTED_VALUES["appointments"]["status"]),
     },
     "doctors": {"salary": lambda value: value > 0},
     "rooms": {
-        "room_type": lambda value: value.isin("ICU", "Normal"),
+        "room_type": lambda value: value.isin(*LISTED_VALUES["rooms"]["room_type"]),
         "capacity": lambda value: value > 0,
-        "status": lambda value: value.isin("Available", "Occupied"),
+        "status": lambda value: value.isin(*LISTED_VALUES["rooms"]["status"]),
     },
 }
 

@@ -74,6 +74,25 @@ DATE_TEXT = {
     "appointments": ("appointment_date", "scheduled_day"),
 }
 
+# Columns that are meant to hold one of a few values, in these spellings.
+LISTED_VALUES = {
+    "equipment": {"status": ("In use", "Spare", "In repair", "Retired")},
+    "rooms": {"room_type": ("ICU", "Normal"), "status": ("Available", "Occupied")},
+    "patients": {"gender": ("Female", "Male", "Other")},
+    "appointments": {"status": ("Scheduled", "Completed", "Cancelled", "Missed")},
+}
+
+# Columns whose values name a kind or a group rather than measure something.
+CATEGORIES = {
+    "departments": ("department_name", "floor_number"),
+    "doctors": ("specialization", "department_id"),
+    "equipment": ("equipment_name", "status", "department_id"),
+    "rooms": ("room_type", "capacity", "status", "room_floor"),
+    "patients": ("gender", "department_id"),
+    "admissions": ("diagnosis", "room_id"),
+    "appointments": ("status", "no_show", "doctor_id"),
+}
+
 # The formats of the two numbers that identify a person.
 IDENTIFIER_PATTERNS = {"national_id": "ZN[0-9]{10}", "insurance_number": "PL-[0-9]{10}"}
 
