@@ -1,11 +1,12 @@
 """The profile that is kept for every loaded table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
-from lakeward.operators.cells import COLUMN_NAMES
+from lakeward.functions.columns import quoted
+from lakeward.operators.cells import COLUMN_NAMES, as_number, melt, number_type
 from lakeward.operators.frames import Tables, session_of
-from lakeward.profiling.numbers import describe_numbers
-from lakeward.profiling.values import count_values
+from lakeward.profiling.values import describe_counts
 from lakeward.sources.tables import StoredTable
 
 # Each alert's condition on a column's profile, and the share of rows or values that it reports.
@@ -21,11 +22,30 @@ _ALERTS = {
 
 
 def profile_columns(tables: Tables) -> DataFrame:
-    """Per column: missing and different values, the commonest one, and statistics of numbers."""
-    numbers = describe_numbers(tables).selectExpr(
-        *COLUMN_NAMES, "mean_value", "stddev_value", "min_value", "max_value"
+    """Per column: missing and different values, the commonest one, and statistics of numbers.
+
+    Everything follows from the count of each value, so each table is scanned once. Numbers are
+    measured from a value near their mean, because doubles cannot tell 64-bit neighbours apart.
+    """
+    target = number_type(tables)
+
+    def cell(_: str, field: StructField) -> str:
+        number = as_number(field, target) or f"CAST(NULL AS {target})"
+        return f"CAST({quoted(field.name)} AS string), {number}"
+
+    counts = melt(tables, f"value string, number {target}", cell).counted()
+    size = "sum(IF(number IS NULL, NULL, count))"
+    rough_mean = f"TRY_CAST(sum(count * double(number)) / {size} AS {target})"
+    centres = counts.per_column(centre=f"least(greatest({rough_mean}, min(number)), max(number))")
+    offset = "coalesce(double(try_subtract(number, centre)), double(number) - double(centre))"
+    total, squares = f"sum(count * {offset})", f"sum(count * {offset} * {offset})"
+    return describe_counts(
+        counts.with_figures(centres),
+        mean_value=f"min(centre) + {total} / {size}",
+        stddev_value=f"sqrt(abs(try_divide({squares} - {total} * {total} / {size}, {size} - 1)))",
+        min_value="min(number)",
+        max_value="max(number)",
     )
-    return count_values(tables).join(numbers, list(COLUMN_NAMES), "left")
 
 
 def save_profiles(tables: Tables, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.hospital.tables import DATE_TEXT, open_as_uploaded, open_hospital
+from lakeward.hospital.tables import CATEGORIES, DATE_TEXT, open_as_uploaded, open_hospital
 from lakeward.profiling import distributions, numbers, rows, text, values
 from lakeward.profiling.jobs import raise_alerts, save_profiles
 from lakeward.sources.scratch import new_workspace
@@ -83,7 +83,7 @@ def profile_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_associations(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each pair of a table's categorical columns go together."""
-    return values.associate_categories(open_hospital(spark, folder).load())
+    return values.associate_categories(open_hospital(spark, folder), CATEGORIES)
 
 
 def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:

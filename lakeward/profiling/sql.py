@@ -11,7 +11,7 @@ from lakeward.hospital.sql import (
     null_columns,
     union,
 )
-from lakeward.hospital.tables import COLUMN_TYPES, DATE_TEXT, IDS
+from lakeward.hospital.tables import CATEGORIES, COLUMN_TYPES, DATE_TEXT, IDS
 
 
 def _names(table: str, column: str) -> str:
@@ -185,22 +185,22 @@ PROFILE_MISSING_PATTERNS = union(
     for table, names in COLUMN_TYPES.items()
 )
 
+# A row of nulls counts for nothing, but gives even the pairs of an empty table a result.
 _CATEGORY_CELLS = union(
     f"""SELECT '{table}' AS table_name, unnest({list(names)}) AS name,
         unnest(range({len(names)})) AS place, row_no,
         unnest([{", ".join(f"{name}::VARCHAR" for name in names)}]) AS v
-    FROM (SELECT *, row_number() OVER () AS row_no FROM {table})"""
-    for table, names in COLUMN_TYPES.items()
+    FROM (SELECT *, row_number() OVER () AS row_no FROM {table}
+        UNION ALL BY NAME SELECT 0 AS row_no)"""
+    for table, names in CATEGORIES.items()
 )
 
 # Chi-squared from the observed cells; each empty cell adds just its expected count.
 PROFILE_ASSOCIATIONS = f"""
     WITH cells AS MATERIALIZED (FROM ({_CATEGORY_CELLS})),
-    few AS (FROM cells SEMI JOIN (SELECT table_name, name FROM cells GROUP BY ALL
-        HAVING count(DISTINCT v) BETWEEN 2 AND 50) USING (table_name, name)),
     observed AS (
         SELECT [table_name, a.name, b.name] AS pair, a.v AS x, b.v AS y, count(a.v || b.v) AS n
-        FROM few a JOIN few b USING (table_name, row_no) WHERE a.place < b.place GROUP BY ALL),
+        FROM cells a JOIN cells b USING (table_name, row_no) WHERE a.place < b.place GROUP BY ALL),
     expected AS (
         SELECT *, sum(n) OVER (PARTITION BY pair, x) * sum(n) OVER (PARTITION BY pair, y)
             / sum(n) OVER (PARTITION BY pair) AS e FROM observed)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lakeward.functions.columns import ARRIVAL, named, quoted
-from lakeward.operators.cells import COLUMN_ID, COLUMN_NAMES, melt, melt_pairs, text_cells
+from lakeward.operators.cells import COLUMN_ID, COLUMN_NAMES, Cells, melt, melt_pairs, text_cells
 from lakeward.operators.frames import Tables
-from lakeward.profiling.text import MAX_CATEGORIES
+from lakeward.operators.joins import lookup
+from lakeward.sources.scratch import written
 
 # 2 ** 15 registers give a HyperLogLog sketch a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -17,26 +18,28 @@ _SKETCH_BITS = 15
 
 def count_values(tables: Tables) -> DataFrame:
     """Per column: rows, nulls, different values and the commonest one, ties to the lowest."""
-    return (
-        text_cells(tables)
-        .counted()
-        .summarize(
-            row_count="sum(count)",
-            null_count="sum(IF(value IS NULL, count, 0))",
-            distinct_count="count(value)",
-            top="min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL)",
-        )
-        .selectExpr(
-            *COLUMN_NAMES,
-            "row_count",
-            "row_count - null_count AS present_count",
-            "null_count",
-            "try_divide(null_count, row_count) AS null_rate",
-            "distinct_count",
-            "try_divide(distinct_count, row_count - null_count) AS distinct_share",
-            "top.value AS top_value",
-            "-top.rarity AS top_count",
-        )
+    return describe_counts(text_cells(tables).counted())
+
+
+def describe_counts(counts: Cells, **more: str) -> DataFrame:
+    """`count_values` from cells that are already counted, followed by further aggregates."""
+    return counts.summarize(
+        row_count="sum(count)",
+        null_count="sum(IF(value IS NULL, count, 0))",
+        distinct_count="count(value)",
+        top="min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL)",
+        **more,
+    ).selectExpr(
+        *COLUMN_NAMES,
+        "row_count",
+        "row_count - null_count AS present_count",
+        "null_count",
+        "try_divide(null_count, row_count) AS null_rate",
+        "distinct_count",
+        "try_divide(distinct_count, row_count - null_count) AS distinct_share",
+        "top.value AS top_value",
+        "-top.rarity AS top_count",
+        *more,
     )
 
 
@@ -72,24 +75,28 @@ def estimate_distinct(tables: Tables) -> DataFrame:
     return sketched.selectExpr(*COLUMN_NAMES, "present_count", estimate)
 
 
-def associate_categories(tables: Tables) -> DataFrame:
-    """Cramér's V, from 0 to 1, for each pair of a table's columns that have few different values.
+def associate_categories(tables: Tables, categories: Mapping[str, Collection[str]]) -> DataFrame:
+    """Cramér's V, from 0 to 1, for each pair of the columns that are named as a table's categories.
 
     Only rows in which both have a value count. The result is null if either is constant there.
+    A column may have any number of different values.
     """
-    few = estimate_distinct(tables).where(f"distinct_estimate BETWEEN 2 AND {MAX_CATEGORIES}")
-    chosen = {(row.table_name, row.column_name) for row in few.collect()}
 
     def cell(table: str, field: StructField) -> str | None:
-        return f"string({quoted(field.name)})" if (table, field.name) in chosen else None
+        return f"string({quoted(field.name)})" if field.name in categories[table] else None
 
     def with_margins(counts: DataFrame) -> DataFrame:
-        margins = (f"sum(count) OVER (PARTITION BY {COLUMN_ID}, {x}) AS {x}_rows" for x in "ab")
-        return counts.selectExpr("*", *margins)
+        joined = counts = written(counts)
+        for side in "ab":
+            margins = counts.groupBy(COLUMN_ID, side).agg(F.sum("count").alias(f"{side}_rows"))
+            joined = lookup(joined, margins, [COLUMN_ID, side], keys_from=counts)
+        return joined
 
     phi_squared = "greatest(sum(count / a_rows * count / b_rows) - 1, 0)"
-    freedom = "least(count(DISTINCT a), count(DISTINCT b)) - 1"
-    crosstabs = melt_pairs(tables, "string", cell).counted().transform(with_margins)
+    # A value's cells have shares that add up to one, so these sums count the different values.
+    freedom = "round(least(sum(count / a_rows), sum(count / b_rows))) - 1"
+    chosen = {name: tables[name] for name in categories}
+    crosstabs = melt_pairs(chosen, "string", cell).counted().transform(with_margins)
     return crosstabs.summarize(
         pair_count="sum(count)", cramers_v=f"round(sqrt(try_divide({phi_squared}, {freedom})), 6)"
     ).drop(COLUMN_ID)
