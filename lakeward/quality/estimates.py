@@ -1,4 +1,4 @@
-"""Quick looks at references that scan the key columns but never shuffle them."""
+"""Quick looks at references, from sketches and samples of the key columns."""
 
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named
 from lakeward.operators.frames import Tables, settled
+from lakeward.operators.joins import lookup
 from lakeward.quality.checks import FAIL, PASS
 from lakeward.quality.references import ReferenceEnds
 from lakeward.quality.rules import Rules
@@ -41,7 +42,7 @@ def estimate_orphan_rates(
 
     Rows and nulls are counted exactly. The sample's size depends on the tolerance alone: by
     Hoeffding's inequality a larger error has a chance below one in a million. Smaller tables are
-    taken whole. Parents are only scanned for the sampled keys.
+    taken whole. Parents are only scanned, unless the sampled keys are too many to broadcast.
     """
     sample_rows = math.ceil(math.log(2e6) / (2 * tolerance**2))
     ends = ReferenceEnds(tables, rules)
@@ -56,7 +57,7 @@ def estimate_orphan_rates(
         .groupBy("reference_no", "parent_no", "value")
         .count()
     )
-    found = ends.parents().join(F.broadcast(sample), ["parent_no", "value"]).distinct()
+    found = lookup(ends.parents(), sample, ["parent_no", "value"], "inner").distinct()
     shares = (
         sample.selectExpr("reference_no", "count AS drawn", "0L AS matched")
         .union(found.selectExpr("reference_no", "0L", "count"))

@@ -35,10 +35,16 @@ def find_incomplete_rows(table: DataFrame) -> DataFrame:
 
 
 def find_orphans(tables: Tables, rules: Rules) -> DataFrame:
-    """One row per reference and child row whose value is no key of the parent."""
-    ends = ReferenceEnds(tables, rules)
-    keys = ends.parents().distinct()
-    orphans = lookup(ends.children(), keys, ["parent_no", "value"], "left_anti")
+    """One row per reference and child row whose value is no key of the parent.
+
+    The missing keys are found among the different values first. Where they are few, as they should
+    be, the child rows are then only scanned and never shuffled.
+    """
+    ends, on = ReferenceEnds(tables, rules), ["parent_no", "value"]
+    wanted = ends.children().selectExpr(*on, "true AS is_missing")
+    keys = wanted.union(ends.parents().selectExpr(*on, "false")).dropna().groupBy(*on)
+    missing = written(keys.agg(*named(is_missing="bool_and(is_missing)")).where("is_missing"))
+    orphans = lookup(ends.children(), missing, on).where("value IS NULL OR is_missing")
     return orphans.join(F.broadcast(ends.catalog()), "reference_no").selectExpr(
         "table_name", "column_name", "parent_table", "row_id", "value AS missing_value", ARRIVAL
     )

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 
 from lakeward.functions.columns import named
-from lakeward.operators.frames import Tables, count_rows
+from lakeward.operators.frames import Tables, count_rows, settled
 from lakeward.operators.versions import newest_rows
 from lakeward.parallel import for_each_table
 from lakeward.quality.checks import FAIL
 from lakeward.quality.reports import run_checks
 from lakeward.quality.rules import Rules
-from lakeward.sources.scratch import written
+from lakeward.sources.scratch import temporary_steps, written
 from lakeward.sources.zones import Zone
 
+FAILED_METRICS = f"array_join(sort_array(collect_list(IF(status = '{FAIL}', metric, NULL))), ',')"
+"""An aggregate over a report's rows: the metrics that failed, in order and joined by commas."""
+
 
 class ChecksFailed(RuntimeError):
     """Some checks failed and the caller asked for that to stop the run."""
@@ -42,21 +45,18 @@ def publish_passing(tables: Tables, rules: Rules, report_folder: str, trusted: Z
         return written(newest_rows(tables[name], key=key)) if key else tables[name]
 
     spark = trusted.spark
-    current = for_each_table(spark, tables, current_rows)
-    report = run_checks(current, rules, report_folder)
-    passing = sorted(current.keys() - failing_tables(report))
-    released = for_each_table(spark, passing, lambda name: trusted.replace(name, current[name]))
-
-    failed = f"array_join(sort_array(collect_list(metric) FILTER (WHERE status = '{FAIL}')), ',')"
-    verdicts = report.groupBy("table_name").agg(*named(failed_metrics=failed))
-    return (
-        count_rows(current_rows=current, published_rows=released)
-        .join(verdicts, "table_name")
-        .selectExpr(
-            "table_name",
-            "current_rows",
-            "failed_metrics",
-            "failed_metrics = '' AS published",
-            "published_rows",
-        )
+    with temporary_steps(spark):
+        current = for_each_table(spark, tables, current_rows)
+        report = run_checks(current, rules, report_folder)
+        passing = sorted(current.keys() - failing_tables(report))
+        released = for_each_table(spark, passing, lambda name: trusted.replace(name, current[name]))
+        counts = settled(count_rows(current_rows=current, published_rows=released))
+
+    verdicts = report.groupBy("table_name").agg(*named(failed_metrics=FAILED_METRICS))
+    return counts.join(verdicts, "table_name").selectExpr(
+        "table_name",
+        "current_rows",
+        "failed_metrics",
+        "failed_metrics = '' AS published",
+        "published_rows",
     )

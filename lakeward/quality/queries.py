@@ -15,7 +15,7 @@ from lakeward.hospital.rules import (
 from lakeward.hospital.tables import open_as_uploaded, open_hospital
 from lakeward.operators.intervals import overlapping_spans
 from lakeward.operators.versions import newest_rows
-from lakeward.quality import content, estimates, findings, summaries
+from lakeward.quality import content, discovery, estimates, findings, summaries
 from lakeward.quality.checks import REPORT_COLUMNS, check_tables, check_tables_as_of
 from lakeward.quality.publishing import publish_passing
 from lakeward.quality.reports import backfill_checks, read_reports, run_checks
@@ -126,6 +126,11 @@ def orphan_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return findings.find_cascade(open_hospital(spark, folder).load(), QUALITY_RULES)
 
 
+def discover_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Which integer columns hold the ids of which other tables, judged by their values alone."""
+    return discovery.discover_references(open_hospital(spark, folder).load())
+
+
 def check_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Count the values outside their accepted format, list or range."""
     return content.count_invalid(open_hospital(spark, folder), ACCEPTED_VALUES)

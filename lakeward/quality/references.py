@@ -42,28 +42,31 @@ class ReferenceEnds:
 
     def children(self) -> DataFrame:
         """One row per reference and child row that it applies to, with the row's id and arrival."""
-        row_id_type = id_type({r.table: self._tables[r.table] for r in self._references})
+        tables = {each.table: self._tables[each.table] for each in self._references}
+        row_id_type = id_type(tables)
 
-        def end(number: int, reference: Reference) -> DataFrame:
-            table = self._tables[reference.table]
+        def ends(name: str, table: DataFrame) -> DataFrame:
+            own = [
+                f"{number}, {self._parents.index((each.parent, each.parent_key))}, "
+                f"{self._value(each.column)}, {quoted(each.column)} IS NULL"
+                for number, each in enumerate(self._references)
+                if each.table == name
+            ]
             return table.selectExpr(
-                f"{number} AS reference_no",
-                f"{self._parents.index((reference.parent, reference.parent_key))} AS parent_no",
-                self._value(reference.column),
-                f"{quoted(reference.column)} IS NULL AS is_null",
+                f"stack({len(own)}, {', '.join(own)}) AS (reference_no, parent_no, value, is_null)",
                 f"CAST({quoted(table.columns[0])} AS {row_id_type}) AS row_id",
                 arrival_or_null(table),
             )
 
-        rows = union_all(end(*each) for each in enumerate(self._references))
+        rows = union_all(ends(*each) for each in tables.items())
         return rows if self._rules.null_is_orphan else rows.where("NOT is_null")
 
     def parents(self) -> DataFrame:
         """One row per parent row, so keys may be null or repeated."""
         return union_all(
-            self._tables[name].selectExpr(f"{number} AS parent_no", self._value(key))
+            self._tables[name].selectExpr(str(number), self._value(key))
             for number, (name, key) in enumerate(self._parents)
-        )
+        ).toDF("parent_no", "value")
 
     def _value(self, column: str) -> str:
-        return f"TRY_CAST({quoted(column)} AS {self._type}) AS value"
+        return f"TRY_CAST({quoted(column)} AS {self._type})"

@@ -3,14 +3,14 @@
 import re
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.dates import moment, utc_now
+from lakeward.functions.dates import moment, time_label, utc_now
 from lakeward.operators.frames import Tables, session_of
+from lakeward.quality import summaries
 from lakeward.quality.checks import REPORT_COLUMNS, check_tables, check_tables_as_of
 from lakeward.quality.rules import Rules
 from lakeward.sources import files
@@ -21,6 +21,8 @@ SAVED_SCHEMA = (
     " status string, run_id string, run_ts timestamp_ntz"
 )
 
+_SAVE = "/run=([^/]+)/save=[^/]+/"
+
 
 def run_checks(
     tables: Tables,
@@ -31,7 +33,8 @@ def run_checks(
 ) -> DataFrame:
     """Check the tables, save the report beside earlier ones and return it as saved.
 
-    Failed checks are findings, not errors: the job ends normally whatever it finds.
+    Failed checks are findings, not errors: the job ends normally whatever it finds. A run id
+    that is used again gets the new report.
     """
     run_id = run_id or str(uuid.uuid4())
     if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
@@ -55,23 +58,36 @@ def stamp_run(report: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
 
 
 def save_reports(reports: DataFrame, folder: str) -> None:
-    """Save each run that is not yet in the folder as one file in a subfolder of its own."""
-    with suppress(FileNotFoundError):
-        saved_runs = read_reports(reports.sparkSession, folder).select("run_id")
-        reports = reports.join(saved_runs, "run_id", "left_anti")
-    by_run = reports.selectExpr(*REPORT_COLUMNS, "run_id", "run_ts", "run_id AS run")
-    CSV.writer(by_run.repartition("run"), ["run"]).mode("append").save(folder)
+    """Save each run as one file in a subfolder of its own, in place of any report of its id."""
+    save = f"'{time_label(utc_now())}-{files.own_name()}' AS save"
+    by_run = reports.selectExpr(*REPORT_COLUMNS, "run_id", "run_ts", "run_id AS run", save)
+    CSV.writer(by_run.repartition("run"), ["run", "save"]).mode("append").save(folder)
 
 
 def read_reports(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
-    """All reports in the folder, kept as single CSV files or as folders of part files."""
+    """All reports in the folder, kept as single CSV files or as folders of part files.
+
+    Of a run that `save_reports` has saved several times, only the last report counts.
+    """
     files.require(spark, folder)
     history = CSV.read(
         spark, folder, schema=SAVED_SCHEMA, recursiveFileLookup="true", pathGlobFilter="*.csv"
     )
-    if not history.inputFiles():
+    paths = sorted(history.inputFiles())
+    if not paths:
         raise FileNotFoundError(f"No reports in {folder}")
+    saves = [found for path in paths if (found := re.search(_SAVE, path))]
+    last_of_run = {found[1]: found[0] for found in saves}
+    if replaced := {found[0] for found in saves} - set(last_of_run.values()):
+        history = history.where(~F.regexp_extract("_metadata.file_path", _SAVE, 0).isin(*replaced))
     if latest_only:
         latest = history.selectExpr("max_by(run_id, struct(run_ts, run_id))").scalar()
         return history.where(F.col("run_id") == latest)
     return history
+
+
+def summarize_reports(
+    spark: SparkSession, folder: str, summary: str = "subtotals", latest_only: bool = False
+) -> DataFrame:
+    """One of `summaries.BY_NAME` over the saved reports. No checked table is opened."""
+    return summaries.BY_NAME[summary](read_reports(spark, folder, latest_only))

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from lakeward.hospital.sql import (
     ALL_REFERENCES,
+    INTEGERS,
+    columns,
     count_where,
     day,
     newest,
@@ -56,7 +58,7 @@ def _hospital_report(sources: dict[str, str]) -> str:
 
 QUALITY_REPORT = _hospital_report({table: table for table in IDS})
 
-_SALES_COLUMNS = {
+SALES_COLUMNS = {
     "customer": "c_custkey c_name c_nationkey c_acctbal c_mktsegment",
     "supplier": "s_suppkey s_name s_nationkey s_acctbal",
     "part": "p_partkey p_name p_brand p_type p_size p_retailprice",
@@ -67,7 +69,7 @@ _SALES_COLUMNS = {
 
 QUALITY_REPORT_CUSTOM_RULES = judged(
     [
-        *(completeness(table, table, names.split()) for table, names in _SALES_COLUMNS.items()),
+        *(completeness(table, table, names.split()) for table, names in SALES_COLUMNS.items()),
         uniqueness("customer", "customer", "c_custkey"),
         uniqueness("supplier", "supplier", "s_suppkey"),
         uniqueness("part", "part", "p_partkey"),
@@ -263,3 +265,24 @@ REFERENCE_VALUE_COUNTS = union(
     FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"""
     for table, column, _ in ALL_REFERENCES
 )
+
+_INCLUSIONS = union(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, parent_table,
+        present_count, present_count - count(*) AS orphan_count,
+        count(DISTINCT id) / min(id_count) AS coverage
+    FROM (SELECT {column} AS v, count({column}) OVER () AS present_count FROM {table})
+    JOIN ids ON v = id AND parent_table <> '{table}' GROUP BY parent_table, present_count"""
+    for table, column in columns(INTEGERS)
+    if column != IDS[table]
+)
+_IDS = union(
+    f"""SELECT '{table}' AS parent_table, {key} AS id, count(*) OVER () AS id_count
+    FROM (SELECT DISTINCT {key} FROM {table} WHERE {key} IS NOT NULL)"""
+    for table, key in IDS.items()
+)
+
+LIKELY_REFERENCES = f"""
+    WITH ids AS MATERIALIZED (FROM ({_IDS}))
+    SELECT *, (row_number() OVER (
+        PARTITION BY table_name, column_name ORDER BY coverage DESC, parent_table))::INT AS rank_no
+    FROM ({_INCLUSIONS}) WHERE 20 * orphan_count <= present_count"""

@@ -3,8 +3,6 @@
 The input has one row per run and check, whatever the size of the tables that were checked.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,16 @@ _STATUS_COUNTS = {
     "skipped": f"count_if(status = '{SKIPPED}')",
 }
 
+# Rates have four places, so the exact percentiles keep at most 10,001 different values.
+_RATE_SPREAD = {
+    "mean_rate": "avg(error_rate)",
+    "min_rate": "min(error_rate)",
+    "q1_rate": "percentile(error_rate, 0.25)",
+    "median_rate": "percentile(error_rate, 0.5)",
+    "q3_rate": "percentile(error_rate, 0.75)",
+    "max_rate": "max(error_rate)",
+}
+
 
 def scorecard(history: DataFrame) -> DataFrame:
     """Headline figures for each run and, labelled 'all', for the whole history.
@@ -65,21 +73,19 @@ def by_table(history: DataFrame) -> DataFrame:
 
 
 def by_metric(history: DataFrame) -> DataFrame:
-    """Count, mean and five-number spread of the error rate per metric.
+    """Count, mean and five-number spread of the error rate per metric."""
+    return history.groupBy("metric").agg(*named(checks="count(*)", **_RATE_SPREAD))
 
-    Rates have four places, so the exact percentiles keep at most 10,001 different values.
+
+def with_all_subtotals(history: DataFrame) -> DataFrame:
+    """Statuses, pass rate, errors and the spread of rates by every subset of run, table and metric.
+
+    A column that a row is not grouped by is null.
     """
-    return history.groupBy("metric").agg(
-        *named(
-            checks="count(*)",
-            mean_rate="avg(error_rate)",
-            min_rate="min(error_rate)",
-            q1_rate="percentile(error_rate, 0.25)",
-            median_rate="percentile(error_rate, 0.5)",
-            q3_rate="percentile(error_rate, 0.75)",
-            max_rate="max(error_rate)",
-        )
-    )
+    figures = named(**_STATUS_COUNTS, total_errors="sum(error_count)", **_RATE_SPREAD)
+    groups, pass_rate = ("run_ts", "table_name", "metric"), percentage("passed", "checks")
+    totals = history.cube(*groups).agg(*figures).withColumn("pass_rate", pass_rate)
+    return totals.select(*groups, *_STATUS_COUNTS, "pass_rate", "total_errors", *_RATE_SPREAD)
 
 
 def metrics_of(rules: Rules) -> list[str]:
@@ -88,9 +94,12 @@ def metrics_of(rules: Rules) -> list[str]:
     return [COMPLETENESS, UNIQUENESS, *(f"fk_{column}" for column in sorted(columns))]
 
 
-def rate_matrix(history: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Mean error rates with one row per table and one column per metric; 0 where there is none."""
-    return history.groupBy("table_name").pivot("metric", list(metrics)).avg("error_rate").fillna(0)
+def rate_matrix(history: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Mean error rates with one row per table and one column per metric; 0 where there is none.
+
+    The metrics default to those that occur.
+    """
+    return history.groupBy("table_name").pivot("metric", metrics).avg("error_rate").fillna(0)
 
 
 def status_changes(history: DataFrame) -> DataFrame:
@@ -111,3 +120,15 @@ def status_changes(history: DataFrame) -> DataFrame:
         .where("changed")
         .drop("changed")
     )
+
+
+BY_NAME = {
+    "scorecard": scorecard,
+    "subtotals": with_all_subtotals,
+    "statuses": count_statuses,
+    "sizes": size_and_errors,
+    "tables": by_table,
+    "metrics": by_metric,
+    "matrix": rate_matrix,
+    "changes": status_changes,
+}

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 
 from lakeward.analytics import queries as analytics
-from lakeward.hospital.tables import open_hospital
+from lakeward.hospital.tables import REFERENCES, open_hospital
 from lakeward.operators.versions import newest_rows, received_since
 from lakeward.privacy import queries as privacy
 from lakeward.profiling import queries as profiling
+from lakeward.profiling.jobs import profile_columns
 from lakeward.quality import queries as quality
 from lakeward.runlog import queries as runlog
 from lakeward.runlog import timeline
@@ -63,6 +64,26 @@ def test_newest_rows_read_no_column_that_cannot_matter(spark, sample_tables):
     assert "partial_max" in plan and "notes" not in plan
 
 
+def plan_as_run(rows):
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def test_profiles_take_one_scan_of_each_table(spark, sample_tables):
+    profiles = profile_columns(open_hospital(spark, sample_tables).load())
+    assert plan_as_run(profiles).count("FileScan") == 11
+
+
+def test_orphans_are_fetched_in_one_scan_of_each_child_table_and_no_shuffle(spark, sample_tables):
+    plan = plan_as_run(quality.orphan_rows(spark, sample_tables))
+    assert plan.count("FileScan") == len(REFERENCES) + 1 and "hashpartitioning" not in plan
+
+
+def test_a_large_sample_of_keys_is_not_broadcast(spark_at_scale, sample_tables):
+    plan = plan_of(quality.approx_orphan_rates(spark_at_scale, sample_tables))
+    assert "SortMergeJoin [parent_no" in plan
+
+
 def test_time_ranges_reach_the_scan(spark, sample_tables):
     news = received_since(open_hospital(spark, sample_tables)["patients"], NEW_YEAR)
     assert "GreaterThanOrEqual(received_at" in plan_of(newest_rows(news), "formatted")

@@ -8,10 +8,17 @@ from lakeward.hospital.rules import QUALITY_RULES
 from lakeward.hospital.tables import open_hospital
 from lakeward.quality import queries, sql, summaries
 from lakeward.quality.checks import check_tables
+from lakeward.quality.discovery import discover_references, propose_rules
 from lakeward.quality.estimates import estimate_frequent_keys, estimate_orphan_rates
 from lakeward.quality.findings import find_cascade, find_orphans
 from lakeward.quality.publishing import ChecksFailed, publish_passing, require_passing
-from lakeward.quality.reports import SAVED_SCHEMA, backfill_checks, read_reports, run_checks
+from lakeward.quality.reports import (
+    SAVED_SCHEMA,
+    backfill_checks,
+    read_reports,
+    run_checks,
+    summarize_reports,
+)
 from lakeward.quality.rules import Rules, TableRules
 from lakeward.sources.zones import Zone
 from tests.comparison import plan_of, rows_of, run_sql
@@ -111,6 +118,43 @@ def test_reports_are_kept_side_by_side_and_never_doubled(spark, tmp_path):
         require_passing(read_reports(spark, folder))
 
 
+def test_a_run_that_is_repeated_on_corrected_data_gets_the_new_verdict(spark, folder):
+    doubled, corrected = spark.range(2).union(spark.range(1)), spark.range(2)
+    with pytest.raises(ChecksFailed):
+        require_passing(run_checks({"parent": doubled}, RULES, folder, MARCH, "same"))
+    require_passing(run_checks({"parent": corrected}, RULES, folder, MARCH, "same"))
+    assert rows_of(read_reports(spark, folder), "status") == [("PASS",)] * 2
+
+
+def test_every_summary_comes_from_the_saved_reports_alone(spark, folder):
+    run_checks({"parent": spark.range(4)}, RULES, folder, JANUARY)
+    run_checks({"parent": spark.range(3).union(spark.range(1))}, RULES, folder, MARCH)
+    found = {name: summarize_reports(spark, folder, name) for name in summaries.BY_NAME}
+    for summary in found.values():
+        assert not summary.isEmpty() and all(folder in path for path in summary.inputFiles())
+    overall, *subtotals = rows_of(found["subtotals"])
+    assert overall == (None, None, None, 4, 3, 1, 0, 75, 1, 0.0625, 0, 0, 0, 0.0625, 0.25)
+    assert len(subtotals) == 3 * 2 * 3 - 1
+    assert rows_of(found["matrix"]) == [("parent", 0, 0.125)]
+    assert rows_of(found["tables"]) == [("parent", 4, 3, 1, 0, 0.0625, 1, 1)]
+
+
+def test_references_are_discovered_from_values_and_become_rules(spark):
+    tables = {
+        "shops": spark.range(10).union(spark.range(10)),
+        "items": spark.range(100).selectExpr("id", "IF(id < 6, 1000, id) AS too_many_orphans"),
+        "sales": spark.range(40).selectExpr(
+            "string(id) AS code", "int(IF(id < 2, -1, id % 5)) AS x", "bigint(NULL) AS empty"
+        ),
+    }
+    found = discover_references(tables)
+    assert rows_of(found) == [
+        ("sales", "x", "items", 40, 2, 0.05, 2),
+        ("sales", "x", "shops", 40, 2, 0.5, 1),
+    ]
+    assert propose_rules(tables, found).tables["sales"] == TableRules(("code",), {"x": "shops"})
+
+
 def test_skipped_checks_lower_the_pass_rate_but_hide_no_change(frame):
     runs = [(JANUARY, 0, "PASS"), (FEBRUARY, 0, "SKIPPED"), (MARCH.replace(hour=7), 4, "FAIL")]
     rows = [("t", "m", errors, 8, errors / 8, status, "", at) for at, errors, status in runs]
