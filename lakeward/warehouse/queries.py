@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from lakeward.sources.scratch import new_workspace
 from lakeward.warehouse import scd, star, views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import resolve_keys
+from lakeward.warehouse.reconciliation import reconcile
 from lakeward.warehouse.staging import Staging, offending_cells, renamed
 from lakeward.warehouse.store import MONTH, Fact, Warehouse
 
@@ -48,9 +50,11 @@ def _seen_at(tables: Tables, load_time: datetime) -> Tables:
     return {name: received_before(table, load_time) for name, table in tables.items()}
 
 
-def _news_for(warehouse: Warehouse, tables: Tables, load_time: datetime) -> Tables:
-    """The rows that the patient dimension has not seen yet. Older ones would change nothing."""
-    seen, last_load = _seen_at(tables, load_time), warehouse.last_load(PATIENT)
+def _news_for(
+    warehouse: Warehouse, tables: Tables, load_time: datetime, spec: scd.Dimension | Fact = PATIENT
+) -> Tables:
+    """The rows that a dimension or fact has not seen yet. Older ones would change nothing."""
+    seen, last_load = _seen_at(tables, load_time), warehouse.last_load(spec)
     return {name: received_since(table, last_load) for name, table in seen.items()}
 
 
@@ -192,7 +196,8 @@ def load_admission_fact(spark: SparkSession, folder: str, strict: bool = False)
         lambda: warehouse.load_dimension(PATIENT, views.patients(tables), LAST_LOAD),
         lambda: warehouse.load_dimension(LOCATION, views.locations(tables), LAST_LOAD),
     )
-    star.load_admissions(warehouse, views.admissions(tables), LAST_LOAD, strict)
+    pending = warehouse.pending_facts(ADMISSIONS, views.admissions(tables))
+    star.load_admissions(warehouse, pending, LAST_LOAD, strict)
     return _with_members(
         warehouse.read(ADMISSIONS),
         warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.business_key),
@@ -211,7 +216,8 @@ def load_appointment_fact(spark: SparkSession, folder: str, strict: bool = False
         lambda: warehouse.load_dimension(PATIENT, views.patients(tables), LAST_LOAD),
         lambda: warehouse.load_dimension(CARE_TEAM, views.care_teams(tables), LAST_LOAD),
     )
-    star.load_appointments(warehouse, views.appointments(tables), LAST_LOAD, strict)
+    pending = warehouse.pending_facts(APPOINTMENTS, views.appointments(tables))
+    star.load_appointments(warehouse, pending, LAST_LOAD, strict)
     return _with_members(
         warehouse.read(APPOINTMENTS),
         warehouse.read(PATIENT).select(PATIENT.key, *PATIENT.business_key),
@@ -222,7 +228,8 @@ def load_appointment_fact(spark: SparkSession, folder: str, strict: bool = False
 def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Over three loads, append only new appointments, each tied to the patient version of its load.
 
-    An appointment whose patient is not known yet waits for a later load.
+    A load reads only the rows received since the last one, and those that are waiting because
+    their patient was not known yet.
     """
     tables, warehouse = _unstaged(spark, folder, "appointments", "patients"), _new_warehouse(spark)
     measures = ("appointment_date_key", "status", "no_show")
@@ -234,9 +241,14 @@ def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
         return resolve_keys(dated, {PATIENT.key: [patients]})
 
     for load_time in LOAD_TIMES:
-        seen, news = _seen_at(tables, load_time), _news_for(warehouse, tables, load_time)
-        warehouse.load_dimension(PATIENT, views.patients(news), load_time)
-        warehouse.load_facts(visits, views.appointments(seen), resolve, load_time)
+        patients = views.patients(_news_for(warehouse, tables, load_time))
+        appointments = views.appointments(_news_for(warehouse, tables, load_time, visits))
+        pending, _ = concurrently(
+            spark,
+            partial(warehouse.pending_facts, visits, appointments, with_waiting=True),
+            partial(warehouse.load_dimension, PATIENT, patients, load_time),
+        )
+        warehouse.load_facts(visits, pending, resolve, load_time)
     versions = warehouse.read(PATIENT).selectExpr(
         PATIENT.key, "patient_id", "start_ts AS version_start_ts"
     )
@@ -251,3 +263,12 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     cost = warehouse.read(ADMISSIONS).selectExpr("CAST(sum(total_cost) AS decimal(28, 2))").scalar()
     is_admissions = F.col("table_name") == ADMISSIONS.name
     return star.count_loaded(warehouse).withColumn("total_cost", F.when(is_admissions, cost))
+
+
+def reconcile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, then trace every admission and appointment row to its fact or its fate."""
+    tables, warehouse = open_hospital(spark, folder), _new_warehouse(spark)
+    schemas = {name: STAGING_SCHEMAS[name] for name in star.SOURCES}
+    staged = Staging(spark, new_workspace(spark, "staging")).refresh(tables, schemas)
+    star.load_warehouse(staged, warehouse, LAST_LOAD)
+    return reconcile(tables, staged, warehouse).totals

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from lakeward.hospital.sql import count_where, day, newest, union
-from lakeward.hospital.tables import IDS
+from lakeward.hospital.tables import COLUMN_TYPES, IDS
 
 Rows = Callable[[str], str]
 
@@ -49,7 +49,7 @@ def fits_staging(table: str) -> str:
     return f"(({' OR '.join(condition for _, _, condition in _offences(table))}) IS NOT TRUE)"
 
 
-def _date_key(column: str) -> str:
+def date_key(column: str) -> str:
     return f"strftime({day(column)}, '%Y%m%d')::INT"
 
 
@@ -66,7 +66,7 @@ def _patients(rows: Rows) -> str:
         address FROM {rows("patients")})"""
 
 
-def _care_teams(rows: Rows) -> str:
+def care_teams(rows: Rows) -> str:
     return f"""(SELECT doctor_id, concat_ws(' ', first_name, last_name) AS doctor_name,
         specialization AS specialty, nurse_id, nurse_name, department_id, department_name,
         floor_number, equipment_id AS equip_id, equipment_name AS equip_name, status AS equip_type
@@ -76,13 +76,13 @@ def _care_teams(rows: Rows) -> str:
     LEFT JOIN {rows("equipment")} USING (department_id))"""
 
 
-def _locations(rows: Rows) -> str:
+def locations(rows: Rows) -> str:
     return f"""(SELECT room_id, room_number::VARCHAR AS room_number, room_type, capacity,
         room_floor, bed_id, bed_number AS bed_num
     FROM {rows("rooms")} LEFT JOIN {rows("beds")} USING (room_id))"""
 
 
-def _calendar(rows: Rows) -> str:
+def calendar(rows: Rows) -> str:
     days = union(f"SELECT {day(c)} AS d FROM {rows(t)}" for t in _DATES for c in _DATES[t])
     return f"""(SELECT unnest(generate_series(make_date(year(min(d)), 1, 1),
         make_date(year(max(d)), 12, 31), INTERVAL 1 DAY)) AS full_date FROM ({days}))"""
@@ -137,9 +137,9 @@ CONFORM_ADMISSIONS = f"""
         total_cost::DECIMAL(18, 2) AS total_cost
     FROM admissions WHERE {fits_staging("admissions")}"""
 
-CARE_TEAM_VIEW = f"SELECT * FROM {_care_teams(newest)}"
+CARE_TEAM_VIEW = f"SELECT * FROM {care_teams(newest)}"
 
-LOCATION_VIEW = f"SELECT * FROM {_locations(newest)}"
+LOCATION_VIEW = f"SELECT * FROM {locations(newest)}"
 
 APPOINTMENT_VIEW = f"""
     SELECT appointment_id, patient_id, doctor_id,
@@ -153,19 +153,19 @@ DATE_DIMENSION = f"""
     SELECT strftime(full_date, '%Y%m%d')::INT AS date_key, full_date, year(full_date)::INT AS year,
         quarter(full_date)::INT AS quarter, month(full_date)::INT AS month,
         day(full_date)::INT AS day
-    FROM {_calendar(str)}"""
+    FROM {calendar(str)}"""
 
 PATIENT_DIMENSION = _merged(_patients, "patient_key", ["patient_id"], _IDENTITY, ["address"])
 
 CARE_TEAM_DIMENSION = _merged(
-    _care_teams,
+    care_teams,
     "healthcare_key",
     ["doctor_id", "equip_id"],
     ["department_id", "equip_name", "equip_type", "floor_number", "nurse_name"],
     ["department_name", "specialty"],
 )
 
-_PLACES = union(f"SELECT *, {at} AS load_ts FROM {_locations(_before(at))}" for at in _LOADS)
+_PLACES = union(f"SELECT *, {at} AS load_ts FROM {locations(_before(at))}" for at in _LOADS)
 
 LOCATION_DIMENSION = f"""
     SELECT row_number() OVER (ORDER BY load_ts, room_id, bed_id NULLS FIRST) AS location_key,
@@ -219,24 +219,24 @@ _PATIENT_KEYS = f"""(SELECT patient_id, row_number() OVER (ORDER BY patient_id)
 
 ADMISSION_FACT = f"""
     SELECT admission_id, patient_key, location_key,
-        {_date_key("admission_date")} AS admission_date_key,
-        {_date_key("discharge_date")} AS discharge_date_key,
+        {date_key("admission_date")} AS admission_date_key,
+        {date_key("discharge_date")} AS discharge_date_key,
         total_cost::DECIMAL(18, 2) AS total_cost, {_LOADS[-1]} AS load_date, patient_id, room_id,
         l.bed_id
     FROM {newest("admissions")} a JOIN {_PATIENT_KEYS} USING (patient_id)
     JOIN (SELECT *, row_number() OVER (ORDER BY room_id, bed_id) AS location_key
-        FROM {_locations(newest)}) l USING (room_id)
+        FROM {locations(newest)}) l USING (room_id)
     WHERE {fits_staging("admissions")}
     QUALIFY row_number() OVER (
         PARTITION BY admission_id ORDER BY (l.bed_id = a.bed_id) IS TRUE DESC, l.bed_id) = 1"""
 
 APPOINTMENT_FACT = f"""
     SELECT appointment_id, patient_key, healthcare_key,
-        {_date_key("appointment_date")} AS appointment_date_key, status, no_show,
+        {date_key("appointment_date")} AS appointment_date_key, status, no_show,
         {_LOADS[-1]} AS load_date, patient_id, doctor_id, equip_id
     FROM {newest("appointments")} JOIN {_PATIENT_KEYS} USING (patient_id)
     JOIN (SELECT *, row_number() OVER (ORDER BY doctor_id, equip_id) AS healthcare_key
-        FROM {_care_teams(newest)}
+        FROM {care_teams(newest)}
         QUALIFY row_number() OVER (PARTITION BY doctor_id ORDER BY equip_id) = 1) USING (doctor_id)
     WHERE NOT {_is_bad_date("appointment_date")}"""
 
@@ -244,7 +244,7 @@ _VISITS = union(f"SELECT *, {at} AS load_date FROM {_before(at)('appointments')}
 
 INCREMENTAL_FACTS = f"""
     SELECT appointment_id, patient_key, patient_id, start_ts AS version_start_ts,
-        {_date_key("appointment_date")} AS appointment_date_key, status, no_show, load_date
+        {date_key("appointment_date")} AS appointment_date_key, status, no_show, load_date
     FROM ({_VISITS}) JOIN ({PATIENT_DIMENSION}) USING (patient_id)
     WHERE start_ts <= load_date AND (is_current OR load_date < end_ts)
     QUALIFY load_date = min(load_date) OVER (PARTITION BY appointment_id)"""
@@ -265,10 +265,10 @@ def loadable(table: str, rows: Rows) -> str:
 def star_schema_counts(rows: Rows) -> str:
     loaded, waiting = count_where("is_loaded"), count_where("NOT is_loaded")
     dimensions = {
-        "dim_date": _calendar(rows),
+        "dim_date": calendar(rows),
         "dim_patient": _patients(rows),
-        "dim_location": _locations(rows),
-        "dim_healthcare": _care_teams(rows),
+        "dim_location": locations(rows),
+        "dim_healthcare": care_teams(rows),
     }
     return union(
         [
@@ -284,3 +284,25 @@ def star_schema_counts(rows: Rows) -> str:
 
 
 STAR_SCHEMA_COUNTS = star_schema_counts(staged_newest)
+
+
+def _traced(table: str, member: str, cost: str) -> str:
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in ["received_at", *COLUMN_TYPES[table]])
+    unknown = " ".join(
+        f"""WHEN ({each}_id IN (SELECT {each}_id FROM {staged_newest(f"{each}s")})) IS NOT TRUE
+        THEN 'unknown_{each}'"""
+        for each in ("patient", member)
+    )
+    return f"""SELECT '{table}' AS table_name,
+        date_trunc('month', received_at)::DATE AS upload_month,
+        CASE WHEN NOT fits THEN 'staging_rejected' WHEN {IDS[table]} IS NULL THEN 'no_id'
+            WHEN row_number() OVER (PARTITION BY fits, {IDS[table]} ORDER BY {order}) > 1
+            THEN 'superseded' {unknown} ELSE 'loaded' END AS outcome, {cost} AS cost
+        FROM (SELECT *, {fits_staging(table)} AS fits FROM {table})"""
+
+
+ROW_OUTCOMES = f"""
+    SELECT * EXCLUDE (cost), count(*) AS row_count, sum(cost)::DECIMAL(28, 2) AS total_cost
+    FROM ({_traced("admissions", "room", "total_cost")}
+        UNION ALL {_traced("appointments", "doctor", "NULL")})
+    GROUP BY ALL"""

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakeward.functions.columns import named
-from lakeward.functions.dates import as_utc
 from lakeward.hospital.model import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -18,14 +17,12 @@ from lakeward.hospital.model import (
 from lakeward.operators.frames import Tables, count_rows, union_all
 from lakeward.operators.joins import lookup
 from lakeward.parallel import concurrently
-from lakeward.quality.checks import COMPLETENESS, check_tables
-from lakeward.quality.rules import Rules, TableRules
-from lakeward.sources.scratch import written
+from lakeward.quality.keys import KeyColumn, check_keys
 from lakeward.warehouse import views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import first_members, resolve_keys
 from lakeward.warehouse.staging import Staging
-from lakeward.warehouse.store import CALENDAR, MONTH, Fact, Warehouse
+from lakeward.warehouse.store import CALENDAR, MONTH, Warehouse
 
 ADMISSION_DATES = ("admission_date", "discharge_date")
 APPOINTMENT_DATES = ("appointment_date",)
@@ -41,9 +38,9 @@ def fact_days(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
 
 
 def load_admissions(
-    warehouse: Warehouse, admissions: DataFrame, load_time: datetime, strict: bool = False
+    warehouse: Warehouse, pending: DataFrame, load_time: datetime, strict: bool = False
 ) -> None:
-    """Append new admissions. One whose bed is not in its room gets the room's first bed."""
+    """Append pending admissions. One whose bed is not in its room gets the room's first bed."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         locations = warehouse.read(LOCATION)
@@ -56,13 +53,13 @@ def load_admissions(
         }
         return resolve_keys(rows, members, warehouse.calendar.read(), ADMISSION_DATES)
 
-    warehouse.load_facts(ADMISSIONS, admissions, resolve, load_time, strict)
+    warehouse.load_facts(ADMISSIONS, pending, resolve, load_time, strict)
 
 
 def load_appointments(
-    warehouse: Warehouse, appointments: DataFrame, load_time: datetime, strict: bool = False
+    warehouse: Warehouse, pending: DataFrame, load_time: datetime, strict: bool = False
 ) -> None:
-    """Append new appointments. A doctor stands for the care team with the first equipment item."""
+    """Append pending appointments. A doctor stands for the care team with the first equipment."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         teams = warehouse.current(CARE_TEAM)
@@ -72,7 +69,7 @@ def load_appointments(
         }
         return resolve_keys(rows, members, warehouse.calendar.read(), APPOINTMENT_DATES)
 
-    warehouse.load_facts(APPOINTMENTS, appointments, resolve, load_time, strict)
+    warehouse.load_facts(APPOINTMENTS, pending, resolve, load_time, strict)
 
 
 def load_warehouse(
@@ -89,15 +86,11 @@ def load_warehouse(
     if encrypted:
         staged = {name: staged[name].drop(*encrypted) for name in SOURCES}
 
-    def prepared(fact: Fact, source: DataFrame) -> DataFrame:
-        # Both the calendar and the fact read it, unless an earlier attempt has finished them.
-        return source if warehouse.last_load(fact) == as_utc(load_time) else written(source)
-
     def prepare_facts() -> list[DataFrame]:
         sources = concurrently(
             warehouse.spark,
-            lambda: prepared(ADMISSIONS, views.admissions(staged)),
-            lambda: prepared(APPOINTMENTS, views.appointments(staged)),
+            lambda: warehouse.pending_facts(ADMISSIONS, views.admissions(staged)),
+            lambda: warehouse.pending_facts(APPOINTMENTS, views.appointments(staged)),
         )
         warehouse.extend_calendar(fact_days(*sources), load_time)
         return sources
@@ -134,17 +127,21 @@ def read_star(warehouse: Warehouse) -> Tables:
     return {CALENDAR: warehouse.calendar.read(), **tables}
 
 
-def check_star(warehouse: Warehouse) -> DataFrame:
-    """A quality report on the star's keys: each is unique, and no fact names a missing member."""
+def check_star(star: Tables) -> DataFrame:
+    """`check_keys` for the tables of `read_star`: each one's own key, and the facts' references.
+
+    Only a fact's date may be missing.
+    """
+    keys = [KeyColumn(CALENDAR, "date_key"), *(KeyColumn(d.name, d.key) for d in DIMENSIONS)]
     dimensions = {spec.key: spec.name for spec in DIMENSIONS}
-    dimensions |= {f"{column}_key": CALENDAR for column in ADMISSION_DATES + APPOINTMENT_DATES}
-    tables = {CALENDAR: TableRules(("date_key",))}
-    tables |= {spec.name: TableRules((spec.key,)) for spec in DIMENSIONS}
     for fact in FACTS:
-        references = {key: dimensions[key] for key in fact.columns if key in dimensions}
-        tables[fact.name] = TableRules(fact.columns[:1], references)
-    rules = Rules(tables, max_orphan_rate=0.0, null_is_orphan=False)
-    return check_tables(read_star(warehouse), rules).where(f"metric != '{COMPLETENESS}'")
+        keys.append(KeyColumn(fact.name, fact.columns[0]))
+        keys += [
+            KeyColumn(fact.name, column, dimensions.get(column, CALENDAR), column not in dimensions)
+            for column in fact.columns
+            if column.endswith("_key")
+        ]
+    return check_keys(star, keys)
 
 
 def count_loaded(warehouse: Warehouse) -> DataFrame:

@@ -8,11 +8,13 @@ only the rows that it adds or changes.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.functions.dates import as_utc, labelled_time, moment, time_label
-from lakeward.sources.scratch import checkpointed
+from lakeward.sources.scratch import written
 from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.warehouse import scd
 from lakeward.warehouse.calendar import calendar_of, days_in
@@ -65,8 +67,9 @@ class Warehouse:
         return self.read(spec) if spec.append_only else self.read(spec).where("is_current")
 
     def last_load(self, spec: scd.Dimension | Fact) -> datetime | None:
-        """The time of the latest load that the table holds."""
-        return max(map(labelled_time, self.table(spec).labels()), default=None)
+        """The time of the latest finished load. Rows received before it need not come again."""
+        label = (self.rejects(spec) if isinstance(spec, Fact) else self.table(spec)).last_label()
+        return labelled_time(label) if label else None
 
     def extend_calendar(self, days: DataFrame, load_time: datetime) -> None:
         """Make the date dimension cover the years of these days as well."""
@@ -98,33 +101,46 @@ class Warehouse:
             ],
         )
 
+    def pending_facts(self, fact: Fact, source: DataFrame, with_waiting: bool = False) -> DataFrame:
+        """The source rows whose id is not loaded yet, as the one copy that a fact load makes.
+
+        A source that holds only the rows received since the `last_load` needs ``with_waiting``.
+        That adds the rows which earlier loads set aside, unless the source has newer ones.
+        """
+        table, fact_id = self.table(fact), fact.columns[0]
+        if with_waiting and self.last_load(fact):
+            waiting = self.rejects(fact).read().select(*source.columns)
+            source = source.unionByName(waiting.join(source, fact_id, "left_anti"))
+        if table.exists():
+            # The range reaches the scan, which then skips the files that hold only older ids.
+            span = source.agg(F.min(fact_id), F.max(fact_id)).first()
+            loaded = table.read().where(F.col(fact_id).between(*span))
+            source = source.join(loaded, fact_id, "left_anti")
+        return written(source)
+
     def load_facts(
         self,
         fact: Fact,
-        source: DataFrame,
+        pending: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         load_time: datetime,
         strict: bool = False,
     ) -> None:
-        """Add the source rows whose id is not loaded yet and whose keys ``resolve`` finds.
+        """Add those of the `pending_facts` whose keys ``resolve`` finds.
 
         The others are quarantined and tried again by the next load. If ``strict``, a single one
         fails the load and no fact is added.
         """
         table, rejects, label = self.table(fact), self.rejects(fact), time_label(load_time)
-        if table.holds(label):
-            return
-        if table.exists():
-            source = source.join(table.read(), fact.columns[0], "left_anti")
-        rows = checkpointed(resolve(source)).withColumn("load_date", moment(load_time))
-
-        def set_aside() -> None:
-            rejects.replace(rows.where(f"{UNRESOLVED} != ''"))
-            if strict and not rejects.read().isEmpty():
-                raise RowsRejected(f"Lookups failed for {fact.name}; see {rejects.path}")
-
+        rows = resolve(pending).withColumn("load_date", moment(load_time))
+        waiting = rows.where(f"{UNRESOLVED} != ''")
+        if strict and not waiting.isEmpty():
+            rejects.replace(waiting)
+            raise RowsRejected(f"Lookups failed for {fact.name}; see {rejects.path}")
         loaded = rows.where(f"{UNRESOLVED} = ''").selectExpr(
             *fact.columns, "load_date", f"int(coalesce({fact.dated_by} DIV 100, 0)) AS {MONTH}"
         )
         # Rebalancing gives each month files of a good size and splits a month that is too large.
-        table.append(loaded.hint("rebalance", MONTH), label, provided=[set_aside])
+        append = partial(table.append, loaded.hint("rebalance", MONTH), label)
+        # The waiting rows count last, so none is forgotten before its fact is stored.
+        rejects.replace(waiting, label, provided=[append])

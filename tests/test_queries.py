@@ -4,6 +4,8 @@ import pytest
 
 from lakeward.analytics import queries as analytics
 from lakeward.analytics import sql as analytics_sql
+from lakeward.cleansing import queries as cleansing
+from lakeward.cleansing import sql as cleansing_sql
 from lakeward.identity import queries as identity
 from lakeward.identity import sql as identity_sql
 from lakeward.ingestion import queries as ingestion
@@ -33,6 +35,7 @@ EXPECTED = {
     analytics.point_in_time_lookup: analytics_sql.POINT_IN_TIME_LOOKUP,
     analytics.predict_no_show: analytics_sql.SCORED_VISITS,
     analytics.readmission_rates: analytics_sql.READMISSION_RATES,
+    cleansing.cleanse_all_tables: cleansing_sql.CLEANSING_CHANGES,
     identity.patient_identity_clusters: identity_sql.PATIENT_IDENTITY_CLUSTERS,
     ingestion.csv_round_trip: ingestion_sql.CSV_ROUND_TRIP,
     ingestion.inspect_tables: ingestion_sql.INSPECT_TABLES,
@@ -63,6 +66,7 @@ EXPECTED = {
     quality.check_consistency: quality_sql.CHECK_CONSISTENCY,
     quality.check_timeliness: quality_sql.CHECK_TIMELINESS,
     quality.check_validity: quality_sql.CHECK_VALIDITY,
+    quality.discover_references: quality_sql.LIKELY_REFERENCES,
     quality.error_rate_pivot: quality_sql.ERROR_RATE_PIVOT,
     quality.incomplete_rows: quality_sql.INCOMPLETE_ROWS,
     quality.orphan_cascade: quality_sql.ORPHAN_CASCADE,
@@ -99,6 +103,7 @@ EXPECTED = {
     warehouse.load_patient_dimension: warehouse_sql.PATIENT_DIMENSION,
     warehouse.load_star_schema: warehouse_sql.STAR_SCHEMA_COUNTS,
     warehouse.location_view: warehouse_sql.LOCATION_VIEW,
+    warehouse.reconcile_warehouse: warehouse_sql.ROW_OUTCOMES,
     warehouse.scd_classify_patients: warehouse_sql.PATIENT_CHANGE_CLASSES,
     warehouse.scd_fixed_rejects: warehouse_sql.REFUSED_PATIENT_CHANGES,
     warehouse.scd_inferred_members: warehouse_sql.INFERRED_MEMBERS,

@@ -3,17 +3,25 @@
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeward.hospital.model import STAGING_SCHEMAS
+from lakeward.hospital.model import ADMISSIONS, APPOINTMENTS, STAGING_SCHEMAS
 from lakeward.hospital.privacy import POLICY, WAREHOUSE_POLICY
-from lakeward.warehouse import scd
+from lakeward.sources import files
+from lakeward.sources.files import create_whole
+from lakeward.sources.scratch import written
+from lakeward.warehouse import scd, store
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import first_members, resolve_keys
+from lakeward.warehouse.queries import incremental_fact_load
+from lakeward.warehouse.reconciliation import reconcile
 from lakeward.warehouse.staging import DAY, Field, RowsRejected, Staging, under_policy
+from lakeward.warehouse.star import check_star, read_star, stage_and_load
 from lakeward.warehouse.store import Fact, Warehouse
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 FIRST, SECOND, THIRD = (datetime(2025, month, 1) for month in (1, 2, 3))
 
@@ -129,22 +137,26 @@ def test_facts_wait_for_their_members_and_are_loaded_once(frame, warehouse):
         people = warehouse.current(PERSON).select("id", "person_key")
         return resolve_keys(rows, {"person_key": [people]}, warehouse.calendar.read(), ["day"])
 
+    def load(load_time, strict=False):
+        pending = warehouse.pending_facts(VISITS, visits)
+        warehouse.load_facts(VISITS, pending, resolve, load_time, strict)
+
     def waiting():
         return rows_of(warehouse.rejects(VISITS).read(), "visit_id", "unresolved_keys")
 
     warehouse.extend_calendar(days_in(visits.where("id = 1"), "day"), FIRST)
     warehouse.load_dimension(PERSON, frame([(1, "Ash", "1", "Elm Row")], PEOPLE), FIRST)
     with pytest.raises(RowsRejected):
-        warehouse.load_facts(VISITS, visits, resolve, FIRST, strict=True)
+        load(FIRST, strict=True)
     assert not warehouse.table(VISITS).exists()
-    warehouse.load_facts(VISITS, visits, resolve, FIRST)
+    load(FIRST)
     assert waiting() == [(3, "person_key,day_key"), (4, "day_key")]
 
     warehouse.extend_calendar(days_in(visits.where("id = 2"), "day"), SECOND)
     moved_and_new = frame([(1, "Ash", "1", "Oak Row"), (2, "Fir", "2", "Bay Row")], PEOPLE)
     warehouse.load_dimension(PERSON, moved_and_new, SECOND)
     for load_time in (SECOND, THIRD):
-        warehouse.load_facts(VISITS, visits, resolve, load_time)
+        load(load_time)
     assert rows_of(warehouse.read(VISITS)) == [
         (1, 1, 20240229, FIRST, 202402),
         (2, 1, None, FIRST, 0),
@@ -152,3 +164,111 @@ def test_facts_wait_for_their_members_and_are_loaded_once(frame, warehouse):
     ]
     assert waiting() == [(4, "day_key")]
     assert warehouse.calendar.read().count() == 366 + 365
+
+
+@pytest.mark.parametrize("failing", [None, "/rejects/", "/visits"])
+def test_a_load_of_only_the_news_still_retries_what_waits(frame, warehouse, monkeypatch, failing):
+    visits = replace(VISITS, name="visits")
+
+    def load(rows, people, load_time):
+        members = frame([(each, each) for each in people], "id bigint, person_key bigint")
+        news = frame(rows, "visit_id bigint, id bigint, day_key int")
+        pending = warehouse.pending_facts(visits, news, with_waiting=True)
+        resolve = partial(resolve_keys, members={"person_key": [members]})
+        warehouse.load_facts(visits, pending, resolve, load_time)
+
+    def create_or_stop(spark, path, content):
+        if path.startswith(warehouse.path + failing):
+            raise InterruptedError
+        create_whole(spark, path, content)
+
+    load([(1, 1, 20240101), (2, 2, 20240102), (3, 2, 20240103), (4, 9, None)], [1], FIRST)
+    second = [(1, 2, 20250101), (3, 2, 20250103)], [1, 2], SECOND
+    if failing:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "create_whole", create_or_stop)
+            load(*second)
+        assert warehouse.last_load(visits) == FIRST
+    load(*second)
+    loaded = [(1, 1, 20240101, FIRST), (2, 2, 20240102, SECOND), (3, 2, 20250103, SECOND)]
+    assert rows_of(warehouse.read(visits).drop("month_key")) == loaded
+    assert rows_of(warehouse.rejects(visits).read(), "visit_id") == [(4,)]
+
+
+def test_later_fact_loads_read_only_new_rows_and_copy_them_once(spark, sample_tables, monkeypatch):
+    plans = []
+
+    def recording_written(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return written(rows)
+
+    monkeypatch.setattr(store, "written", recording_written)
+    incremental_fact_load(spark, sample_tables)
+    assert ["GreaterThanOrEqual(received_at" in plan for plan in plans] == [False, True, True]
+
+
+@pytest.fixture
+def star(spark, made_tables, folder):
+    """The uploads, staging tables and warehouse of a made-up hospital with one bed."""
+    stay = {"admission_date": "2024-01-05", "patient_id": 1, "room_id": 1}
+    rebilled = stay | {"admission_id": 1, "total_cost": 20, "received_at": datetime(2024, 2, 9)}
+    uploads = made_tables(
+        patients=[{"patient_id": 1}],
+        rooms=[{"room_id": 1}],
+        doctors=[{"doctor_id": 1}],
+        admissions=[
+            stay | {"admission_id": 1, "total_cost": 10},
+            *[rebilled] * 2,
+            stay | {"admission_id": 2, "total_cost": -3},
+            stay | {"admission_id": 3, "patient_id": 9, "room_id": 9},
+            stay | {"admission_id": 4, "room_id": None, "total_cost": 40},
+            stay | {"admission_date": "2024-02-30", "total_cost": 50},
+            stay | {"total_cost": 60},
+        ],
+        appointments=[{"appointment_id": n, "patient_id": 1, "doctor_id": n} for n in (1, 2)],
+    )
+    staging, warehouse = Staging(spark, f"{folder}/staging"), Warehouse(spark, f"{folder}/star")
+    stage_and_load(uploads, staging, warehouse, FIRST)
+    return uploads, staging.zone.tables(), warehouse
+
+
+def test_every_uploaded_row_is_accounted_for_and_tampering_shows(star):
+    totals = [(t[:3], month.month, *rest) for t, month, *rest in rows_of(reconcile(*star).totals)]
+    assert totals == [
+        ("adm", 1, "loaded", 1, -3),
+        ("adm", 1, "no_id", 1, 60),
+        ("adm", 1, "staging_rejected", 1, 50),
+        ("adm", 1, "superseded", 1, 10),
+        ("adm", 1, "unknown_patient", 1, None),
+        ("adm", 1, "unknown_room", 1, 40),
+        ("adm", 2, "loaded", 1, 20),
+        ("adm", 2, "superseded", 1, 20),
+        ("app", 1, "loaded", 1, None),
+        ("app", 1, "unknown_doctor", 1, None),
+    ]
+    warehouse = star[2]
+    assert rows_of(check_star(read_star(warehouse)), "status") == [("PASS",)] * 13
+
+    # Deliberately corrupted: other amounts, a new id, an unknown patient and a missing location.
+    facts = warehouse.table(ADMISSIONS)
+    changes = {
+        "admission_id": "IF(admission_id = 2, 7, admission_id)",
+        "patient_key": "IF(admission_id = 2, 99, patient_key)",
+        "total_cost": "total_cost + 1",
+        "location_key": "IF(admission_id = 1, NULL, location_key)",
+    }
+    facts.replace(facts.read().withColumns({name: F.expr(sql) for name, sql in changes.items()}))
+    warehouse.table(APPOINTMENTS).append(warehouse.read(APPOINTMENTS))
+    result = reconcile(*star)
+    assert rows_of(result.imbalances, "table_name", "row_id", "outcome") == [
+        ("admissions", 1, "fact_differs"),
+        ("admissions", 2, "fact_missing"),
+        ("admissions", 7, "fact_unexpected"),
+        ("appointments", 1, "fact_differs"),
+    ]
+    assert result.totals.where("startswith(outcome, 'fact_')").count() == 4
+    assert rows_of(check_star(read_star(warehouse)).where("status = 'FAIL'").drop("status")) == [
+        ("fact_admissions", "location_key", 2, 1, 1, 0, 0),
+        ("fact_admissions", "patient_key", 2, 0, 2, 1, 0),
+        ("fact_appointments", "appointment_id", 2, 0, 1, 0, 2),
+    ]
