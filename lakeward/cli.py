@@ -3,7 +3,9 @@
 import argparse
 import json
 import sys
+import warnings
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from functools import cached_property
 from importlib import import_module
@@ -11,34 +13,45 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.analytics.dashboard import refresh_dashboard
-from lakeward.functions.dates import as_utc, utc_now
+from lakeward.cleansing.repairs import Repairs, cleanse_tables
+from lakeward.functions.columns import quoted
+from lakeward.functions.dates import as_utc, time_label, utc_now
 from lakeward.hospital.model import STAGING_SCHEMAS
 from lakeward.hospital.privacy import ACCESS, WAREHOUSE_POLICY
-from lakeward.hospital.rules import QUALITY_RULES
+from lakeward.hospital.rules import QUALITY_RULES, REPAIRS
 from lakeward.ingestion.jobs import Ingested, ingest_database, ingest_uploads, stamped, store_typed
-from lakeward.operators.frames import count_rows
-from lakeward.parallel import Outcome, TablesFailed
-from lakeward.plans.curate import curate
+from lakeward.operators.frames import count_rows, literal_frame, settled
+from lakeward.parallel import TablesFailed, TableSkipped
+from lakeward.plans.curate import curate, curate_folder
 from lakeward.plans.lake import Lake
 from lakeward.privacy.access import AccessDenied, Vault
 from lakeward.privacy.keys import Key
 from lakeward.privacy.policy import Policy
-from lakeward.privacy.securing import describe_secured, secure_tables
+from lakeward.privacy.securing import (
+    OldCopiesRemain,
+    count_readable,
+    describe_secured,
+    rotate_key,
+    secure_tables,
+)
 from lakeward.profiling.jobs import save_profiles
+from lakeward.quality import summaries
+from lakeward.quality.discovery import discover_references, propose_rules
 from lakeward.quality.publishing import ChecksFailed, publish_passing, require_passing
-from lakeward.quality.reports import read_reports, run_checks
+from lakeward.quality.reports import run_checks, summarize_reports
 from lakeward.quality.rules import Rules
-from lakeward.quality.summaries import scorecard
 from lakeward.runlog import timeline
 from lakeward.session import start_session
 from lakeward.sources import files
 from lakeward.sources.database import Database
+from lakeward.sources.exports import export_csv
+from lakeward.sources.scratch import temporary_steps
+from lakeward.sources.tables import superseded_under
 from lakeward.sources.zones import TableFolder
 from lakeward.streaming.hospital import HospitalStreams
+from lakeward.warehouse.reconciliation import reconcile
 from lakeward.warehouse.staging import RowsRejected, under_policy
-from lakeward.warehouse.star import check_star, count_loaded, load_warehouse
-
-SHOWN_ROWS = 200
+from lakeward.warehouse.star import check_star, count_loaded, load_warehouse, read_star
 
 _STREAM_JOBS = [name for name in vars(HospitalStreams) if not name.startswith("_")]
 
@@ -55,6 +68,17 @@ _OPTIONS = {
     "uploads": {"nargs": "+", "help": "headed CSV files, or folders of them, named after tables"},
     "query": {"type": _ready_made_query, "help": "package and name, such as quality.orphan_rows"},
     "job": {"choices": _STREAM_JOBS},
+    "summary": {"choices": list(summaries.BY_NAME), "nargs": "?", "default": "scorecard"},
+    "table": {"help": "name of a table in the input folder"},
+    "folder": {"help": "new folder for the CSV files"},
+    "--latest": {"action": "store_true", "help": "use the latest report only"},
+    "--schemas": {"help": "JSON file of declared column types by table (default: infer all)"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no field holds a line break, so many tasks can read one file",
+    },
+    "--repairs": {"help": "JSON file of fillers, dates and spellings (default: the hospital's)"},
+    "--new-key": {"required": True, "help": "file of the key to move to"},
     "--inboxes": {"required": True, "help": "folder with one subfolder of arrivals per table"},
     "--connection": {"required": True, "help": "JSON file with a JDBC 'url' and its properties"},
     "--filter": {"default": "", "help": "take only tables whose name contains this"},
@@ -67,32 +91,42 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    "ingest": ["uploads"],
+    "ingest": ["uploads", "--schemas", "--single-line"],
     "ingest-database": ["--connection", "--filter"],
     "profile": ["--input"],
+    "cleanse": ["--input", "--repairs"],
+    "discover": ["--input"],
     "check": ["--input", "--rules", "--strict"],
     "publish": ["--input", "--rules"],
     "secure": ["--input", "--policy", "--key"],
+    "rotate-key": ["--policy", "--key", "--new-key"],
     "stage": ["--policy", "--strict"],
     "load": ["--policy", "--strict"],
     "dashboard": [],
     "curate": ["--input", "--rules", "--policy", "--key", "--strict"],
+    "curate-folder": ["--input", "--rules", "--policy", "--key"],
     "stream": ["job", "--inboxes", "--key"],
     "query": ["query", "--input"],
     "reveal": ["--user", "--policy", "--key"],
+    "export": ["table", "folder", "--input"],
     "verify": [],
+    "reconcile": ["--policy"],
+    "report": ["summary", "--latest"],
     "scorecard": [],
     "log": [],
+    "leftovers": [],
 }
 
-# The run-log layer of each command that changes the lake. Curate logs its stages itself.
+# The run-log layer of each command that changes the lake. Curating logs its own stages.
 _LAYERS = {
     "ingest": "ingestion",
     "ingest-database": "ingestion",
     "profile": "profiling",
+    "cleanse": "cleansing",
     "check": "quality",
     "publish": "quality",
     "secure": "security",
+    "rotate-key": "security",
     "stage": "staging",
     "load": "warehouse",
     "dashboard": "dashboard",
@@ -102,7 +136,7 @@ _LAYERS = {
 
 
 class Commands:
-    """One method per command. Each returns the table to print."""
+    """One method per command. Each returns a summary to print, never a table of unbounded size."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
@@ -117,8 +151,16 @@ class Commands:
 
     def ingest(self) -> DataFrame:
         """land CSV uploads unchanged, catalog them and keep them as typed tables"""
-        lake, uploads = self._lake, self._options.uploads
-        return self._keep(ingest_uploads(self._spark, uploads, lake.landing, lake.catalog))
+        lake, options = self._lake, self._options
+        ingested = ingest_uploads(
+            self._spark,
+            options.uploads,
+            lake.landing,
+            lake.catalog,
+            schemas=self._json(options.schemas) if options.schemas else None,
+            multi_line=not options.single_line,
+        )
+        return self._keep(ingested)
 
     def ingest_database(self) -> DataFrame:
         """do the same for the tables of a database"""
@@ -131,6 +173,22 @@ class Commands:
         """profile every column of every table"""
         return save_profiles(self._input.load(), self._lake.profiles)
 
+    def cleanse(self) -> DataFrame:
+        """repair spaces, fillers, dates and spellings into the clean zone"""
+        path = self._options.repairs
+        repairs = Repairs(**self._json(path)) if path else REPAIRS
+        return cleanse_tables(self._input.load(), repairs, self._lake.clean)
+
+    def discover(self) -> DataFrame:
+        """find which columns hold the ids of which tables, and save rules that say so"""
+        tables = self._input.load()
+        found = discover_references(tables)
+        rules = json.dumps(asdict(propose_rules(tables, found)), indent=1)
+        path = f"{self._lake.root}/proposed_rules/{time_label(utc_now())}.json"
+        files.create_whole(self._spark, path, rules.encode())
+        print(f"Rules for --rules are in {path}")
+        return found
+
     def check(self) -> DataFrame:
         """check completeness, keys and references, and save the report"""
         report = run_checks(self._input.load(), self._rules, self._lake.reports, self._time)
@@ -147,7 +205,13 @@ class Commands:
         """mask and encrypt every table into the secured zone"""
         lake = self._lake
         outcome = secure_tables(self._input, self._policy, self._key, lake.secured, lake.audit)
-        return describe_secured(outcome.require_all(), self._policy)
+        return describe_secured(outcome.require_any(), self._policy)
+
+    def rotate_key(self) -> DataFrame:
+        """move the secured zone to a new key"""
+        lake, new = self._lake, Key.read(self._spark, self._options.new_key)
+        rotated = rotate_key(lake.secured, self._policy, self._key, new, lake.audit)
+        return count_readable(rotated, self._policy, new)
 
     def stage(self) -> DataFrame:
         """refresh the staging tables from the secured zone"""
@@ -179,6 +243,11 @@ class Commands:
             stop_on_failed_checks=self._options.strict,
         )
 
+    def curate_folder(self) -> DataFrame:
+        """profile, check and secure any tables, and go on past those that fail"""
+        places = self._input.path, self._lake.root
+        return curate_folder(self._spark, *places, self._rules, self._policy, self._key, self._time)
+
     def stream(self) -> DataFrame:
         """let a streaming job take in what has arrived since it last ran"""
         jobs = HospitalStreams(self._spark, self._options.inboxes, self._lake.streams)
@@ -190,26 +259,50 @@ class Commands:
     def query(self) -> DataFrame:
         """run a ready-made query and store its result in the lake"""
         query = self._options.query
-        return self._lake.results.replace(query.__name__, query(self._spark, self._input.path))
+        stored = self._lake.results.replace(query.__name__, query(self._spark, self._input.path))
+        print(f"The result is in {self._lake.results.path}")
+        return count_rows(row_count={query.__name__: stored})
 
     def reveal(self) -> DataFrame:
         """show the first decrypted rows of each secured table to a user who may see them"""
         vault = Vault(self._lake.secured, self._policy, self._key, ACCESS, self._lake.audit)
         return vault.preview(self._options.user).cells
 
+    def export(self) -> DataFrame:
+        """write a table as plain headed CSV for other tools"""
+        name = self._options.table
+        return count_rows(row_count={name: export_csv(self._input[name], self._options.folder)})
+
     def verify(self) -> DataFrame:
         """check that every key in the star schema names exactly one row"""
-        return check_star(self._lake.warehouse)
+        return check_star(read_star(self._lake.warehouse))
+
+    def reconcile(self) -> DataFrame:
+        """trace every secured admission and appointment row to its fact or its fate"""
+        lake, encrypted = self._lake, self._policy.encrypted
+        staged = {name: rows.drop(*encrypted) for name, rows in lake.staging.zone.tables().items()}
+        schemas = under_policy(STAGING_SCHEMAS, self._policy)
+        secured = self._stamped(lake.secured.tables())
+        return reconcile(secured, staged, lake.warehouse, schemas).totals
+
+    def report(self) -> DataFrame:
+        """sum up the saved quality reports"""
+        options = self._options
+        return summarize_reports(self._spark, self._lake.reports, options.summary, options.latest)
 
     def scorecard(self) -> DataFrame:
         """show the pass rate of every saved quality report"""
-        history = read_reports(self._spark, self._lake.reports)
-        return scorecard(history)
+        return summarize_reports(self._spark, self._lake.reports, "scorecard")
 
     def log(self) -> DataFrame:
         """show the newest events of the run log"""
         return timeline.newest(self._lake.run_log.read())
 
+    def leftovers(self) -> DataFrame:
+        """list the replaced copies that earlier runs have left, which can be deleted"""
+        folders = superseded_under(self._spark, self._lake.root)
+        return literal_frame(self._spark, [(folder,) for folder in folders], "folder string")
+
     @cached_property
     def _input(self) -> TableFolder:
         folder = self._options.input or self._lake.loaded.path
@@ -237,8 +330,7 @@ class Commands:
         return json.loads(files.read_bytes(self._spark, path))
 
     def _keep(self, ingested: Ingested) -> DataFrame:
-        stored = store_typed(ingested.tables, self._lake.loaded, self._time)
-        Outcome(stored, ingested.failed).require_all()
+        store_typed(ingested.tables, self._lake.loaded, self._time)
         return ingested.columns
 
 
@@ -255,12 +347,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and print its result. Returns 1 if the job refused to go on."""
-    options = _parser().parse_args(arguments)
-    try:
-        result = Commands(spark or start_session(), options).run(options.command)
-    except (AccessDenied, ChecksFailed, FileNotFoundError, RowsRejected, TablesFailed) as refusal:
-        print(f"lakeward: {refusal}", file=sys.stderr)
-        return 1
-    result.orderBy(*result.columns[:3]).show(SHOWN_ROWS, truncate=60)
-    return 0
+    """Run a command and print its whole result.
+
+    Returns 1 if the job refused to go on or left a table out, which is then named with its error.
+    """
+    options, refused = _parser().parse_args(arguments), False
+    spark = spark or start_session()
+    with warnings.catch_warnings(record=True) as caught, temporary_steps(spark):
+        for category in (TableSkipped, OldCopiesRemain):
+            warnings.simplefilter("always", category)
+        try:
+            result = settled(Commands(spark, options).run(options.command))
+            result.orderBy(*map(quoted, result.columns[:3])).show(result.count(), truncate=False)
+        except (AccessDenied, ChecksFailed, OSError, RowsRejected, TablesFailed) as refusal:
+            print(f"lakeward: {refusal}", file=sys.stderr)
+            refused = True
+    for warning in caught:
+        print(f"lakeward: {warning.message}", file=sys.stderr)
+    return int(refused or any(warning.category is TableSkipped for warning in caught))

@@ -1,28 +1,31 @@
-"""The whole flow from raw hospital tables to the star schema."""
+"""The flows from raw tables to the secured zone, and on to the hospital's star schema."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.columns import named
-from lakeward.functions.dates import time_label
+from lakeward.functions.dates import time_label, utc_now
 from lakeward.hospital.model import STAGING_SCHEMAS
 from lakeward.hospital.privacy import WAREHOUSE_POLICY
 from lakeward.hospital.rules import QUALITY_RULES
-from lakeward.hospital.tables import open_as_uploaded
 from lakeward.ingestion.jobs import stamped
-from lakeward.operators.frames import Tables, count_rows, union_all
+from lakeward.operators.frames import Tables, count_rows, literal_frame, union_all
+from lakeward.parallel import Outcome, try_each_table
 from lakeward.plans.lake import Lake
 from lakeward.privacy.keys import Key
 from lakeward.privacy.policy import Policy
-from lakeward.privacy.securing import secure_tables
-from lakeward.profiling.jobs import save_profiles
+from lakeward.privacy.securing import count_protected, secure_tables
+from lakeward.profiling.jobs import profile_columns, save_profiles
 from lakeward.quality.checks import FAIL, PASS
-from lakeward.quality.publishing import require_passing
+from lakeward.quality.publishing import FAILED_METRICS, require_passing
 from lakeward.quality.reports import run_checks
 from lakeward.quality.rules import Rules
+from lakeward.runlog.log import FAILED, SUCCESS
+from lakeward.sources.zones import TableFolder
 from lakeward.warehouse.staging import under_policy
 from lakeward.warehouse.star import count_loaded, load_warehouse
 
@@ -39,9 +42,13 @@ def curate(
     rules: Rules = QUALITY_RULES,
     policy: Policy = WAREHOUSE_POLICY,
     stop_on_failed_checks: bool = False,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Profile, check, protect, stage and load the tables into the lake at ``output_folder``.
 
+    Every table of the folder, or those named in ``only``, is profiled, checked and secured. The
+    hospital's tables then go on to staging and the warehouse.
+
     Each stage is logged. One that fails is tried once more and then stops the later ones. Only
     secured rows are staged, and running again on the same input adds nothing to the warehouse.
 
@@ -49,7 +56,8 @@ def curate(
     failed checks, secured rows, staged and rejected rows, and loaded and waiting rows.
     """
     schemas, run_id = under_policy(STAGING_SCHEMAS, policy), f"run-{time_label(run_time)}"
-    uploads, lake = open_as_uploaded(spark, input_folder), Lake(spark, output_folder)
+    uploads = TableFolder(spark, input_folder, only).require_tables()
+    lake = Lake(spark, output_folder)
 
     def stage(name: str, job: Callable[[], T]) -> T:
         return lake.run_log.run(name, job, retries=1)
@@ -75,6 +83,71 @@ def curate(
     )
 
 
+def curate_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    rules: Rules,
+    policy: Policy,
+    key: Key,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Profile, check and secure whichever tables a folder holds, and log each of these stages.
+
+    Returns one row per table. One that cannot be read or written has the ``status`` 'failed' and
+    its ``error_message``, and stops no other. The rest have 'success', even if checks fail, with
+    their shape and null cells, their checks' errors, and how many cells were masked or encrypted.
+    It is an error if no table at all can be used.
+    """
+    uploads, lake = TableFolder(spark, input_folder).require_tables(), Lake(spark, output_folder)
+    profiles, sound = lake.run_log.run(
+        "profiling",
+        partial(_profile_sound_tables, uploads, lake.profiles),
+        describe=lambda result: result[1].summary(),
+    )
+    check = partial(run_checks, sound.done, rules, lake.reports, run_time or utc_now())
+    report = lake.run_log.run("quality", check)
+    secure = partial(secure_tables, sound.done, policy, key, lake.secured, lake.audit)
+    secured = lake.run_log.run("security", secure, describe=Outcome.summary)
+
+    shape = named(
+        row_count="max(row_count)", column_count="int(count(*))", null_cells="sum(null_count)"
+    )
+    verdict = named(
+        checks="count(*)", error_count="sum(error_count)", failed_metrics=FAILED_METRICS
+    )
+    figures = (
+        profiles.groupBy("table_name")
+        .agg(*shape)
+        .join(report.groupBy("table_name").agg(*verdict), "table_name")
+        .join(count_protected(secured.require_any(), policy), "table_name")
+    )
+    outcomes = [(name, SUCCESS, None) for name in secured.done]
+    outcomes += [(name, FAILED, error) for name, error in (sound.failed | secured.failed).items()]
+    schema = "table_name string, status string, error_message string"
+    return literal_frame(spark, outcomes, schema).join(figures, "table_name", "left")
+
+
+def _profile_sound_tables(uploads: TableFolder, folder: str) -> tuple[DataFrame, Outcome]:
+    """The saved profiles, and which tables could be read to their end."""
+    opened = try_each_table(uploads.spark, uploads, uploads.__getitem__)
+    tables = opened.require_any()
+
+    def alone(name: str) -> DataFrame:
+        profile_columns({name: tables[name]}).collect()
+        return tables[name]
+
+    try:
+        return save_profiles(tables, folder), opened
+    except Exception:
+        # One job profiles all tables. Only if it fails are they tried one by one.
+        tried = try_each_table(uploads.spark, tables, alone)
+        if not tried.failed:
+            raise
+    sound = Outcome(tried.done, opened.failed | tried.failed)
+    return save_profiles(sound.require_any(), folder), sound
+
+
 def _tally(**stages: tuple[DataFrame, str, str]) -> DataFrame:
     counts = union_all(
         rows.selectExpr(f"'{name}' AS stage", "table_name", f"{ok} AS ok", f"{bad} AS bad")

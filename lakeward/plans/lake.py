@@ -23,6 +23,7 @@ class Lake:
         self.landing = f"{root}/landing"
         self.loaded = Zone(spark, f"{root}/loaded")
         self.catalog = Zone(spark, f"{root}/catalog")
+        self.clean = Zone(spark, f"{root}/clean")
         self.profiles = f"{root}/profiles"
         self.reports = f"{root}/reports"
         self.trusted = Zone(spark, f"{root}/trusted")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.functions.dates import utc_now
+from lakeward.hospital.tables import SCHEMAS
 from lakeward.plans.curate import curate
 from lakeward.privacy.keys import Key
 from lakeward.sources.scratch import new_workspace
 
 
 def curate_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """A trial run of all five stages under a key that is never kept, with each stage's counts."""
-    return curate(spark, folder, new_workspace(spark, "lake"), Key.generate(), utc_now())
+    """The five stages' counts for the hospital tables, in a trial under a key that is not kept."""
+    lake = new_workspace(spark, "lake")
+    return curate(spark, folder, lake, Key.generate(), utc_now(), only=SCHEMAS)

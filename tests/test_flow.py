@@ -2,20 +2,26 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from lakeward.cli import main
 from lakeward.hospital.model import PATIENT
 from lakeward.hospital.tables import open_hospital
-from lakeward.plans.curate import curate
+from lakeward.parallel import TableSkipped
+from lakeward.plans.curate import curate, curate_folder
 from lakeward.plans.lake import Lake
 from lakeward.privacy.keys import Key
+from lakeward.privacy.policy import Policy
 from lakeward.quality.publishing import ChecksFailed
+from lakeward.quality.rules import Rules, TableRules
 from lakeward.sources.formats import CSV
 from lakeward.warehouse.staging import RowsRejected
-from lakeward.warehouse.star import check_star, count_loaded, stage_and_load
+from lakeward.warehouse.star import check_star, count_loaded, read_star, stage_and_load
 from tests.comparison import rows_of
 
 RUN_TIME = datetime(2026, 1, 1)
@@ -30,12 +36,15 @@ def test_a_curated_lake_is_logged_protected_whole_and_stable(spark, sample_table
     key, lake = Key.generate(), Lake(spark, folder)
     counts = rows_of(curate(spark, sample_tables, folder, key, RUN_TIME))
 
+    stages_of_a_foreign_table = [stage for stage, name, *_ in counts if name == "orders"]
+    assert stages_of_a_foreign_table == STAGES[:3]
     assert logged(lake) == [(stage, "success") for stage in STAGES]
     assert rows_of(lake.audit.read(), "user_name", "action_name") == [("system", "run_security")]
     staged = lake.staging.zone.tables()["patients"]
     assert staged.where(f"NOT startswith(national_id, '{key.id}:')").isEmpty()
     assert lake.warehouse.read(PATIENT).where("NOT endswith(last_name, '****')").isEmpty()
-    assert rows_of(check_star(lake.warehouse), "error_count", "status") == [(0, "PASS")] * 13
+    keys = check_star(read_star(lake.warehouse))
+    assert rows_of(keys, "dangling_count", "ambiguous_count", "status") == [(0, 0, "PASS")] * 13
     assert rows_of(curate(spark, sample_tables, folder, key, RUN_TIME + timedelta(1))) == counts
 
 
@@ -56,6 +65,32 @@ def test_a_failing_stage_is_tried_twice_and_stops_the_later_ones(spark, sample_t
     assert logged(Lake(spark, str(tmp_path))) == [("profiling", "failed")] * 2
 
 
+def test_any_folder_is_curated_past_tables_that_fail_at_any_point(spark, tmp_path):
+    # Two tables are deliberately corrupt: one in its footer and one only in its rows.
+    uploads, lake = tmp_path / "uploads", Lake(spark, f"{tmp_path}/lake")
+    uploads.mkdir()
+    (uploads / "cards.csv").write_text("id,owner,number\n1,Ash,card-0001\n1,,card-0002\n")
+    (uploads / "blocked.csv").write_text("id\n1\n")
+    (uploads / "unopenable.parquet").write_text("not Parquet")
+    pq.write_table(pa.table({"id": range(1000)}), damaged := uploads / "unreadable.parquet")
+    damaged.write_bytes(b"PAR1" + b"\xff" * 200 + damaged.read_bytes()[204:])
+    Path(lake.secured.path).mkdir(parents=True)
+    Path(lake.secured.table("blocked").path).write_text("A file stands where a folder is needed.")
+    rules, policy = Rules({"cards": TableRules(("id",))}), Policy(("owner",), ("number",))
+
+    with pytest.warns(TableSkipped):
+        result = curate_folder(spark, str(uploads), lake.root, rules, policy, Key.generate())
+    outcomes = {name: rest for name, *rest in rows_of(result)}
+    cards = outcomes.pop("cards")
+    assert cards == ["success", None, 2, 3, 1, 2, 2, "completeness,uniqueness", 1, 2]
+    assert list(outcomes) == ["blocked", "unopenable", "unreadable"]
+    for status, error, *figures in outcomes.values():
+        assert status == "failed" and error and set(figures) == {None}
+    assert logged(lake) == [(stage, "success") for stage in STAGES[:3]]
+    assert "unreadable" in lake.run_log.read().where("layer = 'profiling'").first().message
+    assert rows_of(lake.audit.read(), "action_name") == [("run_security",)]
+
+
 def test_nothing_is_loaded_if_staging_fails(spark, hostile_tables, folder):
     lake, tables = Lake(spark, folder), open_hospital(spark, hostile_tables)
     with pytest.raises(RowsRejected):
@@ -75,7 +110,9 @@ def key_file(tmp_path):
     return tmp_path / "key"
 
 
-def test_commands_take_uploads_to_the_dashboard(lakeward, key_file, spark, sample_tables, folder):
+def test_commands_take_uploads_to_the_dashboard(
+    lakeward, key_file, spark, sample_tables, folder, capsys
+):
     tables = open_hospital(spark, sample_tables)
     for name, table in tables.items():
         CSV.writer(table.drop("received_at")).save(f"{folder}/{name}.csv")
@@ -87,10 +124,20 @@ def test_commands_take_uploads_to_the_dashboard(lakeward, key_file, spark, sampl
     assert logged(lake) == [(s, "success") for s in ["ingestion", *STAGES[2:], "dashboard"]]
     assert all(count > 0 for (count,) in rows_of(count_loaded(lake.warehouse), "row_count"))
 
+    capsys.readouterr()
+    assert lakeward("reconcile") == 0
+    assert "|loaded" in (shown := capsys.readouterr().out) and "fact_" not in shown
+    assert lakeward("reveal", "--user", "doctor", "--key", key_file) == 0
+    shown = capsys.readouterr().out
+    for name, table in tables.items():
+        cells = min(table.count(), 10) * (len(table.columns) - 1)
+        assert shown.count(f"\n|{name}") == cells
+
 
 def test_commands_take_other_tables_rules_and_policies(lakeward, key_file, tmp_path, capsys):
     # The card number is made up.
-    (tmp_path / "cards.csv").write_text("id,number\n1,card-0001\n1,card-0001\n")
+    number = "card-0001" + "-0000" * 20
+    (tmp_path / "cards.csv").write_text(f"id,number\n1,{number}\n1,{number}\n")
     (tmp_path / "rules.json").write_text(json.dumps({"tables": {"cards": {"key": ["id"]}}}))
     (tmp_path / "policy.json").write_text(json.dumps({"encrypted": ["number"]}))
     source, rules = ("--input", tmp_path), ("--rules", tmp_path / "rules.json")
@@ -105,7 +152,22 @@ def test_commands_take_other_tables_rules_and_policies(lakeward, key_file, tmp_p
     assert lakeward("scorecard") == lakeward("log") == 0
     assert "card-0001" not in capsys.readouterr().out
     assert lakeward("reveal", "--user", "doctor", *protection) == 0
-    assert "card-0001" in capsys.readouterr().out
+    assert number in capsys.readouterr().out
+
+    (tmp_path / "new key").write_text(Key.generate().material.hex())
+    assert lakeward("rotate-key", *protection, "--new-key", tmp_path / "new key") == 0
+    assert lakeward("reveal", "--user", "doctor", *protection) == 0
+    assert lakeward("cleanse", *source) == lakeward("discover", *source) == 0
+    (proposed,) = (tmp_path / "lake" / "proposed_rules").glob("*.json")
+    assert lakeward("check", *source, "--rules", proposed, "--strict") == 1
+    assert lakeward("report", "matrix", "--latest") == lakeward("leftovers") == 0
+    assert lakeward("export", "cards", tmp_path / "export", *source) == 0
+    assert "card-0001" not in capsys.readouterr().out
+
+    (tmp_path / "broken.parquet").write_text("Deliberately not Parquet.")
+    assert lakeward("curate-folder", *source, *rules, *protection) == 1
+    printed = capsys.readouterr()
+    assert "|cards" in printed.out and "Table broken failed" in printed.err
 
 
 def test_commands_run_streams_and_queries(lakeward, key_file, spark, sample_tables, folder):
