@@ -23,21 +23,24 @@ QUERIES = [(quality_scores, "quality", 4, 2), (toxicity_scores, "toxic", 5, 0)]
 
 @pytest.mark.parametrize("query, column, folds, held_out", QUERIES)
 def test_held_out_labels_are_predicted_and_never_read(
-    spark, larger_tables, folder, query, column, folds, held_out
+    spark, data_folder, folder, query, column, folds, held_out
 ):
+    # The smaller samples hold out too few toxic documents to measure a rate on.
+    tables = str(data_folder / "sf0.1")
+
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % folds == held_out
 
-    labels = dict(table_rows(larger_tables, "labels", "doc_id", column))
-    found = query(spark, larger_tables).collect()
-    assert len(found) == 1000 and all(row.held_out == is_held_out(row.doc_id) for row in found)
+    labels = dict(table_rows(tables, "labels", "doc_id", column))
+    found = query(spark, tables).collect()
+    assert len(found) == 10_000 and all(row.held_out == is_held_out(row.doc_id) for row in found)
     for label in (0, 1):
         tested = [row for row in found if row.held_out and labels.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in tested]) >= 0.9
 
     flipped = [1 - label if is_held_out(doc_id) else label for doc_id, label in labels.items()]
     pq.write_table(pa.table({"doc_id": list(labels), column: flipped}), f"{folder}/labels.parquet")
-    shutil.copy(f"{larger_tables}/documents.parquet", folder)
+    shutil.copy(f"{tables}/documents.parquet", folder)
     assert in_order(query(spark, folder)) == in_order(found)
 
 
