@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lakeward.llm.arrays import sliding
+from lakeward.llm.arrays import ranges, sliding
 from lakeward.llm.documents import KEY, key_columns, without_spans
 from lakeward.llm.tasks import Columns, map_blocks
 from lakeward.llm.texts import Texts
@@ -62,7 +62,8 @@ def split_into_chunks(docs: DataFrame, min_size: int = 8, reach: int = 64) -> Da
     """One row per chunk: its document's `KEY`, its byte range and its 128-bit digest.
 
     Every ``reach`` consecutive bytes propose a cut: at the start of a word if they hold one, and
-    never inside a character. A cut less than ``min_size`` after another proposal is passed over.
+    never inside a character. Of proposals that follow each other within ``min_size`` bytes, as in
+    a stutter, only one in ``min_size`` is taken.
     """
     schema = "id bigint, tag bigint, start int, end int, digest_high bigint, digest_low bigint"
     split = partial(_split, min_size=min_size, reach=reach)
@@ -70,7 +71,7 @@ def split_into_chunks(docs: DataFrame, min_size: int = 8, reach: int = 64) -> Da
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """``hash = (hash << 1) + GEAR[byte]`` after every byte, with the window doubled in each pass."""
+    """``hash = (hash << 1) + GEAR[byte]`` after every byte, by doubling the window."""
     hashes, covered = GEAR.take(data), 1
     while covered < GEAR_WINDOW:
         hashes[covered:] += hashes[:-covered] << covered
@@ -103,8 +104,11 @@ def _cuts(texts: Texts, min_size: int, reach: int) -> np.ndarray:
     cost = handicap | gear_hashes(data)[:-1]
     least = np.pad(sliding(np.minimum, cost, reach), reach - 1)
     proposed = np.flatnonzero(cost == sliding(np.maximum, least, reach)) + 1
-    cuts = proposed[np.diff(proposed, prepend=0) >= min_size]
 
-    shifts = margin * np.arange(1, len(texts) + 1)
-    owners = np.maximum(np.searchsorted(texts.offsets[:-1] + shifts, cuts, "right") - 1, 0)
-    return np.clip(cuts - shifts[owners], texts.offsets[owners], texts.offsets[owners + 1])
+    text_starts = texts.offsets[:-1] + margin * np.arange(1, len(texts) + 1)
+    owners = np.maximum(np.searchsorted(text_starts, proposed) - 1, 0)
+    within = proposed - text_starts[owners]
+    inside = np.flatnonzero((within > 0) & (within < texts.lengths[owners]))
+    crowds = np.flatnonzero(np.diff(proposed[inside], prepend=0) >= min_size)
+    taken = inside[ranges(0, np.diff(crowds, append=len(inside))) % min_size == 0]
+    return texts.offsets[owners[taken]] + within[taken]

@@ -25,11 +25,12 @@ def test_the_vectorised_hash_is_the_rolling_gear_hash():
 
 def test_chunks_tile_each_text_whatever_stands_beside_it(spark):
     unspaced = "".join(chr(0x4E00 + i * i % 997) for i in range(900))
-    rows = [*((i, prose(i, 1 + 7 * i)) for i in range(40)), (50, unspaced), (51, "a" * 5000)]
+    rows = [*((i, prose(i, 1 + 7 * i)) for i in range(40)), (50, unspaced)]
+    rows += [(51, "a" * 5000), (52, "ha " * 900)]
     chunks = chunks_by_id(spark, rows, partitions=1)
     assert chunks == chunks_by_id(spark, rows[::-1], partitions=7)
     assert {i: "".join(chunk.decode() for chunk in own) for i, own in chunks.items()} == dict(rows)
-    assert max(map(len, chunks[39] + chunks[50])) < 100
+    assert max(len(chunk) for own in chunks.values() for chunk in own) < 100
 
 
 def test_an_insertion_changes_only_the_chunks_around_it(spark):
