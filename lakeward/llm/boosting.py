@@ -59,9 +59,9 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
         predicted = probability(log_odds)
         slopes, curvatures = labels - predicted, predicted * (1 - predicted)
         seen = random.permutation(len(edges))[: max(round(settings.feature_share * len(edges)), 1)]
-        nodes = np.zeros(len(rows), np.int64)
+        visible, nodes = binned[seen], np.zeros(len(rows), np.int64)
         for width in 2 ** np.arange(settings.depth):
-            choice, last_bin = _best_splits(binned[seen], nodes, width, slopes, curvatures, settings)
+            choice, last_bin = _best_splits(visible, nodes, width, slopes, curvatures, settings)
             level, feature = slice(width - 1, 2 * width - 1), seen[choice]
             forest.features[tree, level] = feature
             forest.thresholds[tree, level] = edges[feature, last_bin]

@@ -10,7 +10,7 @@ longest shared beginnings together, and cut into trees of bounded size that each
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched, groupby
@@ -109,7 +109,7 @@ def build_prefix_trees(
 def read_conversations(
     trees: DataFrame, tokenizer: Tokenizer, template: Template = Template()
 ) -> DataFrame:
-    """What a model sees of each conversation, decoded from the tokens that its last turn attends to.
+    """What a model sees of each conversation, decoded from the tokens its last turn attends to.
 
     Gives ``conv_id``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from it, and
     ``trained_text``: everything under the loss mask, unescaped.
@@ -229,7 +229,8 @@ def _read_trees(block: pa.RecordBatch, tokenizer: Broadcast, template: Template)
         ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
         for conversation in tree["conversations"]:
             last = tree["turns"][conversation["last_turn"]]
-            seen = np.r_[*(slice(span["start"], span["end"]) for span in (*last["ancestors"], last))]
+            spans = [*last["ancestors"], last]
+            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             # A conversation opens without loss, so every second run of the mask is trained on.
             trained = np.split(ids[seen], np.flatnonzero(changes(mask[seen]))[1:])[1::2]
             formatted, *answers = tokenizer.value.decode(pa.array([ids[seen], *trained]))
@@ -245,6 +246,5 @@ def _read_trees(block: pa.RecordBatch, tokenizer: Broadcast, template: Template)
     return _as_columns(rows)
 
 
-def _as_columns(rows: Iterable[dict]) -> Columns:
-    first, *_ = rows = list(rows)
-    return {name: [row[name] for row in rows] for name in first}
+def _as_columns(rows: Sequence[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}

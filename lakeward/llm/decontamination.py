@@ -1,7 +1,7 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Every task cuts its documents into shards and builds a suffix array over each shard's words. All
-suffixes of the benchmark items are then searched in it at once: each holds an interval of the array,
+suffixes of the benchmark items are then searched in it at once: each holds an interval of it,
 which binary search narrows by one word per step until it is empty. That gives the longest verbatim
 match at every place, and no training text is shuffled.
 """
@@ -98,7 +98,7 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of benchmark items. Each of their words starts a suffix that runs to its item's end."""
+    """A block of benchmark items. Each word starts a suffix that runs to its item's end."""
 
     vocabulary: pa.Array
     words: np.ndarray

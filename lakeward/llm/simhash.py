@@ -5,8 +5,8 @@ in their distance to any pivot. Each task tabulates those distances for its fing
 pairs by their greatest difference in a column, and counts the bits of the few that are left.
 
 Distances to a pivot crowd around 32, so they cannot also spread a corpus over a cluster. That is
-left to the bits: fingerprints within ``d`` bits agree in one of any ``d + 1`` parts, and meet in the
-*cell* of that part. A crowded cell is parted again on the bits that are still free, until it is
+left to the bits: fingerprints within ``d`` bits agree in one of any ``d + 1`` parts, and meet in
+the *cell* of that part. A crowded cell is parted again on the bits that are still free, until it is
 small. No link is lost, and the work on a cell is bounded however many near copies there are.
 """
 

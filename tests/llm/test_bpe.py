@@ -1,6 +1,7 @@
 import os
 import random
 import time
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from lakeward.llm.bpe import Merges, Tokenizer, decode_tokens
 from lakeward.llm.queries import bpe_round_trip, token_report
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, sha256, table_rows
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0'!1a", "  ", "'s", "'ll", "'S", "the", "é", "漢", "🙂", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0'!1aé漢🙂", "  ", "'s", "'ll", "'S", "the", "<|endoftext|>"]
 
 
 def report(library_tokenizer, rows):
@@ -23,8 +24,8 @@ def report(library_tokenizer, rows):
 
 
 def merge_pair_by_pair(text, merges):
-    tokens = list(text)
-    while found := [(merges.index(p), i) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges]:
+    tokens, ranks = list(text), {pair: rank for rank, pair in enumerate(merges)}
+    while found := [(ranks[pair], i) for i, pair in enumerate(pairwise(tokens)) if pair in ranks]:
         place = min(found)[1]
         tokens[place : place + 2] = ["".join(tokens[place : place + 2])]
     return tokens
@@ -71,7 +72,7 @@ def test_one_endless_word_takes_linear_time(tokenizer):
 
 def test_decoding_is_defined_for_any_ids(frame, tokenizer, library_tokenizer):
     lists = [[15496, 50256, 995], [127], [127, 15496, 229], [60_000, 15496], []]
-    rows = frame([*enumerate(lists), (5, None), (6, [None, -1, 15496])], "n int, input_ids array<int>")
+    rows = frame(enumerate([*lists, None, [None, -1, 15496]]), "n int, input_ids array<int>")
     expected = [library_tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     found = decode_tokens(rows, tokenizer).select("n", "decoded")
     assert in_order(found) == list(enumerate([*expected, "", "Hello"]))

@@ -96,7 +96,7 @@ def test_trees_learn_an_interaction_and_the_flat_arrays_equal_a_walk():
 
 
 def test_swaps_replace_whole_terms_in_their_sentences(spark):
-    docs = documents(spark, [(1, "A human wrote it. The Woman met a woman!\nNobody else"), (2, None)])
+    docs = documents(spark, [(1, "A human wrote it. The Woman met a woman!\nNobody"), (2, None)])
     assert in_order(counterfactuals(docs, [("woman", "man", "girl")])) == [
         (" the woman met a woman", " the girl met a girl"),
         (" the woman met a woman", " the man met a man"),

@@ -36,7 +36,8 @@ def test_the_index_finds_what_sliding_every_template_finds(spark):
                 score = math.sumprod(weights, same) / sum(weights)
                 if same[template.index(template[-1])] and score >= 0.6:
                     expected.append((doc_id, start, number, round(score, 9)))
-    found = scan_licenses(documents(spark, rows), templates).selectExpr("doc_id", "inline(licenses)")
+    scanned = scan_licenses(documents(spark, rows), templates)
+    found = scanned.selectExpr("doc_id", "inline(licenses)")
     assert len(expected) > 1000
     rounded = [(*row[:3], round(row.score, 9)) for row in found.collect()]
     assert in_order(rounded) == in_order(expected)

@@ -32,7 +32,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, frame, larger_
 
 @pytest.mark.parametrize("stage", STAGES)
 def test_stages_take_odd_rows_odd_columns_and_no_rows(spark, sample_tables, stage):
-    extras = ["CAST(NULL AS bigint) AS n_chars", "'mine' AS score", "'mine' AS row", "'mine' AS kept"]
+    extras = ["bigint(NULL) AS n_chars", "'mine' AS score", "'mine' AS row", "'mine' AS kept"]
     docs = documents(spark, [(1, prose(1, 50_000)), *ODD_ROWS]).selectExpr("*", *extras)
     result = stage(spark, docs, sample_tables)
     if stage is STAGES[-1]:

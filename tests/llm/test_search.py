@@ -34,7 +34,9 @@ def test_bounds_tighten_from_coarse_to_fine_and_never_exceed_the_distance():
     assert np.allclose(bounds[-1], np.square(left - right).sum(axis=1))
 
 
-@pytest.mark.parametrize("width, spread, noise", [(64, 0, 50), (20, 300, 3), (3, 0, 2), (8, 2**28, 2)])
+@pytest.mark.parametrize(
+    "width, spread, noise", [(64, 0, 50), (20, 300, 3), (3, 0, 2), (8, 2**28, 2)]
+)
 def test_results_equal_brute_force(spark, width, spread, noise):
     chance = np.random.default_rng(width)
     centres = chance.integers(-spread, spread + 1, (60, width))
