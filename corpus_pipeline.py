@@ -5,6 +5,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 were given, whatever their names. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lakeward.llm.quality import score_quality
 from lakeward.llm.queries import MIN_QUALITY, quality_model, read_table, token_report
 from lakeward.llm.simhash import drop_near_duplicates
 from lakeward.llm.tasks import staged
+from lakeward.session import start_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +71,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole ``row``, where their results cannot replace a column."""
+    """What operators read, beside the whole ``row``, in which no result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(start_session(), options.tables).write.parquet(options.output)
