@@ -6,7 +6,7 @@ from lakeward.hospital.tables import COLUMN_TYPES, DATE_TEXT, LISTED_VALUES
 _FILLERS = "'', 'NA', 'null', 'UNKNOWN', '0', '-'"
 
 
-def _cleaned(table: str, column: str) -> str:
+def cleaned(table: str, column: str) -> str:
     if COLUMN_TYPES[table][column] != "string":
         return column
     text = f"trim({column}, ' ')"
@@ -20,7 +20,7 @@ def _cleaned(table: str, column: str) -> str:
 
 
 def _changes(table: str) -> str:
-    values = ", ".join(f"{_cleaned(table, name)} AS clean_{name}" for name in COLUMN_TYPES[table])
+    values = ", ".join(f"{cleaned(table, name)} AS clean_{name}" for name in COLUMN_TYPES[table])
     per_column = union(
         f"""SELECT '{table}' AS table_name, '{name}' AS column_name, *
         FROM (SELECT {count_where(f"{name} <> clean_{name}")} AS repaired_count,

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.functions.columns import ARRIVAL, named
+from lakeward.hospital.rules import REPAIRS
 from lakeward.hospital.tables import IDENTIFIER_PATTERNS, open_hospital
 from lakeward.identity.clusters import keep_well_formed, with_clusters
 from lakeward.identity.matching import match_patients
+from lakeward.identity.survivorship import golden_records
 from lakeward.operators.versions import newest_rows
 from lakeward.sources.scratch import written
 
+MERGED_DETAILS = ("first_name", "last_name", "date_of_birth", "gender", "phone", "address")
+
 
 def _clustered(patients: DataFrame) -> DataFrame:
     records = written(keep_well_formed(patients, IDENTIFIER_PATTERNS))
@@ -25,3 +30,12 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def match_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of records that share no identifier but are probably one person, for review."""
     return match_patients(_clustered(newest_rows(open_hospital(spark, folder)["patients"])))
+
+
+def golden_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, with the latest usable value of each detail under any of their ids."""
+    clustered = _clustered(newest_rows(open_hospital(spark, folder)["patients"]))
+    usable = named(**{name: REPAIRS.sql("patients", name) for name in MERGED_DETAILS})
+    records = clustered.select("patient_id", "master_id", ARRIVAL, *usable)
+    merged = golden_records(records, MERGED_DETAILS)
+    return merged.withColumnRenamed("master_id", "master_patient_id")

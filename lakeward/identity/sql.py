@@ -1,5 +1,6 @@
 """The identity clusters stated plainly in DuckDB SQL, for tests to compare the Spark job with."""
 
+from lakeward.cleansing.sql import cleaned
 from lakeward.hospital.sql import newest
 
 PATIENT_IDENTITY_CLUSTERS = f"""
@@ -18,3 +19,16 @@ PATIENT_IDENTITY_CLUSTERS = f"""
         UNION SELECT patient_id, other FROM reached JOIN links USING (one))
     SELECT patient_id, min(one) AS master_patient_id, count(*) AS cluster_size
     FROM reached GROUP BY patient_id"""
+
+_DETAILS = ("first_name", "last_name", "date_of_birth", "gender", "phone", "address")
+_USABLE = {name: cleaned("patients", name) for name in _DETAILS}
+_LATEST = ", ".join(
+    f"any_value({value} ORDER BY received_at DESC, patient_id DESC) AS {name}"
+    for name, value in _USABLE.items()
+)
+_CONFLICTS = ", ".join(f"if(count(DISTINCT {v}) > 1, '{n}', NULL)" for n, v in _USABLE.items())
+
+GOLDEN_RECORDS = f"""
+    SELECT master_patient_id, count(*) AS record_count, {_LATEST},
+        concat_ws(',', {_CONFLICTS}) AS conflicts
+    FROM ({PATIENT_IDENTITY_CLUSTERS}) JOIN {newest("patients")} USING (patient_id) GROUP BY 1"""

@@ -81,6 +81,11 @@ def profile_missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return rows.missing_patterns(open_hospital(spark, folder).load())
 
 
+def profile_change_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each column changes when a record comes again, to choose what keeps history."""
+    return rows.change_rates(open_hospital(spark, folder).load())
+
+
 def profile_associations(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each pair of a table's categorical columns go together."""
     return values.associate_categories(open_hospital(spark, folder), CATEGORIES)

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import ARRIVAL, named, null_columns_sql, quoted, sql_text
-from lakeward.operators.cells import melt
+from lakeward.functions.columns import (
+    ARRIVAL,
+    content_columns,
+    named,
+    null_columns_sql,
+    quoted,
+    sql_text,
+)
+from lakeward.operators.cells import COLUMN_NAMES, melt
 from lakeward.operators.deliveries import CONTENT, deliveries
 from lakeward.operators.frames import Tables, union_all
 
@@ -67,3 +74,24 @@ def missing_patterns(tables: Tables) -> DataFrame:
     totals = counts.groupBy("table_name").agg(*named(all_rows="sum(row_count)"))
     with_totals = counts.join(F.broadcast(totals), "table_name")
     return with_totals.selectExpr(*counts.columns, "row_count / all_rows AS share")
+
+
+def change_rates(tables: Tables) -> DataFrame:
+    """Per column but the id: of the ids that came more than once, in how many its value changed.
+
+    Null counts as a value. This tells which attributes a dimension may treat as fixed and which
+    need history. Values are compared by hash, so an id leaves a task as one short row.
+    """
+
+    def per_id(table: DataFrame) -> DataFrame:
+        row_id, *others = map(quoted, content_columns(table))
+        hashes = [f"xxhash64({column}, {column} IS NULL)" for column in others]
+        changed = (F.expr(f"IF(count(*) > 1, min({h}) < max({h}), NULL)") for h in hashes)
+        flags = table.where(f"{row_id} IS NOT NULL").groupBy(row_id).agg(*changed)
+        return flags.toDF(*content_columns(table)).selectExpr(*others)
+
+    flags = {name: per_id(rows) for name, rows in tables.items() if len(content_columns(rows)) > 1}
+    figures = {"repeated_count": "count(changed)", "changed_count": "count_if(changed)"}
+    counts = melt(flags, "changed boolean", lambda _, f: quoted(f.name)).summarize(**figures)
+    rate = "try_divide(changed_count, repeated_count) AS change_rate"
+    return counts.selectExpr(*COLUMN_NAMES, *figures, rate)

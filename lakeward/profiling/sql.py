@@ -230,3 +230,13 @@ PROFILE_ALERTS = f"""
     UNION ALL SELECT table_name, column_name, 'catch_all_value', top_count / present_count
     FROM profiles
     WHERE 100 * top_count >= present_count AND top_count * distinct_count >= 100 * present_count"""
+
+CHANGE_RATES = union(
+    f"""SELECT {_names(table, column)}, count(*) AS repeated_count,
+        {count_where("versions > 1")} AS changed_count,
+        changed_count / nullif(repeated_count, 0) AS change_rate
+    FROM (SELECT count(DISTINCT [{column}]) AS versions FROM {table}
+        WHERE {IDS[table]} IS NOT NULL GROUP BY {IDS[table]} HAVING count(*) > 1)"""
+    for table, column in columns()
+    if column != IDS[table]
+)

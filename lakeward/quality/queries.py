@@ -15,7 +15,7 @@ from lakeward.hospital.rules import (
 from lakeward.hospital.tables import open_as_uploaded, open_hospital
 from lakeward.operators.intervals import overlapping_spans
 from lakeward.operators.versions import newest_rows
-from lakeward.quality import content, discovery, estimates, findings, summaries
+from lakeward.quality import content, discovery, estimates, findings, summaries, volumes
 from lakeward.quality.checks import REPORT_COLUMNS, check_tables, check_tables_as_of
 from lakeward.quality.publishing import publish_passing
 from lakeward.quality.reports import backfill_checks, read_reports, run_checks
@@ -146,6 +146,11 @@ def check_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     return content.count_late(open_hospital(spark, folder), EVENT_DAYS, ALLOWED_LAG_DAYS)
 
 
+def check_upload_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a table got no rows, or far fewer or more than on that weekday before."""
+    return volumes.unusual_volumes(open_hospital(spark, folder).load())
+
+
 def overlapping_bed_stays(spark: SparkSession, folder: str) -> DataFrame:
     """The finished stays that hold a bed on a night on which another stay holds it too."""
     stays = newest_rows(open_hospital(spark, folder)["admissions"]).select(

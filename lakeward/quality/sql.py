@@ -286,3 +286,22 @@ LIKELY_REFERENCES = f"""
     SELECT *, (row_number() OVER (
         PARTITION BY table_name, column_name ORDER BY coverage DESC, parent_table))::INT AS rank_no
     FROM ({_INCLUSIONS}) WHERE 20 * orphan_count <= present_count"""
+
+_ARRIVALS = union(
+    f"SELECT '{table}' AS table_name, received_at::DATE AS upload_day FROM {table}" for table in IDS
+)
+
+UNUSUAL_VOLUMES = f"""
+    WITH arrivals AS MATERIALIZED (SELECT *, count(*) AS n FROM ({_ARRIVALS}) GROUP BY ALL),
+    days AS MATERIALIZED (
+        SELECT table_name, upload_day, coalesce(n, 0) AS row_count
+        FROM (SELECT table_name, unnest(generate_series(min(upload_day),
+                (SELECT max(upload_day) FROM arrivals), INTERVAL 1 DAY))::DATE AS upload_day
+            FROM arrivals GROUP BY table_name)
+        LEFT JOIN arrivals USING (table_name, upload_day))
+    SELECT *, if(row_count = 0, 'missing', if(row_count < usual_rows, 'low', 'high')) AS finding
+    FROM (SELECT d.*, median(e.row_count)::BIGINT AS usual_rows
+        FROM days d JOIN days e
+            ON d.table_name = e.table_name AND d.upload_day - e.upload_day IN (7, 14, 21, 28, 35)
+        GROUP BY ALL HAVING count(*) = 5)
+    WHERE greatest(row_count, usual_rows) > greatest(3 * least(row_count, usual_rows), 9)"""

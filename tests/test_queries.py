@@ -36,6 +36,7 @@ EXPECTED = {
     analytics.predict_no_show: analytics_sql.SCORED_VISITS,
     analytics.readmission_rates: analytics_sql.READMISSION_RATES,
     cleansing.cleanse_all_tables: cleansing_sql.CLEANSING_CHANGES,
+    identity.golden_patient_records: identity_sql.GOLDEN_RECORDS,
     identity.patient_identity_clusters: identity_sql.PATIENT_IDENTITY_CLUSTERS,
     ingestion.csv_round_trip: ingestion_sql.CSV_ROUND_TRIP,
     ingestion.inspect_tables: ingestion_sql.INSPECT_TABLES,
@@ -50,6 +51,7 @@ EXPECTED = {
     profiling.profile_alerts: profiling_sql.PROFILE_ALERTS,
     profiling.profile_all_tables: profiling_sql.PROFILE_ALL_TABLES,
     profiling.profile_associations: profiling_sql.PROFILE_ASSOCIATIONS,
+    profiling.profile_change_rates: profiling_sql.CHANGE_RATES,
     profiling.profile_correlations: profiling_sql.PROFILE_CORRELATIONS,
     profiling.profile_dates: profiling_sql.PROFILE_DATES,
     profiling.profile_drift: profiling_sql.PROFILE_DRIFT,
@@ -65,6 +67,7 @@ EXPECTED = {
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
     quality.check_consistency: quality_sql.CHECK_CONSISTENCY,
     quality.check_timeliness: quality_sql.CHECK_TIMELINESS,
+    quality.check_upload_volumes: quality_sql.UNUSUAL_VOLUMES,
     quality.check_validity: quality_sql.CHECK_VALIDITY,
     quality.discover_references: quality_sql.LIKELY_REFERENCES,
     quality.error_rate_pivot: quality_sql.ERROR_RATE_PIVOT,

@@ -1,20 +1,22 @@
 """Reports against values that were worked out by hand. All people in them are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from lakeward.analytics import stays, visits
 from lakeward.analytics.dashboard import dashboard_figures
+from lakeward.identity.survivorship import golden_records
 from lakeward.ingestion.catalog import table_shapes
 from lakeward.plans.lake import Lake
 from lakeward.privacy.audit import ENTRY_SCHEMA, daily_activity
 from lakeward.profiling.distributions import count_outliers
 from lakeward.profiling.jobs import raise_alerts
 from lakeward.profiling.queries import profile_associations
-from lakeward.profiling.rows import missing_patterns
+from lakeward.profiling.rows import change_rates, missing_patterns
 from lakeward.profiling.values import associate_categories, count_values
 from lakeward.quality.content import count_inaccurate
+from lakeward.quality.volumes import unusual_volumes
 from lakeward.runlog.health import monthly_durations
 from lakeward.runlog.log import EVENT_SCHEMA
 from lakeward.warehouse.star import count_facts_by_month, stage_and_load
@@ -177,3 +179,30 @@ def test_layer_durations(frame):
         ("load", JANUARY.date(), 2, 2.0, 3.0, None),
         ("load", MARCH.date(), 1, 6.0, 6.0, 3.0),
     ]
+
+
+def test_change_rates(frame):
+    rows = [(1, "a", 1), (1, "a", None), (2, "b", 5), (2, "b", 5), (3, "c", 7), (None, "d", 8)]
+    tables = {"t": frame([*rows, (None, "e", 9)], "id int, kept string, changed int")}
+    assert rows_of(change_rates(tables)) == [("t", "changed", 2, 1, 0.5), ("t", "kept", 2, 0, 0)]
+
+
+def test_unusual_volumes(frame):
+    sizes = [2 if day % 7 > 4 else 12 for day in range(45)]
+    sizes[3], sizes[36:39], sizes[40] = 90, [0, 3, 37], 7
+    days = [JANUARY + timedelta(day) for day in range(46)]
+    schema = "received_at timestamp_ntz"
+    busy = frame([(day,) for day, size in zip(days, sizes) for _ in range(size)], schema)
+    assert rows_of(unusual_volumes({"busy": busy, "new": frame([(days[45],)] * 99, schema)})) == [
+        ("busy", days[36].date(), 0, 12, "missing"),
+        ("busy", days[37].date(), 3, 12, "low"),
+        ("busy", days[38].date(), 37, 12, "high"),
+        ("busy", days[45].date(), 0, 12, "missing"),
+    ]
+
+
+def test_golden_records(frame):
+    rows = [(1, 1, "Ash", "1", JANUARY), (2, 1, "Ashe", None, MARCH), (3, 1, "Asha", None, MARCH)]
+    schema = "id int, master_id int, name string, phone string, received_at timestamp_ntz"
+    merged = golden_records(frame([*rows, (4, 4, None, "2", MARCH)], schema), ["name", "phone"])
+    assert rows_of(merged) == [(1, 3, "Asha", "1", "name"), (4, 1, None, "2", "")]
