@@ -7,7 +7,7 @@ match at every place, and no training text is shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,7 +31,7 @@ from lakeward.llm.arrays import (
 )
 from lakeward.llm.documents import KEY, SPANS, key_columns, with_findings
 from lakeward.llm.suffixes import END, suffix_array
-from lakeward.llm.tasks import Columns, staged, with_computed
+from lakeward.llm.tasks import Columns, map_blocks, staged, with_computed
 from lakeward.llm.texts import ALPHANUMERIC, Words
 from lakeward.operators.frames import union_all
 
@@ -74,14 +74,11 @@ def find_contamination(
     The benchmark is broadcast in blocks of about ``block_bytes``. Each takes a pass over the
     documents, and only a benchmark of several blocks makes them go through a join.
     """
-    items = benchmark.selectExpr("CAST(item_id AS string)", "text").where("text IS NOT NULL")
-    items = items.distinct()
-    size = "sum(8 + octet_length(text) + coalesce(octet_length(item_id), 0))"
-    blocks = math.ceil((items.selectExpr(size).first()[0] or 0) / block_bytes)
-    if blocks <= 1:
-        found = _searched(docs, _broadcast(items), window)
+    blocks = _item_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        found = _searched(docs, _broadcast(blocks[0]), window)
     else:
-        found = with_findings(docs, _searched_in_blocks(docs, staged(items), blocks, window))
+        found = with_findings(docs, _searched_in_blocks(docs, blocks, window))
     found = found.withColumn("n_hit", F.expr(_COVERED_WORDS))
     enough = f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"
     return found.withColumn("contaminated", F.expr(enough))
@@ -96,6 +93,25 @@ def drop_contaminated(
     return judged.where("NOT contaminated").select("row.*")
 
 
+def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 1 << 23) -> DataFrame:
+    """For each ``item_id``, its longest verbatim match in any document, however short.
+
+    Gives the match's ``words``, its ``doc_id`` and its ``start`` there; ties go to the lowest id
+    and then the first place. An item that shares no word with the documents has no row.
+    """
+    schema = "item_id string, words int, id bigint, start int, doc_id bigint"
+    texts = docs.select("text", "doc_id", *key_columns())
+
+    def search(items: Broadcast) -> DataFrame:
+        found = map_blocks(texts, partial(_longest_in_shard, items=items), schema, SHARD_BYTES)
+        best = "min(struct(-words AS rank, id, start, doc_id))"
+        return found.groupBy("item_id").agg(*named(best=best))
+
+    passes = _for_each_block(_item_blocks(benchmark, block_bytes), search)
+    best = passes.groupBy("item_id").agg(*named(best="min(best)"))
+    return best.selectExpr("item_id", "-best.rank AS words", "best.doc_id", "best.start")
+
+
 @dataclass(frozen=True)
 class _Items:
     """A block of benchmark items. Each word starts a suffix that runs to its item's end."""
@@ -126,7 +142,9 @@ class _Shard:
         found = pc.add(pc.index_in(items.vocabulary, self.vocabulary), 1)
         return found.fill_null(_ABSENT).to_numpy()[items.words]
 
-    def first_above(self, low: np.ndarray, high: np.ndarray, depth: int, symbols: np.ndarray):
+    def first_above(
+        self, low: np.ndarray, high: np.ndarray, depth: int, symbols: np.ndarray
+    ) -> np.ndarray:
         """In each interval, the first row whose word number ``depth`` exceeds the symbol."""
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
@@ -142,6 +160,26 @@ class _Shard:
         return np.searchsorted(self.document_starts, places, "right") - 1
 
 
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    items = benchmark.selectExpr("CAST(item_id AS string)", "text").dropna(subset="text").distinct()
+    size = "sum(8 + octet_length(text) + coalesce(octet_length(item_id), 0))"
+    count = math.ceil((items.selectExpr(size).first()[0] or 0) / block_bytes)
+    if count <= 1:
+        return [items]
+    items = staged(items)
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+
+def _for_each_block(blocks: list[DataFrame], search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+    """The results of all blocks, of which only one at a time is held in memory."""
+    results = []
+    for block in blocks:
+        items = _broadcast(block)
+        results.append(staged(search(items)))
+        items.destroy()
+    return union_all(results)
+
+
 def _broadcast(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(_Items.of(items.toArrow()))
 
@@ -153,19 +191,18 @@ def _searched(docs: DataFrame, items: Broadcast, window: int) -> DataFrame:
     )
 
 
-def _searched_in_blocks(docs: DataFrame, items: DataFrame, blocks: int, window: int) -> DataFrame:
-    texts, passes = docs.select("text", *key_columns()), []
-    for block in range(blocks):
-        shared = _broadcast(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}"))
-        passes.append(staged(_searched(texts, shared, window).drop("text").dropDuplicates(KEY)))
-        shared.destroy()
+def _searched_in_blocks(docs: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
+    def search(items: Broadcast) -> DataFrame:
+        found = _searched(docs.select("text", *key_columns()), items, window)
+        return found.drop("text").dropDuplicates(KEY)
+
     merged = named(
         n_words="max(n_words)",
         hits="sort_array(array_distinct(flatten(collect_list(hits))))",
         item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))",
         longest_match="max(longest_match)",
     )
-    return union_all(passes).groupBy(*KEY).agg(*merged)
+    return _for_each_block(blocks, search).groupBy(*KEY).agg(*merged)
 
 
 def _search_shard(column: pa.Array, items: Broadcast, window: int) -> Columns:
@@ -198,6 +235,25 @@ def _search_shard(column: pa.Array, items: Broadcast, window: int) -> Columns:
     }
 
 
+def _longest_in_shard(block: pa.RecordBatch, items: Broadcast) -> Columns:
+    block = block.sort_by("id")
+    shard = _Shard(block["text"])
+    # The intervals at the greatest depth that each item reaches.
+    deepest = np.empty((4, 0), np.int64)
+    for words, item, low, high, _ in _matches(shard, items.value, window=1):
+        ended = deepest[:, ~np.isin(deepest[0], item)]
+        deepest = np.hstack([ended, [item, np.full_like(item, words), low, high]])
+    item, words, low, high = deepest
+    places = np.array([shard.suffixes[a:b].min() for a, b in zip(low, high)], np.int64)
+    owners = shard.document_at(places)
+    return {
+        "item_id": items.value.ids.take(item),
+        "words": words,
+        "start": places - shard.document_starts[owners],
+        **{name: block[name].take(owners) for name in ("id", "doc_id")},
+    }
+
+
 def _matches(shard: _Shard, items: _Items, window: int) -> Iterator[tuple]:
     """For each number of words, the suffixes that match so far and are long enough to count.
 

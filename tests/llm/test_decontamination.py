@@ -1,9 +1,10 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
-from lakeward.llm.decontamination import drop_contaminated, find_contamination
+from lakeward.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from lakeward.llm.queries import benchmark_contamination
 from lakeward.operators.frames import literal_frame
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, sha256, table_rows, words_of
@@ -74,6 +75,24 @@ def test_the_longest_match_is_located(spark, frame):
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+def test_each_items_longest_match_equals_brute_force(spark, frame, block_bytes):
+    chance = random.Random(2)
+    rows = [(i, " ".join(chance.choices("abcd", k=i % 30))) for i in range(60)]
+    items = [(i, " ".join(chance.choices("abcdz", k=i))) for i in range(16)] + [(16, "z")]
+    expected = []
+    for item_id, item in items:
+        matches = [
+            (start - end, doc_id, start)
+            for doc_id, text in rows
+            for start, end in combinations(range(len(text.split()) + 1), 2)
+            if " ".join(text.split()[start:end]) in item
+        ]
+        expected += [(str(item_id), -words, *place) for words, *place in sorted(matches)[:1]]
+    found = longest_matches(documents(spark, rows), frame(items, ITEMS), block_bytes)
+    assert in_order(found) == in_order(expected)
+
+
 def test_an_empty_benchmark_hits_nothing(spark_at_scale):
     assert_exact(spark_at_scale, ODD_ROWS, [], 13)
 
