@@ -58,6 +58,13 @@ def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def places_of_minima(values: np.ndarray, minima: np.ndarray, width: int) -> np.ndarray:
+    """Where a non-negative value is the least of some window, given the `sliding` minima."""
+    if not len(minima):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(values == sliding(np.maximum, np.pad(minima, width - 1), width))
+
+
 def group_maxima(owners: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
     """The greatest of each group's non-negative values, or 0 if it has none."""
     maxima = np.zeros(groups, values.dtype)

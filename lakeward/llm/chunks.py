@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lakeward.llm.arrays import ranges, sliding
+from lakeward.llm.arrays import places_of_minima, ranges, sliding
 from lakeward.llm.documents import KEY, key_columns, without_spans
 from lakeward.llm.tasks import Columns, map_blocks
 from lakeward.llm.texts import Texts
@@ -102,8 +102,7 @@ def _cuts(texts: Texts, min_size: int, reach: int) -> np.ndarray:
     inside_character = (data[1:] & 0xC0) == 0x80
     handicap = (inside_word.astype(np.uint32) + inside_character) << GEAR_WINDOW
     cost = handicap | gear_hashes(data)[:-1]
-    least = np.pad(sliding(np.minimum, cost, reach), reach - 1)
-    proposed = np.flatnonzero(cost == sliding(np.maximum, least, reach)) + 1
+    proposed = places_of_minima(cost, sliding(np.minimum, cost, reach), reach) + 1
 
     text_starts = texts.offsets[:-1] + margin * np.arange(1, len(texts) + 1)
     owners = np.maximum(np.searchsorted(text_starts, proposed) - 1, 0)

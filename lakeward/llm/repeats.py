@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lakeward.functions.columns import named
-from lakeward.llm.arrays import changes, merge_spans, owners_of, ranges, sliding
+from lakeward.llm.arrays import changes, merge_spans, owners_of, places_of_minima, ranges, sliding
 from lakeward.llm.documents import KEY, key_columns, without_spans
 from lakeward.llm.suffixes import END, Transform, merge_transforms
 from lakeward.llm.tasks import Columns, map_blocks, map_groups, staged
@@ -122,9 +122,9 @@ def _cut_pieces(block: pa.RecordBatch, length: int, slack: int) -> Columns:
     windows = np.minimum(np.repeat(run_ends, parts) - starts, slack + 1)
     ends = starts + windows + length - 1
 
-    # Two windows of one piece can be equal only if the piece holds its anchor twice.
-    piece_of = owners_of(windows + slack)
-    is_anchor = hashes[ranges(starts, windows + slack)] == anchors[starts][piece_of]
+    # Two windows of one piece can be equal only if their anchor comes twice in close succession.
+    anchored = places_of_minima(hashes, anchors, slack + 1)
+    twice = anchored[~changes(hashes[anchored]) & (np.diff(anchored, prepend=0) <= slack)]
     owners = texts.owner_at(starts)
     digests = np.fromiter(map(xxh3_64_intdigest, texts.slices(starts, ends)), np.uint64)
     return {
@@ -133,7 +133,7 @@ def _cut_pieces(block: pa.RecordBatch, length: int, slack: int) -> Columns:
         "end": ends - texts.offsets[owners],
         "anchor": anchors[starts].view(np.int64),
         "digest": digests.view(np.int64),
-        "periodic": np.bincount(piece_of[is_anchor], minlength=len(starts)) > 1,
+        "periodic": np.isin(anchors[starts], hashes[twice]),
     }
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lakeward.llm.arrays import changes, inverse, offsets_of
+from lakeward.llm.arrays import changes, inverse, offsets_of, ranges
 
 END = 0
 """The symbol that closes every string of a shard. All other symbols are greater."""
@@ -69,7 +69,7 @@ class Interleave:
     """How the rows of several transforms, numbered through, fall into one common order."""
 
     places: np.ndarray
-    """The place of each row in the merged transform."""
+    """The place of each row in the merged transform. Rows that tie share their first place."""
 
     common: np.ndarray
     """For each place, the length of the prefix that its suffix shares with the one before."""
@@ -94,25 +94,25 @@ def merge_transforms(shards: Sequence[Transform], depth: int) -> Interleave:
     leading = np.concatenate([np.sort(shard.preceding, kind="stable") for shard in shards])
 
     rows = np.argsort(leading, kind="stable")
-    places = inverse(rows).astype(np.int32)
-    fresh = changes(leading[rows]) | (leading[rows] == END)
-    common = np.where(fresh, 0, depth).astype(np.int32)
-    block = np.zeros(len(rows), np.int32)
-    for length in range(1, depth):
-        part = np.cumsum(fresh, dtype=np.int32)
+    starts = np.flatnonzero(changes(leading[rows]) | (leading[rows] == END))
+    sizes = np.diff(starts, append=len(rows))
+    places, common = np.empty(len(rows), np.int32), np.full(len(rows), depth, np.int32)
+    common[starts] = 0
+    for length in range(1, depth + 1):
+        sources = places[rows] = np.repeat(starts.astype(np.int32), sizes)
         symbols = preceding.take(rows)
         dealt = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
-        known = changes(symbols.take(dealt)) | changes(block.take(dealt))
-        fresh = changes(part.take(dealt)) & ~known
-        if not fresh.any():
+        rows = earlier.take(rows).take(dealt)
+        # The rows that one block deals to one symbol are a part of the block where they land.
+        parts = np.flatnonzero(changes(symbols.take(dealt)) | changes(sources.take(dealt)))
+        blocks = places.take(rows.take(parts))
+        leads = changes(blocks)
+        if length == depth or leads.all():
             break
-        block = np.cumsum(known, dtype=np.int32)
-        splits = np.zeros(block[-1] + 1, bool)
-        splits[block.compress(fresh)] = True
-        moving = np.flatnonzero(splits.take(block))
-        rows = earlier.take(rows.take(dealt.take(moving)))
-        block, fresh = block.take(moving), fresh.take(moving)
-        # The rows of a block keep its range of places and only take them in their new order.
-        taken = places[rows] = np.sort(places.take(rows))
-        common[taken.compress(fresh)] = length
+        splitting = np.flatnonzero(~leads | np.append(~leads[1:], False))
+        ends = np.append(parts[1:], len(rows)).take(splitting)
+        parts, blocks, leads = parts.take(splitting), blocks.take(splitting), leads.take(splitting)
+        starts, sizes = blocks + parts - np.maximum.accumulate(parts * leads), ends - parts
+        common[starts.compress(~leads)] = length
+        rows = rows.take(ranges(parts, sizes))
     return Interleave(places, common)

@@ -1,5 +1,7 @@
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -56,8 +58,8 @@ def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, dept
     ]
     merged = merge_transforms(transforms, depth)
     ordered = [prefixes[row] for row in np.argsort(merged.places)]
-    assert sorted(merged.places) == list(range(len(prefixes)))
     assert ordered == sorted(prefixes)
+    assert [ordered[place] for place in merged.places] == prefixes
     common = [len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:])]
     assert merged.common.tolist() == [0, *common]
 
@@ -93,6 +95,18 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark_at_scale, lengt
     assert_exact(spark_at_scale, rows + ODD_ROWS, length, max_group=2)
 
 
+@pytest.mark.parametrize("length", [2, 9, 24])
+def test_periodic_texts_repeat_within_themselves(spark, length):
+    chance = random.Random(length)
+
+    def text(alphabet):
+        units = ("".join(chance.choices(alphabet, k=chance.randint(1, length))) for _ in range(3))
+        return "".join((unit * length)[: len(unit) + chance.randint(0, length)] for unit in units)
+
+    rows = [(i, text(chance.sample(string.ascii_letters, 3))) for i in range(600)]
+    assert_exact(spark, rows, length)
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     cut = remove_repeats(documents(spark, [(1, "common é"), (2, "common è"), (3, None)]), 4)
     assert in_order(cut.select("doc_id", "text")) == [(1, "�"), (2, "�"), (3, None)]
