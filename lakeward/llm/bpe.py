@@ -38,6 +38,7 @@ _BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 32
 _NONE = -1
+_ENCODED = "input_ids array<int>, ids_sha256 string"
 
 
 class Merges:
@@ -195,7 +196,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     added, padded or cut, every row is kept, and the two columns replace any of their names.
     """
     encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(tokenizer))
-    return with_computed(docs, encode, "input_ids array<int>, ids_sha256 string", "text")
+    return with_computed(docs, encode, _ENCODED, "text")
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -205,6 +206,17 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(rows, decode, "decoded string", "input_ids", block_size=1 << 17)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker instead of two."""
+    both = partial(_round_trip, docs.sparkSession.sparkContext.broadcast(tokenizer))
+    return with_computed(docs, both, f"{_ENCODED}, decoded string", "text", block_size=1 << 18)
+
+
+def _round_trip(tokenizer: Broadcast, column: pa.Array) -> Columns:
+    encoded = _encode(tokenizer, column)
+    return {**encoded, **_decode(tokenizer, encoded["input_ids"])}
+
+
 def _encode(tokenizer: Broadcast, column: pa.Array) -> Columns:
     texts = Texts.of(column).to_arrow().to_pylist()
     ids = [tokenizer.value.encode(text.decode(errors="replace")) for text in texts]

@@ -115,8 +115,7 @@ def quality_model(spark: SparkSession, folder: str) -> Forest:
 def token_report(docs: DataFrame) -> DataFrame:
     """Each document's ``input_ids``, their number and digest, and the digest of their decoding."""
     tokenizer = bpe.Tokenizer.load(docs.sparkSession)
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), tokenizer)
-    return bpe.decode_tokens(encoded.drop("text"), tokenizer).selectExpr(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer).selectExpr(
         "doc_id",
         "CAST(size(input_ids) AS bigint) AS n_tokens",
         "ids_sha256",
