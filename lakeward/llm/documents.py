@@ -24,25 +24,22 @@ def key_columns() -> list[Column]:
     ]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like this one that no column of the rows has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row per `KEY`, as nulls where it has none.
 
     The findings are written first. Both sides of the join then come straight from a shuffle, so
     adaptive execution can split the partition of a row that is repeated very often.
     """
-    names = findings.drop(*KEY).columns
-    key = [unused_name(docs, f"_{name}") for name in KEY]
-    keyed = docs.withColumns(dict(zip(key, key_columns()))).drop(*names)
+    keyed, key = _keyed(docs)
     found = staged(findings).withColumnsRenamed(dict(zip(KEY, key)))
-    return keyed.join(found, key, "left").drop(*key)
+    return keyed.drop(*findings.drop(*KEY).columns).join(found, key, "left").drop(*key)
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of the documents for each `KEY` that is wanted. Repeats go before the one shuffle."""
+    keyed, key = _keyed(docs)
+    wanted = staged(wanted.select(*KEY).distinct()).toDF(*key)
+    return keyed.dropDuplicates(key).join(wanted, key).drop(*key)
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -67,6 +64,14 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The documents with their key, under names that none of their columns has."""
+    taken, key = {column.lower() for column in docs.columns}, KEY
+    while taken.intersection(key):
+        key = [f"_{name}" for name in key]
+    return docs.withColumns(dict(zip(key, key_columns()))), key
+
+
 def _cut(column: pa.Array, spans: pa.ListArray) -> Columns:
     texts = Texts.of(column)
     owners = owners_of(pc.list_value_length(spans).fill_null(0).to_numpy())

@@ -21,11 +21,11 @@ from xxhash import xxh64_intdigest
 
 from lakeward.functions.columns import named
 from lakeward.llm.arrays import changes, owners_of, ranges
-from lakeward.llm.documents import KEY, key_columns, unused_name, with_findings
+from lakeward.llm.documents import KEY, key_columns, one_row_each
 from lakeward.llm.tasks import Columns, map_groups, staged, with_computed
 from lakeward.llm.texts import NON_BLANK, Words
 from lakeward.operators.components import component_roots
-from lakeward.operators.frames import literal_frame, union_all
+from lakeward.operators.frames import union_all
 from lakeward.operators.joins import lookup
 
 SEED = 42
@@ -69,11 +69,8 @@ def drop_near_duplicates(
     It is the row with the lowest id, nulls last. Among rows with that id the text's hash decides,
     and of rows that agree in id and text any one stays.
     """
-    stays = unused_name(docs, "_stays")
     grouped = _grouped(docs, shingle_words, max_distance, max_cell)
-    firsts = grouped.select("first.*").select(*KEY, F.lit(True).alias(stays)).distinct()
-    kept = with_findings(docs, firsts).where(stays)
-    return kept.withColumn(stays, F.struct(*key_columns())).dropDuplicates([stays]).drop(stays)
+    return one_row_each(docs, grouped.select("first.*"))
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int = 2, max_cell: int = 512) -> DataFrame:
@@ -84,15 +81,12 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, max_cell: int = 5
     crowded = fingerprints.selectExpr("fingerprint", f"CAST({_ALL_BITS} AS bigint) AS free")
     masks, settled = {_ALL_BITS}, []
     while True:
-        steps = [(mask, rest) for mask in masks for rest in _without_each_part(mask, max_distance)]
-        masks = {rest for _, rest in steps}
-        # A few rows per level: their number follows from the distance, not from the data.
-        parts = F.broadcast(literal_frame(crowded.sparkSession, steps, "free bigint, rest bigint"))
-        cells = staged(
-            crowded.join(parts, "free").selectExpr(
-                "xxhash64(rest, fingerprint & ~rest) AS cell", "fingerprint", "rest AS free"
-            )
-        )
+        rests = {mask: _without_each_part(mask, max_distance) for mask in masks}
+        masks = {rest for own in rests.values() for rest in own}
+        table = F.map_from_arrays(F.lit(list(rests)), F.lit(list(rests.values())))
+        own_rests = table.cast("map<bigint, array<bigint>>")[F.col("free")]
+        parted = crowded.withColumn("free", F.explode(own_rests))
+        cells = staged(parted.withColumn("cell", F.expr("xxhash64(free, fingerprint & ~free)")))
         sizes = cells.groupBy("cell").agg(*named(size="count(*)", bits="min(bit_count(free))"))
         large = staged(sizes.where(f"size > {max_cell} AND bits > {max_distance}").select("cell"))
         if large.isEmpty():
