@@ -28,6 +28,7 @@ class Forest:
     A value above the threshold goes right. A node that does not split has an infinite threshold.
     """
 
+    training_rows: int
     base: float
     features: np.ndarray
     thresholds: np.ndarray
@@ -49,6 +50,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     binned = np.stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
     splits = 2**settings.depth - 1
     forest = Forest(
+        len(rows),
         base_log_odds(labels),
         np.zeros((settings.trees, splits), np.int64),
         np.zeros((settings.trees, splits)),

@@ -86,7 +86,8 @@ def build_prefix_trees(
 
     ``loss_mask`` covers exactly the escaped texts of the template's trained roles. Every
     conversation is in one tree, whole: one that exceeds ``max_tokens`` gets a tree of its own.
-    Trees and their ids do not depend on how the input is partitioned.
+    A conversation is one training sequence, so it must fit in a task as a document does. Trees and
+    their ids do not depend on how the input is partitioned.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; repeated rows all count. A
     null role or text is empty, and the rows without ``conv_id`` are one conversation. Other

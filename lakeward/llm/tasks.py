@@ -155,7 +155,8 @@ def _ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_workspace(spark, 'code')}/{package.name}-tasks.zip"
+        path = f"{new_workspace(spark, 'code')}.zip"
         files.create_whole(spark, path, content.getvalue())
+        files.remove_own_at_exit(spark, path)
         context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context.applicationId)
