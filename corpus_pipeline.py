@@ -15,13 +15,21 @@ from lakeward.llm.decontamination import drop_contaminated
 from lakeward.llm.quality import score_quality
 from lakeward.llm.queries import MIN_QUALITY, quality_model, read_table, token_report
 from lakeward.llm.simhash import drop_near_duplicates
-from lakeward.llm.tasks import staged
 from lakeward.session import start_session
+from lakeward.sources import files
+from lakeward.sources.formats import PARQUET
+from lakeward.sources.scratch import new_workspace, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. A null text is judged as an empty one."""
-    scored = score_quality(_wrapped(docs), quality_model(spark, sf_dir))
+    """Drop the rows that the quality classifier rejects. A null text is judged as an empty one.
+
+    Without a single usable label there is nothing to judge by, and every row stays.
+    """
+    model = quality_model(spark, sf_dir)
+    if not model.training_rows:
+        return docs
+    scored = score_quality(_wrapped(docs), model)
     return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
@@ -63,10 +71,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet and read again for the next stage. What
+    a stage needed, its input included, is deleted from there once its result is written.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        written.append(new_workspace(spark, name))
+        with temporary_steps(spark):
+            PARQUET.writer(stage(spark, docs, sf_dir)).save(written[-1])
+        docs = PARQUET.read(spark, written[-1])
+        if len(written) > 1:
+            files.remove_if_own(spark, written[-2])
     return docs
 
 
