@@ -40,3 +40,11 @@ def test_stages_take_odd_rows_odd_columns_and_no_rows(spark, sample_tables, stag
     else:
         assert result.dtypes == docs.dtypes and set(result.collect()) <= set(docs.collect())
     assert stage(spark, docs.limit(0), sample_tables).collect() == []
+
+
+def test_without_labels_and_benchmark_only_copies_go(spark, frame, folder):
+    documents(spark, ODD_ROWS).write.parquet(f"{folder}/documents.parquet")
+    frame([], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    frame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, folder).select("doc_id")
+    assert in_order(kept) == [(-(2**63),), (9001,), (9004,), (9004,), (None,)]
