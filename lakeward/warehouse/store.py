@@ -82,9 +82,7 @@ class Warehouse:
         table, label = self.table(spec), time_label(load_time)
         if table.holds(label):
             return
-        last_load = self.last_load(spec)
-        if last_load and last_load > as_utc(load_time):
-            raise ValueError(f"{spec.name} already holds a load later than {load_time}")
+        self._require_in_order(spec, load_time)
         stored, last_key = (table.read(), table.highest(spec.key)) if table.exists() else (None, 0)
         if spec.append_only:
             added = scd.new_members(stored, source, spec, last_key)
@@ -132,6 +130,9 @@ class Warehouse:
         fails the load and no fact is added.
         """
         table, rejects, label = self.table(fact), self.rejects(fact), time_label(load_time)
+        if rejects.holds(label):
+            return
+        self._require_in_order(fact, load_time)
         rows = resolve(pending).withColumn("load_date", moment(load_time))
         waiting = rows.where(f"{UNRESOLVED} != ''")
         if strict and not waiting.isEmpty():
@@ -144,3 +145,8 @@ class Warehouse:
         append = partial(table.append, loaded.hint("rebalance", MONTH), label)
         # The waiting rows count last, so none is forgotten before its fact is stored.
         rejects.replace(waiting, label, provided=[append])
+
+    def _require_in_order(self, spec: scd.Dimension | Fact, load_time: datetime) -> None:
+        last_load = self.last_load(spec)
+        if last_load and last_load > as_utc(load_time):
+            raise ValueError(f"{spec.name} already holds a load later than {load_time}")
