@@ -31,7 +31,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     adaptive execution can split the partition of a row that is repeated very often.
     """
     keyed, key = _keyed(docs)
-    found = staged(findings).withColumnsRenamed(dict(zip(KEY, key)))
+    # Never broadcast: lists take many times the room in memory that their files suggest.
+    found = staged(findings).withColumnsRenamed(dict(zip(KEY, key))).hint("merge")
     return keyed.drop(*findings.drop(*KEY).columns).join(found, key, "left").drop(*key)
 
 
