@@ -30,9 +30,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").selectExpr(
         "CAST(greatest(a, b) AS bigint) AS node", "CAST(least(a, b) AS bigint) AS root"
     )
-    links = written(_contracted(_tidied(links)))
+    links = _contracted(_tidied(links))
     while not _is_star_forest(links):
-        links = written(_contracted(_small_star(written(_large_star(links)))))
+        links = _contracted(_small_star(written(_large_star(links))))
     return links
 
 
@@ -79,4 +79,8 @@ def _contracted(links: DataFrame) -> DataFrame:
             linked = ids[root] != ids
             yield pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    # A task can only join up the edges it holds, so each gets as many as it can contract at once.
+    links, settings = written(links), links.sparkSession.conf
+    batch_rows = max(int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 1)
+    tasks = links.count() // (_BATCHES_PER_CONTRACTION * batch_rows) + 1
+    return written(links.coalesce(tasks).mapInArrow(contract, "node bigint, root bigint"))
