@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return PARQUET.read(spark, f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents. A table too small to give every core a share is dealt out first."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses and keeps when all repeated strings of 400 bytes are removed."""
     return _removal_report(repeats.remove_repeats(_texts(spark, folder), length=400))
@@ -125,7 +131,7 @@ def token_report(docs: DataFrame) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: str) -> DataFrame:
