@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from lakeward.llm.chunks import remove_duplicate_chunks
 from lakeward.llm.decontamination import drop_contaminated
 from lakeward.llm.quality import score_quality
-from lakeward.llm.queries import MIN_QUALITY, quality_model, read_table, token_report
+from lakeward.llm.queries import (
+    MIN_QUALITY,
+    quality_model,
+    read_documents,
+    read_table,
+    token_report,
+)
 from lakeward.llm.simhash import drop_near_duplicates
 from lakeward.session import start_session
 from lakeward.sources import files
@@ -76,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet and read again for the next stage. What
     a stage needed, its input included, is deleted from there once its result is written.
     """
-    docs, written = read_table(spark, sf_dir, "documents"), []
+    docs, written = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
         written.append(new_workspace(spark, name))
         with temporary_steps(spark):
