@@ -5,7 +5,8 @@ second time to do so. Here a column gets a type only if all its values are writt
 writes them, which one aggregate over the parsed text decides for all tables.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql.types import StructField, StructType
 
@@ -17,15 +18,19 @@ from lakeward.sources.formats import Schema
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
 
-# The types that can be inferred, narrowest first, and how their values are written.
+_NARROWEST_FIRST = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz", "timestamp")
+_BITS = {name: 1 << place for place, name in enumerate(_NARROWEST_FIRST)}
+
+# How values are written, the commonest first, and the types that hold such a value without loss.
 _FORMS = {
-    "boolean": "(?i)true|false",
-    "int": "0|-?[1-9][0-9]*",
-    "bigint": "0|-?[1-9][0-9]*",
-    "double": r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+([eE][-+]?[0-9]{1,2})?)?",
-    "date": _DAY,
-    "timestamp_ntz": f"{_DAY}({_TIME})?",
-    "timestamp": f"{_DAY}{_TIME}(Z|[-+][0-9]{{2}}:[0-9]{{2}})",
+    "0|-?[1-9][0-9]{0,8}": ("int", "bigint", "double"),
+    _DAY: ("date", "timestamp_ntz"),
+    "(?i)true|false": ("boolean",),
+    "-?[1-9][0-9]{9,14}": ("bigint", "double"),
+    "-?[1-9][0-9]{15,18}": ("bigint",),
+    r"-?(0|[1-9][0-9]{0,14})\.[0-9]{1,19}([eE][-+]?[0-9]{1,2})?": ("double",),
+    f"{_DAY}{_TIME}": ("timestamp_ntz",),
+    f"{_DAY}{_TIME}(Z|[-+][0-9]{{2}}:[0-9]{{2}})": ("timestamp",),
 }
 
 
@@ -50,14 +55,15 @@ def with_types(texts: Tables, declared: Mapping[str, Schema] | None = None) -> T
             return f"string(NULL), {value} IS NOT NULL AND TRY_CAST({value} AS {target}) IS NULL"
         return f"{value}, false"
 
-    fitting = {f"all_{name}": f"bool_and({_fits(name, form)})" for name, form in _FORMS.items()}
-    cells = melt(texts, "value string, is_misfit boolean", cell)
+    findings = melt(texts, "value string, is_misfit boolean", cell).summarize(
+        misfit_count="count_if(is_misfit)", fitting=f"bit_and({_fitting_types()})"
+    )
     types = {}
-    for row in cells.summarize(misfit_count="count_if(is_misfit)", **fitting).collect():
+    for row in findings.collect():
         column = row.table_name, row.column_name
         if row.misfit_count:
             raise ValueError(f"{row.misfit_count} of {'.'.join(column)} are no {wanted[column]}")
-        types[column] = next((name for name in _FORMS if row[f"all_{name}"]), "string")
+        types[column] = next((name for name in _BITS if _BITS[name] & (row.fitting or 0)), "string")
     types |= wanted
 
     def converted(table: str, column: str) -> str:
@@ -69,7 +75,11 @@ def with_types(texts: Tables, declared: Mapping[str, Schema] | None = None) -> T
     }
 
 
-def _fits(data_type: str, form: str) -> str:
-    """SQL for whether ``value`` is of the type. It is null for a null."""
-    has_form = "value RLIKE " + sql_text(rf"\A(?:{form})\z")
-    return f"IF(value IS NULL, NULL, {has_form} AND TRY_CAST(value AS {data_type}) IS NOT NULL)"
+def _fitting_types() -> str:
+    """SQL for the `_BITS` of the types that ``value`` fits, or null for a null."""
+
+    def case(form: str, types: Sequence[str]) -> str:
+        whole, bits = sql_text(rf"\A(?:{form})\z"), sum(_BITS[name] for name in types)
+        return f"WHEN value RLIKE {whole} AND TRY_CAST(value AS {types[0]}) IS NOT NULL THEN {bits}"
+
+    return f"CASE {' '.join(starmap(case, _FORMS.items()))} WHEN value IS NOT NULL THEN 0 END"
