@@ -39,8 +39,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of the documents for each `KEY` that is wanted. Repeats go before the one shuffle."""
     keyed, key = _keyed(docs)
-    wanted = staged(wanted.select(*KEY).distinct()).toDF(*key)
-    return keyed.dropDuplicates(key).join(wanted, key).drop(*key)
+    return keyed.dropDuplicates(key).join(wanted.select(*KEY).distinct().toDF(*key), key).drop(*key)
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

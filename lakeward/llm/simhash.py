@@ -102,13 +102,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_cell: i
     """Each row's id and fingerprint, and the key and id of the ``first`` row of its component."""
     keyed = docs.select("doc_id", "text", *key_columns())
     rows = staged(with_fingerprints(keyed, shingle_words).drop("text"))
-    distinct = staged(rows.groupBy("fingerprint").agg(*named(first="min(struct(id, tag, doc_id))")))
-    roots = component_roots(near_pairs(distinct, max_distance, max_cell))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = staged(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = staged(rooted.groupBy("root").agg(*named(first="min(first)")))
-    classes = staged(lookup(rooted.drop("first"), firsts, ["root"]).drop("root"))
-    return lookup(rows.drop(*KEY), classes, ["fingerprint"])
+    own = rows.selectExpr("fingerprint", "struct(id, tag, doc_id) AS first")
+
+    def firsts(candidates: DataFrame, group: str) -> DataFrame:
+        return candidates.groupBy(group).agg(*named(first="min(first)"))
+
+    links = near_pairs(rows.select("fingerprint").distinct(), max_distance, max_cell)
+    ends = "explode(array(node, root)) AS fingerprint"
+    linked = component_roots(links).selectExpr(ends, "root").distinct()
+    of_roots = firsts(firsts(own, "fingerprint").join(linked, "fingerprint"), "root")
+    reached = lookup(linked, of_roots, ["root"]).select(*own.columns)
+    return lookup(rows.drop(*KEY), firsts(own.union(reached), "fingerprint"), ["fingerprint"])
 
 
 def _without_each_part(free: int, max_distance: int) -> list[int]:
