@@ -153,8 +153,9 @@ class _Best:
     def _offer_step(self, candidates: _Vectors) -> None:
         query, candidate = self._survivors(candidates)
         scores = _products(self.queries.values, candidates.values, query, candidate)
-        better = scores >= self.scores[query, -1]
-        self._keep(query[better], candidates.ids[candidate[better]], scores[better])
+        ids, last_score = candidates.ids[candidate], self.scores[query, -1]
+        better = (scores > last_score) | (scores == last_score) & (ids < self.ids[query, -1])
+        self._keep(query[better], ids[better], scores[better])
 
     def _survivors(self, candidates: _Vectors) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that are, at every level, close enough to reach the query's k-th score."""
@@ -180,7 +181,9 @@ class _Best:
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
 
-def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, others: np.ndarray):
+def _products(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The inner products of the listed pairs of rows."""
     parts = len(rows) * left.shape[1] // _NUMBERS_PER_GATHER + 1
     pairs = zip(np.array_split(rows, parts), np.array_split(others, parts))
