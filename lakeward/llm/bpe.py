@@ -192,8 +192,9 @@ class Tokenizer:
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``input_ids``, the tokens of each whole ``text``, and their checksum ``ids_sha256``.
 
-    The checksum is over little-endian 32-bit ids. A null or empty text has no tokens. Nothing is
-    added, padded or cut, every row is kept, and the two columns replace any of their names.
+    The checksum is over little-endian 32-bit ids. A null or empty text has no tokens, and a long
+    one is never cut. Nothing is added or padded. Every row, also a repeated one, gives one row, and
+    no rows give none. The two columns replace any of their names, and all others pass through.
     """
     encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(tokenizer))
     return with_computed(docs, encode, _ENCODED, "text")

@@ -43,8 +43,9 @@ def remove_duplicate_chunks(
     ``min_run`` bytes, so that a common phrase does not tear a hole into an original text. With the
     defaults a passage of 50 ordinary words is found, less a few words at either end.
 
-    Rows that agree in id and text are one document. A null, empty or short text stays as it is.
-    The result columns are those of `without_spans`; they replace columns of the same name.
+    Rows that agree in id and text are one document. A null, empty or short text stays as it is, a
+    long one is chunked whole, and no rows give no rows. The result columns are those of
+    `without_spans`; they replace columns of the same name, and all others pass through.
     """
     chunks = split_into_chunks(docs, min_size, reach)
     first = F.min(F.struct(*KEY, "start", "end")).alias("first")

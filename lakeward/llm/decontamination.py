@@ -69,7 +69,8 @@ def find_contamination(
     - ``contaminated``: there is a hit, and at least ``min_percent`` of the words are hit.
 
     A null text has no words, on either side. An item with a null id hits words but is not listed,
-    and each text under a repeated id is searched. Every row of ``docs`` is judged on its own.
+    and each text under a repeated id is searched. Every row of ``docs`` is judged whole and on its
+    own, and keeps its other columns. An empty benchmark hits nothing, and no rows give no rows.
 
     The benchmark is broadcast in blocks of about ``block_bytes``. Each takes a pass over the
     documents, and only a benchmark of several blocks makes them go through a join.

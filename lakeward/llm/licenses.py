@@ -41,7 +41,9 @@ def scan_licenses(
 
     The index misses no place that reaches ``min_score``, so a template without key phrases is
     found wherever its words stand in a row. A null or empty text has no words and no matches.
-    Every row is kept and counts for the IDF, and the two columns replace any of their names.
+    A long one is scanned whole, and matches at one place are ordered by template. Every row is
+    kept and counts for the IDF, also a repeated one, and no rows give no rows. The two columns
+    replace any of their names, and all others pass through.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")

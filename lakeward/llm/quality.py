@@ -66,7 +66,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the probability of good quality, in place of any column of that name.
 
-    It depends on the whole ``text`` alone, with null as empty. Every row is kept.
+    It depends on the whole ``text`` alone, however long, with null as empty. Every row is kept with
+    its other columns, also one with a null or repeated id, and no rows give no rows.
     """
     return with_computed(docs, partial(_score, model), "score double", "text")
 

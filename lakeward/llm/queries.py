@@ -118,9 +118,9 @@ def quality_model(spark: SparkSession, folder: str) -> Forest:
     return quality.fit_quality_model(_texts(spark, folder), labels)
 
 
-def token_report(docs: DataFrame) -> DataFrame:
+def token_report(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's ``input_ids``, their number and digest, and the digest of their decoding."""
-    tokenizer = bpe.Tokenizer.load(docs.sparkSession)
+    tokenizer = bpe.Tokenizer.load(docs.sparkSession, tokenizer_path)
     return bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer).selectExpr(
         "doc_id",
         "CAST(size(input_ids) AS bigint) AS n_tokens",

@@ -55,6 +55,7 @@ def top_inner_products(
     Both inputs are as `quantize` gives them. Ties go to the smaller ``vec_id``, and rows with the
     query's own id are passed over. A repeated candidate counts each time. Each different vector
     under a repeated query id is ranked on its own. A shorter vector is taken to end in zeros.
+    Other columns are ignored. With fewer than ``k`` candidates a query gets all, or no row.
     """
     columns = "CAST(vec_id AS bigint)", "CAST(vector AS array<bigint>)"
     queries = staged(queries.selectExpr(*columns).distinct())

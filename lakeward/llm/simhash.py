@@ -42,7 +42,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add ``fingerprint``, a long whose bits are those set in over half of the shingles' XXH64.
 
     Words stand between ASCII white space, with A-Z lower-cased. Every shingle counts, repeats too.
-    A text with fewer words is one shingle, and a null or blank one has the fingerprint 0.
+    A text with fewer words is one shingle, and a null or blank one has the fingerprint 0. A bit
+    whose votes tie is 0.
     """
     fingerprints = partial(_fingerprints, shingle_words=shingle_words)
     return with_computed(docs, fingerprints, "fingerprint bigint", "text", block_size=1 << 18)
@@ -55,7 +56,8 @@ def group_near_duplicates(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
     lowest id reachable by links. Equal ids alone link nothing, and a component whose ids are all
-    null has a null id. Null and blank texts are linked like any others.
+    null has a null id. Null and blank texts are linked like any others, a long text counts whole,
+    repeated rows each get the same answer, and no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_cell)
     return grouped.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")

@@ -100,8 +100,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, in place of any column of that name.
 
-    It depends on the whole ``text`` alone. A null or empty text scores like any without a telling
-    word. Every row is kept.
+    It depends on the whole ``text`` alone, however long. A null or empty text scores like any
+    without a telling word. Every row is kept with its other columns, also one with a null or
+    repeated id, and no rows give no rows.
     """
     return with_computed(docs, partial(_score, model), "score double", F.make_valid_utf8("text"))
 

@@ -60,6 +60,13 @@ def test_no_link_is_lost_in_a_dense_cluster(spark, max_distance, max_cell):
     assert found == close
 
 
+def test_extra_columns_are_ignored_and_no_rows_give_none(spark):
+    docs = documents(spark, ODD_ROWS)
+    extra = docs.selectExpr("*", "1 AS fingerprint", "2 AS component_id", "3 AS id", "4 AS first")
+    assert in_order(group_near_duplicates(extra)) == in_order(group_near_duplicates(docs))
+    assert group_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 300)
     rows = [(None, text), (7, text.upper().replace("É", "é").replace("Ü", "ü")), *[(5, text)] * 50]
