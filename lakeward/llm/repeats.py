@@ -74,7 +74,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, max_group: int) -
         inner = _repeated_spans(rest, length, slack // _SLACK_DIVISOR, max_group)
         # All windows of a piece overlap, so one span per piece goes back to its many places.
         found = found.union(inner.groupBy(*KEY).agg(F.min("start"), F.max("end")))
-    spans = places.join(staged(found), _PIECE)
+    spans = places.join(found, _PIECE)
     return spans.selectExpr(*KEY, "start + first AS start", "start + last AS end")
 
 
