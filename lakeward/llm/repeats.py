@@ -45,8 +45,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 256) ->
 
     All occurrences go, the first too. They may overlap or lie in one document, but never cross
     documents, and are judged on the input. A row that comes twice repeats its own text, so both
-    are emptied. A null, empty or shorter text stays as it is. The result columns are those of
-    `without_spans`; they replace columns of the same name.
+    are emptied. A null, empty or shorter text stays as it is, a long one is searched whole, and no
+    rows give no rows. The result columns are those of `without_spans`; they replace columns of the
+    same name, and all others pass through.
 
     ``max_group`` is the most different pieces that may meet under one anchor. It bounds a task's
     memory and does not affect the result.
