@@ -11,7 +11,7 @@ from lakeward.operators.intervals import daily_load, overlapping_spans
 from lakeward.operators.joins import fan_out, lookup
 from lakeward.operators.numbering import number_rows
 from lakeward.operators.versions import newest_rows
-from lakeward.parallel import TablesFailed, try_each_table
+from lakeward.parallel import TablesFailed, TableSkipped, try_each_table
 from tests.comparison import plan_of, rows_of
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
@@ -134,7 +134,8 @@ def test_empty_and_absent_tables_count_zero(spark):
 
 
 def test_a_failing_table_does_not_stop_the_others(spark):
-    outcome = try_each_table(spark, ["1", "x", "3"], int)
+    with pytest.warns(TableSkipped, match="Table x failed"):
+        outcome = try_each_table(spark, ["1", "x", "3"], int)
     assert outcome.done == {"1": 1, "3": 3}
     with pytest.raises(TablesFailed, match="x: ValueError"):
         outcome.require_all()
