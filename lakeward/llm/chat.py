@@ -10,10 +10,10 @@ longest shared beginnings together, and cut into trees of bounded size that each
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -25,16 +25,20 @@ from pyspark.sql import functions as F
 from lakeward.functions.columns import named
 from lakeward.llm.arrays import changes
 from lakeward.llm.bpe import Tokenizer
-from lakeward.llm.tasks import Columns, map_blocks, map_stream, staged
+from lakeward.llm.conversations import cut_into_parts
+from lakeward.llm.tasks import Columns, as_columns, map_blocks, map_stream, rows_of, staged
 from lakeward.operators.joins import lookup
 from lakeward.operators.numbering import number_rows
 
 TREE_SCHEMA = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, last_turn: int>>, tree_id bigint"""
+    conversations array<struct<conv_id: bigint, part: bigint, last_turn: int>>, tree_id bigint"""
 
 Turn = tuple[str, str]
+_Owner = tuple[int | None, int | None]
+
+_TOKENS_PER_BATCH = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -81,30 +85,27 @@ def build_prefix_trees(
     template: Template = Template(),
     max_conversations: int = 32,
     max_tokens: int = 32_768,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of `TREE_SCHEMA`.
 
-    ``loss_mask`` covers exactly the escaped texts of the template's trained roles. Every
-    conversation is in one tree, whole: one that exceeds ``max_tokens`` gets a tree of its own.
-    A conversation is one training sequence, so it must fit in a task as a document does. Trees and
-    their ids do not depend on how the input is partitioned.
+    ``loss_mask`` covers exactly the escaped texts of the template's trained roles. A conversation is in
+    one tree, whole: one that exceeds ``max_tokens`` gets a tree of its own. Only one of more than
+    ``part_bytes`` is cut between turns, by `cut_into_parts`, and each part is then a sequence of
+    its own. No turn is lost. Trees and their ids do not depend on how the input is partitioned.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; repeated rows all count. A
     null role or text is empty, and the rows without ``conv_id`` are one conversation. Other
     columns are ignored, and no rows give no trees.
     """
-    turns = turns.selectExpr(
-        "CAST(conv_id AS bigint)",
-        "turn",
-        "make_valid_utf8(coalesce(role, '')) AS role",
-        "make_valid_utf8(coalesce(text, '')) AS text",
-    )
+    turns = cut_into_parts(turns, part_bytes)
     seats = _seats(turns, max_conversations)
-    seated = turns.join(seats, F.expr("conv_id <=> seated_id")).repartition("family")
+    own_seat = F.expr("conv_id <=> seated_id AND part <=> seated_part")
+    seated = turns.join(seats, own_seat).drop("seated_id", "seated_part").repartition("family")
     ordered = seated.sortWithinPartitions("seat", F.asc_nulls_last("turn"), "role", "text")
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
     grow = partial(_grow_trees, tokenizer=shared, template=template, max_tokens=max_tokens)
-    return map_stream(ordered.drop("turn", "seated_id"), grow, TREE_SCHEMA)
+    return map_stream(ordered.drop("turn"), grow, TREE_SCHEMA)
 
 
 def read_conversations(
@@ -112,11 +113,12 @@ def read_conversations(
 ) -> DataFrame:
     """What a model sees of each conversation, decoded from the tokens its last turn attends to.
 
-    Gives ``conv_id``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from it, and
-    ``trained_text``: everything under the loss mask, unescaped.
+    Gives ``conv_id``, ``part``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from it,
+    and ``trained_text``: everything under the loss mask, unescaped. A conversation that was cut has
+    a row for each part.
     """
     schema = (
-        "conv_id bigint, tree_id bigint, formatted string, "
+        "conv_id bigint, part bigint, tree_id bigint, formatted string, "
         "turns array<struct<role: string, text: string>>, trained_text string"
     )
     shared = trees.sparkSession.sparkContext.broadcast(tokenizer)
@@ -128,12 +130,13 @@ def read_conversations(
 def _seats(turns: DataFrame, max_conversations: int) -> DataFrame:
     """Each conversation's ``seat`` in the order of their turns' hashes, and its ``family``."""
     steps = "sort_array(collect_list(struct(isnull(turn), turn, xxhash64(role, text) AS digest)))"
-    paths = turns.groupBy("conv_id").agg(*named(path=f"{steps}.digest"))
-    numbered = number_rows(paths, ["path", "conv_id"], "seat")
-    seats = staged(numbered.selectExpr("conv_id AS seated_id", "seat", "path[0] AS root"))
+    paths = turns.groupBy("conv_id", "part").agg(*named(path=f"{steps}.digest"))
+    numbered = number_rows(paths, ["path", "conv_id", "part"], "seat")
+    owner = "conv_id AS seated_id", "part AS seated_part"
+    seats = staged(numbered.selectExpr(*owner, "seat", "path[0] AS root"))
     firsts = staged(seats.groupBy("root").agg(*named(first="min(seat)")))
     family = f"seat - (seat - first) % {max_conversations} AS family"
-    return staged(lookup(seats, firsts, ["root"]).selectExpr("seated_id", "seat", family))
+    return staged(lookup(seats, firsts, ["root"]).selectExpr("*", family).drop("root", "first"))
 
 
 @dataclass
@@ -143,7 +146,7 @@ class _Node:
     ids: np.ndarray
     loss: np.ndarray
     children: dict[Turn, "_Node"]
-    ending: list[int | None]
+    ending: list[_Owner]
 
 
 class _Tree:
@@ -154,7 +157,7 @@ class _Tree:
         self.roots: dict[Turn, _Node] = {}
         self.size = 0
 
-    def add(self, conv_id: int | None, turns: list[Turn], max_tokens: int) -> bool:
+    def add(self, owner: _Owner, turns: list[Turn], max_tokens: int) -> bool:
         """Merge a conversation in, unless it would overfill a tree that already holds another."""
         children, shared = self.roots, 0
         while shared < len(turns) and turns[shared] in children:
@@ -167,7 +170,7 @@ class _Tree:
         for turn, node in zip(turns[shared:], branch):
             children[turn] = node
             children = node.children
-        node.ending.append(conv_id)
+        node.ending.append(owner)
         self.size += added
         return True
 
@@ -178,7 +181,7 @@ class _Tree:
         while pending:
             node, depth, ancestors = pending.pop()
             end = start + len(node.ids)
-            conversations += [(conv_id, len(turns)) for conv_id in node.ending]
+            conversations += [(*owner, len(turns)) for owner in node.ending]
             turns.append((start, end, ancestors))
             nodes.append(node)
             positions.append(np.arange(depth, depth + len(node.ids), dtype=np.int32))
@@ -209,18 +212,26 @@ class _Tree:
 def _grow_trees(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, template: Template, max_tokens: int
 ) -> Iterator[Columns]:
-    def trees() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for first_seat, family in groupby(rows, itemgetter("family")):
+    def trees() -> Iterator[_Tree]:
+        seating = itemgetter("seat", "conv_id", "part")
+        for first_seat, family in groupby(rows_of(batches), itemgetter("family")):
             tree = _Tree(first_seat, tokenizer.value, template)
-            for (seat, conv_id), own in groupby(family, itemgetter("seat", "conv_id")):
+            for (seat, conv_id, part), own in groupby(family, seating):
                 turns = [(row["role"], row["text"]) for row in own]
-                while not tree.add(conv_id, turns, max_tokens):
-                    yield tree.lay_out()
+                while not tree.add((conv_id, part), turns, max_tokens):
+                    yield tree
                     tree = _Tree(seat, tokenizer.value, template)
-            yield tree.lay_out()
+            yield tree
 
-    return map(_as_columns, batched(trees(), 64))
+    waiting, tokens = [], 0
+    for tree in trees():
+        waiting.append(tree.lay_out())
+        tokens += tree.size
+        if tokens >= _TOKENS_PER_BATCH:
+            yield as_columns(waiting)
+            waiting, tokens = [], 0
+    if waiting:
+        yield as_columns(waiting)
 
 
 def _read_trees(block: pa.RecordBatch, tokenizer: Broadcast, template: Template) -> Columns:
@@ -238,14 +249,11 @@ def _read_trees(block: pa.RecordBatch, tokenizer: Broadcast, template: Template)
             rows.append(
                 {
                     "conv_id": conversation["conv_id"],
+                    "part": conversation["part"],
                     "tree_id": tree["tree_id"],
                     "formatted": formatted,
                     "turns": template.parse(formatted),
                     "trained_text": "".join(map(template.unescape, answers)),
                 }
             )
-    return _as_columns(rows)
-
-
-def _as_columns(rows: Sequence[dict]) -> Columns:
-    return {name: [row[name] for row in rows] for name in rows[0]}
+    return as_columns(rows)

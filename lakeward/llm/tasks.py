@@ -3,7 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -116,6 +116,16 @@ def map_stream(
     return rows.mapInArrow(transformed, result_type)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as Python values, converted one batch at a time."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def as_columns(rows: Sequence[dict]) -> Columns:
+    """The columns of one or more rows."""
+    return {name: [row[name] for row in rows] for name in rows[0]}
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

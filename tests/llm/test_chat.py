@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeward.llm.chat import Template, build_prefix_trees, read_conversations
+from lakeward.llm.conversations import TURN_OVERHEAD, cut_into_parts, summarize_conversations
 from lakeward.operators.frames import literal_frame
-from tests.llm.corpora import in_order, prose, table_rows
+from tests.llm.corpora import in_order, prose, sha256, table_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 AWKWARD = st.lists(st.sampled_from(["<turn>", "</turn>", "<text>", "\\", "<", "turn>", "\n", "a"]))
@@ -17,14 +19,18 @@ def rows_of_chats(chats):
     return [(i, turn, *said) for i, chat in chats.items() for turn, said in enumerate(chat)]
 
 
-def assert_reads_back(trees, tokenizer, rows):
+def chats_of_rows(rows):
     chats = defaultdict(list)
     ordered = sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or ""))
     for conv_id, _, role, text in ordered:
         chats[conv_id].append((role or "", text or ""))
+    return chats
+
+
+def assert_reads_back(trees, tokenizer, rows):
     expected = [
         (conv_id, chat, "".join(text for role, text in chat if role == "assistant"))
-        for conv_id, chat in chats.items()
+        for conv_id, chat in chats_of_rows(rows).items()
     ]
     found = [
         (row.conv_id, list(map(tuple, row.turns)), row.trained_text)
@@ -54,7 +60,7 @@ def test_shared_turns_come_once_and_each_branch_sees_only_its_own_past(frame, to
     (tree,) = build_prefix_trees(frame(rows_of_chats(chats), TURNS), tokenizer).collect()
     assert len(tree.turns) == 7
     assert [turn.start for turn in tree.turns] == [0, *(turn.end for turn in tree.turns[:-1])]
-    for conv_id, last_turn in tree.conversations:
+    for conv_id, _, last_turn in tree.conversations:
         last = tree.turns[last_turn]
         seen = [i for span in (*last.ancestors, last) for i in range(span.start, span.end)]
         parts = [part for turn in chats[conv_id] for part in Template().format(*turn)]
@@ -88,6 +94,44 @@ def test_a_common_first_turn_is_cut_into_bounded_trees(spark, spark_at_scale, to
     assert_reads_back(trees(spark, 2), tokenizer, rows)
 
 
+def lopsided_rows():
+    """Most turns have no id, one row comes very often, and one turn is larger than a part."""
+    roles = ["user", "assistant"]
+    return [
+        *((None, turn // 2, roles[turn % 2], prose(turn, turn % 9)) for turn in range(300)),
+        (None, None, "assistant", "no turn number </turn>"),
+        *[(1, 0, "assistant", "again")] * 100,
+        (2, 0, "assistant", prose(2, 900)),
+        *((i, turn, roles[turn], prose(i * turn, 5)) for i in range(3, 20) for turn in (0, 1)),
+    ]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_parts_equal_a_sequential_pass(request, session):
+    rows, expected = lopsided_rows(), []
+    for conv_id, chat in chats_of_rows(rows).items():
+        sizes = [TURN_OVERHEAD + len("".join(said).encode()) for said in chat]
+        for place, said in enumerate(chat):
+            part = sum(sizes[:place]) // 1000 if sum(sizes) > 1000 else None
+            expected.append((conv_id, *said, part))
+    turns = literal_frame(request.getfixturevalue(session), rows, TURNS).repartition(5)
+    assert in_order(cut_into_parts(turns, 1000).drop("turn")) == in_order(expected)
+
+
+def test_a_huge_conversation_fills_bounded_trees_and_sums_up_whole(spark_at_scale, tokenizer):
+    rows, expected = lopsided_rows(), []
+    for conv_id, chat in chats_of_rows(rows).items():
+        spelled = "".join(f"{role}\n{text}\n" for role, text in chat)
+        trained = "".join(text for role, text in chat if role == "assistant")
+        size = sum(len(piece) for said in chat for piece in Template().format(*said))
+        expected.append((conv_id, len(chat), sha256(spelled), len(trained), sha256(trained), size))
+    turns = literal_frame(spark_at_scale, rows, TURNS).repartition(5)
+    trees = build_prefix_trees(turns, tokenizer, part_bytes=1000)
+    assert trees.selectExpr("max(size(turns))").first()[0] <= 1000 // TURN_OVERHEAD
+    found = summarize_conversations(read_conversations(trees, tokenizer))
+    assert in_order(found.drop("tree_id")) == in_order(expected)
+
+
 def test_odd_rows(frame, tokenizer):
     rows = [
         (1, None, "assistant", "no turn number"),
