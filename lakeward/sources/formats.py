@@ -5,11 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
 from lakeward.sources import files
-
-Schema = StructType | str
+from lakeward.sources.inference import Schema, with_inferred_types
 
 _CSV_NAME = re.compile(r"(?i)\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$")
 
@@ -42,12 +40,17 @@ class _HeadedFormat(FileFormat):
     def read(
         self, spark: SparkSession, *paths: str, schema: Schema | None = None, **options: str
     ) -> DataFrame:
-        """Without a schema, only CSV parts are read, and differing headers fail the scan."""
-        if schema is None:
-            paths = [part.path for path in paths for part in csv_parts(spark, path)]
-            # Parts are bound by position. A lone file is not compared, as Spark fills blank names.
-            options = {"enforceSchema": str(len(paths) == 1), **options}
-        return super().read(spark, *paths, schema=schema, **options)
+        """Without a schema, only CSV parts are read, and differing headers fail the scan.
+
+        A column gets an inferred type only if that damages none of its values.
+        """
+        if schema is not None:
+            return super().read(spark, *paths, schema=schema, **options)
+        paths = [part.path for path in paths for part in csv_parts(spark, path)]
+        # Parts are bound by position. A lone file is not compared, as Spark fills blank names.
+        options = {"enforceSchema": str(len(paths) == 1), **self.read_options, **options}
+        texts = super().read(spark, *paths, **options | {"inferSchema": "false"})
+        return with_inferred_types(texts) if options["inferSchema"].lower() == "true" else texts
 
 
 def csv_parts(spark: SparkSession, path: str) -> list[files.Entry]:

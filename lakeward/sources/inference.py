@@ -8,12 +8,14 @@ writes them, which one aggregate over the parsed text decides for all tables.
 from collections.abc import Mapping, Sequence
 from itertools import starmap
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from lakeward.functions.columns import quoted, sql_text
 from lakeward.operators.cells import melt
 from lakeward.operators.frames import Tables
-from lakeward.sources.formats import Schema
+
+Schema = StructType | str
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
@@ -75,6 +77,14 @@ def with_types(texts: Tables, declared: Mapping[str, Schema] | None = None) -> T
     }
 
 
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """`with_types` for all columns of one table, whatever their names."""
+    if not texts.columns:
+        return texts
+    by_place = texts.toDF(*(f"c{place}" for place in range(len(texts.columns))))
+    return with_types({"table": by_place})["table"].toDF(*texts.columns)
+
+
 def _fitting_types() -> str:
     """SQL for the `_BITS` of the types that ``value`` fits, or null for a null."""
 

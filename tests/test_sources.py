@@ -149,6 +149,18 @@ def test_a_folder_offers_its_finished_tables_in_any_layout(spark, tmp_path):
     assert counts == {"one file": 1, "parts": 2, "stored": 3}
 
 
+def test_csv_in_a_folder_gets_only_types_that_damage_no_value(spark, tmp_path):
+    # The phone and account numbers are made up for the test.
+    header, account = "id,phone,account,cost,received_at\n", "1234567890" * 4
+    (tmp_path / "t.csv").write_text(f"{header}1,0101234,{account},1.5,2024-03-10 02:30:00\n")
+    (tmp_path / "headed.csv").write_text(header)
+    (tmp_path / "blank.csv").write_text("")
+    tables = TableFolder(spark, str(tmp_path))
+    assert rows_of(tables["t"]) == [(1, "0101234", account, 1.5, datetime(2024, 3, 10, 2, 30))]
+    assert tables["headed"].columns == tables["t"].columns
+    assert tables["headed"].count() == tables["blank"].count() == 0
+
+
 def test_missing_and_empty_folders_are_errors(spark, folder):
     with pytest.raises(FileNotFoundError):
         TableFolder(spark, f"{folder}/missing")
