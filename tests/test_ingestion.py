@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from lakeward.ingestion.jobs import ingest_database, ingest_uploads, refresh_database_table
 from lakeward.ingestion.landing import land_uploads, landing_manifest
@@ -16,7 +17,7 @@ from lakeward.parallel import TableSkipped
 from lakeward.sources.database import Database, DatabaseTable
 from lakeward.sources.formats import CSV
 from lakeward.sources.zones import TableFolder, Zone
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.hostile import ODD_TEXT
 
 UPLOAD = 'id,note\r\n1,"a, b"\r\n2,"two\nlines"\r\n6,"say ""hi"""\r\n,NA\r\n,\r\n, \r\n'.encode()
@@ -180,6 +181,35 @@ def test_a_table_is_shared_out_by_its_first_column_that_varies(database, spark,
     assert read.selectExpr("spark_partition_id()").distinct().count() == 3
 
 
+def slice_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("key", ["IF(id % 5 < 3, 7, id)", "IF(id < 1900, NULL, id)", "exp(id / 9)"])
+def test_connections_share_a_hot_or_lopsided_key_evenly(database, spark, key):
+    rows = spark.range(3000).selectExpr(f"{key} AS `the key`", "hash(id) AS n")
+    database.append(DatabaseTable("APP", "t"), rows.orderBy(F.xxhash64("n")))
+    read = database.read(DatabaseTable("APP", "t"))
+    assert rows_of(read) == rows_of(rows)
+    assert len(slice_sizes(read)) == 3 and max(slice_sizes(read)) < 1250
+    assert "Filter (" not in plan_of(read), "a connection fetches the rows of others"
+
+
+def test_a_table_of_text_is_shared_out_too(database, frame):
+    # Text that looks like SQL, made up for the test.
+    rows = frame([(f"{i}' OR '\\ é",) for i in range(30)], "code string")
+    table = DatabaseTable("APP", "t")
+    database._writer(table, rows).option("createTableColumnTypes", "code varchar(20)").save()
+    assert rows_of(database.read(table)) == rows_of(rows)
+    assert slice_sizes(database.read(table)) == [10, 10, 10]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "same")] * 9, [(None, "a"), (None, "b")]])
+def test_a_table_that_cannot_be_parted_is_still_read_whole(database, frame, rows):
+    database.append(DatabaseTable("APP", "t"), frame(rows, "id int, text string"))
+    assert rows_of(database.read(DatabaseTable("APP", "t"))) == rows
+
+
 def test_a_vendor_without_a_list_of_databases_says_so(database):
     with pytest.raises(NotImplementedError, match="derby"):
         database.user_databases()
