@@ -202,6 +202,7 @@ def test_a_table_of_text_is_shared_out_too(database, frame):
     database._writer(table, rows).option("createTableColumnTypes", "code varchar(20)").save()
     assert rows_of(database.read(table)) == rows_of(rows)
     assert slice_sizes(database.read(table)) == [10, 10, 10]
+    assert "Filter (" not in plan_of(database.read(table))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "same")] * 9, [(None, "a"), (None, "b")]])
