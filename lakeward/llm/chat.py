@@ -89,10 +89,10 @@ def build_prefix_trees(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of `TREE_SCHEMA`.
 
-    ``loss_mask`` covers exactly the escaped texts of the template's trained roles. A conversation is in
-    one tree, whole: one that exceeds ``max_tokens`` gets a tree of its own. Only one of more than
-    ``part_bytes`` is cut between turns, by `cut_into_parts`, and each part is then a sequence of
-    its own. No turn is lost. Trees and their ids do not depend on how the input is partitioned.
+    ``loss_mask`` covers exactly the escaped texts of the template's trained roles. A conversation
+    is in one tree, whole: one that exceeds ``max_tokens`` gets a tree of its own. Only one of more
+    than ``part_bytes`` is cut between turns, by `cut_into_parts`, and each part is then a sequence
+    of its own. No turn is lost. Trees and their ids do not depend on how the input is partitioned.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; repeated rows all count. A
     null role or text is empty, and the rows without ``conv_id`` are one conversation. Other
