@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeward.llm import suffixes
+from lakeward.llm.arrays import ranges
 from lakeward.llm.queries import suffix_array_dedup
 from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.suffixes import END, Transform, merge_transforms, suffix_array
@@ -64,6 +66,44 @@ def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, dept
     assert merged.common.tolist() == [0, *common]
 
 
+def variants(count, size, alphabet, seed=0):
+    """Four shards of made-up strings that each differ from a common one in a single symbol."""
+    chance = np.random.default_rng(seed)
+    texts = np.tile(chance.choice(alphabet, size + 1), (count, 1))
+    texts[np.arange(count), chance.integers(size, size=count)] = chance.choice(alphabet, count)
+    texts[:, -1] = END
+    return [texts[shard::4].ravel().astype(np.uint16) for shard in range(4)]
+
+
+@pytest.mark.parametrize("alphabet", [(1,), (1, 2), (254, 255), (1, 255, 256)])
+@pytest.mark.parametrize("depth", [1, 7, 8, 9, 40, 200])
+def test_merging_is_exact_for_long_common_prefixes(alphabet, depth):
+    shards = variants(16, 90, alphabet, seed=depth)
+    transforms = [Transform.of(symbols) for symbols in shards]
+    prefixes = [
+        "".join(map(chr, symbols[start : start + depth])).partition(chr(END))[0]
+        for symbols, transform in zip(shards, transforms)
+        for start in transform.starts
+    ]
+    merged, ordered = merge_transforms(transforms, depth), sorted(prefixes)
+    assert [ordered[place] for place in merged.places] == prefixes
+    common = [len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:])]
+    assert merged.common.tolist() == [0, *common]
+
+
+@pytest.mark.parametrize("alphabet", [range(97, 123), (97,)])
+def test_near_copies_and_periodic_texts_move_each_row_only_a_few_times(monkeypatch, alphabet):
+    moved = []
+
+    def counting_ranges(starts, lengths):
+        moved.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(suffixes, "ranges", counting_ranges)
+    merged = merge_transforms([Transform.of(each) for each in variants(100, 500, alphabet)], 400)
+    assert 0 < sum(moved) < 3 * len(merged.places)
+
+
 def test_repeats_are_removed_to_the_byte(spark):
     passage = prose("passage", 200).encode("ascii", "ignore").decode()
     rows = [
