@@ -1,8 +1,8 @@
-"""Resolving the dimension keys of fact rows. A lookup never drops or repeats a row."""
+"""Choosing fact rows and resolving their dimension keys. A lookup never drops or repeats a row."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import named
@@ -12,6 +12,23 @@ from lakeward.warehouse.calendar import with_date_key
 UNRESOLVED = "unresolved_keys"
 
 
+def unloaded_offers(loaded_ids: DataFrame, news: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The rows whose id is not loaded: the news, and the waiting ones that no news replaces.
+
+    A null id matches none. All three inputs meet in one shuffle. Joining the few waiting rows to
+    the bare ids of the others would give one task millions of those, as they take so few bytes.
+    """
+    (fact_id,), origin = loaded_ids.columns, F.col("_origin")
+    stored, new, old = (
+        rows.withColumn("_origin", F.lit(place))
+        for place, rows in enumerate([loaded_ids, news, waiting])
+    )
+    offers = new.unionByName(old).unionByName(stored, allowMissingColumns=True)
+    is_first = origin == F.min(origin).over(Window.partitionBy(fact_id))
+    is_wanted = (origin > 0) & (is_first | F.isnull(fact_id))
+    return offers.withColumn("_wanted", is_wanted).where("_wanted").drop("_origin", "_wanted")
+
+
 def first_members(members: DataFrame, key: str, per: str, by: str) -> DataFrame:
     """For each value of ``per``, the key of the member with the lowest ``by``, nulls last."""
     return members.groupBy(per).agg(*named(**{key: f"coalesce(min_by({key}, {by}), min({key}))"}))

@@ -18,7 +18,7 @@ from lakeward.sources.scratch import written
 from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.warehouse import scd
 from lakeward.warehouse.calendar import calendar_of, days_in
-from lakeward.warehouse.facts import UNRESOLVED
+from lakeward.warehouse.facts import UNRESOLVED, unloaded_offers
 from lakeward.warehouse.staging import RowsRejected
 
 CALENDAR = "dim_date"
@@ -105,15 +105,13 @@ class Warehouse:
         A source that holds only the rows received since the `last_load` needs ``with_waiting``.
         That adds the rows which earlier loads set aside, unless the source has newer ones.
         """
-        table, fact_id = self.table(fact), fact.columns[0]
+        fact_id = fact.columns[0]
         if with_waiting and self.last_load(fact):
             waiting = self.rejects(fact).read().select(*source.columns)
-            source = source.unionByName(waiting.join(source, fact_id, "left_anti"))
-        if table.exists():
-            # The range reaches the scan, which then skips the files that hold only older ids.
-            span = source.agg(F.min(fact_id), F.max(fact_id)).first()
-            loaded = table.read().where(F.col(fact_id).between(*span))
-            source = source.join(loaded, fact_id, "left_anti")
+            loaded = self._loaded_ids(fact, source.unionByName(waiting))
+            source = unloaded_offers(loaded, source, waiting)
+        elif self.table(fact).exists():
+            source = source.join(self._loaded_ids(fact, source), fact_id, "left_anti")
         return written(source)
 
     def load_facts(
@@ -146,6 +144,14 @@ class Warehouse:
         # The waiting rows count last, so none is forgotten before its fact is stored.
         rejects.replace(waiting, label, provided=[append])
 
+    def _loaded_ids(self, fact: Fact, near: DataFrame) -> DataFrame:
+        """The stored ids from the lowest to the highest of these rows."""
+        fact_id = F.col(fact.columns[0])
+        # The range reaches the scan, which then skips the files that hold only older ids.
+        span = near.agg(F.min(fact_id), F.max(fact_id)).first()
+        stored = self.table(fact).read(if_missing=near.schema)
+        return stored.where(fact_id.between(*span)).select(fact_id)
+
     def _require_in_order(self, spec: scd.Dimension | Fact, load_time: datetime) -> None:
         last_load = self.last_load(spec)
         if last_load and last_load > as_utc(load_time):

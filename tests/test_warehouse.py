@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeward.hospital.model import ADMISSIONS, APPOINTMENTS, STAGING_SCHEMAS
 from lakeward.hospital.privacy import POLICY, WAREHOUSE_POLICY
+from lakeward.operators.frames import literal_frame
 from lakeward.sources import files
 from lakeward.sources.files import create_whole
 from lakeward.sources.scratch import written
@@ -207,6 +208,40 @@ def test_later_fact_loads_read_only_new_rows_and_copy_them_once(spark, sample_ta
     assert ["GreaterThanOrEqual(received_at" in plan for plan in plans] == [False, True, True]
 
 
+def load_visits(warehouse, rows, load_time, with_waiting=False):
+    """Load visits, of which only those of person 1 find their member. Gives the pending rows."""
+    members = literal_frame(warehouse.spark, [(1, 1)], "id bigint, person_key bigint")
+    pending = warehouse.pending_facts(VISITS, rows, with_waiting)
+    resolve = partial(resolve_keys, members={"person_key": [members]})
+    warehouse.load_facts(VISITS, pending, resolve, load_time)
+    return pending
+
+
+@pytest.fixture
+def copied_plans(monkeypatch):
+    """The plan of every copy that the warehouse makes."""
+    plans = []
+    monkeypatch.setattr(store, "written", lambda rows: plans.append(plan_of(rows)) or written(rows))
+    return plans
+
+
+def test_waiting_facts_meet_new_and_loaded_ids_in_one_shuffle(spark_at_scale, folder, copied_plans):
+    warehouse = Warehouse(spark_at_scale, folder)
+    visits = partial(literal_frame, spark_at_scale, schema="visit_id long, id long, day_key int")
+    first = [(1, 1, 1), (2, 9, 1), (2, 9, 1), (3, 9, 1), (9, 9, 1), (9, 1, 1), (None, 9, 1)]
+    load_visits(warehouse, visits(first), FIRST)
+    news = visits([(1, 1, 2), (3, 1, 2), (4, 1, 2), (4, 1, 2), (None, 1, 2)])
+    pending = load_visits(warehouse, news, SECOND, with_waiting=True)
+    assert rows_of(pending) == [
+        (None, 1, 2),
+        (None, 9, 1),
+        *[(2, 9, 1)] * 2,
+        (3, 1, 2),
+        *[(4, 1, 2)] * 2,
+    ]
+    assert copied_plans[-1].count("Exchange") == 1 and "Join" not in copied_plans[-1]
+
+
 @pytest.fixture
 def star(spark, made_tables, folder):
     """The uploads, staging tables and warehouse of a made-up hospital with one bed."""
