@@ -1,5 +1,7 @@
 """The rows of many tables in one shape, so that whole rows are compared in a single shuffle."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, StructField
 
@@ -26,6 +28,12 @@ def arrival_or_null(table: DataFrame) -> str:
     return ARRIVAL if ARRIVAL in table.columns else f"CAST(NULL AS timestamp_ntz) AS {ARRIVAL}"
 
 
+def fingerprint(fields: Iterable[StructField]) -> list[str]:
+    """SQL for the `CONTENT` columns of these fields."""
+    values = ", ".join(map(_hashable, fields))
+    return [f"xxhash64({seed}, {values}) AS {half}" for seed, half in enumerate(CONTENT)]
+
+
 def deliveries(tables: Tables) -> DataFrame:
     """Every row as ``table_name``, ``row_id``, the `CONTENT` columns, ``null_cells`` and arrival.
 
@@ -35,11 +43,10 @@ def deliveries(tables: Tables) -> DataFrame:
     row_id_type = id_type(tables)
 
     def reshaped(name: str, table: DataFrame) -> DataFrame:
-        values = ", ".join(map(_hashable, content_fields(table)))
         return table.selectExpr(
             f"{sql_text(name)} AS table_name",
             f"CAST({quoted(table.columns[0])} AS {row_id_type}) AS row_id",
-            *(f"xxhash64({seed}, {values}) AS {half}" for seed, half in enumerate(CONTENT)),
+            *fingerprint(content_fields(table)),
             f"{null_cells_sql(table)} AS null_cells",
             arrival_or_null(table),
         )

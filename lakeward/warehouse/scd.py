@@ -3,7 +3,7 @@
 A dimension row is one version of a member, valid from ``start_ts`` up to ``end_ts``. The open
 version has no end and ``is_current`` set. A placeholder, made because a fact named a member that
 had not arrived, has ``is_inferred`` set until ``filled_ts``. All comparisons are exact, with null
-equal to null.
+equal to null. In a large dimension, unchanged members are first told by a 128-bit fingerprint.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lakeward.functions.columns import ARRIVAL, sql_text
 from lakeward.functions.dates import moment_sql
+from lakeward.operators.deliveries import CONTENT, fingerprint
+from lakeward.operators.joins import few_keys, fits_broadcast, with_keys
 from lakeward.operators.numbering import number_rows
 
 NEW, INFERRED, FIXED = "new", "inferred", "fixed"
@@ -134,6 +137,8 @@ def find_changes(
     if dimension is None:
         no_rows = source.limit(0).selectExpr("*", f"0L AS {spec.key}")
         dimension = no_rows.selectExpr(*_opened(spec, _NO_TIME))
+    elif (changed := _few_changed_members(dimension, source, spec)) is not None:
+        dimension, source = with_keys(dimension, changed), with_keys(source, changed)
     changes = (
         classify(source, dimension.where("is_current"), spec)
         .where(f"change_class != '{UNCHANGED}'")
@@ -143,6 +148,26 @@ def find_changes(
     return number_rows(changes, order, spec.key, last_key)
 
 
+def _few_changed_members(
+    dimension: DataFrame, source: DataFrame, spec: Dimension
+) -> DataFrame | None:
+    """The business keys of the source rows that are unlike their open version, if they are few.
+
+    Only fingerprints are shuffled for this. None means that all rows have to be compared.
+    """
+    compared = (*spec.business_key, *spec.fixed, *spec.versioned, *spec.overwritten)
+    kept = dimension.where("is_current")
+    offered, stored = source.select(*compared), kept.where("NOT is_inferred").select(*compared)
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in offered.schema)
+    if fits_broadcast(kept) or offered.dtypes != stored.dtypes or not is_flat:
+        return None
+    content = fingerprint(offered.schema)
+    unlike = offered.selectExpr(*spec.business_key, *content).join(
+        stored.selectExpr(*content).hint("merge"), list(CONTENT), "left_anti"
+    )
+    return few_keys(unlike.select(*spec.business_key))
+
+
 def require_one_per_member(changes: DataFrame, spec: Dimension) -> None:
     """Refuse changes that would leave a member with two open versions."""
     if not changes.groupBy(*spec.business_key).count().where("count > 1").isEmpty():

@@ -13,6 +13,7 @@ from lakeward.operators.deliveries import id_type
 from lakeward.operators.frames import Tables, count_rows, union_all
 from lakeward.parallel import concurrently, for_each_table
 from lakeward.privacy.policy import CLEAR, MASK, Policy
+from lakeward.sources.formats import DENSE_PARQUET
 from lakeward.sources.tables import StoredTable
 from lakeward.sources.zones import Zone
 
@@ -149,7 +150,7 @@ class Staging:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.zone = Zone(spark, path)
+        self.zone = Zone(spark, path, DENSE_PARQUET)
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def refresh(self, tables: Tables, schemas: Schemas, strict: bool = False) -> Tables:

@@ -1,6 +1,6 @@
 """Loading the hospital's star schema: four dimensions, then two facts that look them up."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from lakeward.warehouse import views
 from lakeward.warehouse.calendar import days_in
 from lakeward.warehouse.facts import first_members, resolve_keys
 from lakeward.warehouse.staging import Staging
-from lakeward.warehouse.store import CALENDAR, MONTH, Warehouse
+from lakeward.warehouse.store import CALENDAR, MONTH, Fact, Warehouse
 
 ADMISSION_DATES = ("admission_date", "discharge_date")
 APPOINTMENT_DATES = ("appointment_date",)
@@ -86,11 +86,16 @@ def load_warehouse(
     if encrypted:
         staged = {name: staged[name].drop(*encrypted) for name in SOURCES}
 
+    def pending(fact: Fact, name: str, view: Callable[[Tables], DataFrame]) -> DataFrame:
+        if warehouse.has_finished(fact, load_time):
+            return view(staged).limit(0)
+        return warehouse.pending_uploads(fact, staged[name], lambda rows: view({name: rows}))
+
     def prepare_facts() -> list[DataFrame]:
         sources = concurrently(
             warehouse.spark,
-            lambda: warehouse.pending_facts(ADMISSIONS, views.admissions(staged)),
-            lambda: warehouse.pending_facts(APPOINTMENTS, views.appointments(staged)),
+            lambda: pending(ADMISSIONS, "admissions", views.admissions),
+            lambda: pending(APPOINTMENTS, "appointments", views.appointments),
         )
         warehouse.extend_calendar(fact_days(*sources), load_time)
         return sources

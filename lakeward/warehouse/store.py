@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import as_utc, labelled_time, moment, time_label
+from lakeward.operators.joins import few_keys, fits_broadcast, with_keys
 from lakeward.sources.scratch import written
 from lakeward.sources.tables import KeyedTable, StoredTable
 from lakeward.warehouse import scd
@@ -71,6 +72,10 @@ class Warehouse:
         label = (self.rejects(spec) if isinstance(spec, Fact) else self.table(spec)).last_label()
         return labelled_time(label) if label else None
 
+    def has_finished(self, fact: Fact, load_time: datetime) -> bool:
+        """Whether this load has stored both its facts and its waiting rows."""
+        return self.rejects(fact).holds(time_label(load_time))
+
     def extend_calendar(self, days: DataFrame, load_time: datetime) -> None:
         """Make the date dimension cover the years of these days as well."""
         if self.calendar.exists():
@@ -114,6 +119,20 @@ class Warehouse:
             source = source.join(self._loaded_ids(fact, source), fact_id, "left_anti")
         return written(source)
 
+    def pending_uploads(
+        self, fact: Fact, uploads: DataFrame, view: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The `pending_facts` of a ``view`` that turns the uploads of each non-null id into a row.
+
+        Ids are compared first, so uploads that were loaded before are not shuffled whole again.
+        """
+        if self.table(fact).exists():
+            ids = uploads.select(fact.columns[0]).dropna()
+            new_ids = few_keys(ids.join(self._loaded_ids(fact, ids), ids.columns, "left_anti"))
+            if new_ids is not None:
+                return written(view(with_keys(uploads, new_ids)))
+        return self.pending_facts(fact, view(uploads))
+
     def load_facts(
         self,
         fact: Fact,
@@ -128,11 +147,15 @@ class Warehouse:
         fails the load and no fact is added.
         """
         table, rejects, label = self.table(fact), self.rejects(fact), time_label(load_time)
-        if rejects.holds(label):
+        if self.has_finished(fact, load_time):
             return
         self._require_in_order(fact, load_time)
-        rows = resolve(pending).withColumn("load_date", moment(load_time))
-        waiting = rows.where(f"{UNRESOLVED} != ''")
+
+        def resolved(offered: DataFrame) -> DataFrame:
+            return resolve(offered).withColumn("load_date", moment(load_time))
+
+        rows, is_waiting = resolved(pending), f"{UNRESOLVED} != ''"
+        waiting = rows.where(is_waiting)
         if strict and not waiting.isEmpty():
             rejects.replace(waiting)
             raise RowsRejected(f"Lookups failed for {fact.name}; see {rejects.path}")
@@ -141,6 +164,13 @@ class Warehouse:
         )
         # Rebalancing gives each month files of a good size and splits a month that is too large.
         append = partial(table.append, loaded.hint("rebalance", MONTH), label)
+        if not table.holds(label) and not fits_broadcast(pending):
+            # Only the ids that the append leaves over are looked up again for their reasons.
+            append()
+            added = table.read().where(F.col("load_date") == moment(load_time))
+            offered_ids, added_ids = (each.select(fact.columns[0]) for each in (pending, added))
+            if (left_over := few_keys(offered_ids.exceptAll(added_ids))) is not None:
+                waiting = resolved(with_keys(pending, left_over)).where(is_waiting)
         # The waiting rows count last, so none is forgotten before its fact is stored.
         rejects.replace(waiting, label, provided=[append])
 

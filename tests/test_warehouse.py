@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeward.hospital.model import ADMISSIONS, APPOINTMENTS, STAGING_SCHEMAS
 from lakeward.hospital.privacy import POLICY, WAREHOUSE_POLICY
+from lakeward.operators import joins
 from lakeward.operators.frames import literal_frame
+from lakeward.operators.versions import newest_rows
 from lakeward.sources import files
 from lakeward.sources.files import create_whole
 from lakeward.sources.scratch import written
@@ -20,7 +22,7 @@ from lakeward.warehouse.facts import first_members, resolve_keys
 from lakeward.warehouse.queries import incremental_fact_load
 from lakeward.warehouse.reconciliation import reconcile
 from lakeward.warehouse.staging import DAY, Field, RowsRejected, Staging, under_policy
-from lakeward.warehouse.star import check_star, read_star, stage_and_load
+from lakeward.warehouse.star import check_star, load_warehouse, read_star, stage_and_load
 from lakeward.warehouse.store import Fact, Warehouse
 from tests.comparison import plan_of, rows_of
 
@@ -242,6 +244,67 @@ def test_waiting_facts_meet_new_and_loaded_ids_in_one_shuffle(spark_at_scale, fo
     assert copied_plans[-1].count("Exchange") == 1 and "Join" not in copied_plans[-1]
 
 
+@pytest.fixture(params=[True, False], ids=["few", "many"])
+def keys_are_few(request, monkeypatch):
+    """Run a test with its keys broadcast, and again as if they were too many for that."""
+    if not request.param:
+        monkeypatch.setattr(joins, "MAX_PICKED_KEYS", 1)
+    return request.param
+
+
+def test_loaded_facts_are_dropped_ahead_of_the_shuffle(
+    spark_at_scale, folder, copied_plans, keys_are_few
+):
+    warehouse = Warehouse(spark_at_scale, folder)
+    schema = "visit_id long, id long, day_key int, received_at timestamp_ntz"
+    uploads = literal_frame(spark_at_scale, [(n // 2, 1, n, FIRST) for n in range(10)], schema)
+    load_visits(warehouse, newest_rows(uploads.where("visit_id < 3")), FIRST)
+    pending = warehouse.pending_uploads(VISITS, uploads, newest_rows)
+    assert rows_of(pending, "visit_id", "day_key") == [(3, 7), (4, 9)]
+    assert ("LeftSemi" in copied_plans[-1].partition("Exchange hash")[2]) == keys_are_few
+
+
+def test_only_left_over_facts_are_looked_up_twice(spark_at_scale, folder, keys_are_few):
+    warehouse, looked_up = Warehouse(spark_at_scale, folder), []
+    rows = [(1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 9, 1), (4, 9, 1), (None, 1, 1), (None, 9, 1)]
+    visits = literal_frame(spark_at_scale, rows, "visit_id long, id long, day_key int")
+    members = literal_frame(spark_at_scale, [(1, 1)], "id long, person_key long")
+
+    def resolve(offered):
+        looked_up.append(offered.count())
+        return resolve_keys(offered, {"person_key": [members]})
+
+    warehouse.load_facts(VISITS, visits, resolve, FIRST)
+    assert rows_of(warehouse.read(VISITS), "visit_id") == [(None,), (1,), (2,), (3,)]
+    waiting = warehouse.rejects(VISITS).read()
+    assert rows_of(waiting, "visit_id", "id") == [(None, 9), (3, 9), (4, 9)]
+    assert looked_up == ([7, 5] if keys_are_few else [7])
+
+
+def test_only_changed_members_are_compared_whole(spark_at_scale, folder, monkeypatch, keys_are_few):
+    warehouse, frame = Warehouse(spark_at_scale, folder), partial(literal_frame, spark_at_scale)
+    first = frame([(each, "Ash", "1", None) for each in (None, 1, 2, 3)], PEOPLE)
+    warehouse.load_dimension(PERSON, scd.with_placeholders(first, frame([(4,)], "id long")), FIRST)
+    compared, classify = [], scd.classify
+
+    def counting_classify(source, open_versions, spec):
+        compared.extend([source.count(), open_versions.count()])
+        return classify(source, open_versions, spec)
+
+    monkeypatch.setattr(scd, "classify", counting_classify)
+    second = [
+        (None, "Ash", "2", None),
+        (1, "Ash", "1", None),
+        (2, "Ash", None, "1"),
+        (4, None, None, None),
+        (5, "Ash", "1", None),
+    ]
+    changes = scd.find_changes(warehouse.read(PERSON), frame(second, PEOPLE), PERSON, 5)
+    classes = [(None, "changing"), (2, "historical"), (4, "inferred"), (5, "new")]
+    assert rows_of(changes, "id", "change_class") == classes
+    assert compared == ([4, 3] if keys_are_few else [5, 5])
+
+
 @pytest.fixture
 def star(spark, made_tables, folder):
     """The uploads, staging tables and warehouse of a made-up hospital with one bed."""
@@ -267,6 +330,14 @@ def star(spark, made_tables, folder):
     return uploads, staging.zone.tables(), warehouse
 
 
+def test_a_restart_does_not_prepare_finished_facts_again(star, copied_plans):
+    _, staged, warehouse = star
+    before = {name: rows_of(table) for name, table in read_star(warehouse).items()}
+    load_warehouse(staged, warehouse, FIRST)
+    assert copied_plans == []
+    assert {name: rows_of(table) for name, table in read_star(warehouse).items()} == before
+
+
 def test_every_uploaded_row_is_accounted_for_and_tampering_shows(star):
     totals = [(t[:3], month.month, *rest) for t, month, *rest in rows_of(reconcile(*star).totals)]
     assert totals == [
