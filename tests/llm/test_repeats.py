@@ -14,6 +14,8 @@ from lakeward.llm.arrays import ranges
 from lakeward.llm.queries import suffix_array_dedup
 from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.suffixes import END, Transform, merge_transforms, suffix_array
+from lakeward.sources import files
+from lakeward.sources.scratch import shared_folder
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, sha256, table_rows
 
 quickly = settings(deadline=None, database=None)
@@ -135,6 +137,21 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark_at_scale, lengt
     assert_exact(spark_at_scale, rows + ODD_ROWS, length, max_group=2)
 
 
+def test_a_wide_shuffle_does_not_scatter_every_step_over_tiny_files(spark):
+    def step_files():
+        return set(files.matching(spark, shared_folder(spark), "lakeward-step-*/*.parquet"))
+
+    session, width = spark.newSession(), 24
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(width))
+    footer = prose("footer", 5)
+    rows = [(i, f"{prose(i % 20, 6)} {footer} {prose(i % 25, 6)}") for i in range(60)]
+    earlier = step_files()
+    assert_exact(session, rows + ODD_ROWS, 40, max_group=2)
+    assert 0 < len(step_files() - earlier) < 2 * width
+
+
 @pytest.mark.parametrize("length", [2, 9, 24])
 def test_periodic_texts_repeat_within_themselves(spark, length):
     chance = random.Random(length)
